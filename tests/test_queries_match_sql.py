@@ -1,0 +1,13 @@
+"""Every query whose result SQL can state, against DuckDB on the sample tables."""
+
+import pytest
+
+from cartflow.queries.catalog import all_queries, plain_sql
+from tests.support import assert_matches_sql
+
+STATED_IN_SQL = [name for name in all_queries() if plain_sql(name)]
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_on_sample_tables(spark, data_root, name):
+    assert_matches_sql(spark, name, data_root / "sf0.01")
