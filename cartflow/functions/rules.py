@@ -91,6 +91,11 @@ def is_positive(name: str) -> Column:
     return F.col(name).isNotNull() & (F.col(name) > 0)
 
 
+def is_abandoned() -> Column:
+    """Whether a record was abandoned. An unknown outcome counts as bought."""
+    return F.col("abandoned").eqNullSafe(True)
+
+
 def is_valid_cart() -> Column:
     """Whether a record has a value, units and lines. Reports count only such carts."""
     return is_positive("cart_value") & is_positive("product_count") & is_positive("total_products")

@@ -5,12 +5,13 @@ ignores whatever follows the first value. Reading values as variants first keeps
 so that a value which does not fit its column is told apart from one that is merely null.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+PARSER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 ZONELESS_ISO_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?\z"
 
 
@@ -18,16 +19,18 @@ def parse_document(text: Column, data_type: str, accept: Callable[[Column], Colu
     """The text as ``data_type``; null unless it is exactly one well-formed value that ``accept`` holds for.
 
     The text is parsed inside an envelope that ends with a mark. The parser gets as far as that mark
-    only if the text is neither cut off nor followed by anything.
+    without an error only if the text is neither cut off nor followed by anything.
     """
-    enveloped = F.concat(F.lit('[{"values":['), F.try_validate_utf8(text), F.lit('],"end":true}]'))
-    envelopes = F.from_json(enveloped, f"array<struct<values:array<{data_type}>,end:boolean>>", STANDARD_JSON)
+    enveloped = F.concat(F.lit('{"values":['), F.try_validate_utf8(text), F.lit('],"end":true}'))
+    envelope = F.from_json(enveloped, f"struct<values:array<{data_type}>,end:boolean,error:string>", PARSER_OPTIONS)
 
-    def content(envelope: Column) -> Column:
-        value = F.get(envelope["values"], 0)
-        return F.when(envelope["end"] & (F.array_size(envelope["values"]) == 1) & accept(value), value)
+    def content(parsed: Column) -> Column:
+        value = F.get(parsed["values"], 0)
+        is_whole = parsed["error"].isNull() & parsed["end"] & (F.array_size(parsed["values"]) == 1)
+        return F.when(is_whole & accept(value), value)
 
-    return F.get(F.transform(envelopes, content), 0)
+    # As the argument of a lambda, the envelope is parsed once however often it is looked at.
+    return F.transform(F.array(envelope), content)[0]
 
 
 def is_present(value: Column) -> Column:
@@ -40,19 +43,23 @@ def typed(value: Column, data_type: str) -> Column:
 
     Decimals are rounded half away from zero. Integers must be whole, and times ISO without a zone.
     """
+    converted = value.try_cast(data_type)
     if data_type.startswith("array"):
-        return value.try_cast(data_type)
-    literal = F.to_json(value)
-    text = F.when(literal.startswith('"'), value.cast("string"))
+        return converted
+    kind = F.schema_of_variant(value)
     match data_type:
-        case "string":
-            return text
+        case "string" | "boolean":
+            fits = kind == data_type.upper()
         case "timestamp_ntz":
-            return F.when(text.rlike(ZONELESS_ISO_TIME), text.try_cast(data_type))
-        case "boolean":
-            return F.when(literal.isin("true", "false"), literal == "true")
+            fits = value.cast("string").rlike(ZONELESS_ISO_TIME)
         case "int" | "bigint":
-            whole = value.try_cast(data_type)
-            return F.when(whole.cast("double") == literal.try_cast("double"), whole)
+            fits = (kind == "BIGINT") | (_is_number(kind) & (value.try_cast("decimal(38,18)") % 1 == 0))
+        case "double":
+            fits = _is_number(kind) & (F.abs(converted) < math.inf)
         case _:
-            return literal.try_cast(data_type)
+            fits = _is_number(kind)
+    return F.when(fits, converted)
+
+
+def _is_number(kind: Column) -> Column:
+    return F.substring_index(kind, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")

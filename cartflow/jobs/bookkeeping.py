@@ -7,18 +7,23 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from cartflow.functions.times import wall_clock
+from cartflow.jobs.tables import compact
 from cartflow.schemas import RUN_LOG
 from cartflow.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Every row arrives in a folder of its own, and every step reads the log to number its row.
+MAX_LOG_FOLDERS = 24
+
 
 def log_step(tx: Transaction, run_time: datetime, status: str, message: str, **counts: int) -> None:
     """Append a row to the run log. It commits with the step, so the log never lies about the tables."""
-    given = {"run_time": wall_clock(run_time), "status": status, "message": message} | counts
+    given = {"run_id": F.col("run_id"), "run_time": wall_clock(run_time), "status": status, "message": message} | counts
     next_id = tx.read(RUN_LOG).selectExpr("coalesce(max(run_id), 0) + 1 AS run_id")
+    tx.append(RUN_LOG, next_id.withColumns({name: F.lit(given.get(name)) for name in RUN_LOG.columns}))
+    compact(tx, RUN_LOG, MAX_LOG_FOLDERS)
     log.info("%s: %s", status, counts)
-    tx.append(RUN_LOG, next_id.withColumns({name: F.lit(given.get(name)) for name in RUN_LOG.columns if name != "run_id"}))
 
 
 def run_once(warehouse: Warehouse, name: str, token: str, step: Callable[[Transaction], object]) -> None:

@@ -11,8 +11,15 @@ from cartflow.functions.times import wall_clock
 from cartflow.operators.aggregate import stack, summarize
 from cartflow.operators.assertions import DataError
 from cartflow.schemas import RECORD, STAGING, Table
-from cartflow.session import cached, checkpoint
-from cartflow.sources.batches import ACCEPTED, file_verdicts, open_batches, read_batch_files, records_of
+from cartflow.session import checkpoint
+from cartflow.sources.batches import (
+    ACCEPTED,
+    file_verdicts,
+    good_records,
+    open_batches,
+    read_batch_files,
+    rejected_files,
+)
 from cartflow.sources.files import list_files, move_files
 from cartflow.sources.warehouse import Transaction, Warehouse
 
@@ -42,16 +49,16 @@ def copy_to_staging(
     With QUARANTINE their good records load and the rest is kept, with its content, in
     ``quarantine``. With FAIL the job stops and staging stays as it was.
     """
-    with cached(open_batches(read_batch_files(tx.spark, landing), limit_text)) as opened:
-        rejected = tx.replace(REJECTED_FILES, file_verdicts(opened).where(F.col("verdict") != ACCEPTED))
-        if on_fault == OnFault.FAIL and (example := rejected.first()):
-            raise DataError(f"{rejected.count()} batch files were not accepted, such as {example.file_path}: {example.verdict}.")
-        if on_fault == OnFault.QUARANTINE:
-            tx.replace(QUARANTINE, opened.select(*PLACE, F.inline("faults"), "content"))
-            records = records_of(opened).where(F.size("faults") == 0)
-        else:
-            records = records_of(opened).join(rejected, "file_path", "left_anti")
-        tx.replace(STAGING, records.withColumn("staging_load_date", wall_clock(run_time)))
+    opened = checkpoint(open_batches(read_batch_files(tx.spark, landing), limit_text))
+    rejected = tx.replace(REJECTED_FILES, rejected_files(opened))
+    if on_fault == OnFault.FAIL and (first := rejected.first()):
+        raise DataError(f"{rejected.count()} batch files were not accepted, such as {first.file_path}: {first.verdict}.")
+    if on_fault == OnFault.QUARANTINE:
+        tx.replace(QUARANTINE, opened.select(*PLACE, F.inline("faults"), "content"))
+        records = good_records(opened)
+    else:
+        records = good_records(opened).join(rejected, "file_path", "left_anti")
+    tx.replace(STAGING, records.withColumn("staging_load_date", wall_clock(run_time)))
 
 
 def load_and_archive(warehouse: Warehouse, landing: str, archive: str, run_time: datetime) -> None:
@@ -61,21 +68,23 @@ def load_and_archive(warehouse: Warehouse, landing: str, archive: str, run_time:
     before moving therefore finds its files noted the next time, and only moves them.
     """
     files = read_batch_files(warehouse.spark, landing).withColumn("digest", F.sha2("body", 256))
-    loaded_at = wall_clock(run_time)
-    with cached(open_batches(files)) as opened, warehouse.transaction() as tx:
-        accepted = checkpoint(file_verdicts(opened, "digest").where(F.col("verdict") == ACCEPTED))
+    opened = checkpoint(open_batches(files))
+    accepted = checkpoint(file_verdicts(opened, "digest").where(F.col("verdict") == ACCEPTED))
+    with warehouse.transaction() as tx:
         new_files = accepted.join(tx.read(LOADED_FILES), ["file_path", "digest"], "left_anti")
         if not new_files.isEmpty():
-            noted = tx.append(LOADED_FILES, new_files.withColumn("loaded_at", loaded_at))
-            records = records_of(opened).join(noted, "file_path", "left_semi")
-            tx.append(LOADED_RECORDS, records.withColumn("loaded_at", loaded_at))
-    move_files(accepted.repartition(warehouse.spark.sparkContext.defaultParallelism, "file_path"), landing, archive)
+            noted = tx.append(LOADED_FILES, new_files.withColumn("loaded_at", wall_clock(run_time)))
+            records = good_records(opened).join(noted, "file_path", "left_semi")
+            tx.append(LOADED_RECORDS, records.withColumn("loaded_at", wall_clock(run_time)))
+    move_files(accepted, landing, archive)
 
 
 def file_inventory(warehouse: Warehouse, landing: str, archive: str) -> DataFrame:
     """Every file in the two folders with its location, its load time and its number of stored records."""
-    folders = {"landing": landing, "archive": archive}
-    found = stack(list_files(warehouse.spark, folder).withColumn("location", F.lit(name)) for name, folder in folders.items())
+    found = stack(
+        list_files(warehouse.spark, folder).withColumn("location", F.lit(location))
+        for location, folder in (("landing", landing), ("archive", archive))
+    )
     snapshot = warehouse.snapshot()
     loads = summarize(snapshot.read(LOADED_FILES), "file_path", loaded_at=F.max("loaded_at"))
     records = summarize(snapshot.read(LOADED_RECORDS), "file_path", records=m.rows())

@@ -14,37 +14,41 @@ from cartflow.sources.exports import export_verified, write_batches
 
 log = logging.getLogger(__name__)
 
-FIRST_LOAD_EXPORT = "first_load"
+BATCH_REPORT = (
+    "Batch %(event_timestamp)s: %(total_carts)s carts with %(unique_cart_ids)s distinct ids, "
+    "%(abandonment_rate)s%% abandoned, revenue %(total_revenue)s, lost revenue %(lost_revenue)s."
+)
 
 
-def export_hourly_batches(raw_carts: DataFrame, product_feed: DataFrame, user_feed: DataFrame, folder: str) -> DataFrame:
+def export_hourly_batches(raw_carts: DataFrame, products: DataFrame, users: DataFrame, folder: str) -> DataFrame:
     """Enrich raw carts and write one batch per batch time into ``folder``, ready for the copy job.
 
-    An empty feed stops the job before anything is written. The figures of each batch are logged
-    and returned.
+    An empty product or user feed stops the job before anything is written. The figures of each
+    batch are logged and returned.
     """
-    catalog, shoppers = enrichment.required_feeds(product_feed, user_feed)
+    catalog, shoppers = enrichment.required_feeds(products, users)
     records = checkpoint(conform(enrichment.enrich(raw_carts, catalog, shoppers), RECORD))
     write_batches(records, folder)
     figures = batch_figures(records, "event_timestamp")
-    for batch in figures.toLocalIterator():
-        log.info(
-            "Batch %(event_timestamp)s: %(total_carts)s carts with %(unique_cart_ids)s distinct ids, "
-            "%(abandonment_rate)s%% abandoned, revenue %(total_revenue)s, lost revenue %(lost_revenue)s.",
-            batch.asDict(),
-        )
+    if log.isEnabledFor(logging.INFO):
+        for batch in figures.orderBy("event_timestamp").toLocalIterator():
+            log.info(BATCH_REPORT, batch.asDict())
     return figures
 
 
-def export_first_load(api_pages: DataFrame, folder: str) -> DataFrame:
-    """Enrich the carts of saved API pages from the products and users of such pages, and export them.
-
-    Of several entries for a product or user the first one counts. The export names the event time
-    as early producers did. It is verified and returned as read back, with the current name.
-    """
+def first_load_records(api_pages: DataFrame) -> DataFrame:
+    """The carts of saved API pages, enriched by the first fetched entry of each product and user."""
     catalog = enrichment.price_list(pages.first_entries(pages.product_entries(api_pages), "product_id"))
     shoppers = enrichment.shopper_details(pages.first_entries(pages.user_entries(api_pages), "user_id"))
     event_time = F.col("fetched_at") - F.make_dt_interval(secs=F.col("hours_ago") * 3600)
-    records = conform(enrichment.enrich(pages.cart_entries(api_pages), catalog, shoppers, event_time), RECORD)
-    exported = checkpoint(records.withColumnRenamed("event_timestamp", EARLY_TIME_FIELD))
-    return export_verified(exported, folder, FIRST_LOAD_EXPORT).withColumnRenamed(EARLY_TIME_FIELD, "event_timestamp")
+    return conform(enrichment.enrich(pages.cart_entries(api_pages), catalog, shoppers, event_time), RECORD)
+
+
+def export_first_load(api_pages: DataFrame, folder: str) -> DataFrame:
+    """Make the ``first_load_records`` the verified JSON export in ``folder``, in place of an earlier one.
+
+    The export names the event time as early producers did. It is returned as read back, with the
+    current name.
+    """
+    records = checkpoint(first_load_records(api_pages).withColumnRenamed("event_timestamp", EARLY_TIME_FIELD))
+    return export_verified(records, folder).withColumnRenamed(EARLY_TIME_FIELD, "event_timestamp")

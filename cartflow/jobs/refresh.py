@@ -53,7 +53,7 @@ def refresh_analytics(tx: Transaction, run_time: datetime, only_changes: bool =
     """
     changed = _catch_up(tx, "analytics_source")
     periods = changed if only_changes else None
-    cleaned = tx.replace(CLEANED, with_load_date(clean(tx.read(MAIN, periods)), run_time), periods)
+    cleaned = tx.replace(CLEANED, with_load_date(clean(tx.read(MAIN, periods)), run_time), periods, rebalance=False)
 
     def by_day() -> None:
         tx.replace(DAILY_SUMMARY, with_load_date(summaries.daily_summary(cleaned), run_time), periods)

@@ -1,15 +1,16 @@
 """Creating, importing, upgrading and tidying warehouse tables."""
 
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartflow.functions.times import wall_clock
 from cartflow.operators.aggregate import stack
 from cartflow.operators.assertions import require_key
 from cartflow.schemas import LOAD_TRACKING, MAIN, STANDARD_TABLES, Table
-from cartflow.sources.warehouse import Snapshot, Transaction
+from cartflow.sources.paths import HadoopPath
+from cartflow.sources.warehouse import Snapshot, Transaction, Warehouse
 
 
 def create_tables(tx: Transaction) -> list[str]:
@@ -27,23 +28,52 @@ def import_table(tx: Transaction, table: Table, rows: DataFrame) -> None:
 
 def migrate_main(tx: Transaction, run_time: datetime) -> list[str]:
     """Give the main table the load-tracking columns that it lacks, set to ``run_time``, and name them."""
-    missing = [name for name in LOAD_TRACKING if name not in (tx.columns(MAIN) or MAIN.columns)]
+    missing = [name for name in LOAD_TRACKING if name not in tx.columns(MAIN)]
     if missing:
         tx.replace(MAIN, tx.read(MAIN).withColumns({name: wall_clock(run_time) for name in missing}))
     return missing
 
 
+def compact(tx: Transaction, table: Table, max_folders: int = 1) -> list[str]:
+    """Rewrite the periods that appends have split over more than ``max_folders`` folders, and name them."""
+    periods = [period for period, folders in tx.folders(table).items() if len(folders) > max_folders]
+    if periods:
+        rows = tx.read(table, periods)
+        tx.replace(table, rows if table.time else rows.hint("rebalance"), periods)
+    return periods
+
+
+def unused_folders(warehouse: Warehouse, keep_commits: int) -> list[str]:
+    """The data folders that none of the last commits needs, and that no running job is writing.
+
+    The library never deletes them: how long readers may rely on an old commit is for its operators to say.
+    """
+    latest = warehouse.snapshot()
+    kept = [latest, *map(warehouse.snapshot, range(max(latest.version - keep_commits + 1, 1), latest.version))]
+    in_use = {
+        folder.partition("/period=")[0]
+        for snapshot in kept
+        for table in snapshot.tables().values()
+        for folder in chain.from_iterable(snapshot.folders(table).values())
+    }
+    return [
+        f"{warehouse.root}/{name}/{folder}"
+        for name in latest.tables()
+        for folder in HadoopPath(warehouse.spark, f"{warehouse.root}/{name}").names("v[0-9]*-*")
+        if f"{name}/{folder}" not in in_use and int(folder[1:].partition("-")[0]) <= latest.version
+    ]
+
+
 def describe_tables(snapshot: Snapshot) -> DataFrame:
     """One row per stored table and column, with the column's place and type and the table's row count."""
 
     def describe(table: Table) -> DataFrame:
         rows = snapshot.read(table)
-        names, types = (F.lit(list(part)) for part in zip(*rows.dtypes))
-        return (
-            rows.groupBy()
-            .count()
-            .select(F.lit(table.name).alias("table_name"), F.posexplode(F.map_from_arrays(names, types)), "count")
-            .selectExpr("table_name", "key AS column_name", "pos + 1 AS ordinal", "value AS data_type", "count AS table_rows")
+        columns = ", ".join(f"'{name}', {place}, '{kind}'" for place, (name, kind) in enumerate(rows.dtypes, 1))
+        return rows.selectExpr("count(*) AS table_rows").selectExpr(
+            f"'{table.name}' AS table_name",
+            f"stack({len(rows.dtypes)}, {columns}) AS (column_name, ordinal, data_type)",
+            "table_rows",
         )
 
-    return stack(map(describe, snapshot.tables()))
+    return stack(map(describe, snapshot.tables().values()))

@@ -31,7 +31,7 @@ def _cleaned_columns() -> dict[str, Column]:
     checks = quality_checks()
     time = F.expr(CART_TIME)
     weekday = F.weekday(time.cast("date"))
-    abandoned = F.col("abandoned").eqNullSafe(True)
+    abandoned = rules.is_abandoned()
     reason_category = rules.reason_category(F.col("abandonment_reason"))
     return {
         "user_name": F.when(checks["name"], F.col("user_name")).otherwise(rules.GUEST_NAME),

@@ -46,13 +46,12 @@ def batch_summary(staged: DataFrame) -> DataFrame:
 
 def device_abandonment(records: DataFrame) -> DataFrame:
     """Abandonment per device, with a printable percentage of all the device's records."""
-    abandoned = F.count_if("abandoned")
     return summarize(
         records.where(F.col("device_type").isNotNull()),
         "device_type",
         known_outcomes=F.count("abandoned"),
-        abandoned_carts=abandoned,
-        abandonment_text=F.concat(percentage(abandoned, m.rows(), ONE_PLACE_RATE), F.lit("%")),
+        abandoned_carts=F.count_if("abandoned"),
+        abandonment_text=_abandonment_text(),
     )
 
 
@@ -68,3 +67,22 @@ def top_abandonment_reasons(records: DataFrame, top: int = 5) -> DataFrame:
     order = (F.desc("carts"), F.asc("abandonment_reason"))
     leading = summarize(explained, "abandonment_reason", carts=m.rows()).orderBy(*order).limit(top)
     return leading.select(F.row_number().over(Window.orderBy(*order)).alias("reason_rank"), "*")
+
+
+def printable_overview(records: DataFrame) -> DataFrame:
+    """One row for a message or a console: records, abandonment rate, revenue and lost revenue as text."""
+
+    def dollars(name: str) -> Column:
+        return F.concat(F.lit("$"), F.format_number(m.total(name), 2))
+
+    return summarize(
+        records,
+        total_carts=m.rows(),
+        abandonment_text=_abandonment_text(),
+        revenue_text=dollars("revenue"),
+        lost_revenue_text=dollars("potential_revenue"),
+    )
+
+
+def _abandonment_text() -> Column:
+    return F.concat(percentage(F.count_if("abandoned"), m.rows(), ONE_PLACE_RATE), F.lit("%"))

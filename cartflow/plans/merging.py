@@ -10,7 +10,7 @@ from cartflow.functions import measures as m
 from cartflow.functions.rules import first_match
 from cartflow.functions.times import wall_clock
 from cartflow.operators.aggregate import greatest_per_key, named, stack
-from cartflow.schemas import MAIN, RECORD, STAGING
+from cartflow.schemas import MAIN, RECORD, STAGING, conform
 
 # What makes one record later than another. The record's own fields settle the last ties, so the
 # choice never depends on the order in which rows arrive.
@@ -52,23 +52,29 @@ def dedup_by_batch(staged: DataFrame) -> DataFrame:
     return latest.select("batch_id", *RECORD, "deliveries", "first_staged_at", "last_staged_at")
 
 
+def _side_by_side(main: DataFrame, latest: DataFrame) -> DataFrame:
+    """Every cart with its ``stored`` and its ``staged`` record, either of which may be null.
+
+    Both sides have one row per cart, so the join is even whatever was staged.
+    """
+    record = F.struct(*RECENCY)
+    stored = as_staged(main).select("cart_id", record.alias("stored"), "first_loaded_at")
+    return stored.join(latest.select("cart_id", record.alias("staged"), "first_staged_at"), "cart_id", "full")
+
+
+def _as_main(pairs: DataFrame, winner: Column, first_loaded_at: Column) -> DataFrame:
+    chosen = pairs.select(*named(winner=winner, first_loaded_at=first_loaded_at)).select("winner.*", "first_loaded_at")
+    return conform(chosen.withColumnRenamed("staging_load_date", "last_updated_at"), MAIN.columns)
+
+
 def staged_wins(main: DataFrame, latest: DataFrame, run_time: datetime) -> DataFrame:
     """The main table after each of the ``latest_records`` has replaced its cart, whatever its age.
 
     This is right when staging holds all history, as it does after rereading every batch file.
     """
     now = wall_clock(run_time)
-    incoming = latest.select("cart_id", F.struct(*UPDATED_FIELDS, now.alias("last_updated_at")).alias("incoming"))
-    return (
-        main.join(incoming, "cart_id", "full")
-        .select(
-            "cart_id",
-            F.coalesce("incoming", F.struct(*UPDATED_FIELDS, "last_updated_at")).alias("current"),
-            F.coalesce("first_loaded_at", now).alias("first_loaded_at"),
-        )
-        .select("cart_id", "current.*", "first_loaded_at")
-        .select(*MAIN.columns)
-    )
+    pairs = _side_by_side(main, latest.withColumn("staging_load_date", now))
+    return _as_main(pairs, F.coalesce("staged", "stored"), F.coalesce("first_loaded_at", now))
 
 
 def newest_wins(main: DataFrame, latest: DataFrame) -> DataFrame:
@@ -77,30 +83,29 @@ def newest_wins(main: DataFrame, latest: DataFrame) -> DataFrame:
     This is right when staging holds only new arrivals. It is a maximum and a minimum per cart, so
     the split, order and repetition of deliveries cannot change the result.
     """
-    candidates = stack([as_staged(main), latest.withColumnRenamed("first_staged_at", "first_loaded_at")])
-    merged = greatest_per_key(candidates, ["cart_id"], RECENCY, first_loaded_at=F.min("first_loaded_at"))
-    return merged.withColumnRenamed("staging_load_date", "last_updated_at").select(*MAIN.columns)
+    pairs = _side_by_side(main, latest)
+    return _as_main(pairs, F.greatest("staged", "stored"), F.least("first_loaded_at", "first_staged_at"))
 
 
 def change_feed(main: DataFrame, staged: DataFrame) -> DataFrame:
     """What merging would do to each staged cart, and whether an older event would replace a newer one."""
-    stored = F.col("stored")
+    old, new, changed = F.col("stored"), F.col("staged"), F.col("changed_fields")
+    differing = (F.expr(f"if(staged.{name} <=> stored.{name}, NULL, '{name}')") for name in UPDATED_FIELDS)
+    old_time, new_time = old["event_timestamp"], new["event_timestamp"]
 
     def change(name: str) -> Column:
-        return (F.zeroifnull(name) - F.zeroifnull(stored[name])).cast("decimal(19,2)")
+        return (F.zeroifnull(new[name]) - F.zeroifnull(old[name])).cast("decimal(19,2)")
 
-    differing = (F.expr(f"if(stored IS NULL OR {name} <=> stored.{name}, NULL, '{name}')") for name in UPDATED_FIELDS)
-    stored_time, staged_time = stored["event_timestamp"], F.col("event_timestamp")
     return (
-        latest_event_per_cart(staged)
-        .join(main.select("cart_id", F.struct(*UPDATED_FIELDS).alias("stored")), "cart_id", "left")
-        .withColumn("changed_fields", F.array_compact(F.array(*differing)))
+        _side_by_side(main, latest_records(with_cart_id(staged)))
+        .where(new.isNotNull())
+        .withColumn("changed_fields", F.when(old.isNull(), F.array()).otherwise(F.array_compact(F.array(*differing))))
         .select(
             "cart_id",
             *named(
-                action=first_match([(stored.isNull(), "insert"), (F.size("changed_fields") > 0, "update")], "unchanged"),
-                changed_fields=F.col("changed_fields"),
-                is_stale=stored_time.isNotNull() & (staged_time.isNull() | (staged_time < stored_time)),
+                action=first_match([(old.isNull(), "insert"), (F.size(changed) > 0, "update")], "unchanged"),
+                changed_fields=changed,
+                is_stale=old_time.isNotNull() & (new_time.isNull() | (new_time < old_time)),
                 revenue_change=change("revenue"),
                 potential_revenue_change=change("potential_revenue"),
             ),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartflow.functions import measures as m
 from cartflow.functions.numbers import percentage
+from cartflow.functions.rules import is_abandoned
 from cartflow.operators.aggregate import named, stack, summarize
 from cartflow.operators.components import connected_components
 from cartflow.operators.itemsets import frequent_pairs, frequent_sets
@@ -90,7 +91,7 @@ def baskets(raw_carts: DataFrame) -> DataFrame:
         lines,
         F.col("cart_id").alias("basket_id"),
         items=F.sort_array(F.collect_set("product_id")),
-        flagged=F.bool_or(F.col("abandoned").eqNullSafe(True)),
+        flagged=F.bool_or(is_abandoned()),
     ).where(F.size("items") > 0)
 
 

@@ -4,6 +4,7 @@ All functions take the rows of ``cleaning.shopper_carts``. A shared account may
 them, so sequences are read with running aggregates and never with a plain window per user.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -11,9 +12,13 @@ from pyspark.sql import functions as F
 
 from cartflow.functions import measures as m
 from cartflow.functions import rules
+from cartflow.functions.numbers import percentage
 from cartflow.functions.times import interval
-from cartflow.operators.aggregate import named, summarize
+from cartflow.operators.aggregate import greatest_per_key, named, stack, summarize
 from cartflow.operators.running import min_after, sum_before, with_running
+from cartflow.plans.reports import ASSUMED_RECOVERY_SHARE
+from cartflow.schemas import RATE
+from cartflow.session import checkpoint
 
 CART_ORDER = ("cart_time", "cart_id")
 RETURN_WITHIN = timedelta(hours=168)
@@ -44,11 +49,11 @@ def user_cart_profile(carts: DataFrame) -> DataFrame:
     return profiles.join(longest, "user_id", "left").fillna({"longest_abandoned_run": 0})
 
 
-def abandoned_cart_recovery(carts: DataFrame) -> DataFrame:
-    """Each abandoned cart with the same shopper's next purchase, if it came within a week."""
+def abandoned_cart_recovery(carts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each abandoned cart, with its columns in ``keep``, and the same shopper's next purchase within a week."""
     # At equal times purchases sort first, so those after an abandoned cart are strictly later.
     sequence = with_running(
-        carts.select("user_id", *CART_ORDER, "abandoned", "revenue", "potential_revenue"),
+        carts.select("user_id", *CART_ORDER, "abandoned", "revenue", "potential_revenue", *keep),
         "user_id",
         ["cart_time", "abandoned", "cart_id"],
         purchase=min_after(F.when(~F.col("abandoned"), F.struct(*CART_ORDER, "revenue"))),
@@ -57,6 +62,7 @@ def abandoned_cart_recovery(carts: DataFrame) -> DataFrame:
     return sequence.where("abandoned").select(
         "cart_id",
         "user_id",
+        *keep,
         *named(
             abandoned_at=F.col("cart_time"),
             lost_revenue=F.col("potential_revenue"),
@@ -67,6 +73,29 @@ def abandoned_cart_recovery(carts: DataFrame) -> DataFrame:
     )
 
 
+def observed_recovery_rates(carts: DataFrame) -> DataFrame:
+    """Per reason category, how much lost revenue came back within a week, beside the assumed share.
+
+    Several abandoned carts can lead up to one purchase. Only the last of them is credited with it,
+    and with no more than that cart was worth, so no money is counted twice.
+    """
+    category, lost = F.col("abandonment_category"), F.col("lost_revenue")
+    linked = checkpoint(abandoned_cart_recovery(carts, keep=["abandonment_category"]))
+    ranking = ["abandoned_at", "cart_id", "abandonment_category", "lost_revenue", "recovery_revenue"]
+    credited = greatest_per_key(linked.dropna(subset="recovery_cart_id"), ["recovery_cart_id"], ranking)
+    credits = credited.select(category, F.greatest(F.least(lost, "recovery_revenue"), F.lit(0)).alias("recovered"))
+    return summarize(
+        stack([linked.select(category, lost), credits]),
+        category,
+        abandoned_carts=F.count(lost),
+        recovered_carts=F.count("recovered"),
+        lost_revenue=m.total(lost),
+        recovered_revenue=m.total("recovered"),
+        observed_percentage=percentage(m.total("recovered"), F.sum(lost)),
+        assumed_percentage=F.lit(ASSUMED_RECOVERY_SHARE * 100).cast(RATE),
+    )
+
+
 def recovery_contact_list(carts: DataFrame) -> DataFrame:
     """Registered shoppers whose last cart is abandoned, with all they left since their last purchase."""
     last_cart = (*CART_ORDER, "user_name", "is_registered_user", "abandonment_category")

@@ -29,6 +29,11 @@ def abandoned_cart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return shoppers.abandoned_cart_recovery(_shopper_carts(spark, data_dir))
 
 
+def observed_recovery_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reason category, the share of lost revenue that really came back, beside the assumed quarter."""
+    return shoppers.observed_recovery_rates(_shopper_carts(spark, data_dir))
+
+
 def recovery_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered shoppers whose latest cart is abandoned, with the value at stake and a follow-up."""
     return shoppers.recovery_contact_list(_shopper_carts(spark, data_dir))

@@ -10,8 +10,8 @@ from cartflow.jobs.merge import merge_into_main
 from cartflow.jobs.publish import publish_reports
 from cartflow.queries import dashboard
 from cartflow.queries.sandbox import RUN_TIME, Sandbox
-from cartflow.schemas import CLEANED, DAILY_SUMMARY, MAIN, RECORD, RUN_LOG, STAGING, ddl
-from cartflow.sources.exports import LOSSLESS_JSON, export_verified
+from cartflow.schemas import CLEANED, DAILY_SUMMARY, MAIN, RUN_LOG, STAGING
+from cartflow.sources.exports import export_verified, read_batches
 from cartflow.sources.warehouse import Warehouse
 
 PRODUCER_INPUTS = ("raw_carts", "shop_products", "shop_users")
@@ -21,7 +21,7 @@ def hourly_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the raw carts, write them as time-stamped JSON batches and return the records read back."""
     box = Sandbox(spark, data_dir)
     produce.export_hourly_batches(*map(box.input, PRODUCER_INPUTS), box.landing)
-    return spark.read.schema(ddl(RECORD)).options(**LOSSLESS_JSON, multiLine=True, mode="FAILFAST").json(box.landing)
+    return read_batches(spark, box.landing)
 
 
 def first_load_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def first_load_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the staged records as JSON and return them read back, failing on any difference."""
     box = Sandbox(spark, data_dir)
-    return export_verified(box.input("cart_events"), box.folder, "cart_events")
+    return export_verified(box.input("cart_events"), box.folder)
 
 
 def copy_files_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartflow.jobs.produce import first_load_records
 from cartflow.plans import audits, estimates, history, insights, merging
 from cartflow.queries import dashboard
 from cartflow.sources import batches, pages
@@ -31,6 +32,11 @@ def payload_cart_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.cart_lines(read_table(spark, data_dir, "api_payloads"))
 
 
+def first_load_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carts, abandonment rate, revenue and lost revenue of the saved API pages, ready to print."""
+    return insights.printable_overview(first_load_records(read_table(spark, data_dir, "api_payloads")))
+
+
 def batch_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every landed file by its name and the declared record schema."""
     return batches.check_files(read_table(spark, data_dir, "landed_files"))

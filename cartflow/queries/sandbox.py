@@ -12,6 +12,7 @@ from cartflow.functions.times import wall_clock
 from cartflow.jobs.tables import import_table
 from cartflow.schemas import Table
 from cartflow.session import concurrently, scratch_folder
+from cartflow.sources.batches import stream_batch_files
 from cartflow.sources.files import write_files
 from cartflow.sources.tables import read_table, stream_folder
 from cartflow.sources.warehouse import Warehouse
@@ -60,6 +61,13 @@ class Sandbox:
             consume(stream_folder(self.spark, inbox, rows.schema), self.warehouse, table, step)
         return self.warehouse
 
+    def replay_files(self, step: BatchStep) -> Warehouse:
+        """Stream the landed files through ``step`` as they land, stopping the stream after each wave."""
+        for wave in in_waves(self.input("landed_files"), "modified_at"):
+            self.land(wave)
+            consume(stream_batch_files(self.spark, self.landing), self.warehouse, "landed_files", step)
+        return self.warehouse
+
 
 def in_waves(rows: DataFrame, arrival: str) -> list[DataFrame]:
     """All rows, cut into consecutive and equally long spans of their never-null ``arrival`` time."""

@@ -4,22 +4,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartflow.queries.sandbox import RUN_TIME, Sandbox, in_waves
-from cartflow.schemas import CATEGORY_PERFORMANCE, MAIN, RUN_LOG
-from cartflow.sources.batches import stream_batch_files
+from cartflow.queries.sandbox import RUN_TIME, Sandbox
+from cartflow.schemas import CATEGORY_PERFORMANCE, DAILY_SUMMARY, MAIN, RUN_LOG
 from cartflow.streaming import events, loading, reminders, visits
-from cartflow.streaming.runner import consume
 
 STAGED_RECORDS = ("cart_events", "staging_load_date")
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the batch files as they land, each exactly once, and return their records."""
-    box = Sandbox(spark, data_dir)
-    for files in in_waves(box.input("landed_files"), "modified_at"):
-        box.land(files)
-        consume(stream_batch_files(spark, box.landing), box.warehouse, "files", loading.ingest_files)
-    return box.warehouse.read(loading.INGESTED_RECORDS)
+    return Sandbox(spark, data_dir).replay_files(loading.ingest_files).read(loading.INGESTED_RECORDS)
+
+
+def stream_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, merge and refresh for newly landed files alone, and return the stored daily summary."""
+    step = partial(loading.load_files, clock=lambda: RUN_TIME)
+    return Sandbox(spark, data_dir, MAIN, RUN_LOG).replay_files(step).read(DAILY_SUMMARY)
 
 
 def stream_upsert_main(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,8 @@ def stream_enrich_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the staged records, redeliveries and all, into a history that holds each event once."""
-    return Sandbox(spark, data_dir).replay(*STAGED_RECORDS, events.extend_history).read(events.EVENT_HISTORY)
+    warehouse = Sandbox(spark, data_dir).replay(*STAGED_RECORDS, events.extend_history)
+    return warehouse.read(events.EVENT_HISTORY).drop("event_id")
 
 
 def stream_hourly_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,20 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()))
 
 
+# A cart as the shop front hands it over.
+RAW_CART: Columns = {
+    "cart_id": "bigint",
+    "user_id": "bigint",
+    "products": "array<struct<id:bigint,quantity:int>>",
+    "total_products": "int",
+    "total_quantity": "int",
+    "device_type": "string",
+    "session_duration_minutes": "int",
+    "abandoned": "boolean",
+    "abandonment_reason": "string",
+    "batch_time": "timestamp_ntz",
+}
+
 # One enriched cart, as the producer writes it and every later layer reads it.
 RECORD: Columns = {
     "cart_id": "bigint",
@@ -54,6 +68,9 @@ RECORD: Columns = {
     "potential_revenue": MONEY,
 }
 
+# A record as it reaches the streams.
+DELIVERED_RECORD: Columns = RECORD | {"staging_load_date": "timestamp_ntz", "batch_id": "bigint"}
+
 # The most characters that a batch file may deliver in each text field.
 TEXT_LIMITS = {
     "user_name": 100,

@@ -1,8 +1,7 @@
 """Batch files: finding them in a folder tree, and opening them into typed and judged records.
 
-A batch file is one JSON array of records. Reading is a single pass without a shuffle: each file
-becomes its records, and each record carries the list of its faults. What to do about faults is up
-to the job.
+A batch file is one JSON array of records. Each file is parsed once and becomes its records, and
+each record carries the list of its faults. What to do about faults is up to the job.
 """
 
 from datetime import datetime
@@ -104,13 +103,17 @@ def open_batches(files: DataFrame, limit_text: bool = True) -> DataFrame:
 
     A file without records, be it empty or malformed, leaves one row with position 0. Rows with
     faults keep what was delivered in ``content``. Further columns of ``files`` pass through.
+
+    Only splitting the array happens per file. The records are then spread evenly, so that one huge
+    file does not hold up the job and thousands of tiny ones do not become as many tiny outputs.
     """
     file_columns = [name for name in files.columns if name != "body"]
     delivered, fields, faults = _record_columns(limit_text)
     return (
         files.withColumn("records", _objects())
-        .selectExpr(*file_columns, "records", "records IS NULL AS is_malformed", "if(records IS NULL, body, NULL) AS body")
+        .withColumns({"is_malformed": F.isnull("records"), "body": F.when(F.isnull("records"), F.col("body"))})
         .select(*file_columns, "is_malformed", "body", F.posexplode_outer("records").alias("index", "record"))
+        .hint("rebalance")
         .withColumns(delivered)
         .withColumns(fields)
         .withColumn("faults", faults)
@@ -124,9 +127,9 @@ def open_batches(files: DataFrame, limit_text: bool = True) -> DataFrame:
     )
 
 
-def records_of(opened: DataFrame) -> DataFrame:
-    """The rows of ``open_batches`` that are records."""
-    return opened.where("record_position > 0")
+def good_records(opened: DataFrame) -> DataFrame:
+    """The rows of ``open_batches`` that are records without faults, whatever else is in their files."""
+    return opened.where("record_position > 0 AND size(faults) = 0")
 
 
 def file_verdicts(opened: DataFrame, *file_columns: str) -> DataFrame:
@@ -143,6 +146,11 @@ def file_verdicts(opened: DataFrame, *file_columns: str) -> DataFrame:
     )
 
 
+def rejected_files(opened: DataFrame) -> DataFrame:
+    """The verdicts on the files that are malformed or have a bad record."""
+    return file_verdicts(opened).where(F.col("verdict") != ACCEPTED)
+
+
 def check_files(files: DataFrame) -> DataFrame:
     """The verdict on each (file_path, body), where files with other names are 'ignored'."""
     batches = files.where(is_batch_file()).select("file_path", "body")

@@ -1,21 +1,27 @@
 """Writing records as JSON: time-stamped batch files and verified whole-table exports."""
 
-from pyspark.sql import DataFrame
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartflow.functions import measures as m
 from cartflow.functions.times import file_stamp
 from cartflow.operators.aggregate import named, stack, summarize
 from cartflow.operators.assertions import require_same_rows
 from cartflow.operators.lookup import Lookup
-from cartflow.schemas import RECORD
-from cartflow.sources.batches import BATCH_PREFIX, BATCH_SUFFIX
+from cartflow.schemas import RECORD, ddl
+from cartflow.sources.batches import BATCH_PREFIX, BATCH_SUFFIX, FILE_OPTIONS
 from cartflow.sources.files import list_files, write_files
+from cartflow.sources.paths import HadoopPath
+from cartflow.sources.warehouse import ConcurrentWriteError
 
 # By default Spark leaves out null fields and cuts times to milliseconds.
 LOSSLESS_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-RECORDS_PER_FILE = 50_000
+RECORDS_PER_FILE = 10_000
 PART_MARK = "_part"
 
 
@@ -34,32 +40,61 @@ def write_batches(records: DataFrame, folder: str, records_per_file: int = RECOR
     )
     batches = Lookup(summarize(stamped, "stamp", parts=F.ceil(m.rows() / records_per_file)), ["stamp"])
     positioned = stamped.withColumn("position", F.monotonically_increasing_id())
-    part = F.col("part")
-    dealt = batches.join(positioned, "inner").withColumn("part", F.pmod(F.xxhash64("position"), "parts"))
-    name = F.concat(
-        F.lit(BATCH_PREFIX), "stamp", F.when(part > 0, F.concat(F.lit(PART_MARK), part)).otherwise(""), F.lit(BATCH_SUFFIX)
-    )
-    body = F.concat(F.lit("[\n"), F.array_join(F.sort_array(F.collect_list("json")), ",\n"), F.lit("\n]\n"))
-    files = summarize(dealt, name.alias("file_path"), body=body)
-
-    part_name = rf"^{BATCH_PREFIX}(\d+_\d+){PART_MARK}(\d+)\{BATCH_SUFFIX}$"
-    earlier_parts = list_files(records.sparkSession, folder).withColumns(
-        {
-            "stamp": F.regexp_extract("file_path", part_name, 1),
-            "part": F.regexp_extract("file_path", part_name, 2).try_cast("bigint"),
-        }
+    part = F.pmod(F.xxhash64("position"), "parts")
+    part_suffix = F.when(part > 0, F.concat(F.lit(PART_MARK), part)).otherwise("")
+    files = summarize(
+        batches.join(positioned, "inner"),
+        F.concat(F.lit(BATCH_PREFIX), "stamp", part_suffix, F.lit(BATCH_SUFFIX)).alias("file_path"),
+        body=F.concat(F.lit("[\n"), F.array_join(F.sort_array(F.collect_list("json")), ",\n"), F.lit("\n]\n")),
     )
-    surplus = batches.join(earlier_parts, "inner").where("part >= parts").selectExpr("file_path", "'[]' AS body")
-    write_files(stack([files, surplus]), folder)
+    write_files(stack([files, _surplus_parts(batches, folder)]), folder)
+
+
+def _surplus_parts(batches: Lookup, folder: str) -> DataFrame:
+    name = rf"^{BATCH_PREFIX}(\d+_\d+){PART_MARK}(\d+){re.escape(BATCH_SUFFIX)}$"
+    stamp, part = (F.regexp_extract("file_path", name, group) for group in (1, 2))
+    found = list_files(batches.table.sparkSession, folder).withColumns({"stamp": stamp, "part": part.try_cast("bigint")})
+    return batches.join(found, "inner").where("part >= parts").selectExpr("file_path", "'[]' AS body")
 
 
-def export_verified(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``rows`` as JSON lines to ``<folder>/<name>.jsonl``, in place of an earlier export.
+def read_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of trusted batch files, such as those just written. Any fault fails the read."""
+    options = FILE_OPTIONS | LOSSLESS_JSON | {"multiLine": "true", "mode": "FAILFAST"}
+    return spark.read.schema(ddl(RECORD)).options(**options).json(folder)
 
-    The export is read back with the same schema and returned; any difference is an error.
+
+def export_verified(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` as JSON lines, read them back, and make them the folder's export if nothing differs.
+
+    The files go to a new subfolder, and a numbered marker that names it is published last. So an
+    export that fails never replaces the earlier one. The rows are returned as read back.
     """
-    path = f"{folder}/{name}.jsonl"
-    rows.write.mode("overwrite").options(**LOSSLESS_JSON).json(path)
-    reloaded = rows.sparkSession.read.schema(rows.schema).options(**LOSSLESS_JSON, mode="FAILFAST").json(path)
+    spark, name = rows.sparkSession, f"export-{uuid.uuid4().hex[:8]}"
+    number = _last_export(spark, folder) + 1
+    rows.write.options(**LOSSLESS_JSON).json(f"{folder}/{name}")
+    reloaded = _read_lines(spark, f"{folder}/{name}", rows.schema)
     require_same_rows(rows, reloaded)
+    if not _marker(spark, folder, number).publish_text(name):
+        raise ConcurrentWriteError(f"Another job exported to {folder} in the meantime.")
     return reloaded
+
+
+def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The rows of the last verified export in a folder."""
+    number = _last_export(spark, folder)
+    if number == 0:
+        raise FileNotFoundError(f"There is no verified export in {folder}.")
+    return _read_lines(spark, f"{folder}/{_marker(spark, folder, number).read_text()}", schema)
+
+
+def _read_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    return spark.read.schema(schema).options(**LOSSLESS_JSON, mode="FAILFAST").json(path)
+
+
+def _marker(spark: SparkSession, folder: str, number: int) -> HadoopPath:
+    return HadoopPath(spark, f"{folder}/{number:08d}.verified")
+
+
+def _last_export(spark: SparkSession, folder: str) -> int:
+    name = HadoopPath(spark, folder).last_name("[0-9]*.verified")
+    return int(name.removesuffix(".verified")) if name else 0

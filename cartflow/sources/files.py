@@ -74,7 +74,8 @@ def move_files(files: DataFrame, source_root: str, target_root: str) -> None:
             free_name = next(name for name in names if not _holds(target, name))
             source.base_fs.move(source.base_path + file_path, target.base_path + free_name)
 
-    _for_each_row(files.select("file_path"), move)
+    # The names are few bytes but slow to move, so they are spread by count rather than by size.
+    _for_each_row(files.select("file_path").repartition(files.sparkSession.sparkContext.defaultParallelism), move)
 
 
 def _open_folder(spark: SparkSession, root: str) -> SubTreeFileSystem:

@@ -5,13 +5,13 @@ key named like its endpoint. A body that is null, cut off or an error message ha
 a value that does not fit its column is null.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.functions import measures as m
 from cartflow.functions import rules
 from cartflow.functions.strict_json import parse_document, typed
-from cartflow.operators.aggregate import greatest_per_key, least_per_key
+from cartflow.operators.aggregate import greatest_per_key, least_per_key, named
 
 # For each kind of entry, its columns with their JSON names and types.
 type Fields = dict[str, tuple[str, str]]
@@ -45,6 +45,19 @@ LINE_FIELDS: Fields = {"id": ("id", "bigint"), "quantity": ("quantity", "int")}
 FETCH_ORDER = ("fetched_at", "payload_id", "entry_position")
 
 
+def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages that were saved as files such as products.json or carts_2.json, fetched when last modified."""
+    files = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.json").load(folder)
+    return files.select(
+        *named(
+            payload_id=F.xxhash64("path"),
+            endpoint=F.regexp_extract("path", "/([a-z]*)[^/]*$", 1),
+            fetched_at=F.convert_timezone(None, F.lit("UTC"), "modificationTime"),
+            body=F.col("content").cast("string"),
+        )
+    )
+
+
 def _columns(entry: Column, fields: Fields) -> list[Column]:
     return [
         typed(F.try_variant_get(entry, f"$.{json_name}", "variant"), data_type).alias(name)

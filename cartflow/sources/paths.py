@@ -60,4 +60,7 @@ class HadoopPath:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self._fs.exists(self._path) and self._fs.rename(draft, self._path)
+        is_published = not self._fs.exists(self._path) and self._fs.rename(draft, self._path)
+        if not is_published:
+            self._fs.delete(draft, False)
+        return is_published

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cartflow.sources.warehouse import Warehouse
+
 FILE_STREAM_OPTIONS = {
     "recursiveFileLookup": "true",
     # Otherwise Spark would skip files that are a week older than the newest one.
@@ -13,8 +15,10 @@ FILE_STREAM_OPTIONS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet file or folder ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """The stored table of that name if ``data_dir`` is a warehouse with one, else ``<name>.parquet`` in it."""
+    snapshot = Warehouse(spark, data_dir).snapshot()
+    stored = snapshot.tables().get(name)
+    return snapshot.read(stored) if stored else spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

@@ -24,6 +24,8 @@ PERIOD_LENGTHS = {"month": len("yyyy-mm"), "day": len("yyyy-mm-dd")}
 # The period of rows without a time, and the only one of a table that is not split.
 UNDATED = "undated"
 
+type Folders = dict[str, list[str]]
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed first. Nothing was changed, and the job can be run again."""
@@ -36,41 +38,31 @@ class Snapshot:
         self.spark = spark
         self.root = root
         self.version = version
-        self.state = state
-
-    @property
-    def progress(self) -> dict:
-        """What jobs noted about their finished work, in the same commit as the work itself."""
-        return self.state["progress"]
+        self._tables = state["tables"]
+        self._period_length = PERIOD_LENGTHS[state["period"]]
+        # What jobs noted about their finished work, in the same commit as the work itself.
+        self.progress = state["progress"]
 
-    def tables(self) -> list[Table]:
-        """The tables that exist, with their stored columns."""
-        return [Table(name, stored["columns"]) for name, stored in self.state["tables"].items()]
+    def tables(self) -> dict[str, Table]:
+        """The tables that exist, as they are stored."""
+        return {name: Table(name, stored["columns"], stored["time"]) for name, stored in self._tables.items()}
 
-    def columns(self, table: Table) -> Columns | None:
-        """The columns that a table is stored with, or None if it is absent."""
-        return self.state["tables"].get(table.name, {}).get("columns")
+    def columns(self, table: Table) -> Columns:
+        """The columns that a table is stored with, or the declared ones if it is absent."""
+        return self._tables.get(table.name, {}).get("columns", table.columns)
 
-    def folders(self, table: Table) -> dict[str, list[str]]:
+    def folders(self, table: Table) -> Folders:
         """A table's data folders by period, relative to the warehouse."""
-        return self.state["tables"].get(table.name, {}).get("folders", {})
+        return self._tables.get(table.name, {}).get("folders", {})
 
     def read(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
         """A table's rows, in the given periods or in all. An absent table reads as empty."""
-        paths = [
-            f"{self.root}/{folder}"
-            for period, folders in self.folders(table).items()
-            if periods is None or period in periods
-            for folder in folders
-        ]
-        columns = self.columns(table) or table.columns
-        if not paths:
-            return self.spark.range(0).selectExpr(*(f"CAST(NULL AS {t}) AS `{n}`" for n, t in columns.items())).limit(0)
-        return self.spark.read.schema(ddl(columns)).parquet(*paths)
+        chosen = {name: paths for name, paths in self.folders(table).items() if periods is None or name in periods}
+        return self._scan(self.columns(table), chosen)
 
     def period_of(self, day: date) -> str:
         """The name of the period that a day lies in. Names sort as their periods do."""
-        return day.isoformat()[: PERIOD_LENGTHS[self.state["period"]]]
+        return day.isoformat()[: self._period_length]
 
     def periods_since(self, table: Table, day: date) -> list[str]:
         """A table's periods from the one with ``day`` onwards."""
@@ -78,22 +70,27 @@ class Snapshot:
 
     def periods_of(self, table: Table, rows: DataFrame) -> list[str]:
         """The periods of a table that ``rows`` belong to."""
-        return [row[0] for row in rows.select(self._period(table)).distinct().collect()]
+        return [period for (period,) in rows.select(self._period(table)).distinct().collect()]
 
     def periods_holding(self, table: Table, keys: DataFrame) -> list[str]:
         """The periods with a stored row that matches one of ``keys``. Only key and time are read."""
-        if len(self.folders(table)) <= 1:
-            return list(self.folders(table))
+        if not self.folders(table):
+            return []
         return self.periods_of(table, self.read(table).join(keys, keys.columns, "left_semi"))
 
-    def _period(self, table: Table) -> Column:
-        length = PERIOD_LENGTHS[self.state["period"]]
-        return F.expr(f"coalesce(left(string(date({table.time or 'NULL'})), {length}), '{UNDATED}')")
-
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
-        for table in self.tables():
-            self.read(table).createOrReplaceTempView(table.name)
+        for name, table in self.tables().items():
+            self.read(table).createOrReplaceTempView(name)
+
+    def _period(self, table: Table) -> Column:
+        return F.expr(f"coalesce(left(string(date({table.time or 'NULL'})), {self._period_length}), '{UNDATED}')")
+
+    def _scan(self, columns: Columns, folders: Folders) -> DataFrame:
+        paths = [f"{self.root}/{folder}" for of_period in folders.values() for folder in of_period]
+        if not paths:
+            return conform(self.spark.range(1).selectExpr(*(f"NULL AS `{name}`" for name in columns)), columns).limit(0)
+        return self.spark.read.schema(ddl(columns)).parquet(*paths)
 
 
 class Transaction(Snapshot):
@@ -101,24 +98,25 @@ class Transaction(Snapshot):
 
     def create(self, table: Table) -> bool:
         """Create a table empty unless it exists, and tell whether it was created."""
-        is_absent = self.columns(table) is None
+        is_absent = table.name not in self._tables
         if is_absent:
-            self.state["tables"][table.name] = {"columns": table.columns, "folders": {}}
+            self._record(table, {})
         return is_absent
 
-    def replace(self, table: Table, rows: DataFrame, periods: Collection[str] | None = None) -> DataFrame:
+    def replace(
+        self, table: Table, rows: DataFrame, periods: Collection[str] | None = None, rebalance: bool = True
+    ) -> DataFrame:
         """Put ``rows`` in place of the given periods, or of the whole table, and return them as stored.
 
-        Rows that belong to any other period are added to it.
+        Rows that belong to any other period are added to it. Rebalancing gathers a small period
+        into one file and splits a large one over many tasks; rows read period by period need none.
         """
-        if periods is not None and self.columns(table) not in (None, table.columns):
+        if periods is not None and self.columns(table) != table.columns:
             raise ValueError(f"The stored table {table.name} has other columns than declared; migrate it first.")
-        kept = {} if periods is None else {p: f for p, f in self.folders(table).items() if p not in periods}
-        written = self._write(table, conform(rows, table.columns))
-        self.state["tables"][table.name] = stored = {"columns": table.columns, "folders": written}
-        as_stored = self.read(table)
-        stored["folders"] = {p: kept.get(p, []) + written.get(p, []) for p in sorted(kept | written)}
-        return as_stored
+        kept = {name: paths for name, paths in self.folders(table).items() if periods is not None and name not in periods}
+        written = self._write(table, conform(rows, table.columns), rebalance)
+        self._record(table, {name: kept.get(name, []) + written.get(name, []) for name in sorted(kept | written)})
+        return self._scan(table.columns, written)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table and return them as stored."""
@@ -130,15 +128,17 @@ class Transaction(Snapshot):
         others = self.read(table, periods).join(keys, keys.columns, "left_anti")
         self.replace(table, others.unionByName(conform(rows, table.columns)), periods)
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
+    def _record(self, table: Table, folders: Folders) -> None:
+        self._tables[table.name] = {"columns": table.columns, "time": table.time, "folders": folders}
+
+    def _write(self, table: Table, rows: DataFrame, rebalance: bool) -> Folders:
         folder = f"{table.name}/v{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{folder}"
         if table.time is None:
             rows.write.parquet(path)
             return {UNDATED: [folder]}
-        # Rebalancing gathers a small period into one file and splits a large one over many tasks.
-        by_period = rows.withColumn("period", self._period(table)).hint("rebalance", "period")
-        by_period.write.partitionBy("period").parquet(path)
+        rows = rows.withColumn("period", self._period(table))
+        (rows.hint("rebalance", "period") if rebalance else rows).write.partitionBy("period").parquet(path)
         names = HadoopPath(self.spark, path).names("period=*")
         return {name.removeprefix("period="): [f"{folder}/{name}"] for name in names}
 
@@ -153,9 +153,10 @@ class Warehouse:
         self.root = str(HadoopPath(spark, root))
         self._period = period
 
-    def snapshot(self) -> Snapshot:
-        """The tables as last committed."""
-        return Snapshot(self.spark, self.root, *self._latest())
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The tables as of a commit, by default the last one."""
+        version = self._last_version() if version is None else version
+        return Snapshot(self.spark, self.root, version, self._state(version))
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows as last committed."""
@@ -164,7 +165,8 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit all writes of a ``with`` block at its end, or none of them if it raises."""
-        version, state = self._latest()
+        version = self._last_version()
+        state = self._state(version)
         before = json.dumps(state, indent=1)
         yield Transaction(self.spark, self.root, version, state)
         after = json.dumps(state, indent=1)
@@ -174,9 +176,11 @@ class Warehouse:
     def _commit_file(self, version: int) -> HadoopPath:
         return HadoopPath(self.spark, f"{self.root}/commits/{version:08d}.json")
 
-    def _latest(self) -> tuple[int, dict]:
+    def _last_version(self) -> int:
         name = HadoopPath(self.spark, f"{self.root}/commits").last_name("[0-9]*.json")
-        if name is None:
-            return 0, {"period": self._period, "tables": {}, "progress": {}}
-        version = int(name.removesuffix(".json"))
-        return version, json.loads(self._commit_file(version).read_text())
+        return int(name.removesuffix(".json")) if name else 0
+
+    def _state(self, version: int) -> dict:
+        if version == 0:
+            return {"period": self._period, "tables": {}, "progress": {}}
+        return json.loads(self._commit_file(version).read_text())

@@ -1,5 +1,6 @@
 """Counting each event once, however often and however late it is delivered."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -8,49 +9,63 @@ from pyspark.sql import functions as F
 from cartflow.functions import measures as m
 from cartflow.functions import rules
 from cartflow.functions.times import start_of_slot
-from cartflow.operators.aggregate import named, stack, summarize
+from cartflow.operators.aggregate import stack, summarize
 from cartflow.plans.merging import with_cart_id
-from cartflow.schemas import MONEY_TOTAL, RECORD, Table
-from cartflow.session import cached
+from cartflow.schemas import MONEY, MONEY_TOTAL, RECORD, Table, conform
+from cartflow.session import checkpoint
+from cartflow.sources.exports import LOSSLESS_JSON
 from cartflow.sources.warehouse import Transaction
 
-EVENT_HISTORY = Table("event_history", {"batch_id": "bigint"} | RECORD, time="event_timestamp")
-COUNTED_EVENTS = Table("counted_events", RECORD, time="event_timestamp")
-
 HOUR = {"hour_start": "timestamp_ntz", "device_type": "string"}
+OUTCOME = {"abandoned": "boolean", "revenue": MONEY, "potential_revenue": MONEY}
 FIGURES = {"events": "bigint", "abandoned_events": "bigint", "revenue": MONEY_TOTAL, "lost_revenue": MONEY_TOTAL}
-HOURLY_ABANDONMENT = Table("hourly_abandonment", HOUR | FIGURES, time="hour_start")
-
-
-def _append_unseen(tx: Transaction, table: Table, delivered: DataFrame) -> DataFrame:
-    """Append the distinct delivered events that the table lacks, and return them.
 
-    A repeat has the time and the cart of its original, so only the stored events of the batch's
-    periods and carts are compared in full.
-    """
-    with cached(with_cart_id(delivered).select(*table.columns).distinct()) as events:
-        stored = tx.read(table, tx.periods_of(table, events)).join(events, "cart_id", "left_semi")
-        is_same = [events[name].eqNullSafe(stored[name]) for name in table.columns]
-        return tx.append(table, events.join(stored, is_same, "left_anti"))
+EVENT_HISTORY = Table("event_history", {"event_id": "binary", "batch_id": "bigint"} | RECORD, time="event_timestamp")
+COUNTED_EVENTS = Table("counted_events", {"event_id": "binary"} | HOUR | OUTCOME, time="hour_start")
+HOURLY_ABANDONMENT = Table("hourly_abandonment", HOUR | FIGURES, time="hour_start")
 
 
 def extend_history(tx: Transaction, staged: DataFrame) -> None:
     """Append a batch's new events to the history. Equal records of different batches are different events."""
-    _append_unseen(tx, EVENT_HISTORY, staged)
+    _append_unseen(tx, EVENT_HISTORY, _distinct_events(staged, ["batch_id", *RECORD]))
 
 
 def update_hourly_abandonment(tx: Transaction, staged: DataFrame) -> None:
     """Add a batch's new valid events to the figures of their own hours, however long ago those were."""
     time = F.col("event_timestamp")
-    new_events = _append_unseen(tx, COUNTED_EVENTS, staged.where(time.isNotNull() & rules.is_valid_cart()))
+    events = _distinct_events(staged.where(time.isNotNull() & rules.is_valid_cart()), list(RECORD)).withColumns(
+        {
+            "hour_start": start_of_slot(time, timedelta(hours=1)),
+            "device_type": rules.or_unknown("device_type"),
+            "abandoned": rules.is_abandoned(),
+        }
+    )
+    new_events = _append_unseen(tx, COUNTED_EVENTS, events)
     gains = summarize(
-        new_events.fillna({"abandoned": False}),
-        *named(hour_start=start_of_slot(time, timedelta(hours=1)), device_type=rules.or_unknown("device_type")),
+        new_events,
+        *HOUR,
         events=m.rows(),
         abandoned_events=m.abandoned_carts(),
         revenue=m.won_revenue(),
         lost_revenue=m.lost_revenue(),
     )
     periods = tx.periods_of(COUNTED_EVENTS, new_events)
-    totals = summarize(stack([tx.read(HOURLY_ABANDONMENT, periods), gains]), *HOUR, **{name: F.sum(name) for name in FIGURES})
+    sums = {name: F.sum(name) for name in FIGURES}
+    totals = summarize(stack([tx.read(HOURLY_ABANDONMENT, periods), gains]), *HOUR, **sums)
     tx.replace(HOURLY_ABANDONMENT, totals, periods)
+
+
+def _distinct_events(staged: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each combination of ``fields`` once, with a SHA-256 digest of it as ``event_id``."""
+    event_id = F.unhex(F.sha2(F.to_json(F.struct(*fields), LOSSLESS_JSON), 256))
+    return with_cart_id(staged).select(*fields).distinct().withColumn("event_id", event_id)
+
+
+def _append_unseen(tx: Transaction, table: Table, events: DataFrame) -> DataFrame:
+    """Append the events that the table lacks, and return them.
+
+    A repeat has the time of its original, so only the ids stored for the batch's periods are read.
+    """
+    events = checkpoint(conform(events, table.columns))
+    seen = tx.read(table, tx.periods_of(table, events)).select("event_id")
+    return tx.append(table, events.join(seen.hint("merge"), "event_id", "left_anti"))

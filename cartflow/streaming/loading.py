@@ -4,16 +4,15 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cartflow.functions.times import utc_now
+from cartflow.functions.times import utc_now, wall_clock
 from cartflow.jobs.ingest import PLACE, VERDICT
 from cartflow.jobs.merge import merge_into_main
 from cartflow.jobs.refresh import refresh_analytics
 from cartflow.plans import enrichment
 from cartflow.schemas import RECORD, Table
-from cartflow.session import cached
-from cartflow.sources.batches import ACCEPTED, file_verdicts, open_batches, records_of
+from cartflow.session import checkpoint
+from cartflow.sources.batches import good_records, open_batches, rejected_files
 from cartflow.sources.warehouse import Transaction
 from cartflow.streaming.runner import BatchStep
 
@@ -26,9 +25,9 @@ type Clock = Callable[[], datetime]
 
 def ingest_files(tx: Transaction, files: DataFrame) -> DataFrame:
     """Append the records of the accepted files, list the other files, and return the new records."""
-    with cached(open_batches(files)) as opened:
-        rejected = tx.append(INGEST_REJECTS, file_verdicts(opened).where(F.col("verdict") != ACCEPTED))
-        return tx.append(INGESTED_RECORDS, records_of(opened).join(rejected, "file_path", "left_anti"))
+    opened = checkpoint(open_batches(files))
+    rejected = tx.append(INGEST_REJECTS, rejected_files(opened))
+    return tx.append(INGESTED_RECORDS, good_records(opened).join(rejected, "file_path", "left_anti"))
 
 
 def merge_arrivals(tx: Transaction, staged: DataFrame, clock: Clock = utc_now) -> None:
@@ -42,6 +41,12 @@ def merge_and_refresh(tx: Transaction, staged: DataFrame, clock: Clock = utc_now
     refresh_analytics(tx, clock(), only_changes=True)
 
 
+def load_files(tx: Transaction, files: DataFrame, clock: Clock = utc_now) -> None:
+    """The whole hourly load for newly landed files alone: ingest, merge and refresh in one commit."""
+    records = ingest_files(tx, files)
+    merge_and_refresh(tx, records.withColumn("staging_load_date", wall_clock(clock())), clock)
+
+
 def enrich_arrivals(product_feed: DataFrame, user_feed: DataFrame) -> BatchStep:
     """The step that appends enriched and scored carts. The feeds are read and checked once, here."""
     catalog, shoppers = enrichment.required_feeds(product_feed, user_feed)

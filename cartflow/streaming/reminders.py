@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartflow.functions.rules import is_abandoned
 from cartflow.functions.times import interval, wall_clock
 from cartflow.operators.aggregate import named, summarize
 from cartflow.schemas import MONEY, Table
@@ -36,7 +37,7 @@ REMINDERS = Table(
 
 def update_reminders(tx: Transaction, staged: DataFrame) -> None:
     """Set, move or cancel the reminders of a batch's carts. Those not yet due are stored too."""
-    time, abandoned = F.col("event_timestamp"), F.col("abandoned").eqNullSafe(True)
+    time, abandoned = F.col("event_timestamp"), is_abandoned()
     events = staged.dropna(subset=["cart_id", "event_timestamp"]).select(
         "cart_id",
         *named(

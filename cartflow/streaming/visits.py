@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartflow.functions.rules import is_abandoned
 from cartflow.functions.times import interval, start_of_slot
 from cartflow.operators.aggregate import stack, summarize
 from cartflow.schemas import Table
@@ -43,7 +44,7 @@ def update_visits(tx: Transaction, staged: DataFrame) -> None:
             "cart_id",
             visit_start=F.min("event_timestamp"),
             visit_end=F.max("event_timestamp"),
-            purchased=F.bool_or(~F.col("abandoned").eqNullSafe(True)),
+            purchased=F.bool_or(~is_abandoned()),
         ),
     )
     earliest = activity.agg(F.min("visit_start")).first()[0]

@@ -16,18 +16,6 @@ from pyspark.sql.types import StructType
 from cartflow.queries.catalog import all_queries, plain_sql
 from cartflow.schemas import Columns, ddl
 
-RAW_CART: Columns = {
-    "cart_id": "bigint",
-    "user_id": "bigint",
-    "products": "array<struct<id:bigint,quantity:int>>",
-    "total_products": "int",
-    "total_quantity": "int",
-    "device_type": "string",
-    "session_duration_minutes": "int",
-    "abandoned": "boolean",
-    "abandonment_reason": "string",
-    "batch_time": "timestamp_ntz",
-}
 PRODUCT: Columns = {
     "entry_no": "bigint",
     "product_id": "bigint",
