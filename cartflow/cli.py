@@ -41,7 +41,7 @@ RECORD_STREAMS = {
 OPTIONS = {
     "warehouse": {"help": "folder of the stored tables"},
     "period": {"choices": list(PERIOD_LENGTHS), "default": "month", "help": "how a new warehouse splits its tables"},
-    "run_time": {"type": datetime.fromisoformat, "default": None, "help": "ISO time of this run; by default now in UTC"},
+    "run_time": {"type": datetime.fromisoformat, "default": None, "help": "ISO time of the run; default: now in UTC"},
     "landing": {"help": "folder tree in which batch files land"},
     "archive": {"help": "folder for loaded batch files, outside the landing folder"},
     "on_fault": {"type": ingest.OnFault, "choices": list(ingest.OnFault), "default": ingest.OnFault.SKIP_FILE},

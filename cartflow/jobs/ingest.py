@@ -52,7 +52,7 @@ def copy_to_staging(
     opened = checkpoint(open_batches(read_batch_files(tx.spark, landing), limit_text))
     rejected = tx.replace(REJECTED_FILES, rejected_files(opened))
     if on_fault == OnFault.FAIL and (first := rejected.first()):
-        raise DataError(f"{rejected.count()} batch files were not accepted, such as {first.file_path}: {first.verdict}.")
+        raise DataError(f"{rejected.count()} batch files were rejected, such as {first.file_path}: {first.verdict}.")
     if on_fault == OnFault.QUARANTINE:
         tx.replace(QUARANTINE, opened.select(*PLACE, F.inline("faults"), "content"))
         records = good_records(opened)

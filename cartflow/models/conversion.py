@@ -33,14 +33,14 @@ def eventual_conversion_by_reason(carts: DataFrame) -> DataFrame:
     came_back = F.col("next.cart_time") <= F.col("cart_time") + interval(RETURN_WITHIN)
     target = F.when(came_back, F.col("next.abandonment_category")).otherwise(LOST).alias("target")
     moves = checkpoint(summarize(sequence.where(category != WON), category, target, carts=m.rows()))
-    chances = _chances_of_winning(moves.collect())
+    chances = zip(CATEGORIES, _chances_of_winning(moves.collect()))
     return summarize(
         moves,
         category,
         moves=F.sum("carts"),
         won_moves=F.sum(F.when(F.col("target") == WON, F.col("carts")).otherwise(0)),
         lost_moves=F.sum(F.when(F.col("target") == LOST, F.col("carts")).otherwise(0)),
-        conversion_probability=rules.first_match((category == name, chance) for name, chance in zip(CATEGORIES, chances)),
+        conversion_probability=rules.first_match((category == name, chance) for name, chance in chances),
     )
 
 

@@ -18,7 +18,9 @@ def daily_revenue_forecast(cleaned: DataFrame, horizon_days: int = 14) -> DataFr
     the history. The least-squares fit needs no solver: once each weekday's mean is taken out, the
     slope is that of a simple regression.
     """
-    daily = summarize(valid(cleaned), "category_group", "transaction_date", won=F.sum("revenue"), lost=F.sum("potential_revenue"))
+    daily = summarize(
+        valid(cleaned), "category_group", "transaction_date", won=F.sum("revenue"), lost=F.sum("potential_revenue")
+    )
     days = fill_calendar(daily, "transaction_date", ["category_group"], extra_days=horizon_days - 1)
     day_number, history_days = F.datediff("transaction_date", "first_day"), F.datediff("last_day", "first_day")
     is_history = day_number < history_days

@@ -10,7 +10,7 @@ import logging
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartflow.functions import measures as m
@@ -37,35 +37,18 @@ class Recommendations(NamedTuple):
     baseline_hits: int
 
 
-def recommend_products(raw_carts: DataFrame, catalog: Lookup, train_before: datetime, count: int = 5) -> Recommendations:
-    """Learn from the carts before a time and suggest ``count`` new products to each of their shoppers.
+def recommend_products(raw_carts: DataFrame, catalog: Lookup, as_of: datetime, count: int = 5) -> Recommendations:
+    """Learn from the carts before ``as_of`` and suggest ``count`` new products to each of their shoppers.
 
     The later carts only serve to compare the model with suggesting the most popular products.
     """
-    lines = raw_carts.where(F.col("user_id").isNotNull()).select("user_id", "batch_time", F.explode("products.id").alias("product_id"))
-    is_known = F.min("batch_time") < wall_clock(train_before)
-    pairs = checkpoint(summarize(catalog.join(lines, "inner"), "user_id", "product_id", "category", is_known=is_known))
+    lines = raw_carts.dropna(subset="user_id").withColumn("product_id", F.explode("products.id"))
+    listed = catalog.join(lines.select("user_id", "product_id", "batch_time"), "inner")
+    is_known = F.min("batch_time") < wall_clock(as_of)
+    pairs = checkpoint(summarize(listed, "user_id", "product_id", "category", is_known=is_known))
+    known = pairs.where("is_known")
 
-    candidates = _candidates(pairs.where("is_known"), catalog.table, count)
-    scored = summarize(
-        stack([candidates, pairs.drop("category")]),
-        "user_id",
-        "product_id",
-        **{name: F.max(name) for name in ("score", "popularity", "is_known")},
-    )
-    # A shopper has at most one row per catalog product here, however many carts they own.
-    shopper = Window.partitionBy("user_id")
-    ranked = checkpoint(
-        scored.where("score IS NOT NULL AND is_known IS NOT TRUE").select(
-            "user_id",
-            "product_id",
-            *named(
-                is_hit=F.col("is_known").isNotNull(),
-                suggestion_rank=F.row_number().over(shopper.orderBy(F.desc("score"), "product_id")),
-                baseline_rank=F.row_number().over(shopper.orderBy(F.desc("popularity"), "product_id")),
-            ),
-        ).where(F.least("suggestion_rank", "baseline_rank") <= count)
-    )
+    ranked = checkpoint(_best_unknown(_candidates(known, catalog.table, count), known, count))
     figures = _evaluate(pairs, ranked, count)
     log.info("Of %s returning shoppers, the model had a hit for %s and the baseline for %s.", *figures)
     suggestions = ranked.where(F.col("suggestion_rank") <= count).select("user_id", "suggestion_rank", "product_id")
@@ -77,26 +60,49 @@ def _in_rankings(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ranking", F.explode(F.array(F.lit(OVERALL), F.lower(F.trim("category")))))
 
 
-def _candidates(known: DataFrame, products: DataFrame, count: int) -> DataFrame:
+def _rankings(known: DataFrame, products: DataFrame) -> Lookup:
+    """The product at each place of each ranking, with its popularity and that of the whole ranking."""
     popular = summarize(stack([products, known]), "product_id", "category", popularity=F.count("user_id"))
     entries = checkpoint(_in_rankings(popular).withColumn("unpopularity", -F.col("popularity")))
-    placed = with_running(entries, "ranking", ["unpopularity", "product_id"], ahead=sum_before(F.lit(1)))
-    totals = summarize(entries, "ranking", ranking_pairs=F.sum("popularity"))
-    places = placed.join(totals, "ranking").select("ranking", F.zeroifnull("ahead").alias("place"), "product_id", "popularity", "ranking_pairs")
+    placed = with_running(entries, "ranking", ["unpopularity", "product_id"], place=sum_before(F.lit(1)))
+    totals = summarize(entries, "ranking", ranking_popularity=F.sum("popularity"))
+    places = placed.fillna({"place": 0}).join(totals, "ranking").drop("category", "unpopularity")
+    return Lookup(places, ["ranking", "place"])
 
-    # However a shopper's own products are placed, this many places hold `count` others.
+
+def _candidates(known: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """The head of each ranking that a shopper knows, long enough to hold ``count`` products beside their own."""
     tastes = summarize(_in_rankings(known), "user_id", "ranking", owned=m.rows())
     heads = tastes.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("owned") + count - 1)))
-    lift = F.col("owned") / PRIOR_PRODUCTS * known.count() / F.col("ranking_pairs")
-    score = F.col("popularity") * F.when(F.col("ranking") == OVERALL, 1.0).otherwise(1 + lift)
-    return Lookup(places, ["ranking", "place"]).join(heads, "inner").select("user_id", "product_id", "popularity", score.alias("score"))
+    everyones_taste = F.col("ranking_popularity") / known.count()
+    lift = F.when(F.col("ranking") == OVERALL, 0).otherwise(F.col("owned") / (PRIOR_PRODUCTS * everyones_taste))
+    score = F.col("popularity") * (1 + lift)
+    return _rankings(known, products).join(heads, "inner").withColumn("score", score)
+
+
+def _best_unknown(candidates: DataFrame, known: DataFrame, count: int) -> DataFrame:
+    """The products that the model or the baseline suggests. A shopper has one row per product at most."""
+    both = stack([candidates, known]).select("user_id", "product_id", "score", "popularity", "is_known")
+    distinct = summarize(
+        both.repartition("user_id"),
+        "user_id",
+        "product_id",
+        **{name: F.max(name) for name in ("score", "popularity", "is_known")},
+    )
+
+    def rank_by(name: str) -> Column:
+        return F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc(name), "product_id"))
+
+    ranks = named(suggestion_rank=rank_by("score"), baseline_rank=rank_by("popularity"))
+    ranked = distinct.where("is_known IS NULL").select("user_id", "product_id", *ranks)
+    return ranked.where(F.least("suggestion_rank", "baseline_rank") <= count)
 
 
 def _evaluate(pairs: DataFrame, ranked: DataFrame, count: int) -> tuple[int, int, int]:
     shoppers = summarize(
-        stack([pairs.select("user_id", "is_known"), ranked.where("is_hit")]),
+        pairs.join(ranked, ["user_id", "product_id"], "left"),
         "user_id",
-        returned=F.max("is_known") & ~F.min("is_known"),
+        returned=F.bool_or("is_known") & ~F.bool_and("is_known"),
         hit=F.min("suggestion_rank") <= count,
         baseline_hit=F.min("baseline_rank") <= count,
     )

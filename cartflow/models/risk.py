@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 HASHED_FEATURES = 1024
 # The pull of each weight towards zero. It does not grow with the data, so it fades as carts add up.
 PRIOR_PRECISION = 10.0
+FIT_TOLERANCE = 1e-4
 PROBABILITY_MARGIN = 1e-6
 
 
@@ -91,7 +92,9 @@ def train(cells: DataFrame) -> PipelineModel:
     counted = stack([cells, smoothing]).withColumn("label", F.col("abandoned").cast("double"))
     carts = counted.agg(F.sum("carts")).first()[0]
     hasher = FeatureHasher(inputCols=list(_features()), outputCol="features", numFeatures=HASHED_FEATURES)
-    regression = LogisticRegression(weightCol="carts", regParam=PRIOR_PRECISION / carts, standardization=False, tol=1e-5)
+    regression = LogisticRegression(
+        weightCol="carts", regParam=PRIOR_PRECISION / carts, standardization=False, tol=FIT_TOLERANCE
+    )
     return Pipeline(stages=[hasher, regression]).fit(counted)
 
 

@@ -36,7 +36,9 @@ def shopper_segments(carts: DataFrame, segments: int = 5, seed: int = 1) -> Data
     ).first()
     if count == 0:
         return shoppers.withColumn("segment", F.lit(0))
-    standardized = ((axis - mean) / spread if varies else F.lit(0.0) for axis, (mean, spread, varies) in zip(axes, scales))
+    standardized = [
+        (axis - mean) / spread if varies else F.lit(0.0) for axis, (mean, spread, varies) in zip(axes, scales)
+    ]
     points = shoppers.withColumn("features", array_to_vector(F.array(*standardized)))
     kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=CENTER_TOLERANCE, predictionCol="segment")
     return kmeans.fit(points).transform(points).drop("features")

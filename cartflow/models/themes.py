@@ -32,10 +32,11 @@ def other_reason_themes(main: DataFrame, min_carts: int = 3) -> DataFrame:
     texts = checkpoint(remover.transform(other.withColumn("tokens", F.array_distinct(tokens))).drop("tokens"))
 
     uses = texts.withColumn("word", F.explode_outer("words")).drop("words")
-    reach = summarize(uses.dropna(subset="word"), "word", reach=F.sum("abandoned_carts")).where(F.col("reach") >= min_carts)
+    reach = summarize(uses.dropna(subset="word"), "word", reach=F.sum("abandoned_carts"))
+    recurring = Lookup(reach.where(F.col("reach") >= min_carts), ["word"])
     best = F.max(F.when(F.col("reach").isNotNull(), F.struct("reach", F.length("word"), "word")))["word"]
     themed = summarize(
-        Lookup(reach, ["word"]).join(uses),
+        recurring.join(uses),
         "abandonment_reason",
         "abandoned_carts",
         "lost_revenue",

@@ -33,7 +33,7 @@ def frequent_pairs(baskets: DataFrame, min_baskets: int) -> DataFrame:
     largest = baskets.where(is_large).orderBy(F.size("items").desc(), "basket_id").select("basket_id")
     is_probed = F.col("basket_id").isin([row[0] for row in largest.take(min(min_baskets - 1, MAX_PROBED_BASKETS))])
 
-    occurrences = baskets.select("basket_id", "flagged", F.size("items").alias("size"), F.explode("items").alias("item"))
+    occurrences = baskets.selectExpr("basket_id", "flagged", "size(items) AS size", "explode(items) AS item")
     item_counts = summarize(
         occurrences,
         "item",
@@ -106,7 +106,7 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFr
             .where(F.col("position") < F.size("rest") - 1)
             .select(_extended().alias("prefix"), F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"))
         )
-        counts = summarize(growing.select("prefix", F.explode("rest").alias("item")), "prefix", "item", baskets=m.rows())
+        counts = summarize(growing.withColumn("item", F.explode("rest")), "prefix", "item", baskets=m.rows())
         levels.append(checkpoint(counts.where(F.col("baskets") >= min_baskets)))
     return stack(levels).select(_extended().alias("items"), "baskets")
 

@@ -1,6 +1,6 @@
 """Looking up rows, or the elements of an array, in a table with one row per key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         shuffled = self.table.hint("merge")
-        is_hot = hot_key_condition(rows, self.keys)
+        is_hot = hot_key_condition(rows, self._typed(map(F.col, self.keys)))
         if is_hot is None:
             return rows.join(shuffled, self.keys, how)
         # There are at most a thousand hot keys, and the table has one row for each.
@@ -52,10 +52,15 @@ class Lookup:
         method = self._match_in_place if self.is_small else self._match_by_join
         return method(rows, array, keys_of, output).withColumn(output, F.coalesce(output, F.array()))
 
+    def _typed(self, parts: Iterable[Column]) -> list[Column]:
+        """Key values in the table's own types, since equal numbers of different types hash differently."""
+        return [part.try_cast(self.table.schema[name].dataType) for part, name in zip(parts, self.keys, strict=True)]
+
     def _match_in_place(self, rows: DataFrame, array: str, keys_of: KeysOf, output: str) -> DataFrame:
         """Hand the table to each task as one value, so that no row is taken apart and regrouped.
 
-        Spark searches a map from end to end, so the value is an array of many short maps.
+        The table was measured to be small, so one task can build that value. Spark searches a map
+        from end to end, which is why it is an array of many short maps.
         """
         buckets = self.size // 2 + 1
 
@@ -66,7 +71,7 @@ class Lookup:
             return F.pmod(F.hash(*parts), F.lit(buckets))
 
         def pair(element: Column) -> Column:
-            parts = [part.cast(self.table.schema[k].dataType) for part, k in zip(keys_of(element), self.keys)]
+            parts = self._typed(keys_of(element))
             return F.struct(element.alias("element"), F.col("_index")[bucket(parts)][key(parts)].alias("match"))
 
         own = [F.col(name) for name in self.keys]

@@ -30,7 +30,7 @@ def heavy_hitters(rows: DataFrame, value: Column, min_share: float) -> DataFrame
     )
 
 
-def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_condition(rows: DataFrame, keys: Sequence[Column | str]) -> Column | None:
     """A never-null condition that holds for the rows of hot keys, or None if no key is hot.
 
     A key is hot with a thousandth of the rows and at least ``spark.cartflow.hotKeyRows`` of them,

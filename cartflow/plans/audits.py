@@ -32,8 +32,13 @@ def staging_rule_violations(staged: DataFrame) -> DataFrame:
         "count_above_quantity": F.col("product_count") > F.col("total_quantity"),
         "revenue_split": is_complete & ~is_split,
     }
-    per_cart = summarize(staged, "cart_id", copies=m.rows(), **{name: F.count_if(rule) for name, rule in row_rules.items()})
-    per_cart = per_cart.withColumn("repeated_key", F.expr("if(cart_id IS NOT NULL AND copies > 1, copies, 0)"))
+    per_cart = summarize(
+        staged,
+        "cart_id",
+        copies=m.rows(),
+        repeated_key=F.when(F.count("cart_id") > 1, m.rows()),
+        **{name: F.count_if(is_broken) for name, is_broken in row_rules.items()},
+    )
     names = [*row_rules, "repeated_key"]
     totals = summarize(
         per_cart, checked_rows=F.zeroifnull(F.sum("copies")), **{name: F.zeroifnull(F.sum(name)) for name in names}

@@ -32,8 +32,8 @@ def _recency_through(last: str) -> tuple[str, ...]:
 
 def cart_id_collisions(staged: DataFrame, main: DataFrame) -> DataFrame:
     """Cart ids that several users share, with the user who survives a merge and the value overwritten."""
-    ranking = _recency_through("cart_value")
-    per_user = greatest_per_key(_pooled(staged, main, "user_id"), ["cart_id", "user_id"], ranking, in_main=F.max("in_main"))
+    pooled, ranking = _pooled(staged, main, "user_id"), _recency_through("cart_value")
+    per_user = greatest_per_key(pooled, ["cart_id", "user_id"], ranking, in_main=F.max("in_main"))
     survivor = F.max(F.struct(*ranking))
     return summarize(
         per_user,
@@ -82,7 +82,10 @@ def late_arrival_profile(staged: DataFrame) -> DataFrame:
     comparable = F.col("cart_id").isNotNull() & event_time.isNotNull()
     # Within a load the events ascend, so a later event among the earlier rows is from an earlier load.
     ordered = with_running(
-        arrivals.where(comparable), "cart_id", ["staging_load_date", "event_timestamp"], newest_known=max_before(event_time)
+        arrivals.where(comparable),
+        "cart_id",
+        ["staging_load_date", "event_timestamp"],
+        newest_known=max_before(event_time),
     )
     delay = F.col("staging_load_date") - event_time
     none, on_time, late = map(interval, (timedelta(0), ON_TIME_WITHIN, LATE_WITHIN))

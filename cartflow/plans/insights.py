@@ -39,8 +39,8 @@ def batch_summary(staged: DataFrame) -> DataFrame:
 
     The list makes a row as large as its batch. Use ``batch_figures`` where it is not needed.
     """
-    counted_ids = F.collect_list(F.when(F.col("cart_id").isNotNull(), F.struct("cart_id", "copies")))
-    repeated = F.transform(F.sort_array(counted_ids), lambda id_: F.array_repeat(id_["cart_id"], id_["copies"].cast("int")))
+    carts = F.sort_array(F.collect_list(F.when(F.col("cart_id").isNotNull(), F.struct("cart_id", "copies"))))
+    repeated = F.transform(carts, lambda cart: F.array_repeat(cart["cart_id"], cart["copies"].cast("int")))
     return batch_figures(staged, "batch_id", cart_ids=F.flatten(repeated))
 
 
@@ -58,7 +58,8 @@ def device_abandonment(records: DataFrame) -> DataFrame:
 def revenue_by_cart_size(records: DataFrame) -> DataFrame:
     """Revenue per size band as delivered, highest first."""
     sized = records.where(F.col("cart_size_category").isNotNull())
-    return summarize(sized, "cart_size_category", revenue=m.total("revenue")).orderBy(F.desc("revenue"), "cart_size_category")
+    bands = summarize(sized, "cart_size_category", revenue=m.total("revenue"))
+    return bands.orderBy(F.desc("revenue"), "cart_size_category")
 
 
 def top_abandonment_reasons(records: DataFrame, top: int = 5) -> DataFrame:

@@ -40,7 +40,7 @@ def top_lost_products(raw_carts: DataFrame, catalog: Lookup, top: int = 10) -> D
     priced = catalog.join(units.where(F.col("abandoned_units").isNotNull()), "inner")
     lost = priced.withColumn("lost_revenue", (F.col("unit_price") * F.col("abandoned_units")).cast(MONEY_TOTAL))
     rank = F.row_number().over(Window.partitionBy("category").orderBy(F.desc("lost_revenue"), "product_id"))
-    ranked = lost.select("category", rank.alias("product_rank"), "product_id", "carted_units", "abandoned_units", "lost_revenue")
+    ranked = lost.select("category", rank.alias("product_rank"), *units.columns, "lost_revenue")
     return ranked.where(F.col("product_rank") <= top)
 
 
@@ -68,7 +68,10 @@ def backfill_cart_prices(raw_carts: DataFrame, price_history: DataFrame) -> Data
         "product_id", "time", "known.discounted_price AS unit_price"
     )
     priced = Lookup(prices, ["product_id", "time"]).match_elements(
-        raw_carts.select("cart_id", "batch_time", "products"), "products", lambda line: [line["id"], F.col("batch_time")], "priced"
+        raw_carts.select("cart_id", "batch_time", "products"),
+        array="products",
+        keys_of=lambda line: [line["id"], F.col("batch_time")],
+        output="priced",
     )
     return priced.select(
         "cart_id",

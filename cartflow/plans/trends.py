@@ -28,7 +28,9 @@ CUBE_DIMENSIONS = ("month_start", "device_type", "category_group", "is_registere
 
 def daily_revenue_gap(cleaned: DataFrame) -> DataFrame:
     """For every calendar day, revenue won and missed, with a seven-day rate and a running total."""
-    daily = summarize(valid(cleaned), "transaction_date", revenue=m.total("revenue"), revenue_gap=m.total("potential_revenue"))
+    daily = summarize(
+        valid(cleaned), "transaction_date", revenue=m.total("revenue"), revenue_gap=m.total("potential_revenue")
+    )
     days = fill_calendar(daily, "transaction_date").select(*daily.columns)
     gap = F.col("revenue_gap")
     possible = F.col("revenue") + gap

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cartflow.functions import measures as m
 from cartflow.functions.rules import first_match
 from cartflow.functions.strict_json import is_present, parse_document, typed
+from cartflow.functions.times import wall_clock
 from cartflow.operators.aggregate import named, stack, summarize
 from cartflow.schemas import EARLY_TIME_FIELD, RECORD, TEXT_LIMITS
 from cartflow.session import checkpoint
@@ -43,11 +44,12 @@ def read_batch_files(spark: SparkSession, landing: str, modified_before: datetim
     """
     root = HadoopPath(spark, landing)
     reader = spark.read.format("binaryFile").options(**FILE_OPTIONS)
-    if modified_before:
-        reader = reader.options(modifiedBefore=modified_before.isoformat(), timeZone="UTC")
     # Spark's scan leaves out files without content, but an upload that broke off at once is a fault too.
     is_visible = ~F.col("file_path").rlike("(^|/)[._]")
     empty = list_files(spark, landing).where(is_batch_file() & is_visible & (F.col("size") == 0))
+    if modified_before:
+        reader = reader.options(modifiedBefore=modified_before.isoformat(), timeZone="UTC")
+        empty = empty.where(F.col("modified_at") < wall_clock(modified_before))
     return stack([_relative(reader.load(root.as_pattern()), root), empty.selectExpr("file_path", "'' AS body")])
 
 

@@ -47,13 +47,13 @@ def write_batches(records: DataFrame, folder: str, records_per_file: int = RECOR
         F.concat(F.lit(BATCH_PREFIX), "stamp", part_suffix, F.lit(BATCH_SUFFIX)).alias("file_path"),
         body=F.concat(F.lit("[\n"), F.array_join(F.sort_array(F.collect_list("json")), ",\n"), F.lit("\n]\n")),
     )
-    write_files(stack([files, _surplus_parts(batches, folder)]), folder)
+    write_files(stack([files, _surplus_parts(batches, list_files(records.sparkSession, folder))]), folder)
 
 
-def _surplus_parts(batches: Lookup, folder: str) -> DataFrame:
+def _surplus_parts(batches: Lookup, listing: DataFrame) -> DataFrame:
     name = rf"^{BATCH_PREFIX}(\d+_\d+){PART_MARK}(\d+){re.escape(BATCH_SUFFIX)}$"
     stamp, part = (F.regexp_extract("file_path", name, group) for group in (1, 2))
-    found = list_files(batches.table.sparkSession, folder).withColumns({"stamp": stamp, "part": part.try_cast("bigint")})
+    found = listing.withColumns({"stamp": stamp, "part": part.try_cast("bigint")})
     return batches.join(found, "inner").where("part >= parts").selectExpr("file_path", "'[]' AS body")
 
 

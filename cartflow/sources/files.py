@@ -23,13 +23,14 @@ from cartflow.sources.paths import HadoopPath
 # No other Python code runs in tasks. Sending it along spares installing the package on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LISTING = "file_path string, size bigint, modified_at timestamp_ntz"
 LISTING_BATCH_ROWS = 10_000
 
 Batches = Iterable[pa.RecordBatch]
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root`` as (file_path, size). The tasks share out its top-level entries."""
+    """Every file below ``root`` as (file_path, size, modified_at in UTC). Tasks share out the top-level entries."""
     folder, tasks = _open_folder(spark, root), spark.sparkContext.defaultParallelism
 
     def share_of(task: int) -> Iterator[FileInfo]:
@@ -37,12 +38,15 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
             if zlib.crc32(entry.path.encode()) % tasks == task:
                 yield from [entry] if entry.is_file else folder.get_file_info(FileSelector(entry.path, recursive=True))
 
+    def describe(file: FileInfo) -> dict:
+        return {"file_path": file.path, "size": file.size, "modified_at": file.mtime.replace(tzinfo=None)}
+
     def list_shares(batches: Batches) -> Batches:
         entries = (entry for batch in batches for task in batch["id"].to_pylist() for entry in share_of(task))
         for files in batched((entry for entry in entries if entry.is_file), LISTING_BATCH_ROWS):
-            yield pa.RecordBatch.from_pylist([{"file_path": file.path, "size": file.size} for file in files])
+            yield pa.RecordBatch.from_pylist([describe(file) for file in files])
 
-    return spark.range(tasks, numPartitions=tasks).mapInArrow(list_shares, "file_path string, size bigint")
+    return spark.range(tasks, numPartitions=tasks).mapInArrow(list_shares, LISTING)
 
 
 def write_files(files: DataFrame, root: str) -> None:

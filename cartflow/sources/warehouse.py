@@ -113,7 +113,8 @@ class Transaction(Snapshot):
         """
         if periods is not None and self.columns(table) != table.columns:
             raise ValueError(f"The stored table {table.name} has other columns than declared; migrate it first.")
-        kept = {name: paths for name, paths in self.folders(table).items() if periods is not None and name not in periods}
+        earlier = {} if periods is None else self.folders(table)
+        kept = {name: paths for name, paths in earlier.items() if name not in periods}
         written = self._write(table, conform(rows, table.columns), rebalance)
         self._record(table, {name: kept.get(name, []) + written.get(name, []) for name in sorted(kept | written)})
         return self._scan(table.columns, written)

@@ -20,7 +20,11 @@ from cartflow.sources.warehouse import Transaction
 MAX_PAUSE = timedelta(minutes=30)
 
 SPAN = {"visit_start": "timestamp_ntz", "visit_end": "timestamp_ntz"}
-VISITS = Table("user_visits", {"user_id": "bigint"} | SPAN | {"carts": "bigint", "purchased": "boolean"}, time="visit_end")
+VISITS = Table(
+    "user_visits",
+    {"user_id": "bigint"} | SPAN | {"carts": "bigint", "purchased": "boolean"},
+    time="visit_end",
+)
 ACTIVITY = Table(
     "visit_activity",
     {"user_id": "bigint", "slot": "timestamp_ntz", "cart_id": "bigint"} | SPAN | {"purchased": "boolean"},
@@ -75,5 +79,6 @@ def _join_spans(spans: DataFrame) -> DataFrame:
 def _count_carts(tx: Transaction, visits: DataFrame) -> DataFrame:
     first_day = visits.agg(F.min("visit_start")).first()[0].date()
     activity = tx.read(ACTIVITY, tx.periods_since(ACTIVITY, first_day)).select("user_id", "slot", "cart_id")
-    slots = visits.withColumn("slot", F.explode(F.sequence(_slot("visit_start"), _slot("visit_end"), interval(MAX_PAUSE))))
-    return summarize(activity.join(slots, ["user_id", "slot"]), "user_id", *SPAN, "purchased", carts=F.count_distinct("cart_id"))
+    slots = F.sequence(_slot("visit_start"), _slot("visit_end"), interval(MAX_PAUSE))
+    during_visits = activity.join(visits.withColumn("slot", F.explode(slots)), ["user_id", "slot"])
+    return summarize(during_visits, "user_id", *SPAN, "purchased", carts=F.count_distinct("cart_id"))

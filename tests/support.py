@@ -2,12 +2,15 @@
 
 import json
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
@@ -51,6 +54,11 @@ def frame(spark: SparkSession, columns: Columns, rows: Iterable[dict | tuple]) -
     return spark.createDataFrame(pa.Table.from_pylist(typed, to_arrow_schema(schema)), schema)
 
 
+def write_table(spark: SparkSession, folder: Path, name: str, columns: Columns, rows: Iterable[dict | tuple]) -> None:
+    """Write rows as an input table of a data folder."""
+    pq.write_table(frame(spark, columns, rows).toArrow(), folder / f"{name}.parquet")
+
+
 def cart(cart_id: int | None, time: str | datetime | None = "2025-03-03 10:00", **fields) -> dict:
     """A valid bought cart that serves as a staged or as a stored row, with ``fields`` changed."""
     abandoned, value = fields.get("abandoned"), fields.get("cart_value", 10)
@@ -100,6 +108,13 @@ def values(rows: DataFrame, *names: str) -> list:
     return [row[0] for row in found] if len(names) == 1 else found
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _order(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 
@@ -120,4 +135,8 @@ def assert_matches_sql(spark: SparkSession, name: str, data_dir: Path) -> None:
     assert len(actual_rows) == len(expected_rows)
     for actual, wanted in zip(actual_rows, expected_rows):
         if actual != wanted:
-            assert actual == tuple(pytest.approx(v, rel=1e-9, nan_ok=True) if isinstance(v, float) else v for v in wanted)
+            assert actual == tuple(map(_allowing_rounding, wanted))
+
+
+def _allowing_rounding(value: object) -> object:
+    return pytest.approx(value, rel=1e-9, nan_ok=True) if isinstance(value, float) else value
