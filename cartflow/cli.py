@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartflow.functions.times import utc_now
 from cartflow.jobs import hourly, ingest, produce, tables
 from cartflow.jobs.merge import merge_into_main
-from cartflow.jobs.publish import publish_reports
+from cartflow.jobs.publish import expose_tables, publish_reports
 from cartflow.jobs.refresh import USER_SKETCHES, control_totals, refresh_analytics, refresh_user_sketches
 from cartflow.plans.audits import recent_runs
 from cartflow.plans.estimates import unique_users_by_period
@@ -48,6 +48,7 @@ OPTIONS = {
     "last_step": {"choices": hourly.LOAD_STEPS, "default": hourly.LOAD_STEPS[-1], "help": "stop after this step"},
     "keep_newest": {"action": "store_true", "default": False, "help": "never replace a record with an older one"},
     "only_changes": {"action": "store_true", "default": False, "help": "skip periods that no merge has touched"},
+    "in_place": {"action": "store_true", "default": False, "help": "use the files where they are, without a copy"},
     "carts": {"help": "Parquet table of raw carts"},
     "products": {"help": "Parquet table of the product feed"},
     "users": {"help": "Parquet table of the user feed"},
@@ -57,6 +58,7 @@ OPTIONS = {
     "output": {"help": "folder to write to"},
     "table": {"choices": list(TABLES)},
     "reports": {"nargs": "+", "choices": list(DASHBOARD_REPORTS), "default": list(DASHBOARD_REPORTS)},
+    "database": {"help": "existing database in Spark's catalog"},
     "job": {"choices": [*FILE_STREAMS, *RECORD_STREAMS]},
     "every": {"default": None, "help": "keep running with this interval, such as '5 minutes'"},
     "keep_commits": {"type": int, "help": "how many of the last commits must stay readable"},
@@ -83,10 +85,10 @@ def setup(warehouse: Warehouse, period: str) -> None:
 
 
 @command
-def import_table(spark: SparkSession, warehouse: Warehouse, table: str, source: str) -> None:
+def import_table(warehouse: Warehouse, table: str, source: str, in_place: bool) -> None:
     """Replace a standard table with the rows of a Parquet table."""
     with warehouse.transaction() as tx:
-        tables.import_table(tx, TABLES[table], spark.read.parquet(source))
+        tables.import_table(tx, TABLES[table], [source], in_place)
 
 
 @command
@@ -163,6 +165,12 @@ def publish(warehouse: Warehouse, reports: Sequence[str]) -> DataFrame:
         return publish_reports(tx, reports)
 
 
+@command
+def expose(warehouse: Warehouse, database: str) -> None:
+    """Point catalog views at the current tables, for the dashboard to read."""
+    expose_tables(warehouse.snapshot(), database)
+
+
 @command
 def unique_users(warehouse: Warehouse) -> DataFrame:
     """Update the daily user sketches, and show the distinct shoppers of the latest periods."""

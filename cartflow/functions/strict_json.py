@@ -47,19 +47,17 @@ def typed(value: Column, data_type: str) -> Column:
     if data_type.startswith("array"):
         return converted
     kind = F.schema_of_variant(value)
+    # A JSON number is read as BIGINT, DECIMAL or DOUBLE, and no other JSON kind starts with a D.
+    is_integer, is_real = kind == "BIGINT", kind.startswith("D")
     match data_type:
         case "string" | "boolean":
             fits = kind == data_type.upper()
         case "timestamp_ntz":
             fits = value.cast("string").rlike(ZONELESS_ISO_TIME)
         case "int" | "bigint":
-            fits = (kind == "BIGINT") | (_is_number(kind) & (value.try_cast("decimal(38,18)") % 1 == 0))
+            fits = is_integer | (is_real & (value.try_cast("decimal(38,18)") == converted))
         case "double":
-            fits = _is_number(kind) & (F.abs(converted) < math.inf)
+            fits = is_integer | (is_real & (F.abs(converted) < math.inf))
         case _:
-            fits = _is_number(kind)
+            fits = is_integer | is_real
     return F.when(fits, converted)
-
-
-def _is_number(kind: Column) -> Column:
-    return F.substring_index(kind, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")

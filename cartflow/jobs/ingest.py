@@ -49,7 +49,8 @@ def copy_to_staging(
     With QUARANTINE their good records load and the rest is kept, with its content, in
     ``quarantine``. With FAIL the job stops and staging stays as it was.
     """
-    opened = checkpoint(open_batches(read_batch_files(tx.spark, landing), limit_text))
+    opened = open_batches(read_batch_files(tx.spark, landing), limit_text)
+    opened = checkpoint(opened if on_fault == OnFault.QUARANTINE else opened.drop("content"))
     rejected = tx.replace(REJECTED_FILES, rejected_files(opened))
     if on_fault == OnFault.FAIL and (first := rejected.first()):
         raise DataError(f"{rejected.count()} batch files were rejected, such as {first.file_path}: {first.verdict}.")
@@ -68,7 +69,7 @@ def load_and_archive(warehouse: Warehouse, landing: str, archive: str, run_time:
     before moving therefore finds its files noted the next time, and only moves them.
     """
     files = read_batch_files(warehouse.spark, landing).withColumn("digest", F.sha2("body", 256))
-    opened = checkpoint(open_batches(files))
+    opened = checkpoint(open_batches(files).drop("content"))
     accepted = checkpoint(file_verdicts(opened, "digest").where(F.col("verdict") == ACCEPTED))
     with warehouse.transaction() as tx:
         new_files = accepted.join(tx.read(LOADED_FILES), ["file_path", "digest"], "left_anti")

@@ -1,53 +1,43 @@
 """The merge job: staged records into the keyed main table."""
 
 from datetime import datetime
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartflow.functions import measures as m
 from cartflow.jobs.bookkeeping import log_step
-from cartflow.operators.assertions import require_key
+from cartflow.operators.aggregate import summarize
+from cartflow.operators.assertions import DataError, require_key
 from cartflow.plans.audits import row_counts
 from cartflow.plans.merging import latest_records, newest_wins, staged_wins, with_cart_id
 from cartflow.schemas import MAIN, MERGED
-from cartflow.session import cached
+from cartflow.session import concurrently
 from cartflow.sources.warehouse import Transaction
 
 
-class Rewrite(NamedTuple):
-    """The part of the main table that a merge took out, and what it put in."""
-
-    before: DataFrame
-    after: DataFrame
-
-
-def merge_into_main(tx: Transaction, staged: DataFrame, run_time: datetime, keep_newest: bool = False) -> Rewrite:
+def merge_into_main(tx: Transaction, staged: DataFrame, run_time: datetime, keep_newest: bool = False) -> None:
     """Merge each staged cart's latest record into the main table and log the counts.
 
     By default that record replaces the stored one. With ``keep_newest`` it has to be the later of
-    the two, which is what a load of only new arrivals needs.
+    the two, which is what a load of only new arrivals needs. ``staged`` is read once in full and a
+    few times for its cart ids, so it should come from a table.
 
-    Only the periods that hold one of the staged carts are read in full and written again. All
-    other periods have none of these carts, so a unique key in the rewritten part is unique overall.
+    Only the periods that hold one of the staged carts are written again. All other periods have
+    none of these carts, so a unique key in the rewritten part is unique overall.
     """
-    earlier_table = tx.read(MAIN)
-    with cached(latest_records(staged)) as reduced:
-        staged_rows, staged_carts = reduced.agg(F.zeroifnull(F.sum("deliveries")), F.count("cart_id")).first()
-        latest = with_cart_id(reduced)
-        periods = tx.periods_holding(MAIN, latest.select("cart_id"))
-        before = tx.read(MAIN, periods)
-        merged = newest_wins(before, latest) if keep_newest else staged_wins(before, latest, run_time)
-        after = tx.replace(MAIN, merged, periods)
-    require_key(after, "cart_id")
-    sizes = row_counts(main_rows_before=earlier_table, main_rows_after=tx.read(MAIN)).first()
-    log_step(
-        tx,
-        run_time,
-        MERGED,
-        f"Merged {staged_carts} carts, rewriting {len(periods)} stored periods.",
-        staging_rows=staged_rows,
-        inserted_or_updated_rows=staged_carts,
-        **sizes.asDict(),
+    if tx.columns(MAIN) != MAIN.columns:
+        raise DataError("The stored main table has other columns than declared; migrate it first.")
+    earlier_table, latest = tx.read(MAIN), latest_records(with_cart_id(staged))
+    merge = newest_wins if keep_newest else partial(staged_wins, run_time=run_time)
+    rewritten = tx.update(MAIN, staged.select("cart_id"), lambda stored: merge(stored, latest))
+
+    _, deliveries, sizes = concurrently(
+        tx.spark,
+        partial(require_key, rewritten, "cart_id"),
+        summarize(staged, staging_rows=m.rows(), inserted_or_updated_rows=F.count_distinct("cart_id")).first,
+        row_counts(main_rows_before=earlier_table, main_rows_after=tx.read(MAIN)).first,
     )
-    return Rewrite(before, after)
+    message = f"Merged staging; of two records, the {'newer' if keep_newest else 'staged'} one won."
+    log_step(tx, run_time, MERGED, message, **deliveries.asDict(), **sizes.asDict())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartflow.plans import enrichment
 from cartflow.plans.insights import batch_figures
 from cartflow.schemas import EARLY_TIME_FIELD, RECORD, conform
-from cartflow.session import checkpoint
+from cartflow.session import checkpoint, concurrently
 from cartflow.sources import pages
 from cartflow.sources.exports import export_verified, write_batches
 
@@ -38,8 +38,11 @@ def export_hourly_batches(raw_carts: DataFrame, products: DataFrame, users: Data
 
 def first_load_records(api_pages: DataFrame) -> DataFrame:
     """The carts of saved API pages, enriched by the first fetched entry of each product and user."""
-    catalog = enrichment.price_list(pages.first_entries(pages.product_entries(api_pages), "product_id"))
-    shoppers = enrichment.shopper_details(pages.first_entries(pages.user_entries(api_pages), "user_id"))
+    catalog, shoppers = concurrently(
+        api_pages.sparkSession,
+        lambda: enrichment.price_list(pages.first_entries(pages.product_entries(api_pages), "product_id")),
+        lambda: enrichment.shopper_details(pages.first_entries(pages.user_entries(api_pages), "user_id")),
+    )
     event_time = F.col("fetched_at") - F.make_dt_interval(secs=F.col("hours_ago") * 3600)
     return conform(enrichment.enrich(pages.cart_entries(api_pages), catalog, shoppers, event_time), RECORD)
 

@@ -1,4 +1,4 @@
-"""Storing the business reports as tables for the dashboard."""
+"""Serving the dashboard: storing the business reports, and naming the tables in Spark's catalog."""
 
 from collections.abc import Collection
 from functools import partial
@@ -11,7 +11,7 @@ from cartflow.operators.aggregate import stack, summarize
 from cartflow.plans.reports import DASHBOARD_REPORTS
 from cartflow.schemas import CLEANED, Table
 from cartflow.session import concurrently
-from cartflow.sources.warehouse import Transaction
+from cartflow.sources.warehouse import Snapshot, Transaction
 
 
 def publish_reports(tx: Transaction, names: Collection[str] = tuple(DASHBOARD_REPORTS)) -> DataFrame:
@@ -30,3 +30,16 @@ def publish_reports(tx: Transaction, names: Collection[str] = tuple(DASHBOARD_RE
         return summarize(stored, report_name=F.lit(name), row_count=m.rows(), carts=F.zeroifnull(F.sum(carts)))
 
     return stack(concurrently(tx.spark, *(partial(publish, name) for name in names)))
+
+
+def expose_tables(snapshot: Snapshot, database: str) -> None:
+    """Point a view in the catalog's ``database`` at each table's files, for tools that know only SQL.
+
+    The views keep showing this snapshot until the tables are exposed again.
+    """
+    for name, table in snapshot.tables().items():
+        no_rows = ", ".join(f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in table.columns.items())
+        columns = ", ".join(f"`{column}`" for column in table.columns)
+        folders = (f"SELECT {columns} FROM parquet.`{path}`" for path in snapshot.paths(table))
+        rows = " UNION ALL ".join([f"SELECT {no_rows} WHERE false", *folders])
+        snapshot.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {rows}")

@@ -9,9 +9,10 @@ from cartflow.functions import measures as m
 from cartflow.jobs.bookkeeping import log_step
 from cartflow.jobs.merge import merge_into_main
 from cartflow.operators.aggregate import stack, summarize
+from cartflow.operators.prefilter import split_by_keys
 from cartflow.plans import summaries
 from cartflow.plans.audits import row_counts
-from cartflow.plans.cleaning import clean, with_load_date
+from cartflow.plans.cleaning import clean, valid, with_load_date
 from cartflow.plans.estimates import daily_user_sketches
 from cartflow.schemas import (
     ABANDONMENT_ANALYSIS,
@@ -22,8 +23,8 @@ from cartflow.schemas import (
     REFRESHED,
     Table,
 )
-from cartflow.session import checkpoint, concurrently
-from cartflow.sources.warehouse import Snapshot, Transaction
+from cartflow.session import concurrently
+from cartflow.sources.warehouse import Snapshot, Transaction, read_parquet
 
 USER_SKETCHES = Table(
     "daily_user_sketches", {"transaction_date": "date", "carts": "bigint", "users": "binary"}, time="transaction_date"
@@ -39,10 +40,12 @@ LOGGED_SIZES = {
 
 
 def _catch_up(tx: Transaction, reader: str) -> list[str] | None:
-    """The main table's periods that changed since ``reader`` last caught up, or None the first time."""
-    seen, current = tx.progress.get(reader), tx.folders(MAIN)
-    tx.progress[reader] = current
-    return None if seen is None else [period for period in seen | current if seen.get(period) != current.get(period)]
+    """The main table's periods that changed since ``reader`` last caught up, or None if it must read all."""
+    seen = tx.progress.get(reader)
+    current = tx.progress[reader] = tx.folders(MAIN) if tx.is_as_declared(MAIN) else None
+    if seen is None or current is None:
+        return None
+    return [period for period in seen | current if seen.get(period) != current.get(period)]
 
 
 def refresh_analytics(tx: Transaction, run_time: datetime, only_changes: bool = False) -> None:
@@ -53,7 +56,8 @@ def refresh_analytics(tx: Transaction, run_time: datetime, only_changes: bool =
     """
     changed = _catch_up(tx, "analytics_source")
     periods = changed if only_changes else None
-    cleaned = tx.replace(CLEANED, with_load_date(clean(tx.read(MAIN, periods)), run_time), periods, rebalance=False)
+    carts = with_load_date(clean(tx.read(MAIN, periods)), run_time)
+    cleaned = tx.replace(CLEANED, carts, periods, rebalance=not tx.is_as_declared(MAIN))
 
     def by_day() -> None:
         tx.replace(DAILY_SUMMARY, with_load_date(summaries.daily_summary(cleaned), run_time), periods)
@@ -78,14 +82,18 @@ def merge_and_update_daily_summary(tx: Transaction, staged: DataFrame, run_time:
     The daily summary must be current beforehand. A date is recomputed from its carts rather than
     adjusted by differences, which keeps its distinct users exact.
     """
-    rewrite = merge_into_main(tx, staged, run_time, keep_newest=True)
-    both_states = stack(rewrite).join(staged.select("cart_id").distinct(), "cart_id", "left_semi")
-    changed = summarize(both_states, *MAIN.columns, states=m.rows()).where("states = 1")
-    affected = checkpoint(clean(changed).selectExpr("transaction_date AS summary_date").distinct())
-    dates = sorted(row.summary_date for row in affected.collect())
+    earlier = set(tx.paths(MAIN))
+    merge_into_main(tx, staged, run_time, keep_newest=True)
+    dropped_and_added = read_parquet(tx.spark, sorted(earlier ^ set(tx.paths(MAIN))), MAIN.columns)
+    both_states = split_by_keys(dropped_and_added, staged.select("cart_id")).candidates
+    states = summarize(valid(clean(both_states)), "cart_id", *summaries.DAILY_INPUTS, copies=m.rows())
+    dates = sorted(day for (day,) in states.where("copies = 1").select("transaction_date").distinct().collect())
     if dates:
-        carts = clean(tx.read(MAIN, {tx.period_of(day) for day in dates})).where(F.col("transaction_date").isin(dates))
-        tx.replace_keys(DAILY_SUMMARY, affected, with_load_date(summaries.daily_summary(carts), run_time))
+        periods = {tx.period_of(day) for day in dates}
+        carts = clean(tx.read(MAIN, periods)).where(F.col("transaction_date").isin(dates))
+        unaffected = tx.read(DAILY_SUMMARY, periods).where(~F.col("summary_date").isin(dates))
+        recomputed = with_load_date(summaries.daily_summary(carts), run_time)
+        tx.replace(DAILY_SUMMARY, unaffected.unionByName(recomputed), periods)
     return dates
 
 

@@ -1,5 +1,6 @@
 """Creating, importing, upgrading and tidying warehouse tables."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from itertools import chain
 
@@ -18,12 +19,19 @@ def create_tables(tx: Transaction) -> list[str]:
     return [table.name for table in STANDARD_TABLES if tx.create(table)]
 
 
-def import_table(tx: Transaction, table: Table, rows: DataFrame) -> None:
-    """Store existing rows as a table. Rows that lack declared columns are kept as they are, to be migrated."""
-    is_complete = table.columns.keys() <= set(rows.columns)
-    stored = tx.replace(table if is_complete else Table(table.name, dict(rows.dtypes)), rows)
+def import_table(tx: Transaction, table: Table, paths: Sequence[str], in_place: bool = False) -> None:
+    """Make existing Parquet data a table: as a copy, or ``in_place``, where its files must then stay.
+
+    Data that lacks declared columns is kept as it is, to be migrated.
+    """
+    rows = tx.spark.read.parquet(*paths)
     if table == MAIN:
-        require_key(stored, "cart_id")
+        require_key(rows, "cart_id")
+    if in_place:
+        tx.adopt(table.name, paths, dict(rows.dtypes))
+    else:
+        is_complete = table.columns.keys() <= set(rows.columns)
+        tx.replace(table if is_complete else Table(table.name, dict(rows.dtypes)), rows)
 
 
 def migrate_main(tx: Transaction, run_time: datetime) -> list[str]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.functions import measures as m
@@ -16,6 +16,11 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 type KeysOf = Callable[[Column], Sequence[Column]]
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 class Lookup:
     """A table with one row per key, fixed and measured once and then joined as often as needed.
 
@@ -28,8 +33,7 @@ class Lookup:
         self.keys = list(keys)
         self.values = [name for name in table.columns if name not in keys]
         self.size, bytes_as_json = self.table.selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))").first()
-        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.is_small = (bytes_as_json or 0) <= limit
+        self.is_small = (bytes_as_json or 0) <= broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to the table on its keys: 'left', 'inner', 'left_semi' or 'left_anti'."""

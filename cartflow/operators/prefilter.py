@@ -1,0 +1,45 @@
+"""Finding the rows of a large table that a batch of keys concerns, without shuffling all the others.
+
+The keys themselves may be too many to broadcast, so a Bloom filter of them goes out instead. It is
+a table of 64-bit words, in one of which each key sets a few bits (Putze et al., "Cache-, Hash- and
+Space-Efficient Bloom Filters", 2007). Its size is fixed by the broadcast limit. More keys only let
+more rows through as candidates, and never change a result.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartflow.operators.aggregate import summarize
+from cartflow.operators.lookup import broadcast_limit
+
+BITS_PER_KEY = 3
+# What one word takes up in a broadcast hash table.
+BYTES_PER_WORD = 64
+
+
+class Split(NamedTuple):
+    """The rows that may match a key, and those that certainly do not."""
+
+    candidates: DataFrame
+    others: DataFrame
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> Split:
+    """Divide ``rows``, without a shuffle, by whether they may agree with a row of ``keys`` in its columns."""
+    types = dict(rows.dtypes)
+    digest = f"xxhash64({', '.join(f'try_cast(`{name}` AS {types[name]})' for name in keys.columns)})"
+    word_count = max(broadcast_limit(rows.sparkSession) // BYTES_PER_WORD, 1)
+    # Six bits of the digest choose each bit, and the rest of it chooses the word.
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {6 * n}) & 63))" for n in range(BITS_PER_KEY)))
+    word = F.expr(f"pmod(shiftright({digest}, {6 * BITS_PER_KEY}), {word_count})")
+
+    words = F.broadcast(summarize(keys, word.alias("_word"), _bits=F.bit_or(bits)))
+    may_match = (word == F.col("_word")) & bits.eqNullSafe(bits.bitwiseAND(F.col("_bits")))
+    return Split(rows.join(words, may_match, "left_semi"), rows.join(words, may_match, "left_anti"))
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that agree with a row of ``keys``. Only the candidates are shuffled."""
+    return split_by_keys(rows, keys).candidates.join(keys.distinct().hint("merge"), keys.columns, "left_semi")

@@ -1,5 +1,7 @@
 """From raw carts to enriched records: catalog prices, shopper details, revenue split and risk."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from cartflow.operators.aggregate import greatest_per_key, named, summarize
 from cartflow.operators.assertions import DataError
 from cartflow.operators.lookup import Lookup
 from cartflow.schemas import MONEY
+from cartflow.session import concurrently
 
 # Wide enough for any cart, and narrow enough that dividing by an int keeps 17 places. With that
 # many, the quotient rounds to cents as the exact one does.
@@ -51,7 +54,9 @@ def current_shoppers(user_feed: DataFrame) -> Lookup:
 
 def required_feeds(product_feed: DataFrame, user_feed: DataFrame) -> tuple[Lookup, Lookup]:
     """Catalog and shoppers. An empty feed is an error: it would pass for worthless carts or guests."""
-    catalog, shoppers = current_catalog(product_feed), current_shoppers(user_feed)
+    catalog, shoppers = concurrently(
+        product_feed.sparkSession, partial(current_catalog, product_feed), partial(current_shoppers, user_feed)
+    )
     for name, feed in (("product", catalog), ("user", shoppers)):
         if feed.size == 0:
             raise DataError(f"The {name} feed is empty.")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartflow.functions import measures as m
 from cartflow.functions.rules import first_match
 from cartflow.functions.times import wall_clock
-from cartflow.operators.aggregate import greatest_per_key, named, stack
+from cartflow.operators.aggregate import greatest_per_key, named
 from cartflow.schemas import MAIN, RECORD, STAGING, conform
 
 # What makes one record later than another. The record's own fields settle the last ties, so the

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from cartflow.functions import measures as m
 from cartflow.functions.numbers import percentage
 from cartflow.functions.rules import is_abandoned
-from cartflow.operators.aggregate import named, stack, summarize
+from cartflow.operators.aggregate import greatest_per_key, named, stack, summarize
 from cartflow.operators.components import connected_components
 from cartflow.operators.itemsets import frequent_pairs, frequent_sets
 from cartflow.operators.lookup import Lookup
-from cartflow.operators.running import max_before, with_running
+from cartflow.operators.running import max_before, min_after, with_running
 from cartflow.plans.enrichment import exact_total
 from cartflow.schemas import MONEY, MONEY_TOTAL
 from cartflow.session import checkpoint
@@ -44,6 +44,22 @@ def top_lost_products(raw_carts: DataFrame, catalog: Lookup, top: int = 10) -> D
     return ranked.where(F.col("product_rank") <= top)
 
 
+def product_price_history(fetched: DataFrame) -> DataFrame:
+    """Each product's discounted prices with the span in which each held. Fetches without a change fall away."""
+    ranking = ["payload_id", "entry_position", "discounted_price"]
+    fetches = checkpoint(greatest_per_key(fetched.dropna(subset="product_id"), ["product_id", "fetched_at"], ranking))
+    previous = max_before(F.struct("fetched_at", "discounted_price"))
+    chained = with_running(fetches, "product_id", ["fetched_at"], previous=previous)
+    changes = checkpoint(chained.where("discounted_price IS DISTINCT FROM previous.discounted_price"))
+    return with_running(changes, "product_id", ["fetched_at"], valid_to=min_after(F.col("fetched_at"))).selectExpr(
+        "product_id",
+        "fetched_at AS valid_from",
+        "valid_to",
+        "discounted_price",
+        "discounted_price - previous.discounted_price AS price_change",
+    )
+
+
 def backfill_cart_prices(raw_carts: DataFrame, price_history: DataFrame) -> DataFrame:
     """Each raw cart valued with the prices that had been fetched by its batch time.
 

@@ -14,6 +14,18 @@ from cartflow.operators.aggregate import named, summarize
 from cartflow.plans.cleaning import valid
 from cartflow.schemas import MEAN, MONEY
 
+# All that the daily summary knows of a cart. A change to anything else cannot affect it.
+DAILY_INPUTS = (
+    "transaction_date",
+    "user_id",
+    "is_registered_user",
+    "abandoned",
+    "cart_value",
+    "revenue",
+    "potential_revenue",
+    "total_products",
+    "session_duration_minutes",
+)
 TALLY_KEYS = ("transaction_date", "category_group", "primary_category", "abandoned", "abandonment_category")
 COUNTED_DEVICES = ("mobile", "desktop", "tablet")
 
@@ -21,7 +33,7 @@ COUNTED_DEVICES = ("mobile", "desktop", "tablet")
 def daily_summary(cleaned: DataFrame) -> DataFrame:
     """Counts, rates, revenue, exact distinct users and averages for each date with valid carts."""
     return summarize(
-        valid(cleaned),
+        valid(cleaned).select(*DAILY_INPUTS),
         F.col("transaction_date").alias("summary_date"),
         total_carts=m.rows(),
         total_completed_carts=m.completed_carts(),

@@ -47,29 +47,35 @@ def daily_revenue_gap(cleaned: DataFrame) -> DataFrame:
 
 
 def dashboard_cube(cleaned: DataFrame) -> DataFrame:
-    """The dashboard's measures for every combination of its filters, where null means all.
-
-    A plain cube with exact distinct users would shuffle sixteen rows per user and cell. Here each
-    user's cells meet in one partition first, and are expanded and deduplicated there.
-    """
+    """The dashboard's measures for every combination of its filters, where null means all."""
     carts = valid(cleaned).withColumn("month_start", F.trunc("transaction_date", "month"))
     sums = {"carts": m.rows(), "abandoned": m.abandoned_carts(), "won": m.won_revenue(), "lost": m.lost_revenue()}
-    user_cells = summarize(carts, "user_id", *CUBE_DIMENSIONS, **sums).repartition("user_id")
-    subsets = user_cells.withColumn("subset", F.explode(F.lit(list(range(2 ** len(CUBE_DIMENSIONS))))))
-    dimensions = (
-        F.when(F.getbit("subset", F.lit(bit)) == 1, F.col(name)).alias(name) for bit, name in enumerate(CUBE_DIMENSIONS)
-    )
-    per_user = summarize(subsets, "user_id", *dimensions, **{name: F.sum(name) for name in sums})
+    cells = summarize(carts, *CUBE_DIMENSIONS, **sums)
+    subtotals = cells.cube(*CUBE_DIMENSIONS).agg(*(F.sum(name).alias(name) for name in sums))
     return summarize(
-        per_user,
+        stack([subtotals, _cube_users(carts)]),
         *CUBE_DIMENSIONS,
         total_carts=F.sum("carts"),
         abandoned_carts=F.sum("abandoned"),
         abandonment_rate=percentage(F.sum("abandoned"), F.sum("carts")),
         total_revenue=m.total("won"),
         lost_revenue=m.total("lost"),
-        unique_users=F.count("user_id"),
+        unique_users=F.zeroifnull(F.sum("users")),
+    )
+
+
+def _cube_users(carts: DataFrame) -> DataFrame:
+    """The exact distinct users of each cell and subtotal.
+
+    A plain cube would shuffle sixteen rows per user and cell. Here each user's cells meet in one
+    partition first, and are expanded and deduplicated there.
+    """
+    user_cells = carts.dropna(subset="user_id").select("user_id", *CUBE_DIMENSIONS).distinct().repartition("user_id")
+    subsets = user_cells.withColumn("subset", F.explode(F.lit(list(range(2 ** len(CUBE_DIMENSIONS))))))
+    dimensions = (
+        F.when(F.getbit("subset", F.lit(bit)) == 1, F.col(name)).alias(name) for bit, name in enumerate(CUBE_DIMENSIONS)
     )
+    return summarize(subsets.select("user_id", *dimensions).distinct(), *CUBE_DIMENSIONS, users=m.rows())
 
 
 def weekday_hour_conversion(cleaned: DataFrame) -> DataFrame:

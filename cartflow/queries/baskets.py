@@ -8,9 +8,12 @@ from cartflow.functions.rules import RISK_WEIGHTS
 from cartflow.models.recommendations import recommend_products
 from cartflow.operators.lookup import Lookup
 from cartflow.plans import audits, enrichment, products
+from cartflow.schemas import RECORD, conform
 from cartflow.sources.pages import product_entries
 from cartflow.sources.tables import read_table
 
+FEEDS = ("shop_products", "shop_users")
+
 # Suggestions are learned from the carts before this time and tested on the others.
 SUGGESTIONS_AS_OF = datetime(2025, 6, 28)
 
@@ -36,6 +39,12 @@ def cart_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def enriched_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw cart as a full record, with prices, shopper details and its revenue split by outcome."""
+    feeds = enrichment.required_feeds(*(read_table(spark, data_dir, name) for name in FEEDS))
+    return conform(enrichment.enrich(_raw_carts(spark, data_dir), *feeds), RECORD)
+
+
 def abandonment_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw cart's abandonment risk by the fixed rule on value, units and device."""
     valued = enrichment.value_carts(_raw_carts(spark, data_dir), _catalog(spark, data_dir))
@@ -54,10 +63,15 @@ def cart_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product and user ids that carts name but the feeds lack."""
-    feeds = (read_table(spark, data_dir, name) for name in ("shop_products", "shop_users"))
+    feeds = (read_table(spark, data_dir, name) for name in FEEDS)
     return audits.unmatched_references(_raw_carts(spark, data_dir), *feeds)
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each price that a product had in the saved API pages, with its span and its change from the last."""
+    return products.product_price_history(product_entries(read_table(spark, data_dir, "api_payloads")))
+
+
 def backfill_cart_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw cart valued again with the prices that had been fetched by its batch time."""
     price_history = product_entries(read_table(spark, data_dir, "api_payloads"))

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.queries import baskets, behavior, dashboard, loads, records, streams
 
+SQL_FOLDER = files(__package__) / "sql"
+
 type Query = Callable[[SparkSession, str], DataFrame]
 
 
@@ -25,9 +27,13 @@ def all_queries() -> dict[str, Query]:
 def plain_sql(name: str) -> str | None:
     """DuckDB SQL over the input tables that gives a query's result, or None where SQL cannot state it.
 
-    In the files, ``${other}`` stands for the statement of that name as a subquery.
+    In the files, ``${other}`` stands for another query's statement, or one in ``parts``, as a subquery.
     """
-    file = files(__package__) / "sql" / f"{name}.sql"
+    file = SQL_FOLDER / f"{name}.sql"
     if not file.is_file():
         return None
-    return re.sub(r"\$\{(\w+)\}", lambda use: f"(\n{plain_sql(use[1])})", file.read_text(encoding="utf-8"))
+
+    def subquery(use: re.Match) -> str:
+        return f"(\n{plain_sql(use[1]) or plain_sql(f'parts/{use[1]}')})"
+
+    return re.sub(r"\$\{(\w+)\}", subquery, file.read_text(encoding="utf-8"))

@@ -12,6 +12,7 @@ from cartflow.queries import dashboard
 from cartflow.queries.sandbox import RUN_TIME, Sandbox
 from cartflow.schemas import CLEANED, DAILY_SUMMARY, MAIN, RUN_LOG, STAGING
 from cartflow.sources.exports import export_verified, read_batches
+from cartflow.sources.tables import table_paths
 from cartflow.sources.warehouse import Warehouse
 
 PRODUCER_INPUTS = ("raw_carts", "shop_products", "shop_users")
@@ -147,7 +148,7 @@ def migrate_old_main_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the load-tracking columns to an older main table, again a day later, and return the table."""
     box = Sandbox(spark, data_dir)
     with box.warehouse.transaction() as tx:
-        tables.import_table(tx, MAIN, box.input("old_main_cart_events"))
+        tables.import_table(tx, MAIN, table_paths(spark, data_dir, "old_main_cart_events"), in_place=True)
     for run_time in (RUN_TIME, RUN_TIME + timedelta(days=1)):
         with box.warehouse.transaction() as tx:
             tables.migrate_main(tx, run_time)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.jobs.produce import first_load_records
+from cartflow.operators.assertions import key_violations
 from cartflow.plans import audits, estimates, history, insights, merging
 from cartflow.queries import dashboard
 from cartflow.sources import batches, pages
@@ -77,6 +78,11 @@ def staging_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.staging_rule_violations(_staged(spark, data_dir))
 
 
+def repeated_cart_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged cart ids that are null or repeated, with their rows: what the merge has to reduce."""
+    return key_violations(_staged(spark, data_dir), "cart_id")
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load day, how late records arrive and how many are outdated when they come."""
     return history.late_arrival_profile(_staged(spark, data_dir))

@@ -2,19 +2,17 @@
 
 from collections.abc import Iterator
 from datetime import datetime
-from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.functions.times import wall_clock
-from cartflow.jobs.tables import import_table
 from cartflow.schemas import Table
-from cartflow.session import concurrently, scratch_folder
+from cartflow.session import scratch_folder
 from cartflow.sources.batches import stream_batch_files
 from cartflow.sources.files import write_files
-from cartflow.sources.tables import read_table, stream_folder
+from cartflow.sources.tables import read_table, stream_folder, table_paths
 from cartflow.sources.warehouse import Warehouse
 from cartflow.streaming.runner import BatchStep, consume
 
@@ -26,7 +24,10 @@ WAVES = 3
 
 
 class Sandbox:
-    """A new folder in the cluster's shared folder, with copies of the given tables in its warehouse."""
+    """A new folder in the cluster's shared folder, with copies of the given tables in its warehouse.
+
+    A copy shares the files of its original until a job changes it, so making one moves no data.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, *copies: Table):
         self.spark = spark
@@ -35,7 +36,8 @@ class Sandbox:
         self.landing = f"{self.folder}/landing"
         self.warehouse = Warehouse(spark, f"{self.folder}/warehouse")
         with self.warehouse.transaction() as tx:
-            concurrently(spark, *(partial(import_table, tx, table, self.input(table.name)) for table in copies))
+            for table in copies:
+                tx.adopt(table.name, table_paths(spark, data_dir, table.name), table.columns)
 
     def input(self, name: str) -> DataFrame:
         """A table of the data folder."""

@@ -5,4 +5,4 @@ shop_products AS (
 ), shop_users AS (
     SELECT *, -row_number() OVER (ORDER BY fetched_at, payload_id, entry_position) AS entry_no FROM ${fetched_users}
 )
-SELECT * EXCLUDE (risk_score) FROM ${enriched_carts}
+SELECT * EXCLUDE (risk_score) FROM ${scored_records}

@@ -1,2 +1,2 @@
 -- The records of all batches.
-SELECT * EXCLUDE (risk_score) FROM ${stream_enrich_carts}
+FROM ${enriched_carts}

@@ -1,2 +1,2 @@
 -- The enriched raw carts, timed in whole seconds.
-SELECT * REPLACE (date_trunc('second', event_timestamp) AS event_timestamp) FROM ${enriched_carts}
+SELECT * REPLACE (date_trunc('second', event_timestamp) AS event_timestamp) FROM ${scored_records}

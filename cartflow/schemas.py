@@ -1,4 +1,4 @@
-"""The declared columns of the cart record and of the warehouse's seven standard tables."""
+"""The declared columns of the inputs, the cart record and the warehouse's seven standard tables."""
 
 from dataclasses import dataclass
 
@@ -45,6 +45,27 @@ RAW_CART: Columns = {
     "batch_time": "timestamp_ntz",
 }
 
+# The feeds list an id again when it changes; the entry with the highest number holds.
+PRODUCT_FEED: Columns = {
+    "entry_no": "bigint",
+    "product_id": "bigint",
+    "price": "decimal(10,2)",
+    "discount_percentage": "decimal(5,2)",
+    "category": "string",
+}
+USER_FEED: Columns = {
+    "entry_no": "bigint",
+    "user_id": "bigint",
+    "first_name": "string",
+    "last_name": "string",
+    "age": "int",
+    "gender": "string",
+}
+
+# A file of the landing folder and a page of the shop's web API, each saved with its whole text.
+LANDED_FILE: Columns = {"file_path": "string", "modified_at": "timestamp_ntz", "body": "string"}
+API_PAGE: Columns = {"payload_id": "bigint", "endpoint": "string", "fetched_at": "timestamp_ntz", "body": "string"}
+
 # One enriched cart, as the producer writes it and every later layer reads it.
 RECORD: Columns = {
     "cart_id": "bigint",
@@ -216,3 +237,15 @@ REFRESHED = "REFRESH_COMPLETED"
 
 ANALYTICS_TABLES = (CLEANED, DAILY_SUMMARY, CATEGORY_PERFORMANCE, ABANDONMENT_ANALYSIS)
 STANDARD_TABLES = (STAGING, MAIN, *ANALYTICS_TABLES, RUN_LOG)
+
+# The tables of a data folder.
+INPUTS: dict[str, Columns] = {
+    "raw_carts": RAW_CART,
+    "shop_products": PRODUCT_FEED,
+    "shop_users": USER_FEED,
+    "api_payloads": API_PAGE,
+    "landed_files": LANDED_FILE,
+    "cart_events": DELIVERED_RECORD,
+    "main_cart_events": MAIN.columns,
+    "run_log": RUN_LOG.columns,
+}

@@ -108,6 +108,8 @@ def open_batches(files: DataFrame, limit_text: bool = True) -> DataFrame:
 
     Only splitting the array happens per file. The records are then spread evenly, so that one huge
     file does not hold up the job and thousands of tiny ones do not become as many tiny outputs.
+    That step also halves the generated code, which in one piece is too long for the JVM to compile.
+    Drop ``content`` where it is not needed: it doubles what has to be shuffled.
     """
     file_columns = [name for name in files.columns if name != "body"]
     delivered, fields, faults = _record_columns(limit_text)
@@ -115,8 +117,8 @@ def open_batches(files: DataFrame, limit_text: bool = True) -> DataFrame:
         files.withColumn("records", _objects())
         .withColumns({"is_malformed": F.isnull("records"), "body": F.when(F.isnull("records"), F.col("body"))})
         .select(*file_columns, "is_malformed", "body", F.posexplode_outer("records").alias("index", "record"))
-        .hint("rebalance")
         .withColumns(delivered)
+        .hint("rebalance")
         .withColumns(fields)
         .withColumn("faults", faults)
         .selectExpr(

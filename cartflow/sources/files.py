@@ -8,8 +8,7 @@ Paths in the DataFrames are relative to a root folder and use '/'.
 import posixpath
 import sys
 import uuid
-import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from itertools import batched, count
 from urllib.parse import quote
 
@@ -23,30 +22,40 @@ from cartflow.sources.paths import HadoopPath
 # No other Python code runs in tasks. Sending it along spares installing the package on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LISTING = "file_path string, size bigint, modified_at timestamp_ntz"
 LISTING_BATCH_ROWS = 10_000
 
 Batches = Iterable[pa.RecordBatch]
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root`` as (file_path, size, modified_at in UTC). Tasks share out the top-level entries."""
-    folder, tasks = _open_folder(spark, root), spark.sparkContext.defaultParallelism
-
-    def share_of(task: int) -> Iterator[FileInfo]:
-        for entry in folder.get_file_info(FileSelector("", allow_not_found=True)):
-            if zlib.crc32(entry.path.encode()) % tasks == task:
-                yield from [entry] if entry.is_file else folder.get_file_info(FileSelector(entry.path, recursive=True))
+    """Every file below ``root`` as (file_path, size, modified_at in UTC), empty and hidden ones too.
 
-    def describe(file: FileInfo) -> dict:
-        return {"file_path": file.path, "size": file.size, "modified_at": file.mtime.replace(tzinfo=None)}
+    The folders of the first two levels, such as years and months, are dealt out to the tasks anew
+    on each level, so that no single top folder ends up in one task.
+    """
+    folder, tasks = _open_folder(spark, root), spark.sparkContext.defaultParallelism
 
-    def list_shares(batches: Batches) -> Batches:
-        entries = (entry for batch in batches for task in batch["id"].to_pylist() for entry in share_of(task))
-        for files in batched((entry for entry in entries if entry.is_file), LISTING_BATCH_ROWS):
-            yield pa.RecordBatch.from_pylist([describe(file) for file in files])
+    def describe(entry: FileInfo) -> dict:
+        details = {"size": entry.size, "modified_at": entry.mtime.replace(tzinfo=None)} if entry.is_file else {}
+        return {"file_path": entry.path} | details
 
-    return spark.range(tasks, numPartitions=tasks).mapInArrow(list_shares, LISTING)
+    def open_folders(batches: Batches, recursive: bool = False) -> Batches:
+        for batch in batches:
+            yield batch.filter(batch["size"].is_valid())
+            for path in batch["file_path"].filter(batch["size"].is_null()).to_pylist():
+                found = folder.get_file_info(FileSelector(path, allow_not_found=True, recursive=recursive))
+                for entries in batched(found, LISTING_BATCH_ROWS):
+                    yield pa.RecordBatch.from_pylist([describe(entry) for entry in entries], batch.schema)
+
+    top = spark.sql("SELECT '' AS file_path, NULL::bigint AS size, NULL::timestamp_ntz AS modified_at")
+    return (
+        top.mapInArrow(open_folders, top.schema)
+        .repartition(tasks, "file_path")
+        .mapInArrow(open_folders, top.schema)
+        .repartition(tasks, "file_path")
+        .mapInArrow(lambda batches: open_folders(batches, recursive=True), top.schema)
+        .where("size IS NOT NULL")
+    )
 
 
 def write_files(files: DataFrame, root: str) -> None:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cartflow.sources.warehouse import Warehouse
+from cartflow.schemas import INPUTS
+from cartflow.sources.warehouse import Warehouse, read_parquet
 
 FILE_STREAM_OPTIONS = {
     "recursiveFileLookup": "true",
@@ -14,11 +15,17 @@ FILE_STREAM_OPTIONS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The stored table of that name if ``data_dir`` is a warehouse with one, else ``<name>.parquet`` in it."""
+def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The folders of a stored table if ``data_dir`` is a warehouse that has it, else ``<name>.parquet`` in it."""
     snapshot = Warehouse(spark, data_dir).snapshot()
     stored = snapshot.tables().get(name)
-    return snapshot.read(stored) if stored else spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return snapshot.paths(stored) if stored else [f"{snapshot.root}/{name}.parquet"]
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder. Inputs have declared columns, which spares the job that would infer them."""
+    paths = table_paths(spark, data_dir, name)
+    return read_parquet(spark, paths, INPUTS[name]) if name in INPUTS else spark.read.parquet(*paths)
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

@@ -9,13 +9,14 @@ Large tables are split by month or day, so that a job can rewrite only the perio
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartflow.operators.prefilter import matching, split_by_keys
 from cartflow.schemas import Columns, Table, conform, ddl
 from cartflow.sources.paths import HadoopPath
 
@@ -31,6 +32,13 @@ class ConcurrentWriteError(RuntimeError):
     """Another job committed first. Nothing was changed, and the job can be run again."""
 
 
+def read_parquet(spark: SparkSession, paths: Sequence[str], columns: Columns) -> DataFrame:
+    """The rows in any number of Parquet folders, even none."""
+    if not paths:
+        return conform(spark.range(1).selectExpr(*(f"NULL AS `{name}`" for name in columns)), columns).limit(0)
+    return spark.read.schema(ddl(columns)).parquet(*paths)
+
+
 class Snapshot:
     """All tables as of one commit. It stays readable whatever is committed later."""
 
@@ -51,14 +59,23 @@ class Snapshot:
         """The columns that a table is stored with, or the declared ones if it is absent."""
         return self._tables.get(table.name, {}).get("columns", table.columns)
 
+    def is_as_declared(self, table: Table) -> bool:
+        """Whether a table is absent, or stored with its declared columns and split as declared."""
+        stored = self._tables.get(table.name)
+        return stored is None or (stored["columns"], stored["time"]) == (table.columns, table.time)
+
     def folders(self, table: Table) -> Folders:
-        """A table's data folders by period, relative to the warehouse."""
+        """A table's data folders by period. They are relative to the warehouse unless they were adopted."""
         return self._tables.get(table.name, {}).get("folders", {})
 
+    def paths(self, table: Table, periods: Collection[str] | None = None) -> list[str]:
+        """The full paths of a table's data folders, in the given periods or in all."""
+        stored = self.folders(table)
+        return self._resolve({period: stored[period] for period in stored if periods is None or period in periods})
+
     def read(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
         """A table's rows, in the given periods or in all. An absent table reads as empty."""
-        chosen = {name: paths for name, paths in self.folders(table).items() if periods is None or name in periods}
-        return self._scan(self.columns(table), chosen)
+        return read_parquet(self.spark, self.paths(table, periods), self.columns(table))
 
     def period_of(self, day: date) -> str:
         """The name of the period that a day lies in. Names sort as their periods do."""
@@ -72,12 +89,6 @@ class Snapshot:
         """The periods of a table that ``rows`` belong to."""
         return [period for (period,) in rows.select(self._period(table)).distinct().collect()]
 
-    def periods_holding(self, table: Table, keys: DataFrame) -> list[str]:
-        """The periods with a stored row that matches one of ``keys``. Only key and time are read."""
-        if not self.folders(table):
-            return []
-        return self.periods_of(table, self.read(table).join(keys, keys.columns, "left_semi"))
-
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
         for name, table in self.tables().items():
@@ -86,11 +97,8 @@ class Snapshot:
     def _period(self, table: Table) -> Column:
         return F.expr(f"coalesce(left(string(date({table.time or 'NULL'})), {self._period_length}), '{UNDATED}')")
 
-    def _scan(self, columns: Columns, folders: Folders) -> DataFrame:
-        paths = [f"{self.root}/{folder}" for of_period in folders.values() for folder in of_period]
-        if not paths:
-            return conform(self.spark.range(1).selectExpr(*(f"NULL AS `{name}`" for name in columns)), columns).limit(0)
-        return self.spark.read.schema(ddl(columns)).parquet(*paths)
+    def _resolve(self, folders: Folders) -> list[str]:
+        return [path if ":/" in path else f"{self.root}/{path}" for paths in folders.values() for path in paths]
 
 
 class Transaction(Snapshot):
@@ -103,31 +111,56 @@ class Transaction(Snapshot):
             self._record(table, {})
         return is_absent
 
+    def adopt(self, name: str, paths: Sequence[str], columns: Columns) -> None:
+        """Make existing Parquet folders a table without copying them. They are only ever read.
+
+        The table is not split by period until a job first rewrites it.
+        """
+        self._record(Table(name, columns), {UNDATED: [str(HadoopPath(self.spark, path)) for path in paths]})
+
     def replace(
         self, table: Table, rows: DataFrame, periods: Collection[str] | None = None, rebalance: bool = True
     ) -> DataFrame:
         """Put ``rows`` in place of the given periods, or of the whole table, and return them as stored.
 
-        Rows that belong to any other period are added to it. Rebalancing gathers a small period
-        into one file and splits a large one over many tasks; rows read period by period need none.
+        Rows that belong to any other period are added to it. Rows that were read period by period
+        need no ``rebalance``.
         """
-        if periods is not None and self.columns(table) != table.columns:
-            raise ValueError(f"The stored table {table.name} has other columns than declared; migrate it first.")
         earlier = {} if periods is None else self.folders(table)
         kept = {name: paths for name, paths in earlier.items() if name not in periods}
+        if kept and not self.is_as_declared(table):
+            raise ValueError(f"The table {table.name} is not stored as declared and can only be replaced as a whole.")
         written = self._write(table, conform(rows, table.columns), rebalance)
         self._record(table, {name: kept.get(name, []) + written.get(name, []) for name in sorted(kept | written)})
-        return self._scan(table.columns, written)
+        return read_parquet(self.spark, self._resolve(written), table.columns)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table and return them as stored."""
         return self.replace(table, rows, periods=())
 
+    def update(self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Put the stored rows that match ``keys`` through ``change``, and return all that was rewritten.
+
+        Only the periods that hold such a row are read in full, and most of their other rows go from
+        scan to write without a shuffle. ``change`` is given the few that do not, and must keep them.
+        """
+        is_split = self.is_as_declared(table)
+        periods = list(self.folders(table))
+        if periods and is_split:
+            periods = self.periods_of(table, matching(self.read(table), keys))
+        candidates, others = split_by_keys(self.read(table, periods), keys)
+        changed = conform(change(candidates), table.columns)
+        rows = others.unionByName(self._rebalanced(table, changed) if is_split else changed)
+        return self.replace(table, rows, periods, rebalance=not is_split)
+
     def replace_keys(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in place of the stored rows that match ``keys``, rewriting only their periods."""
-        periods = self.periods_holding(table, keys)
-        others = self.read(table, periods).join(keys, keys.columns, "left_anti")
-        self.replace(table, others.unionByName(conform(rows, table.columns)), periods)
+        """Put ``rows`` in place of the stored rows that match ``keys``."""
+        new_rows = conform(rows, table.columns)
+        self.update(table, keys, lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(new_rows))
+
+    def _rebalanced(self, table: Table, rows: DataFrame) -> DataFrame:
+        """``rows`` arranged for writing: a small period in one task, and a large one split over many."""
+        return rows.withColumn("period", self._period(table)).hint("rebalance", "period").drop("period")
 
     def _record(self, table: Table, folders: Folders) -> None:
         self._tables[table.name] = {"columns": table.columns, "time": table.time, "folders": folders}
@@ -138,8 +171,8 @@ class Transaction(Snapshot):
         if table.time is None:
             rows.write.parquet(path)
             return {UNDATED: [folder]}
-        rows = rows.withColumn("period", self._period(table))
-        (rows.hint("rebalance", "period") if rebalance else rows).write.partitionBy("period").parquet(path)
+        arranged = self._rebalanced(table, rows) if rebalance else rows
+        arranged.withColumn("period", self._period(table)).write.partitionBy("period").parquet(path)
         names = HadoopPath(self.spark, path).names("period=*")
         return {name.removeprefix("period="): [f"{folder}/{name}"] for name in names}
 

@@ -10,30 +10,31 @@ from cartflow.functions import measures as m
 from cartflow.functions import rules
 from cartflow.functions.times import start_of_slot
 from cartflow.operators.aggregate import stack, summarize
+from cartflow.operators.prefilter import split_by_keys
 from cartflow.plans.merging import with_cart_id
 from cartflow.schemas import MONEY, MONEY_TOTAL, RECORD, Table, conform
-from cartflow.session import checkpoint
 from cartflow.sources.exports import LOSSLESS_JSON
 from cartflow.sources.warehouse import Transaction
 
+EVENT_ID = {"event_id": "binary"}
 HOUR = {"hour_start": "timestamp_ntz", "device_type": "string"}
 OUTCOME = {"abandoned": "boolean", "revenue": MONEY, "potential_revenue": MONEY}
 FIGURES = {"events": "bigint", "abandoned_events": "bigint", "revenue": MONEY_TOTAL, "lost_revenue": MONEY_TOTAL}
 
-EVENT_HISTORY = Table("event_history", {"event_id": "binary", "batch_id": "bigint"} | RECORD, time="event_timestamp")
-COUNTED_EVENTS = Table("counted_events", {"event_id": "binary"} | HOUR | OUTCOME, time="hour_start")
+EVENT_HISTORY = Table("event_history", EVENT_ID | {"batch_id": "bigint"} | RECORD, time="event_timestamp")
+COUNTED_EVENTS = Table("counted_events", EVENT_ID | {"cart_id": "bigint"} | HOUR | OUTCOME, time="hour_start")
 HOURLY_ABANDONMENT = Table("hourly_abandonment", HOUR | FIGURES, time="hour_start")
 
 
 def extend_history(tx: Transaction, staged: DataFrame) -> None:
     """Append a batch's new events to the history. Equal records of different batches are different events."""
-    _append_unseen(tx, EVENT_HISTORY, _distinct_events(staged, ["batch_id", *RECORD]))
+    _append_unseen(tx, EVENT_HISTORY, _identified(staged, ["batch_id", *RECORD]))
 
 
 def update_hourly_abandonment(tx: Transaction, staged: DataFrame) -> None:
     """Add a batch's new valid events to the figures of their own hours, however long ago those were."""
     time = F.col("event_timestamp")
-    events = _distinct_events(staged.where(time.isNotNull() & rules.is_valid_cart()), list(RECORD)).withColumns(
+    events = _identified(staged.where(time.isNotNull() & rules.is_valid_cart()), list(RECORD)).withColumns(
         {
             "hour_start": start_of_slot(time, timedelta(hours=1)),
             "device_type": rules.or_unknown("device_type"),
@@ -55,17 +56,19 @@ def update_hourly_abandonment(tx: Transaction, staged: DataFrame) -> None:
     tx.replace(HOURLY_ABANDONMENT, totals, periods)
 
 
-def _distinct_events(staged: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Each combination of ``fields`` once, with a SHA-256 digest of it as ``event_id``."""
+def _identified(staged: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The records that name a cart, with a SHA-256 digest of ``fields`` as ``event_id``."""
     event_id = F.unhex(F.sha2(F.to_json(F.struct(*fields), LOSSLESS_JSON), 256))
-    return with_cart_id(staged).select(*fields).distinct().withColumn("event_id", event_id)
+    return with_cart_id(staged).withColumn("event_id", event_id)
 
 
 def _append_unseen(tx: Transaction, table: Table, events: DataFrame) -> DataFrame:
-    """Append the events that the table lacks, and return them.
+    """Append the events that the table lacks, each once, and return them.
 
-    A repeat has the time of its original, so only the ids stored for the batch's periods are read.
+    A repeat has the time and the cart of its original, so only the batch's periods are read, and
+    only its carts' ids are shuffled. Copies collapse before that shuffle.
     """
-    events = checkpoint(conform(events, table.columns))
-    seen = tx.read(table, tx.periods_of(table, events)).select("event_id")
-    return tx.append(table, events.join(seen.hint("merge"), "event_id", "left_anti"))
+    stored = tx.read(table, tx.periods_of(table, events))
+    seen = split_by_keys(stored, events.select("cart_id")).candidates.select("event_id")
+    distinct = conform(events, table.columns).dropDuplicates(["event_id"])
+    return tx.append(table, distinct.join(seen.hint("merge"), "event_id", "left_anti"))

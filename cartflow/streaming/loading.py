@@ -25,7 +25,7 @@ type Clock = Callable[[], datetime]
 
 def ingest_files(tx: Transaction, files: DataFrame) -> DataFrame:
     """Append the records of the accepted files, list the other files, and return the new records."""
-    opened = checkpoint(open_batches(files))
+    opened = checkpoint(open_batches(files).drop("content"))
     rejected = tx.append(INGEST_REJECTS, rejected_files(opened))
     return tx.append(INGESTED_RECORDS, good_records(opened).join(rejected, "file_path", "left_anti"))
 

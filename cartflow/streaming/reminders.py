@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cartflow.functions.rules import is_abandoned
 from cartflow.functions.times import interval, wall_clock
 from cartflow.operators.aggregate import named, summarize
+from cartflow.operators.prefilter import matching
 from cartflow.schemas import MONEY, Table
 from cartflow.sources.warehouse import Snapshot, Transaction
 
@@ -49,8 +50,7 @@ def update_reminders(tx: Transaction, staged: DataFrame) -> None:
         ),
     )
     carts = tx.append(CART_DAYS, _per_day(events)).select("cart_id")
-    known_days = tx.read(CART_DAYS).join(carts, "cart_id", "left_semi")
-    tx.replace_keys(REMINDERS, carts, _reminders(_per_day(known_days)))
+    tx.replace_keys(REMINDERS, carts, _reminders(_per_day(matching(tx.read(CART_DAYS), carts))))
 
 
 def due_reminders(snapshot: Snapshot, now: datetime) -> DataFrame:

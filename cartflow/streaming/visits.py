@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cartflow.functions.rules import is_abandoned
 from cartflow.functions.times import interval, start_of_slot
 from cartflow.operators.aggregate import stack, summarize
+from cartflow.operators.prefilter import split_by_keys
 from cartflow.schemas import Table
 from cartflow.session import cached
 from cartflow.sources.warehouse import Transaction
@@ -80,5 +81,6 @@ def _count_carts(tx: Transaction, visits: DataFrame) -> DataFrame:
     first_day = visits.agg(F.min("visit_start")).first()[0].date()
     activity = tx.read(ACTIVITY, tx.periods_since(ACTIVITY, first_day)).select("user_id", "slot", "cart_id")
     slots = F.sequence(_slot("visit_start"), _slot("visit_end"), interval(MAX_PAUSE))
-    during_visits = activity.join(visits.withColumn("slot", F.explode(slots)), ["user_id", "slot"])
+    visit_slots, keys = visits.withColumn("slot", F.explode(slots)), ["user_id", "slot"]
+    during_visits = split_by_keys(activity, visit_slots.select(keys)).candidates.join(visit_slots.hint("merge"), keys)
     return summarize(during_visits, "user_id", *SPAN, "purchased", carts=F.count_distinct("cart_id"))

@@ -10,8 +10,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from cartflow.schemas import DELIVERED_RECORD, MAIN, MERGED, RAW_CART, RECORD, REFRESHED, RUN_LOG
-from tests.support import LANDED_FILE, PAGE, PRODUCT, USER, at, write_table
+from cartflow.schemas import INPUTS, MERGED, RECORD, REFRESHED, RUN_LOG
+from tests.support import at, write_table
 
 # A daylight-saving gap, the end of a month, and the last day on which a reminder can fall due.
 ANCHORS = [at("2025-03-09 02:00"), at("2025-03-31 23:30"), at("2025-06-30 00:00")]
@@ -40,6 +40,7 @@ CHOICES = {
     "potential_revenue": AMOUNTS,
 }
 PRICES, DISCOUNTS = [None, 0, 0.01, 99.99, 249.99], [None, 0, 12.5, 60, 100]
+STATUSES = [MERGED, REFRESHED, MERGED.lower(), None]
 NAMES, AGES = [None, "", "Ann", "x" * 60], [None, 17, 130]
 
 
@@ -68,7 +69,8 @@ def write_odd_tables(spark: SparkSession, folder: Path, scale: int = 1, seed: in
         return pick([text] * 8 + [text[:-2], ""])
 
     def landed_file(number: int) -> tuple:
-        dirt = [{}] * 20 + [{"revenue": "free"}, {"user_gender": "x" * 21}, {"event_timestamp": None, "timestamp": time()}]
+        early_name = {"event_timestamp": None, "timestamp": time()}
+        dirt = [{}] * 20 + [{"revenue": "free"}, {"user_gender": "x" * 21}, early_name]
         name = pick(["enriched_carts_{}.json"] * 2 + ["a b/{}/enriched_carts_.json", "enriched_carts_{}.tmp"])
         return name.format(number), time(), document([record(**pick(dirt)) for _ in range(pick([0, 3, 8]))])
 
@@ -86,7 +88,7 @@ def write_odd_tables(spark: SparkSession, folder: Path, scale: int = 1, seed: in
 
     def log_row(number: int) -> dict:
         counts = {name: pick([None, 5, 5, 9]) for name, kind in RUN_LOG.columns.items() if kind == "bigint"}
-        return counts | {"run_id": 3 * number, "run_time": time(), "status": pick([MERGED, REFRESHED, MERGED.lower(), None])}
+        return counts | {"run_id": 3 * number, "run_time": time(), "status": pick(STATUSES)}
 
     def some(count: int, make) -> list:
         return [make(number) for number in range(count * scale)]
@@ -94,15 +96,15 @@ def write_odd_tables(spark: SparkSession, folder: Path, scale: int = 1, seed: in
     events = some(250, lambda _: record(batch_id=pick([None, 1, 2])))
     raw_carts = some(120, lambda _: raw_cart())
     tables = {
-        "cart_events": (DELIVERED_RECORD, some(500, lambda _: pick(events) | {"staging_load_date": time()})),
-        "main_cart_events": (MAIN.columns, some(200, lambda n: record(cart_id=n, first_loaded_at=time(), last_updated_at=time()))),
-        "old_main_cart_events": (RECORD, some(20, lambda n: record(cart_id=n))),
-        "raw_carts": (RAW_CART, some(200, lambda _: pick(raw_carts))),
-        "shop_products": (PRODUCT, some(40, lambda n: (n, n % 25, pick(PRICES), pick(DISCOUNTS), pick(CATEGORIES)))),
-        "shop_users": (USER, some(20, lambda n: (n, n % 13, pick(NAMES), pick(NAMES), pick(AGES)))),
-        "landed_files": (LANDED_FILE, some(30, landed_file)),
-        "api_payloads": (PAGE, some(30, page)),
-        "run_log": (RUN_LOG.columns, some(60, log_row)),
+        "cart_events": some(500, lambda _: pick(events) | {"staging_load_date": time()}),
+        "main_cart_events": some(200, lambda n: record(cart_id=n, first_loaded_at=time(), last_updated_at=time())),
+        "old_main_cart_events": some(20, lambda n: record(cart_id=n)),
+        "raw_carts": some(200, lambda _: pick(raw_carts)),
+        "shop_products": some(40, lambda n: (n, n % 25, pick(PRICES), pick(DISCOUNTS), pick(CATEGORIES))),
+        "shop_users": some(20, lambda n: (n, n % 13, pick(NAMES), pick(NAMES), pick(AGES))),
+        "landed_files": some(30, landed_file),
+        "api_payloads": some(30, page),
+        "run_log": some(60, log_row),
     }
-    for name, (columns, rows) in tables.items():
-        write_table(spark, folder, name, columns, rows)
+    for name, columns in (INPUTS | {"old_main_cart_events": RECORD}).items():
+        write_table(spark, folder, name, columns, tables[name])

@@ -16,26 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cartflow.queries.catalog import all_queries, plain_sql
-from cartflow.schemas import Columns, ddl
-
-PRODUCT: Columns = {
-    "entry_no": "bigint",
-    "product_id": "bigint",
-    "price": "decimal(10,2)",
-    "discount_percentage": "decimal(5,2)",
-    "category": "string",
-}
-USER: Columns = {
-    "entry_no": "bigint",
-    "user_id": "bigint",
-    "first_name": "string",
-    "last_name": "string",
-    "age": "int",
-    "gender": "string",
-}
-LANDED_FILE: Columns = {"file_path": "string", "modified_at": "timestamp_ntz", "body": "string"}
-PAGE: Columns = {"payload_id": "bigint", "endpoint": "string", "fetched_at": "timestamp_ntz", "body": "string"}
+from cartflow.schemas import DELIVERED_RECORD, MAIN, Columns, ddl
+from cartflow.sources.warehouse import Warehouse
 
 at = datetime.fromisoformat
 
@@ -54,9 +36,22 @@ def frame(spark: SparkSession, columns: Columns, rows: Iterable[dict | tuple]) -
     return spark.createDataFrame(pa.Table.from_pylist(typed, to_arrow_schema(schema)), schema)
 
 
-def write_table(spark: SparkSession, folder: Path, name: str, columns: Columns, rows: Iterable[dict | tuple]) -> None:
-    """Write rows as an input table of a data folder."""
-    pq.write_table(frame(spark, columns, rows).toArrow(), folder / f"{name}.parquet")
+def write_table(spark: SparkSession, folder: Path, name: str, columns: Columns, rows: Iterable[dict | tuple]) -> str:
+    """Write rows as an input table of a data folder, and return its path."""
+    path = str(folder / f"{name}.parquet")
+    pq.write_table(frame(spark, columns, rows).toArrow(), path)
+    return path
+
+
+def store_carts(warehouse: Warehouse, *carts: dict) -> None:
+    """Make the carts a warehouse's main table."""
+    with warehouse.transaction() as tx:
+        tx.replace(MAIN, frame(warehouse.spark, MAIN.columns, carts))
+
+
+def staged(spark: SparkSession, *carts: dict) -> DataFrame:
+    """The carts as staged records."""
+    return frame(spark, DELIVERED_RECORD, carts)
 
 
 def cart(cart_id: int | None, time: str | datetime | None = "2025-03-03 10:00", **fields) -> dict:
@@ -108,10 +103,10 @@ def values(rows: DataFrame, *names: str) -> list:
     return [row[0] for row in found] if len(names) == 1 else found
 
 
-def plan_of(rows: DataFrame) -> str:
-    """The formatted physical plan."""
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    """The physical plan as ``explain`` prints it."""
     with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
+        rows.explain(mode)
     return printed.getvalue()
 
 
@@ -119,13 +114,12 @@ def _order(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 
 
-def assert_matches_sql(spark: SparkSession, name: str, data_dir: Path) -> None:
-    """The query returns the columns, types and rows that DuckDB computes from its plain SQL."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path) -> None:
+    """The result has the columns, types and rows that DuckDB computes from the tables of ``data_dir``."""
     with duckdb.connect() as database:
         for table in data_dir.glob("*.parquet"):
             database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
-        expected = pa.table(database.sql(plain_sql(name)))
-    result = all_queries()[name](spark, str(data_dir))
+        expected = pa.table(database.sql(sql))
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in expected_schema]
 

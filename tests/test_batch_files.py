@@ -7,10 +7,10 @@ from decimal import Decimal
 
 import pytest
 
-from cartflow.schemas import TEXT_LIMITS
+from cartflow.schemas import LANDED_FILE, TEXT_LIMITS
 from cartflow.sources import batches
 from cartflow.sources.files import list_files, move_files, write_files
-from tests.support import LANDED_FILE, at, frame, land, values
+from tests.support import at, frame, land, values
 
 FILE = {"file_path": "string", "body": "string"}
 

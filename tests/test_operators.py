@@ -13,6 +13,7 @@ from cartflow.operators.assertions import DataError, require_key, require_same_r
 from cartflow.operators.calendar import fill_calendar
 from cartflow.operators.components import connected_components
 from cartflow.operators.lookup import BROADCAST_SETTING, Lookup
+from cartflow.operators.prefilter import BYTES_PER_WORD, matching, split_by_keys
 from cartflow.operators.running import max_before, min_after, sum_before, with_running
 from cartflow.operators.skew import HOT_KEY_SETTING, hot_key_condition
 from cartflow.session import checkpoint
@@ -97,6 +98,17 @@ def test_a_table_over_the_limit_is_not_broadcast(spark, configure):
     assert "Broadcast" not in plan_of(Lookup(spark.range(100), ["id"]).join(spark.range(1000), "inner"))
 
 
+@pytest.mark.parametrize(("words", "most_candidates"), [(1, 10_000), (200, 1_300), (100_000, 1_005)])
+def test_the_prefilter_loses_no_match_however_small_it_is(spark, configure, words, most_candidates):
+    configure(BROADCAST_SETTING, words * BYTES_PER_WORD)
+    rows, wanted = spark.range(-5_000, 5_000), list(range(-5_000, 5_000, 10))
+    keys = frame(spark, {"id": "int"}, [(key,) for key in [*wanted, *wanted, None, 99_999]])
+    candidates, others = (values(part, "id") for part in split_by_keys(rows, keys))
+    assert sorted(candidates + others) == values(rows, "id")
+    assert set(wanted) <= set(candidates) and len(candidates) <= most_candidates
+    assert values(matching(rows, keys), "id") == wanted
+
+
 def test_components_follow_long_chains(spark):
     nodes = random.Random(3).sample(range(-500, 500), 300)
     chain, star, ring = nodes[:250], nodes[250:290], nodes[290:]

@@ -4,8 +4,9 @@ import json
 from decimal import Decimal
 
 from cartflow.jobs.produce import first_load_records
+from cartflow.schemas import API_PAGE
 from cartflow.sources import pages
-from tests.support import PAGE, at, frame, land, values
+from tests.support import at, frame, land, values
 
 
 def page(payload_id: int, endpoint: str, entries: list, fetched_at: str = "2025-06-23 10:00") -> tuple:
@@ -16,7 +17,7 @@ def test_pages_without_a_whole_array_have_no_entries(spark):
     bodies = [None, "", '{"products": [{"id": 1}, {"id"', '{"message": "busy"}', '{"products": []}', '[{"id": 1}]']
     bodies += ['{"products": {"id": 1}}', '{"Products": [{"id": 1}]}', '{"products": [{"id": 1}]} trailing']
     rows = [(number, "products", "2025-06-23", body) for number, body in enumerate(bodies)]
-    assert pages.product_entries(frame(spark, PAGE, [*rows, page(99, "Products", [{"id": 1}])])).isEmpty()
+    assert pages.product_entries(frame(spark, API_PAGE, [*rows, page(99, "Products", [{"id": 1}])])).isEmpty()
 
 
 def test_an_unfit_value_costs_only_its_own_field(spark):
@@ -26,7 +27,7 @@ def test_an_unfit_value_costs_only_its_own_field(spark):
         "not an object",
         {"id": 4, "price": 3},
     ]
-    found = pages.product_entries(frame(spark, PAGE, [page(1, "products", entries)])).drop("payload_id", "fetched_at")
+    found = pages.product_entries(frame(spark, API_PAGE, [page(1, "products", entries)])).drop("payload_id", "fetched_at")
     assert values(found) == [
         (1, 1, Decimal("10.01"), Decimal("12.35"), "tops", Decimal("8.773765")),
         (2, None, None, 5, "Unknown", 0),
@@ -41,7 +42,7 @@ def test_the_latest_user_entry_is_taken_whole(spark):
         page(1, "users", [{"id": 1, "firstName": "Lower page"}, {"firstName": "No id"}]),
         page(2, "users", [{"id": 1, "firstName": "Upper entry"}, {"id": 1, "firstName": "Last"}]),
     ]
-    assert values(pages.latest_users(frame(spark, PAGE, saved)), "user_id", "first_name", "age", "entries") == [
+    assert values(pages.latest_users(frame(spark, API_PAGE, saved)), "user_id", "first_name", "age", "entries") == [
         (1, "Last", None, 4)
     ]
 
@@ -49,7 +50,7 @@ def test_the_latest_user_entry_is_taken_whole(spark):
 def test_carts_without_lines_stay(spark):
     carts = [{"id": 1, "products": [{"id": 5, "quantity": -1}, {"quantity": "two"}, None]}]
     carts += [{"id": 2, "products": []}, {"id": 3, "products": "none"}, {}]
-    lines = pages.cart_lines(frame(spark, PAGE, [page(1, "carts", carts)]))
+    lines = pages.cart_lines(frame(spark, API_PAGE, [page(1, "carts", carts)]))
     assert values(lines, "cart_position", "line_position", "cart_id", "product_id", "quantity") == [
         (1, 1, 1, 5, -1),
         (1, 2, 1, None, 0),
@@ -68,7 +69,7 @@ def test_the_first_load_takes_first_entries_and_dates_carts_back(spark):
         page(3, "users", [{"id": 1, "firstName": "First"}, {"id": 1, "firstName": "Second"}]),
         page(4, "carts", [{"id": 1, "userId": 1, "products": line, "hoursAgo": 25}, {"id": 2}], "2025-06-23 10:00:00.5"),
     ]
-    assert values(first_load_records(frame(spark, PAGE, saved)), "cart_id", "cart_value", "user_name", "event_timestamp") == [
+    assert values(first_load_records(frame(spark, API_PAGE, saved)), "cart_id", "cart_value", "user_name", "event_timestamp") == [
         (1, 20, "First", at("2025-06-22 09:00:00.5")),
         (2, 0, "Unknown", None),
     ]
@@ -79,5 +80,5 @@ def test_pages_can_be_read_from_files(spark, tmp_path):
     land(tmp_path, "later/products_2.json", '{"products": [{"id": 2}]}')
     land(tmp_path, "users.json", '{"users": [{"id": 3}]}')
     saved = pages.read_page_files(spark, str(tmp_path))
-    assert dict(saved.dtypes) == PAGE
+    assert dict(saved.dtypes) == API_PAGE
     assert values(pages.product_entries(saved), "product_id") == [1, 2]

@@ -12,10 +12,10 @@ from cartflow.jobs.produce import export_hourly_batches
 from cartflow.operators.assertions import DataError
 from cartflow.operators.lookup import BROADCAST_SETTING
 from cartflow.plans import enrichment
-from cartflow.schemas import RAW_CART, RECORD
+from cartflow.schemas import PRODUCT_FEED, RAW_CART, RECORD, USER_FEED
 from cartflow.sources import exports
 from cartflow.sources.batches import check_files, read_batch_files
-from tests.support import PRODUCT, USER, at, cart, frame, raw_cart, values
+from tests.support import at, cart, frame, raw_cart, values
 
 
 @pytest.fixture
@@ -27,13 +27,13 @@ def products(spark):
         (4, 3, None, None, None),
         (5, 4, 0.01, 50, "tops"),
     ]
-    return frame(spark, PRODUCT, feed)
+    return frame(spark, PRODUCT_FEED, feed)
 
 
 @pytest.fixture
 def users(spark):
     feed = [(1, 1, "Old", "Name", 20, "male"), (2, 1, "Ann", "Lee", None, "female"), (3, 2, None, "Solo"), (4, 3)]
-    return frame(spark, USER, feed)
+    return frame(spark, USER_FEED, feed)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6])

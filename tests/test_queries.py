@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from cartflow.operators.assertions import DataError
 from cartflow.operators.lookup import BROADCAST_SETTING
 from cartflow.operators.skew import HOT_KEY_SETTING
 from cartflow.queries.catalog import all_queries, plain_sql
@@ -16,15 +17,19 @@ from tests.support import assert_matches_sql
 
 AS_IF_LARGE = {"spark.sql.session.timeZone": "America/New_York", BROADCAST_SETTING: 0, HOT_KEY_SETTING: 10}
 
+# These must refuse to run without products or users.
+NEED_FEEDS = {"enriched_carts", "hourly_batch_export", "carts_to_dashboard_run", "stream_enrich_carts"}
+
 
 def check(spark, name, data_dir, settings):
     session = spark.newSession()
     for setting, value in settings.items():
         session.conf.set(setting, value)
-    if plain_sql(name):
-        assert_matches_sql(session, name, data_dir)
+    result = all_queries()[name](session, str(data_dir))
+    if sql := plain_sql(name):
+        assert_matches_sql(result, sql, data_dir)
     else:
-        all_queries()[name](session, str(data_dir)).collect()
+        result.collect()
 
 
 @pytest.fixture(scope="module")
@@ -36,11 +41,16 @@ def outcomes(request, spark, data_root, tmp_path_factory):
     inputs = {"sample": (data_root / "sf0.01", {}), "odd": (odd, AS_IF_LARGE), "empty": (empty, {})}
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {(case["tables"], case["name"]): pool.submit(check, spark, case["name"], *inputs[case["tables"]]) for case in selected}
+    cases = [(case["name"], case["tables"]) for case in selected]
+    yield {(name, tables): pool.submit(check, spark, name, *inputs[tables]) for name, tables in cases}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", all_queries())
 def test_query(outcomes, name, tables):
-    outcomes[tables, name].result()
+    if tables == "empty" and name in NEED_FEEDS:
+        with pytest.raises(DataError, match="feed is empty"):
+            outcomes[name, tables].result()
+    else:
+        outcomes[name, tables].result()

@@ -5,11 +5,12 @@ from pathlib import Path
 import pytest
 
 from cartflow.jobs import bookkeeping, tables
+from cartflow.jobs.merge import merge_into_main
 from cartflow.operators.assertions import DataError
 from cartflow.schemas import MAIN, RECORD, RUN_LOG, STANDARD_TABLES, Table
 from cartflow.sources.tables import read_table
 from cartflow.sources.warehouse import ConcurrentWriteError, Warehouse
-from tests.support import at, cart, frame, values
+from tests.support import at, cart, frame, staged, values, write_table
 
 NOTES = Table("notes", {"id": "int", "time": "timestamp_ntz"}, time="time")
 TAGS = Table("tags", {"id": "int"})
@@ -63,7 +64,7 @@ def test_replacing_keys_leaves_other_periods_in_place(spark, tmp_path, period, j
 
 def test_setup_creates_only_what_is_absent(spark, warehouse):
     with warehouse.transaction() as tx:
-        tables.import_table(tx, MAIN, frame(spark, MAIN.columns, [cart(1), cart(2)]))
+        tx.replace(MAIN, frame(spark, MAIN.columns, [cart(1), cart(2)]))
         assert len(tables.create_tables(tx)) == 6
     with warehouse.transaction() as tx:
         assert tables.create_tables(tx) == []
@@ -75,16 +76,22 @@ def test_setup_creates_only_what_is_absent(spark, warehouse):
     )
 
 
-def test_a_main_table_with_a_repeated_cart_is_refused(spark, warehouse):
+@pytest.mark.parametrize("in_place", [False, True])
+def test_a_main_table_with_a_repeated_cart_is_refused(spark, warehouse, tmp_path, in_place):
+    source = write_table(spark, tmp_path, "main", MAIN.columns, [cart(1), cart(1, "2025-01-01")])
     with pytest.raises(DataError), warehouse.transaction() as tx:
-        tables.import_table(tx, MAIN, frame(spark, MAIN.columns, [cart(1), cart(1, "2025-01-01")]))
+        tables.import_table(tx, MAIN, [source], in_place)
 
 
-def test_migration_adds_only_missing_columns_and_only_once(spark, warehouse):
+@pytest.mark.parametrize("in_place", [False, True])
+def test_migration_adds_only_missing_columns_and_only_once(spark, warehouse, tmp_path, in_place):
+    source = write_table(spark, tmp_path, "old", RECORD | {"first_loaded_at": "timestamp_ntz"}, [cart(1)])
     with warehouse.transaction() as tx:
-        tables.import_table(tx, MAIN, frame(spark, RECORD | {"first_loaded_at": "timestamp_ntz"}, [cart(1)]))
-        with pytest.raises(ValueError, match="migrate it first"):
+        tables.import_table(tx, MAIN, [source], in_place)
+        with pytest.raises(ValueError, match="not stored as declared"):
             tx.append(MAIN, frame(spark, MAIN.columns, [cart(2)]))
+        with pytest.raises(DataError, match="migrate it first"):
+            merge_into_main(tx, staged(spark, cart(2)), at("2025-07-01"))
         assert tables.migrate_main(tx, at("2025-07-01")) == ["last_updated_at"]
         assert tables.migrate_main(tx, at("2025-07-02")) == []
     assert values(warehouse.read(MAIN), "first_loaded_at", "last_updated_at") == [(at("2025-03-04"), at("2025-07-01"))]
