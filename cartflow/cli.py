@@ -17,7 +17,7 @@ from cartflow.plans.audits import recent_runs
 from cartflow.plans.estimates import unique_users_by_period
 from cartflow.plans.reports import DASHBOARD_REPORTS
 from cartflow.queries.catalog import all_queries
-from cartflow.schemas import DELIVERED_RECORD, RAW_CART, RUN_LOG, STAGING, STANDARD_TABLES, ddl
+from cartflow.schemas import DELIVERED_RECORD, RAW_CART, RECORD, RUN_LOG, STAGING, STANDARD_TABLES, ddl
 from cartflow.session import build_session
 from cartflow.sources.batches import stream_batch_files
 from cartflow.sources.pages import read_page_files
@@ -28,13 +28,14 @@ from cartflow.streaming.runner import consume
 
 TABLES = {table.name: table for table in STANDARD_TABLES}
 FILE_STREAMS = {"ingest": loading.ingest_files, "load": loading.load_files}
+# Each stream of records with the fields that it reads.
 RECORD_STREAMS = {
-    "merge": loading.merge_arrivals,
-    "refresh": loading.merge_and_refresh,
-    "history": events.extend_history,
-    "hourly-abandonment": events.update_hourly_abandonment,
-    "visits": visits.update_visits,
-    "reminders": reminders.update_reminders,
+    "merge": (loading.merge_arrivals, STAGING.columns),
+    "refresh": (loading.merge_and_refresh, STAGING.columns),
+    "history": (events.extend_history, DELIVERED_RECORD),
+    "hourly-abandonment": (events.update_hourly_abandonment, RECORD),
+    "visits": (visits.update_visits, visits.FIELDS),
+    "reminders": (reminders.update_reminders, reminders.FIELDS),
 }
 
 # A command takes the options that are named like its parameters. Those without a default are required.
@@ -63,7 +64,7 @@ OPTIONS = {
     "every": {"default": None, "help": "keep running with this interval, such as '5 minutes'"},
     "keep_commits": {"type": int, "help": "how many of the last commits must stay readable"},
     "statement": {"help": "Spark SQL over the stored tables"},
-    "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "as the queries command lists it"},
     "data_dir": {"help": "a warehouse, or a folder of <table>.parquet"},
     "save_to": {"default": None, "help": "new folder for the whole result as Parquet"},
 }
@@ -185,7 +186,8 @@ def stream(spark: SparkSession, warehouse: Warehouse, job: str, source: str, eve
     if job in FILE_STREAMS:
         consume(stream_batch_files(spark, source), warehouse, job, FILE_STREAMS[job], every)
     else:
-        consume(stream_folder(spark, source, ddl(DELIVERED_RECORD)), warehouse, job, RECORD_STREAMS[job], every)
+        step, fields = RECORD_STREAMS[job]
+        consume(stream_folder(spark, source, ddl(DELIVERED_RECORD)).select(*fields), warehouse, job, step, every)
 
 
 @command
@@ -195,6 +197,12 @@ def stream_enrich(warehouse: Warehouse, source: str, products: str, users: str,
     consume(stream_folder(warehouse.spark, source, ddl(RAW_CART)), warehouse, "enrich", step, every)
 
 
+@command
+def due_reminders(warehouse: Warehouse, run_time: datetime, output: str) -> None:
+    """Write the reminders that are due to a new Parquet folder, for the mailer to pick up."""
+    reminders.due_reminders(warehouse.snapshot(), run_time).write.parquet(output)
+
+
 @command
 def compact(warehouse: Warehouse) -> None:
     """Gather the many small folders that appends leave behind."""
@@ -217,6 +225,13 @@ def sql(spark: SparkSession, warehouse: Warehouse, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+@command
+def queries() -> None:
+    """List the named queries with their purposes."""
+    for name, function in all_queries().items():
+        print(f"{name}: {function.__doc__}")
+
+
 @command
 def query(spark: SparkSession, name: str, data_dir: str, save_to: str | None) -> DataFrame:
     """Run a named query."""
@@ -246,11 +261,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     given = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    given["spark"] = spark = SparkSession.getActiveSession() or build_session()
-    given["run_time"] = given.get("run_time") or utc_now()
-    if "warehouse" in given:
-        given["warehouse"] = Warehouse(spark, given["warehouse"])
     function = COMMANDS[given["command"]]
-    result = function(**{name: given[name] for name in inspect.signature(function).parameters})
+    parameters = inspect.signature(function).parameters
+    if parameters:
+        given["spark"] = SparkSession.getActiveSession() or build_session()
+    if "warehouse" in parameters:
+        given["warehouse"] = Warehouse(given["spark"], given["warehouse"])
+    given["run_time"] = given.get("run_time") or utc_now()
+    result = function(**{name: given[name] for name in parameters})
     if result is not None:
         result.show(given["show"], truncate=False)

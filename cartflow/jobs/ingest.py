@@ -29,7 +29,7 @@ PLACE = {"file_path": "string", "record_position": "int"}
 REJECTED_FILES = Table("rejected_files", VERDICT)
 QUARANTINE = Table("quarantine", PLACE | {"field_name": "string", "problem": "string", "content": "string"})
 LOADED_FILES = Table("loaded_files", {"file_path": "string", "digest": "string", "loaded_at": "timestamp_ntz"})
-LOADED_RECORDS = Table("loaded_records", PLACE | RECORD | {"loaded_at": "timestamp_ntz"})
+LOADED_RECORDS = Table("loaded_records", PLACE | RECORD | {"loaded_at": "timestamp_ntz"}, time="loaded_at")
 
 
 class OnFault(StrEnum):
@@ -76,7 +76,7 @@ def load_and_archive(warehouse: Warehouse, landing: str, archive: str, run_time:
         if not new_files.isEmpty():
             noted = tx.append(LOADED_FILES, new_files.withColumn("loaded_at", wall_clock(run_time)))
             records = good_records(opened).join(noted, "file_path", "left_semi")
-            tx.append(LOADED_RECORDS, records.withColumn("loaded_at", wall_clock(run_time)))
+            tx.append(LOADED_RECORDS, records.withColumn("loaded_at", wall_clock(run_time)), rebalance=False)
     move_files(accepted, landing, archive)
 
 

@@ -13,7 +13,7 @@ from cartflow.operators.assertions import DataError, require_key
 from cartflow.plans.audits import row_counts
 from cartflow.plans.merging import latest_records, newest_wins, staged_wins, with_cart_id
 from cartflow.schemas import MAIN, MERGED
-from cartflow.session import concurrently
+from cartflow.session import checkpoint, concurrently
 from cartflow.sources.warehouse import Transaction
 
 
@@ -21,8 +21,7 @@ def merge_into_main(tx: Transaction, staged: DataFrame, run_time: datetime, keep
     """Merge each staged cart's latest record into the main table and log the counts.
 
     By default that record replaces the stored one. With ``keep_newest`` it has to be the later of
-    the two, which is what a load of only new arrivals needs. ``staged`` is read once in full and a
-    few times for its cart ids, so it should come from a table.
+    the two, which is what a load of only new arrivals needs. ``staged`` is read twice.
 
     Only the periods that hold one of the staged carts are written again. All other periods have
     none of these carts, so a unique key in the rewritten part is unique overall.
@@ -31,12 +30,13 @@ def merge_into_main(tx: Transaction, staged: DataFrame, run_time: datetime, keep
         raise DataError("The stored main table has other columns than declared; migrate it first.")
     earlier_table, latest = tx.read(MAIN), latest_records(with_cart_id(staged))
     merge = newest_wins if keep_newest else partial(staged_wins, run_time=run_time)
-    rewritten = tx.update(MAIN, staged.select("cart_id"), lambda stored: merge(stored, latest))
+    carts = checkpoint(summarize(staged, "cart_id", copies=m.rows()))
+    rewritten = tx.update(MAIN, carts.select("cart_id"), lambda stored: merge(stored, latest))
 
     _, deliveries, sizes = concurrently(
         tx.spark,
         partial(require_key, rewritten, "cart_id"),
-        summarize(staged, staging_rows=m.rows(), inserted_or_updated_rows=F.count_distinct("cart_id")).first,
+        summarize(carts, staging_rows=F.zeroifnull(F.sum("copies")), inserted_or_updated_rows=F.count("cart_id")).first,
         row_counts(main_rows_before=earlier_table, main_rows_after=tx.read(MAIN)).first,
     )
     message = f"Merged staging; of two records, the {'newer' if keep_newest else 'staged'} one won."

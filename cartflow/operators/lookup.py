@@ -5,7 +5,6 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.functions import measures as m
 from cartflow.operators.aggregate import stack, summarize
 from cartflow.operators.skew import hot_key_condition
 from cartflow.session import checkpoint
@@ -43,7 +42,7 @@ class Lookup:
         is_hot = hot_key_condition(rows, self._typed(map(F.col, self.keys)))
         if is_hot is None:
             return rows.join(shuffled, self.keys, how)
-        # There are at most a thousand hot keys, and the table has one row for each.
+        # There are at most a few hot keys per shuffle partition, and the table has one row for each.
         hot = rows.where(is_hot).join(F.broadcast(self.table.where(is_hot)), self.keys, how)
         return rows.where(~is_hot).join(shuffled, self.keys, how).unionByName(hot)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartflow.operators.aggregate import summarize
-from cartflow.operators.skew import hot_key_condition
+from cartflow.operators.skew import hot_key_condition, shuffle_partitions
 from cartflow.session import checkpoint
 
 SLICE = "_slice"
@@ -74,8 +74,8 @@ def _within(
 
 def _across_slices(rows: DataFrame, key: str, order: Sequence[str], outputs: dict[str, Running]) -> DataFrame:
     # Spark draws the range bounds anew for each execution; the checkpoint pins each row to its slice.
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = checkpoint(rows.repartitionByRange(slices, key, *order).withColumn(SLICE, F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(shuffle_partitions(rows), key, *order)
+    sliced = checkpoint(in_ranges.withColumn(SLICE, F.spark_partition_id()))
 
     totals = summarize(sliced, key, SLICE, **{name: out.aggregate(out.value) for name, out in outputs.items()})
     carried = totals.select(

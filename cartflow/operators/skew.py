@@ -1,42 +1,39 @@
 """Finding the keys that hold too many rows for one task."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.functions import measures as m
-from cartflow.operators.aggregate import summarize
-
 HOT_KEY_SETTING = "spark.cartflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
-HOT_KEY_SHARE = 0.001
-
-# A frequent-items sketch that tracks this many values errs by less than 0.025% of all rows.
-TRACKED_VALUES = 10_000
 
+# A hot key would fill at least one in this many rows of an average shuffle partition.
+HOT_ONE_IN = 4
+# How many rows the estimate sees of a key that is just large enough to be hot.
+EVIDENCE_ROWS = 100
 
-def heavy_hitters(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
-    """The values with at least ``min_share`` of the rows, as (value, approx_rows, total_rows).
 
-    It takes one pass, and each task sends one sketch of fixed size instead of its distinct values.
-    """
-    top = F.call_function("approx_top_k", value, F.lit(math.ceil(1 / min_share)), F.lit(TRACKED_VALUES))
-    return (
-        summarize(rows, top=top, total_rows=m.rows())
-        .select(F.inline("top").alias("value", "approx_rows"), "total_rows")
-        .where(F.col("approx_rows") >= F.col("total_rows") * min_share)
-    )
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle of ``rows`` is spread over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def hot_key_condition(rows: DataFrame, keys: Sequence[Column | str]) -> Column | None:
     """A never-null condition that holds for the rows of hot keys, or None if no key is hot.
 
-    A key is hot with a thousandth of the rows and at least ``spark.cartflow.hotKeyRows`` of them,
-    so there are at most a thousand. Callers use this only to choose between two exact methods.
+    A key is hot with a quarter of an average shuffle partition and at least
+    ``spark.cartflow.hotKeyRows`` rows, so there are at most four per partition. The sizes are
+    estimated from a sample. Callers only choose between two exact methods by them, so a wrong
+    estimate costs time and never a row.
     """
     min_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    most_keys = HOT_ONE_IN * shuffle_partitions(rows)
+    fraction = EVIDENCE_ROWS / max(min_rows, EVIDENCE_ROWS)
     fingerprint = F.xxhash64(*keys)
-    hot = heavy_hitters(rows, fingerprint, HOT_KEY_SHARE).where(F.col("approx_rows") >= min_rows).collect()
-    return fingerprint.isin([key.value for key in hot]) if hot else None
+    sizes = rows.select(fingerprint.alias("key")).sample(fraction, seed=0).rollup("key").count()
+    # The largest size is the rollup's total, under a null key.
+    largest = dict(sizes.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count")).take(most_keys + 1))
+    total = largest.pop(None, 0)
+    hot = [key for key, size in largest.items() if size * most_keys >= total]
+    return fingerprint.isin(hot) if hot else None

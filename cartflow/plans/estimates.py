@@ -1,11 +1,12 @@
 """Approximate answers from mergeable sketches, each in one pass with a shuffle of fixed size."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.functions import measures as m
 from cartflow.operators.aggregate import summarize
-from cartflow.operators.skew import heavy_hitters
 from cartflow.plans.cleaning import valid
 
 # 2^14 registers take 16 kB at most and have a standard error of 0.8%.
@@ -17,6 +18,10 @@ PERCENTILE_ACCURACY = 2000
 
 # Halfway between the share that must be reported, 0.5%, and the share that must not, 0.4%.
 HEAVY_USER_SHARE = 0.0045
+# A frequent-items sketch that tracks this many users errs by less than 0.025% of all rows.
+TRACKED_USERS = 10_000
+# The tasks' sketches are merged in this many groups first, so that no task has to merge them all.
+MERGE_GROUPS = 512
 
 
 def daily_user_sketches(cleaned: DataFrame) -> DataFrame:
@@ -54,5 +59,19 @@ def cart_value_quantiles(cleaned: DataFrame) -> DataFrame:
 
 def heavy_users(staged: DataFrame) -> DataFrame:
     """The accounts that send a large share of all staged records, with estimated counts."""
-    user = F.col("user_id")
-    return heavy_hitters(staged.where(user.isNotNull()), user, HEAVY_USER_SHARE).withColumnRenamed("value", "user_id")
+    sketches = summarize(
+        staged.where(F.col("user_id").isNotNull()).withColumn("group", F.spark_partition_id() % MERGE_GROUPS),
+        "group",
+        sketch=F.expr(f"approx_top_k_accumulate(user_id, {TRACKED_USERS})"),
+        records=m.rows(),
+    )
+    # Spark fails to combine no sketches at all. With a key, an empty partition has no group to combine.
+    merged = summarize(
+        sketches,
+        F.lit("all"),
+        sketch=F.expr(f"approx_top_k_combine(sketch, {TRACKED_USERS})"),
+        total_rows=F.sum("records"),
+    )
+    leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1 / HEAVY_USER_SHARE)})")
+    estimates = merged.select(F.inline(leaders).alias("user_id", "approx_rows"), "total_rows")
+    return estimates.where(F.col("approx_rows") >= F.col("total_rows") * HEAVY_USER_SHARE)

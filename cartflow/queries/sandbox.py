@@ -1,6 +1,6 @@
 """A private warehouse and folders in which a job runs on the tables of a data folder."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from itertools import pairwise
 
@@ -20,7 +20,9 @@ from cartflow.streaming.runner import BatchStep, consume
 RUN_TIME = datetime(2025, 7, 1)
 EARLIER_RUN_TIME = datetime(2025, 5, 15)
 
-WAVES = 3
+# A stream gets its input in this many deliveries, and is stopped after each.
+RECORD_WAVES = 3
+FILE_WAVES = 2
 
 
 class Sandbox:
@@ -55,28 +57,29 @@ class Sandbox:
             self.land(files.where(arrived))
             yield run_time
 
-    def replay(self, table: str, arrival: str, step: BatchStep) -> Warehouse:
-        """Stream a table through ``step`` in order of ``arrival``, stopping the stream after each wave."""
-        rows, inbox = self.input(table), f"{self.folder}/inbox"
-        for wave in in_waves(rows, arrival):
-            wave.write.mode("append").parquet(inbox)
-            consume(stream_folder(self.spark, inbox, rows.schema), self.warehouse, table, step)
+    def replay(self, table: str, arrival: str, step: BatchStep, fields: Sequence[str] = ("*",)) -> Warehouse:
+        """Stream a table's ``fields`` through ``step`` in order of ``arrival``, stopping after each wave."""
+        inbox = f"{self.folder}/inbox"
+        for wave in in_waves(self.input(table), arrival, RECORD_WAVES):
+            delivery = wave.select(*fields)
+            delivery.write.mode("append").parquet(inbox)
+            consume(stream_folder(self.spark, inbox, delivery.schema), self.warehouse, table, step)
         return self.warehouse
 
     def replay_files(self, step: BatchStep) -> Warehouse:
         """Stream the landed files through ``step`` as they land, stopping the stream after each wave."""
-        for wave in in_waves(self.input("landed_files"), "modified_at"):
+        for wave in in_waves(self.input("landed_files"), "modified_at", FILE_WAVES):
             self.land(wave)
             consume(stream_batch_files(self.spark, self.landing), self.warehouse, "landed_files", step)
         return self.warehouse
 
 
-def in_waves(rows: DataFrame, arrival: str) -> list[DataFrame]:
+def in_waves(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     """All rows, cut into consecutive and equally long spans of their never-null ``arrival`` time."""
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     if first == last:
         return [rows]
-    starts = [first + (last - first) * wave / WAVES for wave in range(WAVES)]
+    starts = [first + (last - first) * wave / count for wave in range(count)]
     time = F.col(arrival)
     return [
         rows.where((time >= wall_clock(start)) & (time < wall_clock(end)))

@@ -56,10 +56,11 @@ def stream_hourly_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each shopper's streamed events into visits, and tell which included a purchase."""
-    return Sandbox(spark, data_dir).replay(*STAGED_RECORDS, visits.update_visits).read(visits.VISITS)
+    warehouse = Sandbox(spark, data_dir).replay(*STAGED_RECORDS, visits.update_visits, visits.FIELDS)
+    return warehouse.read(visits.VISITS)
 
 
 def stream_cart_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the list of carts abandoned and not bought within a day, and return the reminders that are due."""
-    warehouse = Sandbox(spark, data_dir).replay(*STAGED_RECORDS, reminders.update_reminders)
+    warehouse = Sandbox(spark, data_dir).replay(*STAGED_RECORDS, reminders.update_reminders, reminders.FIELDS)
     return reminders.due_reminders(warehouse.snapshot(), RUN_TIME)

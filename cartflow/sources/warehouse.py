@@ -39,6 +39,15 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], columns: Columns) ->
     return spark.read.schema(ddl(columns)).parquet(*paths)
 
 
+def _day(table: Table) -> Column:
+    return F.expr(f"date({table.time or 'NULL'})")
+
+
+def _rebalanced(table: Table, rows: DataFrame) -> DataFrame:
+    """``rows`` arranged for writing: small days share a task, and a large day is split over many."""
+    return rows.withColumn("_day", _day(table)).hint("rebalance", "_day").drop("_day")
+
+
 class Snapshot:
     """All tables as of one commit. It stays readable whatever is committed later."""
 
@@ -95,7 +104,7 @@ class Snapshot:
             self.read(table).createOrReplaceTempView(name)
 
     def _period(self, table: Table) -> Column:
-        return F.expr(f"coalesce(left(string(date({table.time or 'NULL'})), {self._period_length}), '{UNDATED}')")
+        return F.coalesce(_day(table).cast("string").substr(1, self._period_length), F.lit(UNDATED))
 
     def _resolve(self, folders: Folders) -> list[str]:
         return [path if ":/" in path else f"{self.root}/{path}" for paths in folders.values() for path in paths]
@@ -123,8 +132,8 @@ class Transaction(Snapshot):
     ) -> DataFrame:
         """Put ``rows`` in place of the given periods, or of the whole table, and return them as stored.
 
-        Rows that belong to any other period are added to it. Rows that were read period by period
-        need no ``rebalance``.
+        Rows that belong to any other period are added to it. Where each task holds rows of only a
+        few periods anyway, they need no ``rebalance``.
         """
         earlier = {} if periods is None else self.folders(table)
         kept = {name: paths for name, paths in earlier.items() if name not in periods}
@@ -134,9 +143,9 @@ class Transaction(Snapshot):
         self._record(table, {name: kept.get(name, []) + written.get(name, []) for name in sorted(kept | written)})
         return read_parquet(self.spark, self._resolve(written), table.columns)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Add ``rows`` to a table and return them as stored."""
-        return self.replace(table, rows, periods=())
+        return self.replace(table, rows, periods=(), rebalance=rebalance)
 
     def update(self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Put the stored rows that match ``keys`` through ``change``, and return all that was rewritten.
@@ -150,7 +159,7 @@ class Transaction(Snapshot):
             periods = self.periods_of(table, matching(self.read(table), keys))
         candidates, others = split_by_keys(self.read(table, periods), keys)
         changed = conform(change(candidates), table.columns)
-        rows = others.unionByName(self._rebalanced(table, changed) if is_split else changed)
+        rows = others.unionByName(_rebalanced(table, changed) if is_split else changed)
         return self.replace(table, rows, periods, rebalance=not is_split)
 
     def replace_keys(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
@@ -158,10 +167,6 @@ class Transaction(Snapshot):
         new_rows = conform(rows, table.columns)
         self.update(table, keys, lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(new_rows))
 
-    def _rebalanced(self, table: Table, rows: DataFrame) -> DataFrame:
-        """``rows`` arranged for writing: a small period in one task, and a large one split over many."""
-        return rows.withColumn("period", self._period(table)).hint("rebalance", "period").drop("period")
-
     def _record(self, table: Table, folders: Folders) -> None:
         self._tables[table.name] = {"columns": table.columns, "time": table.time, "folders": folders}
 
@@ -171,7 +176,7 @@ class Transaction(Snapshot):
         if table.time is None:
             rows.write.parquet(path)
             return {UNDATED: [folder]}
-        arranged = self._rebalanced(table, rows) if rebalance else rows
+        arranged = _rebalanced(table, rows) if rebalance else rows
         arranged.withColumn("period", self._period(table)).write.partitionBy("period").parquet(path)
         names = HadoopPath(self.spark, path).names("period=*")
         return {name.removeprefix("period="): [f"{folder}/{name}"] for name in names}

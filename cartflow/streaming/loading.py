@@ -16,9 +16,9 @@ from cartflow.sources.batches import good_records, open_batches, rejected_files
 from cartflow.sources.warehouse import Transaction
 from cartflow.streaming.runner import BatchStep
 
-INGESTED_RECORDS = Table("ingested_records", PLACE | RECORD)
+INGESTED_RECORDS = Table("ingested_records", PLACE | RECORD, time="event_timestamp")
 INGEST_REJECTS = Table("ingest_rejects", VERDICT)
-ENRICHED_CARTS = Table("enriched_carts", RECORD | {"risk_score": "decimal(3,2)"})
+ENRICHED_CARTS = Table("enriched_carts", RECORD | {"risk_score": "decimal(3,2)"}, time="event_timestamp")
 
 type Clock = Callable[[], datetime]
 
@@ -27,7 +27,7 @@ def ingest_files(tx: Transaction, files: DataFrame) -> DataFrame:
     """Append the records of the accepted files, list the other files, and return the new records."""
     opened = checkpoint(open_batches(files).drop("content"))
     rejected = tx.append(INGEST_REJECTS, rejected_files(opened))
-    return tx.append(INGESTED_RECORDS, good_records(opened).join(rejected, "file_path", "left_anti"))
+    return tx.append(INGESTED_RECORDS, good_records(opened).join(rejected, "file_path", "left_anti"), rebalance=False)
 
 
 def merge_arrivals(tx: Transaction, staged: DataFrame, clock: Clock = utc_now) -> None:
@@ -52,6 +52,7 @@ def enrich_arrivals(product_feed: DataFrame, user_feed: DataFrame) -> BatchStep:
     catalog, shoppers = enrichment.required_feeds(product_feed, user_feed)
 
     def step(tx: Transaction, raw_carts: DataFrame) -> None:
-        tx.append(ENRICHED_CARTS, enrichment.with_risk(enrichment.enrich(raw_carts, catalog, shoppers)))
+        records = enrichment.with_risk(enrichment.enrich(raw_carts, catalog, shoppers))
+        tx.append(ENRICHED_CARTS, records, rebalance=False)
 
     return step

@@ -17,6 +17,7 @@ from cartflow.operators.prefilter import matching
 from cartflow.schemas import MONEY, Table
 from cartflow.sources.warehouse import Snapshot, Transaction
 
+FIELDS = ("cart_id", "event_timestamp", "abandoned", "potential_revenue")
 WAIT = timedelta(hours=24)
 
 CART_DAYS = Table(
@@ -28,6 +29,7 @@ CART_DAYS = Table(
         "first_purchase": "timestamp_ntz",
         "last_purchase": "timestamp_ntz",
     },
+    time="day",
 )
 REMINDERS = Table(
     "cart_reminders",

@@ -5,8 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from cartflow.jobs.bookkeeping import run_once
+from cartflow.jobs.tables import compact
 from cartflow.sources.warehouse import Transaction, Warehouse
 
+# Every batch adds a folder to the periods that it appends to. Beyond this many, they are gathered.
+MAX_FOLDERS_PER_PERIOD = 100
+
 type BatchStep = Callable[[Transaction, DataFrame], object]
 
 
@@ -16,12 +20,19 @@ def consume(stream: DataFrame, warehouse: Warehouse, name: str, step: BatchStep,
     It returns once all available input is processed, or, with an interval such as '5 minutes' as
     ``every``, keeps running. After a crash Spark delivers the last batch again; the mark that was
     committed with the batch's writes keeps them from being applied twice.
+
+    Spark cannot prune the columns of a batch for ``step``, so ``stream`` should have only those it needs.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        def write(tx: Transaction) -> None:
+            step(tx, batch)
+            for table in tx.tables().values():
+                compact(tx, table, MAX_FOLDERS_PER_PERIOD)
+
         # The query id changes with the checkpoint, and a new checkpoint counts batches from 0 again.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        run_once(warehouse, f"stream_{name}", f"{query_id}/{batch_id}", lambda tx: step(tx, batch))
+        run_once(warehouse, f"stream_{name}", f"{query_id}/{batch_id}", write)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{warehouse.root}/streams/{name}")
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -15,9 +15,10 @@ from cartflow.functions.times import interval, start_of_slot
 from cartflow.operators.aggregate import stack, summarize
 from cartflow.operators.prefilter import split_by_keys
 from cartflow.schemas import Table
-from cartflow.session import cached
+from cartflow.session import checkpoint
 from cartflow.sources.warehouse import Transaction
 
+FIELDS = ("user_id", "cart_id", "event_timestamp", "abandoned")
 MAX_PAUSE = timedelta(minutes=30)
 
 SPAN = {"visit_start": "timestamp_ntz", "visit_end": "timestamp_ntz"}
@@ -57,9 +58,11 @@ def update_visits(tx: Transaction, staged: DataFrame) -> None:
         return
     periods = tx.periods_since(VISITS, (earliest - MAX_PAUSE).date())
     slots = summarize(activity, "user_id", "slot", **_covering()).drop("slot")
-    with cached(_join_spans(stack([tx.read(VISITS, periods), slots]))) as visits:
-        is_touched = F.col("carts").isNull()
-        tx.replace(VISITS, stack([visits.where(~is_touched), _count_carts(tx, visits.where(is_touched))]), periods)
+    of_active_users, of_others = split_by_keys(tx.read(VISITS, periods), activity.select("user_id"))
+    visits = checkpoint(_join_spans(stack([of_active_users, slots])))
+    is_touched = F.col("carts").isNull()
+    recounted = _count_carts(tx, visits.where(is_touched))
+    tx.replace(VISITS, stack([of_others, visits.where(~is_touched), recounted]), periods)
 
 
 def _covering() -> dict[str, Column]:

@@ -84,7 +84,13 @@ UNFIT = {
     "user_age": ['"30"', "1e400"],
     "abandoned": ['"true"', "1"],
     "user_name": ["5", "{}"],
-    "event_timestamp": ['"2025-02-30T10:00:00"', '"2025-03-01T10:00:00Z"', '"2025-03-01T10:00:00+01:00"', '"2025"', "17"],
+    "event_timestamp": [
+        '"2025-02-30T10:00:00"',
+        '"2025-03-01T10:00:00Z"',
+        '"2025-03-01T10:00:00+01:00"',
+        '"2025"',
+        "17",
+    ],
 }
 
 

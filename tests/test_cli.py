@@ -77,9 +77,12 @@ def test_the_chained_runs(spark, warehouse, run, feeds, carts, tmp_path):
 def test_the_streams(spark, warehouse, run, feeds, carts, tmp_path):
     land(tmp_path / "landing", "enriched_carts_1.json", [{"cart_id": 1}])
     (tmp_path / "inbox").mkdir()
-    write_table(spark, tmp_path / "inbox", "part", DELIVERED_RECORD, [cart(2)])
+    write_table(spark, tmp_path / "inbox", "part", DELIVERED_RECORD, [cart(2, abandoned=True)])
     run("stream", warehouse=warehouse.root, job="load", source=tmp_path / "landing")
-    run("stream", warehouse=warehouse.root, job="merge", source=tmp_path / "inbox")
+    for job in cli.RECORD_STREAMS:
+        run("stream", warehouse=warehouse.root, job=job, source=tmp_path / "inbox")
+    run("due-reminders", warehouse=warehouse.root, output=tmp_path / "due")
+    assert values(spark.read.parquet(str(tmp_path / "due")), "cart_id") == [2]
     run("stream-enrich", warehouse=warehouse.root, source=carts, **feeds)
     assert values(warehouse.read(MAIN), "cart_id") == [1, 2]
     assert values(warehouse.read(ENRICHED_CARTS), "cart_value") == [10, 30]
@@ -93,8 +96,13 @@ def test_the_first_load_from_page_files(spark, run, tmp_path):
     assert values(read_export(spark, str(tmp_path / "export"), "revenue double, user_name string")) == [(8, "Unknown")]
 
 
+def test_every_query_is_listed_with_a_purpose(run):
+    assert all(re.fullmatch(r"[a-z_]+: [A-Z].+\.", line) for line in run("queries").splitlines())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:/work/"})) == "hdfs:/work"
+    configured = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:/shared/"})
+    assert shared_folder(configured) == "hdfs:/shared"

@@ -105,7 +105,8 @@ def test_the_forecast_is_that_of_a_full_regression(spark, data_dir, carts):
 def test_eventual_conversion_is_the_limit_of_ever_more_tries(spark, data_dir):
     moves = defaultdict(Counter)
     timed = shopper_carts(read_table(spark, data_dir, "main_cart_events"))
-    for own in grouped(values(timed, "user_id", "cart_time", "cart_id", "abandonment_category"), lambda row: row[0]).values():
+    in_order = values(timed, "user_id", "cart_time", "cart_id", "abandonment_category")
+    for own in grouped(in_order, lambda row: row[0]).values():
         for (_, time, _, category), following in zip_longest(own, own[1:]):
             if category != "Completed Cart":
                 came_back = following and following[1] - time <= timedelta(hours=168)
@@ -122,11 +123,12 @@ def test_eventual_conversion_is_the_limit_of_ever_more_tries(spark, data_dir):
 
 def test_segments_are_tight_and_settled(spark, data_root):
     shoppers = behavior.shopper_segments(spark, str(data_root / "sf0.1")).collect()
-    points = np.array([(math.log(row.total_carts), row.abandoned_share, math.log(row.avg_cart_value)) for row in shoppers])
+    points = np.array([(math.log(count), share, math.log(value)) for _, count, share, value, _ in shoppers])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     segments = np.array([row.segment for row in shoppers])
     assert set(segments) == set(range(5))
-    distances = np.array([((points - points[segments == segment].mean(axis=0)) ** 2).sum(axis=1) for segment in range(5)])
+    centers = [points[segments == segment].mean(axis=0) for segment in range(5)]
+    distances = np.array([((points - center) ** 2).sum(axis=1) for center in centers])
     assert (distances.argmin(axis=0) == segments).mean() >= 0.97
     assert np.choose(segments, distances).sum() <= (points**2).sum() / 2
 
@@ -194,7 +196,8 @@ def test_estimated_users_are_close_in_every_period(spark, data_dir, carts):
         for period in starts.items():
             users[period].append(row.user_id)
     assert values(dashboard.approx_unique_users(spark, data_dir)) == [
-        (*period, len(ids), pytest.approx(len(set(ids) - {None}), rel=0.05, abs=2)) for period, ids in sorted(users.items())
+        (*period, len(ids), pytest.approx(len(set(ids) - {None}), rel=0.05, abs=2))
+        for period, ids in sorted(users.items())
     ]
 
 

@@ -98,6 +98,14 @@ def test_a_table_over_the_limit_is_not_broadcast(spark, configure):
     assert "Broadcast" not in plan_of(Lookup(spark.range(100), ["id"]).join(spark.range(1000), "inner"))
 
 
+@pytest.mark.parametrize(("partitions", "hot"), [(2, [-1]), (200, [-2, -1])])
+def test_the_more_partitions_there_are_the_sooner_a_key_is_hot(spark, configure, partitions, hot):
+    configure(HOT_KEY_SETTING, 5_000)
+    configure("spark.sql.shuffle.partitions", partitions)
+    rows = spark.range(600_000).selectExpr("CASE WHEN id < 200000 THEN -1 WHEN id < 212000 THEN -2 ELSE id END AS key")
+    assert values(rows.where(hot_key_condition(rows, ["key"])).distinct(), "key") == hot
+
+
 @pytest.mark.parametrize(("words", "most_candidates"), [(1, 10_000), (200, 1_300), (100_000, 1_005)])
 def test_the_prefilter_loses_no_match_however_small_it_is(spark, configure, words, most_candidates):
     configure(BROADCAST_SETTING, words * BYTES_PER_WORD)

@@ -27,7 +27,8 @@ def test_an_unfit_value_costs_only_its_own_field(spark):
         "not an object",
         {"id": 4, "price": 3},
     ]
-    found = pages.product_entries(frame(spark, API_PAGE, [page(1, "products", entries)])).drop("payload_id", "fetched_at")
+    saved = frame(spark, API_PAGE, [page(1, "products", entries)])
+    found = pages.product_entries(saved).drop("payload_id", "fetched_at")
     assert values(found) == [
         (1, 1, Decimal("10.01"), Decimal("12.35"), "tops", Decimal("8.773765")),
         (2, None, None, 5, "Unknown", 0),
@@ -67,9 +68,12 @@ def test_the_first_load_takes_first_entries_and_dates_carts_back(spark):
         page(2, "products", [{"id": 5, "price": 10}, {"id": 5, "price": 20}], "2025-06-22"),
         page(1, "products", [{"id": 5, "price": 30}]),
         page(3, "users", [{"id": 1, "firstName": "First"}, {"id": 1, "firstName": "Second"}]),
-        page(4, "carts", [{"id": 1, "userId": 1, "products": line, "hoursAgo": 25}, {"id": 2}], "2025-06-23 10:00:00.5"),
+        page(
+            4, "carts", [{"id": 1, "userId": 1, "products": line, "hoursAgo": 25}, {"id": 2}], "2025-06-23 10:00:00.5"
+        ),
     ]
-    assert values(first_load_records(frame(spark, API_PAGE, saved)), "cart_id", "cart_value", "user_name", "event_timestamp") == [
+    records = first_load_records(frame(spark, API_PAGE, saved))
+    assert values(records, "cart_id", "cart_value", "user_name", "event_timestamp") == [
         (1, 20, "First", at("2025-06-22 09:00:00.5")),
         (2, 0, "Unknown", None),
     ]

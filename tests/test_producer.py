@@ -72,7 +72,9 @@ def test_risk_uses_the_unrounded_total_and_the_exact_device(spark, products):
 
 def test_records_name_the_shopper_and_split_revenue(spark, products, users):
     outcomes = {1: True, 2: False, 3: None, 4: True, None: False}
-    carts = [raw_cart(1, (1, 1), user_id=user, abandoned=left, abandonment_reason="why") for user, left in outcomes.items()]
+    carts = [
+        raw_cart(1, (1, 1), user_id=user, abandoned=left, abandonment_reason="why") for user, left in outcomes.items()
+    ]
     records = enrichment.enrich(frame(spark, RAW_CART, carts), *enrichment.required_feeds(products, users))
     assert values(records, "user_id", "user_name", "abandonment_reason", "revenue", "potential_revenue") == [
         (None, "Unknown", None, 100, 0),
@@ -100,7 +102,8 @@ def test_each_batch_time_gives_a_file_that_a_rerun_replaces(spark, products, use
     assert "2 carts with 1 distinct ids, 50.0% abandoned" in caplog.text
 
     export_hourly_batches(frame(spark, RAW_CART, [raw_cart(9)]), products, users, str(tmp_path))
-    assert {file.name: [record["cart_id"] for record in json.loads(file.read_text())] for file in tmp_path.iterdir()} == {
+    written = {file.name: json.loads(file.read_text()) for file in tmp_path.iterdir()}
+    assert {name: [record["cart_id"] for record in batch] for name, batch in written.items()} == {
         "enriched_carts_20250623_100000.json": [9],
         "enriched_carts_20250623_110001.json": [1],
     }

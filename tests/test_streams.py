@@ -21,7 +21,7 @@ def feed(warehouse, step, *carts):
 
 
 @pytest.mark.parametrize("after_commit", [False, True])
-def test_a_batch_that_is_delivered_again_after_a_crash_counts_once(spark, warehouse, tmp_path, monkeypatch, after_commit):
+def test_a_batch_replayed_after_a_crash_counts_once(spark, warehouse, tmp_path, monkeypatch, after_commit):
     inbox, run_once = str(tmp_path / "inbox"), runner.run_once
 
     def deliver_and_consume(cart_id):
@@ -38,7 +38,8 @@ def test_a_batch_that_is_delivered_again_after_a_crash_counts_once(spark, wareho
         deliver_and_consume(1)
     deliver_and_consume(2)
     assert values(warehouse.read(MAIN), "cart_id") == [1, 2]
-    assert values(warehouse.read(RUN_LOG), "status", "staging_rows", "main_rows_after") == [(MERGED, 1, 1), (MERGED, 1, 2)]
+    logged = values(warehouse.read(RUN_LOG), "status", "staging_rows", "main_rows_after")
+    assert logged == [(MERGED, 1, 1), (MERGED, 1, 2)]
 
 
 def test_each_file_is_ingested_once_however_old_it_is(spark, warehouse, tmp_path):
@@ -62,9 +63,20 @@ def test_each_file_is_ingested_once_however_old_it_is(spark, warehouse, tmp_path
     assert values(warehouse.read(loading.INGEST_REJECTS), "file_path") == ["enriched_carts_3.json"]
 
 
+def test_a_long_running_stream_keeps_its_folders_few(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_FOLDERS_PER_PERIOD", 2)
+    inbox = str(tmp_path / "inbox")
+    for cart_id in range(3):
+        staged(spark, cart(cart_id)).write.mode("append").parquet(inbox)
+        runner.consume(stream_folder(spark, inbox, ddl(DELIVERED_RECORD)), warehouse, "history", events.extend_history)
+    assert len(warehouse.snapshot().paths(events.EVENT_HISTORY)) == 1
+    assert values(warehouse.read(events.EVENT_HISTORY), "cart_id") == [0, 1, 2]
+
+
 def test_the_history_knows_a_repeat_but_not_a_look_alike(warehouse):
     first = [cart(1), cart(1, None), cart(1, user_name=None, user_gender="x")]
-    look_alikes = [cart(1, batch_id=None), cart(1, user_name="x", user_gender=None), cart(1, "2025-03-03 10:00:00.000001")]
+    a_moment_later = cart(1, "2025-03-03 10:00:00.000001")
+    look_alikes = [cart(1, batch_id=None), cart(1, user_name="x", user_gender=None), a_moment_later]
     feed(warehouse, events.extend_history, *first, *first, cart(None))
     feed(warehouse, events.extend_history, *(row | {"staging_load_date": "2030-01-01"} for row in first + look_alikes))
     expected = staged(warehouse.spark, *first, *look_alikes).drop("staging_load_date")
