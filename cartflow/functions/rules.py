@@ -60,6 +60,7 @@ DEFAULT_FOLLOW_UP = "Generic follow-up email"
 type Bands = dict[str, int | None]
 CART_SIZES: Bands = {"Small": 100, "Medium": 300, "Large": 600, "Extra Large": None}
 AGE_GROUPS: Bands = {"18-24": 25, "25-34": 35, "35-44": 45, "45+": None}
+DISCOUNT_DEPTHS: Bands = {"under 5%": 5, "5-10%": 10, "10-15%": 15, "15-20%": 20, "20%+": None}
 SESSION_RANGES: Bands = {"0-5 mins": 6, "6-15 mins": 16, "16-30 mins": 31, "30+ mins": None}
 
 # The fixed abandonment risk rule: a base, a weight for each factor that applies, and a ceiling.

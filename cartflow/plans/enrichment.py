@@ -20,9 +20,10 @@ EXACT_TOTAL = "decimal(27,6)"
 
 
 def price_list(products: DataFrame) -> Lookup:
-    """Unit price and category by product id, from one row per product."""
+    """Price before and after discount and category by product id, from one row per product."""
     prices = products.select(
         "product_id",
+        F.zeroifnull("price").alias("list_price"),
         rules.discounted_price("price", "discount_percentage").alias("unit_price"),
         rules.or_unknown("category").alias("category"),
     )
@@ -67,12 +68,12 @@ def _quantity(priced_line: Column) -> Column:
     return F.coalesce(priced_line["element"]["quantity"], F.lit(0))
 
 
-def exact_total(priced_lines: Column) -> Column:
-    """The unrounded value of cart lines that were matched with a ``unit_price``."""
+def exact_total(priced_lines: Column, price: str = "unit_price") -> Column:
+    """The unrounded value of cart lines that were matched with a ``price``."""
     return F.aggregate(
         priced_lines,
         F.lit(0).cast(EXACT_TOTAL),
-        lambda total, line: (total + line["match"]["unit_price"] * _quantity(line)).cast(EXACT_TOTAL),
+        lambda total, line: (total + line["match"][price] * _quantity(line)).cast(EXACT_TOTAL),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartflow.functions import measures as m
 from cartflow.functions.numbers import percentage
-from cartflow.functions.rules import is_abandoned
+from cartflow.functions.rules import DISCOUNT_DEPTHS, band, band_rank, is_abandoned
 from cartflow.operators.aggregate import greatest_per_key, named, stack, summarize
 from cartflow.operators.components import connected_components
 from cartflow.operators.itemsets import frequent_pairs, frequent_sets
@@ -44,6 +44,31 @@ def top_lost_products(raw_carts: DataFrame, catalog: Lookup, top: int = 10) -> D
     return ranked.where(F.col("product_rank") <= top)
 
 
+def discount_depth_conversion(raw_carts: DataFrame, catalog: Lookup) -> DataFrame:
+    """Abandonment and the cost of discounts, by how much of a cart's list value is taken off.
+
+    Carts without a known outcome or without a positive list value say nothing about that and are left out.
+    """
+    decided = raw_carts.dropna(subset="abandoned").select("abandoned", "products")
+    lines, list_value = F.col("lines"), F.col("list_value")
+    valued = catalog.match_elements(decided, "products", lambda line: [line["id"]], "lines").withColumns(
+        {"list_value": exact_total(lines, "list_price"), "paid": exact_total(lines)}
+    )
+    depth = F.when(list_value > 0, band(F.expr("100 * (list_value - paid) div list_value"), DISCOUNT_DEPTHS))
+    bought = ~F.col("abandoned")
+    depths = summarize(
+        valued,
+        depth.alias("discount_depth"),
+        total_carts=F.count_if(list_value > 0),
+        abandoned_carts=m.abandoned_carts(),
+        abandonment_rate=m.abandonment_rate(),
+        revenue=m.total(F.when(bought, F.col("paid"))),
+        discount_given=m.total(F.when(bought, list_value - F.col("paid"))),
+    )
+    # A filter on the carts themselves would be pushed below the lookup and price each of them twice.
+    return depths.where("total_carts > 0").orderBy(band_rank(F.col("discount_depth"), DISCOUNT_DEPTHS))
+
+
 def product_price_history(fetched: DataFrame) -> DataFrame:
     """Each product's discounted prices with the span in which each held. Fetches without a change fall away."""
     ranking = ["payload_id", "entry_position", "discounted_price"]

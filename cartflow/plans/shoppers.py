@@ -7,7 +7,7 @@ them, so sequences are read with running aggregates and never with a plain windo
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartflow.functions import measures as m
@@ -22,6 +22,7 @@ from cartflow.session import checkpoint
 
 CART_ORDER = ("cart_time", "cart_id")
 RETURN_WITHIN = timedelta(hours=168)
+WAITING_HOURS = (1, 3, 6, 12, 24, 48, 72, 168)
 
 
 def user_cart_profile(carts: DataFrame) -> DataFrame:
@@ -50,13 +51,13 @@ def user_cart_profile(carts: DataFrame) -> DataFrame:
 
 
 def abandoned_cart_recovery(carts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Each abandoned cart, with its columns in ``keep``, and the same shopper's next purchase within a week."""
+    """Each abandoned cart and the same shopper's next purchase within a week, both with the ``keep`` columns."""
     # At equal times purchases sort first, so those after an abandoned cart are strictly later.
     sequence = with_running(
         carts.select("user_id", *CART_ORDER, "abandoned", "revenue", "potential_revenue", *keep),
         "user_id",
         ["cart_time", "abandoned", "cart_id"],
-        purchase=min_after(F.when(~F.col("abandoned"), F.struct(*CART_ORDER, "revenue"))),
+        purchase=min_after(F.when(~F.col("abandoned"), F.struct(*CART_ORDER, "revenue", *keep))),
     )
     recovery = F.when(F.col("purchase.cart_time") <= F.col("cart_time") + interval(RETURN_WITHIN), F.col("purchase"))
     return sequence.where("abandoned").select(
@@ -69,6 +70,7 @@ def abandoned_cart_recovery(carts: DataFrame, keep: Sequence[str] = ()) -> DataF
             recovery_cart_id=recovery["cart_id"],
             recovered_at=recovery["cart_time"],
             recovery_revenue=recovery["revenue"],
+            **{f"recovery_{name}": recovery[name] for name in keep},
         ),
     )
 
@@ -96,6 +98,46 @@ def observed_recovery_rates(carts: DataFrame) -> DataFrame:
     )
 
 
+def recovery_time_curve(carts: DataFrame) -> DataFrame:
+    """For each waiting time, the share of abandoned carts whose shopper bought again within it.
+
+    Where the curve flattens, a reminder stops reaching shoppers who would have come back anyway.
+    A cart counts only for waiting times that were over when the latest cart came.
+    """
+    latest, abandoned_at = carts.agg(F.max("cart_time")).scalar(), F.col("abandoned_at")
+
+    def point(hours: int) -> Column:
+        deadline = abandoned_at + interval(timedelta(hours=hours))
+        is_over = deadline <= F.col("latest")
+        observed, recovered = F.count_if(is_over), F.count_if(is_over & (F.col("recovered_at") <= deadline))
+        return F.struct(
+            *named(
+                waiting_hours=F.lit(hours),
+                abandoned_carts=observed,
+                recovered_carts=recovered,
+                recovery_rate=percentage(recovered, observed),
+            )
+        )
+
+    linked = abandoned_cart_recovery(carts).withColumn("latest", latest)
+    return summarize(linked, curve=F.array(*map(point, WAITING_HOURS))).select(F.inline("curve"))
+
+
+def cross_device_recovery(carts: DataFrame) -> DataFrame:
+    """Abandoned carts by their device and that of the next purchase, which is null if there was none.
+
+    Shoppers who collect on a phone and pay at a desk make the phone look worse than it is.
+    """
+    return summarize(
+        abandoned_cart_recovery(carts, keep=["device_type"]),
+        "device_type",
+        "recovery_device_type",
+        abandoned_carts=m.rows(),
+        percentage_of_device=percentage(m.rows(), F.sum(m.rows()).over(Window.partitionBy("device_type"))),
+        lost_revenue=m.total("lost_revenue"),
+    )
+
+
 def recovery_contact_list(carts: DataFrame) -> DataFrame:
     """Registered shoppers whose last cart is abandoned, with all they left since their last purchase."""
     last_cart = (*CART_ORDER, "user_name", "is_registered_user", "abandonment_category")

@@ -67,6 +67,11 @@ def unmatched_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unmatched_references(_raw_carts(spark, data_dir), *feeds)
 
 
+def discount_depth_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether more deeply discounted carts are abandoned less often, and what their discounts cost."""
+    return products.discount_depth_conversion(_raw_carts(spark, data_dir), _catalog(spark, data_dir))
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each price that a product had in the saved API pages, with its span and its change from the last."""
     return products.product_price_history(product_entries(read_table(spark, data_dir, "api_payloads")))

@@ -34,6 +34,16 @@ def observed_recovery_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return shoppers.observed_recovery_rates(_shopper_carts(spark, data_dir))
 
 
+def recovery_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon shoppers come back and buy on their own, to choose when a reminder should go out."""
+    return shoppers.recovery_time_curve(_shopper_carts(spark, data_dir))
+
+
+def cross_device_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On which device shoppers buy after abandoning a cart on each device."""
+    return shoppers.cross_device_recovery(_shopper_carts(spark, data_dir))
+
+
 def recovery_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered shoppers whose latest cart is abandoned, with the value at stake and a follow-up."""
     return shoppers.recovery_contact_list(_shopper_carts(spark, data_dir))

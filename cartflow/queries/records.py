@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.jobs.produce import first_load_records
 from cartflow.operators.assertions import key_violations
-from cartflow.plans import audits, estimates, history, insights, merging
+from cartflow.plans import audits, deliveries, estimates, history, insights, merging
 from cartflow.queries import dashboard
-from cartflow.sources import batches, pages
+from cartflow.sources import pages
 from cartflow.sources.tables import read_table
 
 
@@ -40,12 +40,22 @@ def first_load_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every landed file by its name and the declared record schema."""
-    return batches.check_files(read_table(spark, data_dir, "landed_files"))
+    return deliveries.check_files(read_table(spark, data_dir, "landed_files"))
 
 
 def batch_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON fields that landed batches really carry, against the declared ones."""
-    return batches.field_drift(read_table(spark, data_dir, "landed_files"))
+    return deliveries.field_drift(read_table(spark, data_dir, "landed_files"))
+
+
+def resent_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch files that were sent again unchanged, whose records the copy job stages twice."""
+    return deliveries.resent_files(read_table(spark, data_dir, "landed_files"))
+
+
+def batch_delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the batch files, the hours for which none came and the files that came late."""
+    return deliveries.delivery_calendar(read_table(spark, data_dir, "landed_files"))
 
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,11 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.functions import measures as m
 from cartflow.functions.rules import first_match
 from cartflow.functions.strict_json import is_present, parse_document, typed
 from cartflow.functions.times import wall_clock
 from cartflow.operators.aggregate import named, stack, summarize
 from cartflow.schemas import EARLY_TIME_FIELD, RECORD, TEXT_LIMITS
-from cartflow.session import checkpoint
 from cartflow.sources.files import list_files
 from cartflow.sources.paths import HadoopPath
 from cartflow.sources.tables import FILE_STREAM_OPTIONS
@@ -30,10 +28,14 @@ FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content b
 FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"{BATCH_PREFIX}*{BATCH_SUFFIX}"}
 
 
+def file_name() -> Column:
+    """The name at the end of ``file_path``."""
+    return F.substring_index("file_path", "/", -1)
+
+
 def is_batch_file() -> Column:
-    """Whether the name at the end of ``file_path`` is that of a batch file; case matters."""
-    name = F.substring_index("file_path", "/", -1)
-    return name.startswith(BATCH_PREFIX) & name.endswith(BATCH_SUFFIX)
+    """Whether a file is named as a batch file; case matters."""
+    return file_name().startswith(BATCH_PREFIX) & file_name().endswith(BATCH_SUFFIX)
 
 
 def read_batch_files(spark: SparkSession, landing: str, modified_before: datetime | None = None) -> DataFrame:
@@ -66,7 +68,7 @@ def _relative(files: DataFrame, root: HadoopPath) -> DataFrame:
     return files.select(*named(file_path=relative, body=F.col("content").cast("string")))
 
 
-def _objects() -> Column:
+def parsed_records() -> Column:
     """The records of ``body`` as maps, or null unless it is one well-formed array of objects."""
     return parse_document(F.col("body"), "array<map<string,variant>>", _has_no_nulls)
 
@@ -114,7 +116,7 @@ def open_batches(files: DataFrame, limit_text: bool = True) -> DataFrame:
     file_columns = [name for name in files.columns if name != "body"]
     delivered, fields, faults = _record_columns(limit_text)
     return (
-        files.withColumn("records", _objects())
+        files.withColumn("records", parsed_records())
         .withColumns({"is_malformed": F.isnull("records"), "body": F.when(F.isnull("records"), F.col("body"))})
         .select(*file_columns, "is_malformed", "body", F.posexplode_outer("records").alias("index", "record"))
         .withColumns(delivered)
@@ -153,44 +155,3 @@ def file_verdicts(opened: DataFrame, *file_columns: str) -> DataFrame:
 def rejected_files(opened: DataFrame) -> DataFrame:
     """The verdicts on the files that are malformed or have a bad record."""
     return file_verdicts(opened).where(F.col("verdict") != ACCEPTED)
-
-
-def check_files(files: DataFrame) -> DataFrame:
-    """The verdict on each (file_path, body), where files with other names are 'ignored'."""
-    batches = files.where(is_batch_file()).select("file_path", "body")
-    ignored = files.where(~is_batch_file()).select("file_path", F.lit(IGNORED).alias("verdict"))
-    return stack([file_verdicts(open_batches(batches)), ignored])
-
-
-def field_drift(files: DataFrame) -> DataFrame:
-    """Each top-level field that well-formed batches carry: whether it is mapped, how often and since when.
-
-    ``files`` has file_path, modified_at and body.
-    """
-    records = files.where(is_batch_file()).select("file_path", "modified_at", F.explode(_objects()).alias("record"))
-    # Every record also reports a nameless field, so that the same pass counts the records themselves.
-    names = F.array_append(F.array_distinct(F.map_keys("record")), F.lit(None).cast("string"))
-    name = F.col("field_name")
-    fields = checkpoint(
-        summarize(
-            records.withColumn("field_name", F.explode(names)),
-            name,
-            present_records=m.rows(),
-            null_records=F.count_if(F.is_variant_null(F.col("record")[name])),
-            files=F.count_distinct("file_path"),
-            first_seen=F.min("modified_at"),
-            last_seen=F.max("modified_at"),
-        )
-    )
-    all_records = fields.where(name.isNull()).select("present_records").scalar()
-    mapping = first_match([(name.isin(*RECORD), "declared"), (name == EARLY_TIME_FIELD, "alias")], "unmapped")
-    return fields.where(name.isNotNull()).select(
-        name,
-        mapping.alias("mapping"),
-        "present_records",
-        "null_records",
-        (all_records - F.col("present_records")).alias("absent_records"),
-        "files",
-        "first_seen",
-        "last_seen",
-    )

@@ -66,10 +66,12 @@ def _columns(entry: Column, fields: Fields) -> list[Column]:
 
 
 def _entries(pages: DataFrame, endpoint: str, fields: Fields) -> DataFrame:
+    """The typed entries of an endpoint's pages. They are spread evenly first, in case one page is huge."""
     entries = parse_document(F.col("body"), f"struct<{endpoint}:array<variant>>")[endpoint]
     return (
         pages.where(F.col("endpoint") == endpoint)
         .select("payload_id", "fetched_at", F.posexplode(entries).alias("index", "entry"))
+        .hint("rebalance")
         .select("payload_id", F.expr("index + 1 AS entry_position"), "fetched_at", *_columns(F.col("entry"), fields))
     )
 

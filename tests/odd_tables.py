@@ -40,6 +40,13 @@ CHOICES = {
     "potential_revenue": AMOUNTS,
 }
 PRICES, DISCOUNTS = [None, 0, 0.01, 99.99, 249.99], [None, 0, 12.5, 60, 100]
+FILE_PATHS = [
+    "enriched_carts_{}.json",
+    "{}/enriched_carts_{:%Y%m%d_%H%M%S}.json",
+    "{}/enriched_carts_20250230_100000.json",
+    "a b/{}/enriched_carts_.json",
+    "enriched_carts_{}.tmp",
+]
 STATUSES = [MERGED, REFRESHED, MERGED.lower(), None]
 NAMES, AGES = [None, "", "Ann", "x" * 60], [None, 17, 130]
 
@@ -71,8 +78,8 @@ def write_odd_tables(spark: SparkSession, folder: Path, scale: int = 1, seed: in
     def landed_file(number: int) -> tuple:
         early_name = {"event_timestamp": None, "timestamp": time()}
         dirt = [{}] * 20 + [{"revenue": "free"}, {"user_gender": "x" * 21}, early_name]
-        name = pick(["enriched_carts_{}.json"] * 2 + ["a b/{}/enriched_carts_.json", "enriched_carts_{}.tmp"])
-        return name.format(number), time(), document([record(**pick(dirt)) for _ in range(pick([0, 3, 8]))])
+        records = [record(**pick(dirt)) for _ in range(pick([0, 3, 8]))]
+        return pick(FILE_PATHS).format(number, time()), time(), document(records)
 
     def entry(endpoint: str) -> dict:
         if endpoint == "products":

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from cartflow.plans import deliveries
 from cartflow.schemas import LANDED_FILE, TEXT_LIMITS
 from cartflow.sources import batches
 from cartflow.sources.files import list_files, move_files, write_files
@@ -20,7 +21,7 @@ def batch_files(spark, bodies):
 
 
 def verdicts(spark, bodies) -> list[tuple]:
-    return [row[1:] for row in values(batches.check_files(batch_files(spark, bodies)))]
+    return [row[1:] for row in values(deliveries.check_files(batch_files(spark, bodies)))]
 
 
 def test_only_the_exact_name_pattern_is_a_batch(spark):
@@ -32,7 +33,7 @@ def test_only_the_exact_name_pattern_is_a_batch(spark):
         "Enriched_Carts_1.JSON": "ignored",
         "old_enriched_carts_1.json": "ignored",
     }
-    checked = batches.check_files(frame(spark, FILE, [(path, "[]") for path in expected]))
+    checked = deliveries.check_files(frame(spark, FILE, [(path, "[]") for path in expected]))
     assert dict(values(checked, "file_path", "verdict")) == expected
 
 
@@ -135,7 +136,7 @@ def test_field_drift_counts_top_level_names_exactly(spark):
         ("enriched_carts_3.json", second, '[{"cut": 1'),
         ("data.json", second, '[{"ignored": 1}]'),
     ]
-    assert values(batches.field_drift(frame(spark, LANDED_FILE, files))) == [
+    assert values(deliveries.field_drift(frame(spark, LANDED_FILE, files))) == [
         ("Cart_Id", "unmapped", 1, 0, 2, 1, second, second),
         ("cart_id", "declared", 2, 0, 1, 2, first, second),
         ("timestamp", "alias", 1, 1, 2, 1, first, first),

@@ -12,9 +12,10 @@ from cartflow.jobs.produce import export_hourly_batches
 from cartflow.operators.assertions import DataError
 from cartflow.operators.lookup import BROADCAST_SETTING
 from cartflow.plans import enrichment
+from cartflow.plans.deliveries import check_files
 from cartflow.schemas import PRODUCT_FEED, RAW_CART, RECORD, USER_FEED
 from cartflow.sources import exports
-from cartflow.sources.batches import check_files, read_batch_files
+from cartflow.sources.batches import read_batch_files
 from tests.support import at, cart, frame, raw_cart, values
 
 
