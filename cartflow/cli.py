@@ -17,7 +17,7 @@ from cartflow.plans.audits import recent_runs
 from cartflow.plans.estimates import unique_users_by_period
 from cartflow.plans.reports import DASHBOARD_REPORTS
 from cartflow.queries.catalog import all_queries
-from cartflow.schemas import DELIVERED_RECORD, RAW_CART, RECORD, RUN_LOG, STAGING, STANDARD_TABLES, ddl
+from cartflow.schemas import CLEANED, DELIVERED_RECORD, RAW_CART, RECORD, RUN_LOG, STAGING, STANDARD_TABLES, ddl
 from cartflow.session import build_session
 from cartflow.sources.batches import stream_batch_files
 from cartflow.sources.pages import read_page_files
@@ -163,7 +163,7 @@ def load_and_archive(warehouse: Warehouse, landing: str, archive: str, run_time:
 def publish(warehouse: Warehouse, reports: Sequence[str]) -> DataFrame:
     """Store some or all of the dashboard's reports."""
     with warehouse.transaction() as tx:
-        return publish_reports(tx, reports)
+        return publish_reports(tx, tx.read(CLEANED), reports)
 
 
 @command

@@ -4,7 +4,7 @@ Cart times carry no zone. ``date_trunc`` and ``date_format`` pass such values th
 zone and move those that fall into a daylight-saving gap, so these helpers do without them.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def calendar_day(day: date) -> Column:
+    """A date literal. Unlike ``lit``, it also takes placeholder dates such as 0001-01-01."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def interval(length: timedelta) -> Column:
     """An interval literal of whole seconds."""
     return F.expr(f"INTERVAL {length // timedelta(seconds=1)} SECONDS")

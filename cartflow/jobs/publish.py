@@ -1,6 +1,6 @@
 """Serving the dashboard: storing the business reports, and naming the tables in Spark's catalog."""
 
-from collections.abc import Collection
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,13 +14,12 @@ from cartflow.session import concurrently
 from cartflow.sources.warehouse import Snapshot, Transaction
 
 
-def publish_reports(tx: Transaction, names: Collection[str] = tuple(DASHBOARD_REPORTS)) -> DataFrame:
+def publish_reports(tx: Transaction, cleaned: DataFrame, names: Iterable[str] = tuple(DASHBOARD_REPORTS)) -> DataFrame:
     """Store each named report as a table of that name, and return the rows and carts of each.
 
-    All of them read the same state of the cleaned carts, which is also registered as the SQL view
-    ``cleaned_carts``, so that an analyst's own queries agree with the reports.
+    ``cleaned`` comes from a snapshot, so all reports show one state of the carts. It is also registered
+    as the SQL view ``cleaned_carts``, so that an analyst's own queries agree with the reports.
     """
-    cleaned = tx.read(CLEANED)
     cleaned.createOrReplaceTempView(CLEANED.name)
 
     def publish(name: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.functions import measures as m
+from cartflow.functions.times import calendar_day
 from cartflow.jobs.bookkeeping import log_step
 from cartflow.jobs.merge import merge_into_main
 from cartflow.operators.aggregate import stack, summarize
@@ -57,7 +58,8 @@ def refresh_analytics(tx: Transaction, run_time: datetime, only_changes: bool =
     changed = _catch_up(tx, "analytics_source")
     periods = changed if only_changes else None
     carts = with_load_date(clean(tx.read(MAIN, periods)), run_time)
-    cleaned = tx.replace(CLEANED, carts, periods, rebalance=not tx.is_as_declared(MAIN))
+    # The cleaned table is laid out as the main table is, so cleaning never shuffles.
+    cleaned = tx.replace(CLEANED if tx.is_as_declared(MAIN) else CLEANED.unsplit(), carts, periods, rebalance=False)
 
     def by_day() -> None:
         tx.replace(DAILY_SUMMARY, with_load_date(summaries.daily_summary(cleaned), run_time), periods)
@@ -89,9 +91,9 @@ def merge_and_update_daily_summary(tx: Transaction, staged: DataFrame, run_time:
     states = summarize(valid(clean(both_states)), "cart_id", *summaries.DAILY_INPUTS, copies=m.rows())
     dates = sorted(day for (day,) in states.where("copies = 1").select("transaction_date").distinct().collect())
     if dates:
-        periods = {tx.period_of(day) for day in dates}
-        carts = clean(tx.read(MAIN, periods)).where(F.col("transaction_date").isin(dates))
-        unaffected = tx.read(DAILY_SUMMARY, periods).where(~F.col("summary_date").isin(dates))
+        periods, affected = set(map(tx.period_of, dates)), list(map(calendar_day, dates))
+        carts = clean(tx.read(MAIN, periods)).where(F.col("transaction_date").isin(affected))
+        unaffected = tx.read(DAILY_SUMMARY, periods).where(~F.col("summary_date").isin(affected))
         recomputed = with_load_date(summaries.daily_summary(carts), run_time)
         tx.replace(DAILY_SUMMARY, unaffected.unionByName(recomputed), periods)
     return dates

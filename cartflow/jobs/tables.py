@@ -38,7 +38,7 @@ def migrate_main(tx: Transaction, run_time: datetime) -> list[str]:
     """Give the main table the load-tracking columns that it lacks, set to ``run_time``, and name them."""
     missing = [name for name in LOAD_TRACKING if name not in tx.columns(MAIN)]
     if missing:
-        tx.replace(MAIN, tx.read(MAIN).withColumns({name: wall_clock(run_time) for name in missing}))
+        tx.replace(MAIN.unsplit(), tx.read(MAIN).withColumns({name: wall_clock(run_time) for name in missing}))
     return missing
 
 

@@ -5,12 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartflow.functions.times import calendar_day
 from cartflow.jobs import hourly, ingest, produce, refresh, tables
 from cartflow.jobs.merge import merge_into_main
 from cartflow.jobs.publish import publish_reports
+from cartflow.plans.cleaning import clean, with_load_date
 from cartflow.queries import dashboard
 from cartflow.queries.sandbox import RUN_TIME, Sandbox
-from cartflow.schemas import CLEANED, DAILY_SUMMARY, MAIN, RUN_LOG, STAGING
+from cartflow.schemas import DAILY_SUMMARY, MAIN, RUN_LOG, STAGING
 from cartflow.sources.exports import export_verified, read_batches
 from cartflow.sources.tables import table_paths
 from cartflow.sources.warehouse import Warehouse
@@ -97,7 +99,7 @@ def incremental_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = box.input("cart_events")
     load_month = F.trunc(F.col("staging_load_date").cast("date"), "month")
     for (month,) in sorted(staged.select(load_month).distinct().collect()):
-        start, end = (F.add_months(F.lit(month), ahead).cast("timestamp_ntz") for ahead in (0, 1))
+        start, end = (F.add_months(calendar_day(month), ahead).cast("timestamp_ntz") for ahead in (0, 1))
         arrivals = staged.where((F.col("staging_load_date") >= start) & (F.col("staging_load_date") < end))
         with box.warehouse.transaction() as tx:
             refresh.merge_and_update_daily_summary(tx, arrivals, RUN_TIME)
@@ -130,9 +132,8 @@ def carts_to_dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_business_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ten dashboard reports and return the rows and carts of each."""
-    with Sandbox(spark, data_dir).warehouse.transaction() as tx:
-        tx.replace(CLEANED, dashboard.cleaned_carts(spark, data_dir))
-        return publish_reports(tx)
+    with Sandbox(spark, data_dir, MAIN).warehouse.transaction() as tx:
+        return publish_reports(tx, with_load_date(clean(tx.read(MAIN)), RUN_TIME))
 
 
 def setup_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- Staged rows per load day by their delay, and those for which a later event had come before.
 WITH arrivals AS (
-    SELECT staging_load_date, (epoch_us(staging_load_date) - epoch_us(event_timestamp)) / 60000000 AS delay,
+    SELECT staging_load_date, epoch_us(staging_load_date) - epoch_us(event_timestamp) AS micros,
+        micros / 60000000 AS delay,
         EXISTS (
             FROM cart_events other
             WHERE other.cart_id = this.cart_id
@@ -16,6 +17,6 @@ SELECT staging_load_date::DATE AS load_day, count(*) AS staged_rows,
     count(*) FILTER (delay > 120 AND delay <= 1440) AS late_rows,
     count(*) FILTER (delay > 1440) AS very_late_rows,
     count(*) FILTER (is_outdated) AS outdated_rows,
-    floor(max(delay))::BIGINT AS max_delay_minutes
+    max(micros // 60000000 - (micros % 60000000 < 0)::INT) AS max_delay_minutes
 FROM arrivals
 GROUP BY 1

@@ -11,7 +11,8 @@ SELECT m.run_id, r.run_id AS refresh_run_id,
     m.inserted_or_updated_rows - inserted_rows AS updated_rows,
     m.staging_rows - m.inserted_or_updated_rows AS dropped_rows,
     previous_rows - m.main_rows_before AS vanished_rows,
-    floor((epoch_us(m.run_time) - epoch_us(previous_time)) / 60000000)::BIGINT AS minutes_since_previous,
+    epoch(date_trunc('minute', TIMESTAMP 'epoch' + (m.run_time - previous_time)))::BIGINT // 60
+        AS minutes_since_previous,
     CASE WHEN r.run_id IS NULL THEN 'no_refresh'
         WHEN r.cleaned_rows = m.main_rows_after THEN 'ok'
         ELSE 'count_mismatch' END AS finding

@@ -6,7 +6,9 @@ WITH compared AS (
             lambda field: main.cart_id IS NOT NULL
                 AND json_extract(to_json(staged), field) <> json_extract(to_json(main), field)
         ) AS changed_fields
-    FROM ${latest_event_per_cart} staged LEFT JOIN main_cart_events main ON main.cart_id = staged.cart_id
+    -- Adding 0 turns -0.0 into 0.0, which would differ as text.
+    FROM (SELECT * REPLACE (user_age + 0 AS user_age) FROM ${latest_event_per_cart}) staged
+    LEFT JOIN (SELECT * REPLACE (user_age + 0 AS user_age) FROM main_cart_events) main ON main.cart_id = staged.cart_id
 )
 SELECT cart_id,
     CASE WHEN main.cart_id IS NULL THEN 'insert' WHEN changed_fields = [] THEN 'unchanged' ELSE 'update' END AS action,

@@ -20,6 +20,10 @@ class Table:
     columns: Columns
     time: str | None = None
 
+    def unsplit(self) -> "Table":
+        """The same table in one piece, which rows in any order can be written to without a shuffle."""
+        return Table(self.name, self.columns)
+
 
 def ddl(columns: Columns) -> str:
     """The columns as the schema text that Spark's readers take."""

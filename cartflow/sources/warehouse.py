@@ -90,14 +90,15 @@ class Snapshot:
         """The name of the period that a day lies in. Names sort as their periods do."""
         return day.isoformat()[: self._period_length]
 
-    def periods_since(self, table: Table, day: date) -> list[str]:
-        """A table's periods from the one with ``day`` onwards."""
-        return [period for period in self.folders(table) if period >= self.period_of(day)]
-
     def periods_of(self, table: Table, rows: DataFrame) -> list[str]:
         """The periods of a table that ``rows`` belong to."""
         return [period for (period,) in rows.select(self._period(table)).distinct().collect()]
 
+    def periods_since(self, table: Table, rows: DataFrame) -> list[str]:
+        """A table's periods from the earliest one that ``rows`` belong to; none without rows."""
+        first = min(self.periods_of(table, rows), default=None)
+        return [period for period in self.folders(table) if first and period >= first]
+
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
         for name, table in self.tables().items():

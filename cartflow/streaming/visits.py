@@ -53,10 +53,8 @@ def update_visits(tx: Transaction, staged: DataFrame) -> None:
             purchased=F.bool_or(~is_abandoned()),
         ),
     )
-    earliest = activity.agg(F.min("visit_start")).first()[0]
-    if earliest is None:
-        return
-    periods = tx.periods_since(VISITS, (earliest - MAX_PAUSE).date())
+    # A stored visit is in reach if it ends at most one pause before a new event.
+    periods = tx.periods_since(VISITS, activity.withColumn("visit_end", F.col("visit_start") - interval(MAX_PAUSE)))
     slots = summarize(activity, "user_id", "slot", **_covering()).drop("slot")
     of_active_users, of_others = split_by_keys(tx.read(VISITS, periods), activity.select("user_id"))
     visits = checkpoint(_join_spans(stack([of_active_users, slots])))
@@ -81,8 +79,8 @@ def _join_spans(spans: DataFrame) -> DataFrame:
 
 
 def _count_carts(tx: Transaction, visits: DataFrame) -> DataFrame:
-    first_day = visits.agg(F.min("visit_start")).first()[0].date()
-    activity = tx.read(ACTIVITY, tx.periods_since(ACTIVITY, first_day)).select("user_id", "slot", "cart_id")
+    periods = tx.periods_since(ACTIVITY, visits.withColumn("slot", F.col("visit_start")))
+    activity = tx.read(ACTIVITY, periods).select("user_id", "slot", "cart_id")
     slots = F.sequence(_slot("visit_start"), _slot("visit_end"), interval(MAX_PAUSE))
     visit_slots, keys = visits.withColumn("slot", F.explode(slots)), ["user_id", "slot"]
     during_visits = split_by_keys(activity, visit_slots.select(keys)).candidates.join(visit_slots.hint("merge"), keys)

@@ -62,6 +62,12 @@ def test_only_affected_summary_dates_are_replaced(spark, warehouse):
     ]
 
 
+def test_a_placeholder_date_is_summarized_like_any_other(spark, warehouse):
+    with warehouse.transaction() as tx:
+        refresh.merge_and_update_daily_summary(tx, staged(spark, cart(1, "0001-01-01")), NOW)
+    assert values(warehouse.read(DAILY_SUMMARY), "summary_date", "total_carts") == [(date.min, 1)]
+
+
 def test_user_sketches_follow_corrections(spark, warehouse):
     store_carts(warehouse, *STORED)
     with warehouse.transaction() as tx:
@@ -76,7 +82,7 @@ def test_publishing_again_replaces_only_the_named_reports(spark, warehouse):
     with warehouse.transaction() as tx:
         for carts, names in ((STORED, DASHBOARD_REPORTS), (STORED[:2], ["daily_trend"])):
             tx.replace(CLEANED, with_load_date(clean(frame(spark, MAIN.columns, carts)), NOW))
-            publish_reports(tx, names)
+            publish_reports(tx, tx.read(CLEANED), names)
     stored = warehouse.snapshot().tables()
     assert values(warehouse.read(stored["daily_trend"]), "total_carts") == [1, 1]
     assert values(warehouse.read(stored["executive_summary"]), "total_carts") == [5]
