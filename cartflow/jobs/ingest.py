@@ -21,6 +21,7 @@ from cartflow.sources.batches import (
     rejected_files,
 )
 from cartflow.sources.files import list_files, move_files
+from cartflow.sources.paths import HadoopPath
 from cartflow.sources.warehouse import Transaction, Warehouse
 
 VERDICT = {"file_path": "string", "verdict": "string", "records": "bigint", "bad_records": "bigint"}
@@ -68,6 +69,8 @@ def load_and_archive(warehouse: Warehouse, landing: str, archive: str, run_time:
     The commit that stores the records also notes each file's path and digest. A run that stopped
     before moving therefore finds its files noted the next time, and only moves them.
     """
+    if HadoopPath(warehouse.spark, landing).contains(archive):
+        raise ValueError("The archive must lie outside the landing folder, or its files would be loaded again.")
     files = read_batch_files(warehouse.spark, landing).withColumn("digest", F.sha2("body", 256))
     opened = checkpoint(open_batches(files).drop("content"))
     accepted = checkpoint(file_verdicts(opened, "digest").where(F.col("verdict") == ACCEPTED))

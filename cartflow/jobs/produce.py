@@ -38,13 +38,14 @@ def export_hourly_batches(raw_carts: DataFrame, products: DataFrame, users: Data
 
 def first_load_records(api_pages: DataFrame) -> DataFrame:
     """The carts of saved API pages, enriched by the first fetched entry of each product and user."""
-    catalog, shoppers = concurrently(
+    carts, catalog, shoppers = concurrently(
         api_pages.sparkSession,
+        lambda: checkpoint(pages.cart_entries(api_pages)),
         lambda: enrichment.price_list(pages.first_entries(pages.product_entries(api_pages), "product_id")),
         lambda: enrichment.shopper_details(pages.first_entries(pages.user_entries(api_pages), "user_id")),
     )
     event_time = F.col("fetched_at") - F.make_dt_interval(secs=F.col("hours_ago") * 3600)
-    return conform(enrichment.enrich(pages.cart_entries(api_pages), catalog, shoppers, event_time), RECORD)
+    return conform(enrichment.enrich(carts, catalog, shoppers, event_time), RECORD)
 
 
 def export_first_load(api_pages: DataFrame, folder: str) -> DataFrame:

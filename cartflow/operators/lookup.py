@@ -35,7 +35,10 @@ class Lookup:
         self.is_small = (bytes_as_json or 0) <= broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``rows`` to the table on its keys: 'left', 'inner', 'left_semi' or 'left_anti'."""
+        """Join ``rows`` to the table on its keys: 'left', 'inner', 'left_semi' or 'left_anti'.
+
+        With a large table, ``rows`` is read up to three times; checkpoint it first if it is costly.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         shuffled = self.table.hint("merge")

@@ -28,6 +28,10 @@ class HadoopPath:
         """The path as a glob pattern that matches nothing else."""
         return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self))
 
+    def contains(self, path: str) -> bool:
+        """Whether a path is this folder or lies below it."""
+        return f"{HadoopPath(self._spark, path)}/".startswith(f"{str(self).rstrip('/')}/")
+
     def make_folder(self) -> None:
         """Create the folder and its parents where they are absent."""
         self._fs.mkdirs(self._path)

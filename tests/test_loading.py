@@ -105,3 +105,8 @@ def test_new_content_under_an_archived_name_is_loaded_and_kept_beside_it(warehou
         ingest.load_and_archive(warehouse, str(tmp_path / "landing"), str(tmp_path / "archive"), run_time)
     assert values(warehouse.read(ingest.LOADED_RECORDS), "cart_id", "loaded_at") == [(1, NOW), (2, LATER)]
     assert len(list((tmp_path / "archive").iterdir())) == 2
+
+
+def test_an_archive_inside_the_landing_folder_is_refused(warehouse, landing):
+    with pytest.raises(ValueError, match="outside the landing folder"):
+        ingest.load_and_archive(warehouse, f"{landing}/", f"file://{landing}/done", NOW)

@@ -40,7 +40,7 @@ def outcomes(request, spark, data_root, tmp_path_factory):
     write_odd_tables(spark, empty, scale=0)
     inputs = {"sample": (data_root / "sf0.01", {}), "odd": (odd, AS_IF_LARGE), "empty": (empty, {})}
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     cases = [(case["name"], case["tables"]) for case in selected]
     yield {(name, tables): pool.submit(check, spark, name, *inputs[tables]) for name, tables in cases}
     pool.shutdown(cancel_futures=True)
