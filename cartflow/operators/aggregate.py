@@ -12,7 +12,7 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def summarize(rows: DataFrame, *keys: Column | str, **measures: Column) -> DataFrame:
+def summarize(rows: DataFrame, /, *keys: Column | str, **measures: Column) -> DataFrame:
     """One row per combination of keys, with the keys followed by the measures."""
     return rows.groupBy(*keys).agg(*named(**measures))
 
