@@ -35,7 +35,7 @@ def test_the_estimate_ignores_a_third_of_outliers(spark):
     chance, covariance = np.random.default_rng(1), np.array([[400.0, 300.0], [300.0, 900.0]])
     points = np.concatenate([chance.multivariate_normal([10, -20], covariance, 8000), chance.normal([200, -200], 5, (4000, 2))])
     rows = frame(spark, {"populations": "array<string>", "point": "array<double>"}, [(["all"], p) for p in points.tolist()])
-    (model,) = robust_models(rows, dimension=2, min_rows=10).collect()
+    (model,) = robust_models(rows, dimension=2, min_rows=10).table.collect()
     whitening = np.reshape(model.whitening, (2, 2))
     assert model.center == pytest.approx([10, -20], abs=4)
     assert np.linalg.inv(whitening.T @ whitening) == pytest.approx(covariance, rel=0.25)
