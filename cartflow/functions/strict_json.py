@@ -8,29 +8,62 @@ so that a value which does not fit its column is told apart from one that is mer
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 PARSER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 ZONELESS_ISO_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?\z"
 
 
-def parse_document(text: Column, data_type: str, accept: Callable[[Column], Column] = F.isnotnull) -> Column:
-    """The text as ``data_type``; null unless it is exactly one well-formed value that ``accept`` holds for.
+def parse_objects(spark: SparkSession, text: Column) -> Column:
+    """The text as an array of maps of variants; null unless it is exactly one well-formed array of objects."""
+    return _parse(
+        spark,
+        text,
+        "array<map<string,variant>>",
+        '[{"mark":"%s"}]',
+        mark_in=lambda value: F.get(value, 0)["mark"],
+        accept=lambda objects: F.forall(objects, lambda element: element.isNotNull()),
+    )
 
-    The text is parsed inside an envelope that ends with a mark. The parser gets as far as that mark
-    without an error only if the text is neither cut off nor followed by anything.
+
+def parse_entries(spark: SparkSession, text: Column, key: str) -> Column:
+    """The array of variants under a top-level key; null unless the text is exactly one well-formed object."""
+    marked = f'{{"{key}":["%s"]}}'
+    return _parse(spark, text, f"struct<{key}:array<variant>>", marked, lambda value: F.get(value[key], 0))[key]
+
+
+def _parse(
+    spark: SparkSession,
+    text: Column,
+    data_type: str,
+    marked: str,
+    mark_in: Callable[[Column], Column],
+    accept: Callable[[Column], Column] = F.isnotnull,
+) -> Column:
+    """Parse the text as the middle one of three elements of an array.
+
+    The other two are ``marked`` with the text's own digest, which no text can hold. So all three
+    arrive in one array only if the text is one whole value: neither cut off, nor followed by
+    anything, nor closing brackets that it did not open.
     """
-    enveloped = F.concat(F.lit('{"values":['), F.try_validate_utf8(text), F.lit('],"end":true}'))
-    envelope = F.from_json(enveloped, f"struct<values:array<{data_type}>,end:boolean,error:string>", PARSER_OPTIONS)
+    # JSON may repeat a key, but Spark allows that in variants only by a setting of the whole session.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    envelope_type = f"struct<values:array<{data_type}>,error:string>"
+
+    def parse(digest: Column) -> Column:
+        def content(parsed: Column) -> Column:
+            before, value, after = (F.get(parsed["values"], place) for place in range(3))
+            is_enclosed = (mark_in(before).cast("string") == digest) & (mark_in(after).cast("string") == digest)
+            is_whole = parsed["error"].isNull() & (F.array_size(parsed["values"]) == 3) & is_enclosed
+            return F.when(is_whole & accept(value), value)
 
-    def content(parsed: Column) -> Column:
-        value = F.get(parsed["values"], 0)
-        is_whole = parsed["error"].isNull() & parsed["end"] & (F.array_size(parsed["values"]) == 1)
-        return F.when(is_whole & accept(value), value)
+        mark = F.format_string(marked, digest)
+        parts = (F.lit('{"values":['), mark, F.lit(","), F.try_validate_utf8(text), F.lit(","), mark, F.lit("]}"))
+        return F.transform(F.array(F.from_json(F.concat(*parts), envelope_type, PARSER_OPTIONS)), content)[0]
 
-    # As the argument of a lambda, the envelope is parsed once however often it is looked at.
-    return F.transform(F.array(envelope), content)[0]
+    # As the arguments of lambdas, digest and envelope are computed once however often they are looked at.
+    return F.transform(F.array(F.sha2(text, 256)), parse)[0]
 
 
 def is_present(value: Column) -> Column:
@@ -55,7 +88,8 @@ def typed(value: Column, data_type: str) -> Column:
         case "timestamp_ntz":
             fits = value.cast("string").rlike(ZONELESS_ISO_TIME)
         case "int" | "bigint":
-            fits = is_integer | (is_real & (value.try_cast("decimal(38,18)") == converted))
+            # A decimal's kind tells whether it has a fraction, and a double's value does.
+            fits = kind.rlike(r"^(BIGINT|DOUBLE|DECIMAL.*,0\))$") & (value.try_cast("double") == converted)
         case "double":
             fits = is_integer | (is_real & (F.abs(converted) < math.inf))
         case _:

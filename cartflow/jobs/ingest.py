@@ -42,15 +42,20 @@ class OnFault(StrEnum):
 
 
 def copy_to_staging(
-    tx: Transaction, landing: str, run_time: datetime, on_fault: OnFault = OnFault.SKIP_FILE, limit_text: bool = True
+    tx: Transaction,
+    landing: str,
+    run_time: datetime,
+    on_fault: OnFault = OnFault.SKIP_FILE,
+    limit_text: bool = True,
+    modified_before: datetime | None = None,
 ) -> None:
-    """Replace the staging table with the records of all batch files below ``landing``.
+    """Replace the staging table with the records of all batch files below ``landing``, or of those before a UTC time.
 
     The files that are not accepted are listed in ``rejected_files``. By default they load nothing.
     With QUARANTINE their good records load and the rest is kept, with its content, in
     ``quarantine``. With FAIL the job stops and staging stays as it was.
     """
-    opened = open_batches(read_batch_files(tx.spark, landing), limit_text)
+    opened = open_batches(read_batch_files(tx.spark, landing, modified_before), limit_text)
     opened = checkpoint(opened if on_fault == OnFault.QUARANTINE else opened.drop("content"))
     rejected = tx.replace(REJECTED_FILES, rejected_files(opened))
     if on_fault == OnFault.FAIL and (first := rejected.first()):

@@ -1,12 +1,12 @@
 """The producer jobs, which turn raw carts into enriched JSON records."""
 
 import logging
+from datetime import MAXYEAR, MINYEAR
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.plans import enrichment
-from cartflow.plans.insights import batch_figures
 from cartflow.schemas import EARLY_TIME_FIELD, RECORD, conform
 from cartflow.session import checkpoint, concurrently
 from cartflow.sources import pages
@@ -24,12 +24,11 @@ def export_hourly_batches(raw_carts: DataFrame, products: DataFrame, users: Data
     """Enrich raw carts and write one batch per batch time into ``folder``, ready for the copy job.
 
     An empty product or user feed stops the job before anything is written. The figures of each
-    batch are logged and returned.
+    batch are stored beside it, returned, and logged if the log takes them.
     """
     catalog, shoppers = enrichment.required_feeds(products, users)
     records = checkpoint(conform(enrichment.enrich(raw_carts, catalog, shoppers), RECORD))
-    write_batches(records, folder)
-    figures = batch_figures(records, "event_timestamp")
+    figures = write_batches(records, folder)
     if log.isEnabledFor(logging.INFO):
         for batch in figures.orderBy("event_timestamp").toLocalIterator():
             log.info(BATCH_REPORT, batch.asDict())
@@ -45,7 +44,8 @@ def first_load_records(api_pages: DataFrame) -> DataFrame:
         lambda: enrichment.shopper_details(pages.first_entries(pages.user_entries(api_pages), "user_id")),
     )
     event_time = F.col("fetched_at") - F.make_dt_interval(secs=F.col("hours_ago") * 3600)
-    return conform(enrichment.enrich(carts, catalog, shoppers, event_time), RECORD)
+    in_calendar = F.when(F.year(event_time).between(MINYEAR, MAXYEAR), event_time)
+    return conform(enrichment.enrich(carts, catalog, shoppers, in_calendar), RECORD)
 
 
 def export_first_load(api_pages: DataFrame, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ A batch file is one JSON array of records. Each file is parsed once and becomes
 each record carries the list of its faults. What to do about faults is up to the job.
 """
 
+import re
 from datetime import datetime
 from functools import cache
 
@@ -11,21 +12,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.functions.rules import first_match
-from cartflow.functions.strict_json import is_present, parse_document, typed
+from cartflow.functions.strict_json import is_present, parse_objects, typed
 from cartflow.functions.times import wall_clock
 from cartflow.operators.aggregate import named, stack, summarize
 from cartflow.schemas import EARLY_TIME_FIELD, RECORD, TEXT_LIMITS
-from cartflow.sources.files import list_files
+from cartflow.session import checkpoint
+from cartflow.sources.files import list_files, read_files
 from cartflow.sources.paths import HadoopPath
-from cartflow.sources.tables import FILE_STREAM_OPTIONS
 
 BATCH_PREFIX = "enriched_carts_"
 BATCH_SUFFIX = ".json"
 
-IGNORED, MALFORMED, BAD_VALUES, ACCEPTED = "ignored", "malformed", "bad_values", "accepted"
+# A batch of several files is replaced in one step. Its new files are written as drafts, and take
+# effect together when its switch file gets content. Once they have their names, the switch is emptied.
+PART_MARK = "_part"
+DRAFT_SUFFIX = ".next"
+SWITCH_SUFFIX = ".switch"
 
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"{BATCH_PREFIX}*{BATCH_SUFFIX}"}
+IGNORED, MALFORMED, BAD_VALUES, ACCEPTED = "ignored", "malformed", "bad_values", "accepted"
 
 
 def file_name() -> Column:
@@ -38,43 +42,47 @@ def is_batch_file() -> Column:
     return file_name().startswith(BATCH_PREFIX) & file_name().endswith(BATCH_SUFFIX)
 
 
-def read_batch_files(spark: SparkSession, landing: str, modified_before: datetime | None = None) -> DataFrame:
-    """The batch files at any depth below ``landing`` as (file_path, body), with relative paths.
-
-    ``modified_before`` is in UTC. As everywhere in Spark, folders whose names start with a dot or
-    an underscore hold unfinished work and are passed over.
-    """
-    root = HadoopPath(spark, landing)
-    reader = spark.read.format("binaryFile").options(**FILE_OPTIONS)
-    # Spark's scan leaves out files without content, but an upload that broke off at once is a fault too.
-    is_visible = ~F.col("file_path").rlike("(^|/)[._]")
-    empty = list_files(spark, landing).where(is_batch_file() & is_visible & (F.col("size") == 0))
-    if modified_before:
-        reader = reader.options(modifiedBefore=modified_before.isoformat(), timeZone="UTC")
-        empty = empty.where(F.col("modified_at") < wall_clock(modified_before))
-    return stack([_relative(reader.load(root.as_pattern()), root), empty.selectExpr("file_path", "'' AS body")])
+def is_switched() -> Column:
+    """Whether a listed file is the switch of a batch whose drafts hold."""
+    return file_name().startswith(BATCH_PREFIX) & file_name().endswith(SWITCH_SUFFIX) & (F.col("size") > 0)
 
 
-def stream_batch_files(spark: SparkSession, landing: str) -> DataFrame:
-    """The batch files below ``landing`` as a stream of (file_path, body), however old they are."""
-    root = HadoopPath(spark, landing)
-    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).options(**FILE_OPTIONS | FILE_STREAM_OPTIONS)
-    return _relative(reader.load(root.as_pattern()), root)
-
+def drafts_in_effect(listing: DataFrame) -> DataFrame | None:
+    """The listed drafts whose batches are switched, each with its ``draft`` and its final ``file_path``, if any."""
+    switches = listing.where(is_switched())
+    if not switches.count():
+        return None
+    ending = rf"({PART_MARK}\d+)?{re.escape(BATCH_SUFFIX + DRAFT_SUFFIX)}$"
+    drafts = listing.where(F.col("file_path").rlike(ending)).withColumns(
+        {
+            "draft": F.col("file_path"),
+            "switch": F.regexp_replace("file_path", ending, SWITCH_SUFFIX),
+            "file_path": F.regexp_replace("file_path", f"{re.escape(DRAFT_SUFFIX)}$", ""),
+        }
+    )
+    return drafts.join(switches.selectExpr("file_path AS switch"), "switch", "left_semi").drop("switch")
 
-def _relative(files: DataFrame, root: HadoopPath) -> DataFrame:
-    absolute = F.regexp_replace("path", "^[^/]*:(//[^/]*)?", "")
-    relative = F.substr(absolute, F.lit(len(root.without_scheme()) + 2))
-    return files.select(*named(file_path=relative, body=F.col("content").cast("string")))
 
+def list_batch_files(spark: SparkSession, landing: str, modified_before: datetime | None = None) -> DataFrame:
+    """The batch files at any depth below ``landing`` as (file_path, modified_at, sources), ready for ``read_files``.
 
-def parsed_records() -> Column:
-    """The records of ``body`` as maps, or null unless it is one well-formed array of objects."""
-    return parse_document(F.col("body"), "array<map<string,variant>>", _has_no_nulls)
+    Paths are relative and times are in UTC. No folder name and no size keeps a file from being listed.
+    """
+    if not HadoopPath(spark, landing).exists():
+        raise FileNotFoundError(f"The landing folder {landing} does not exist.")
+    listing = checkpoint(list_files(spark, landing).where(file_name().startswith(BATCH_PREFIX)))
+    files = listing.where(is_batch_file()).withColumn("sources", F.array("file_path"))
+    if (drafts := drafts_in_effect(listing)) is not None:
+        replacing = drafts.withColumn("sources", F.array("draft", "file_path"))
+        files = stack([files.join(drafts, "file_path", "left_anti"), replacing])
+    if modified_before:
+        files = files.where(F.col("modified_at") < wall_clock(modified_before))
+    return files.select("file_path", "modified_at", "sources")
 
 
-def _has_no_nulls(elements: Column) -> Column:
-    return F.forall(elements, lambda element: element.isNotNull())
+def read_batch_files(spark: SparkSession, landing: str, modified_before: datetime | None = None) -> DataFrame:
+    """The files of ``list_batch_files`` as (file_path, body)."""
+    return read_files(list_batch_files(spark, landing, modified_before).drop("modified_at"), landing)
 
 
 def _delivered(name: str) -> Column:
@@ -116,7 +124,7 @@ def open_batches(files: DataFrame, limit_text: bool = True) -> DataFrame:
     file_columns = [name for name in files.columns if name != "body"]
     delivered, fields, faults = _record_columns(limit_text)
     return (
-        files.withColumn("records", parsed_records())
+        files.withColumn("records", parse_objects(files.sparkSession, F.col("body")))
         .withColumns({"is_malformed": F.isnull("records"), "body": F.when(F.isnull("records"), F.col("body"))})
         .select(*file_columns, "is_malformed", "body", F.posexplode_outer("records").alias("index", "record"))
         .withColumns(delivered)

@@ -3,18 +3,28 @@
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartflow.functions import measures as m
-from cartflow.functions.times import file_stamp
+from cartflow.functions.times import file_stamp, start_of_second
 from cartflow.operators.aggregate import named, stack, summarize
 from cartflow.operators.assertions import require_same_rows
 from cartflow.operators.lookup import Lookup
+from cartflow.plans.insights import batch_figures
 from cartflow.schemas import RECORD, ddl
-from cartflow.sources.batches import BATCH_PREFIX, BATCH_SUFFIX, FILE_OPTIONS
-from cartflow.sources.files import list_files, write_files
+from cartflow.session import checkpoint
+from cartflow.sources.batches import (
+    BATCH_PREFIX,
+    BATCH_SUFFIX,
+    DRAFT_SUFFIX,
+    PART_MARK,
+    SWITCH_SUFFIX,
+    drafts_in_effect,
+    is_switched,
+)
+from cartflow.sources.files import list_files, promote_drafts, write_files
 from cartflow.sources.paths import HadoopPath
 from cartflow.sources.warehouse import ConcurrentWriteError
 
@@ -22,44 +32,92 @@ from cartflow.sources.warehouse import ConcurrentWriteError
 LOSSLESS_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 RECORDS_PER_FILE = 10_000
-PART_MARK = "_part"
+REPORT_PREFIX = "batch_report_"
 
 
-def write_batches(records: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Write the records of each event second as a batch file that the copy job can load.
+def write_batches(records: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
+    """Write the records of each event second as a batch that the copy job can load, and return each one's figures.
 
-    A JSON array cannot be split between tasks, so a batch with more than ``records_per_file``
-    records continues in files ending in _part1, _part2 and so on. Writing a batch again replaces
-    its files, and parts that it no longer needs become empty arrays.
+    A batch lies in the subfolder of its day, beside a JSON report of these figures. A JSON array
+    cannot be split between tasks, so a batch with more than ``records_per_file`` records continues
+    in files ending in _part1, _part2 and so on. Writing a batch again replaces all its files in one
+    step, and parts that it no longer needs become empty arrays. ``records`` is read several times.
+    """
+    by_second = records.withColumn("event_timestamp", start_of_second(F.col("event_timestamp")))
+    figures = batch_figures(by_second, "event_timestamp")
+    parts = F.ceil(F.col("total_carts") / records_per_file)
+    batches = Lookup(figures.withColumns({"batch": _path(BATCH_PREFIX), "parts": parts}), ["batch"])
+    days = batches.table.select(F.substring_index("batch", "/", 1)).distinct()
+    reports = batches.table.select(
+        F.concat(_path(REPORT_PREFIX), F.lit(".json")).alias("file_path"),
+        F.to_json(F.struct(*figures.columns), LOSSLESS_JSON).alias("body"),
+    )
+    lines = records.select(*named(batch=_path(BATCH_PREFIX), json=F.to_json(F.struct(*RECORD), LOSSLESS_JSON)))
+
+    earlier_parts = batches.join(_listed_parts(list_files(records.sparkSession, folder, days)), "inner")
+    split = Lookup(stack([earlier_parts, batches.table.where("parts > 1")]).select("batch").distinct(), ["batch"])
+    if split.size:
+        dealt = _dealt_to_parts(split.join(lines, "left_semi"), batches)
+        surplus = earlier_parts.where("part >= parts").select("batch", "part")
+        _replace_together(_as_files(stack([dealt, surplus])), split.table, folder, days)
+        lines = split.join(lines, "left_anti")
+    write_files(stack([_as_files(lines.withColumn("part", F.lit(0))), reports]), folder)
+    return batches.table.select(*figures.columns)
+
+
+def _path(prefix: str) -> Column:
+    time = F.col("event_timestamp")
+    return F.concat(time.cast("date").cast("string"), F.lit(f"/{prefix}"), file_stamp(time))
+
+
+def _listed_parts(listing: DataFrame) -> DataFrame:
+    """The batch and number of each continuation file, or draft of one."""
+    name = rf"(.*){PART_MARK}(\d+){re.escape(BATCH_SUFFIX)}({re.escape(DRAFT_SUFFIX)})?$"
+    batch, part = (F.regexp_extract("file_path", name, group) for group in (1, 2))
+    return listing.select(*named(batch=batch, part=part.try_cast("bigint")))
 
-    ``records`` must come from a table or a checkpoint: they are dealt out to the parts by their
-    position, which a retried task has to find unchanged.
+
+def _dealt_to_parts(lines: DataFrame, batches: Lookup) -> DataFrame:
+    """A record's part follows from its content, and its copies go round the parts from there.
+
+    So equal input gives equal files in any order, and even a batch of equal records is split.
     """
-    stamped = records.select(
-        *named(stamp=file_stamp(F.col("event_timestamp")), json=F.to_json(F.struct(*RECORD), LOSSLESS_JSON))
+    distinct = batches.join(summarize(lines, "batch", "json", copies=m.rows()), "inner")
+    return distinct.withColumn("turn", F.expr("explode(sequence(0L, least(copies, parts) - 1))")).selectExpr(
+        "batch",
+        "(pmod(xxhash64(json), parts) + turn) % parts AS part",
+        "explode(array_repeat(json, int((copies - turn + parts - 1) DIV parts))) AS json",
     )
-    batches = Lookup(summarize(stamped, "stamp", parts=F.ceil(m.rows() / records_per_file)), ["stamp"])
-    positioned = stamped.withColumn("position", F.monotonically_increasing_id())
-    part = F.pmod(F.xxhash64("position"), "parts")
-    part_suffix = F.when(part > 0, F.concat(F.lit(PART_MARK), part)).otherwise("")
-    files = summarize(
-        batches.join(positioned, "inner"),
-        F.concat(F.lit(BATCH_PREFIX), "stamp", part_suffix, F.lit(BATCH_SUFFIX)).alias("file_path"),
+
+
+def _as_files(lines: DataFrame) -> DataFrame:
+    part_suffix = F.when(F.col("part") > 0, F.concat(F.lit(PART_MARK), "part")).otherwise("")
+    return summarize(
+        lines,
+        F.concat("batch", part_suffix, F.lit(BATCH_SUFFIX)).alias("file_path"),
         body=F.concat(F.lit("[\n"), F.array_join(F.sort_array(F.collect_list("json")), ",\n"), F.lit("\n]\n")),
     )
-    write_files(stack([files, _surplus_parts(batches, list_files(records.sparkSession, folder))]), folder)
 
 
-def _surplus_parts(batches: Lookup, listing: DataFrame) -> DataFrame:
-    name = rf"^{BATCH_PREFIX}(\d+_\d+){PART_MARK}(\d+){re.escape(BATCH_SUFFIX)}$"
-    stamp, part = (F.regexp_extract("file_path", name, group) for group in (1, 2))
-    found = listing.withColumns({"stamp": stamp, "part": part.try_cast("bigint")})
-    return batches.join(found, "inner").where("part >= parts").selectExpr("file_path", "'[]' AS body")
+def _replace_together(files: DataFrame, batches: DataFrame, folder: str, days: DataFrame) -> None:
+    """Write the files as drafts and switch their batches over. What a stopped export left switched is settled first."""
+    _settle_switches(folder, days)
+    write_files(files.withColumn("file_path", F.concat("file_path", F.lit(DRAFT_SUFFIX))), folder)
+    write_files(batches.selectExpr(f"batch || '{SWITCH_SUFFIX}' AS file_path", "'drafts hold' AS body"), folder)
+    _settle_switches(folder, days)
+
+
+def _settle_switches(folder: str, days: DataFrame) -> None:
+    listing = checkpoint(list_files(days.sparkSession, folder, days))
+    if (drafts := drafts_in_effect(listing)) is not None:
+        promote_drafts(drafts, folder)
+        write_files(listing.where(is_switched()).withColumn("body", F.lit("")), folder)
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of trusted batch files, such as those just written. Any fault fails the read."""
-    options = FILE_OPTIONS | LOSSLESS_JSON | {"multiLine": "true", "mode": "FAILFAST"}
+    """The records of the batches that ``write_batches`` has finished. Any fault fails the read."""
+    pattern = {"recursiveFileLookup": "true", "pathGlobFilter": f"{BATCH_PREFIX}*{BATCH_SUFFIX}"}
+    options = pattern | LOSSLESS_JSON | {"multiLine": "true", "mode": "FAILFAST"}
     return spark.read.schema(ddl(RECORD)).options(**options).json(folder)
 
 

@@ -1,75 +1,136 @@
-"""Listing, writing and moving files by name, on the executors.
+"""Listing, reading, writing and moving files by name, on the executors.
 
-Spark's writers choose their own file names and its readers cannot move anything, so these few
-operations run in tasks through Arrow's file systems. Each can be repeated, as a retried task will.
-Paths in the DataFrames are relative to a root folder and use '/'.
+Spark's writers choose their own file names. Its readers pass over empty files and folders that
+start with a dot or an underscore, and fail on a colon in a name. So these few operations run in
+tasks through Arrow's file systems. Each can be repeated, as a retried task will. Paths in the
+DataFrames are relative to a root folder and use '/'.
 """
 
+import os
 import posixpath
 import sys
 import uuid
 from collections.abc import Callable, Iterable
+from datetime import datetime, timedelta
 from itertools import batched, count
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem, SubTreeFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartflow.operators.skew import shuffle_partitions
 from cartflow.sources.paths import HadoopPath
 
-# No other Python code runs in tasks. Sending it along spares installing the package on the executors.
+# Sending this code along with the tasks spares installing the package on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LISTING = "file_path string, size bigint, modified_at timestamp_ntz"
 LISTING_BATCH_ROWS = 10_000
+READING_BATCH_BYTES = 16 * 1024 * 1024
+EPOCH = datetime(1970, 1, 1)
 
 Batches = Iterable[pa.RecordBatch]
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
+class _Folder(NamedTuple):
+    """A root folder, in a form that can be sent to tasks. Its base ends with a slash."""
+
+    system: FileSystem
+    base: str
+
+    def holds(self, file_path: str) -> bool:
+        return self.system.get_file_info(self.base + file_path).type != FileType.NotFound
+
+    def make_parent(self, file_path: str) -> str:
+        if posixpath.isabs(file_path) or ".." in file_path.split("/"):
+            raise ValueError(f"The path {file_path!r} leads out of its folder.")
+        parent = posixpath.dirname(self.base + file_path)
+        self.system.create_dir(parent)
+        return parent
+
+
+def list_files(spark: SparkSession, root: str, subfolders: DataFrame | None = None) -> DataFrame:
     """Every file below ``root`` as (file_path, size, modified_at in UTC), empty and hidden ones too.
 
-    The folders of the first two levels, such as years and months, are dealt out to the tasks anew
-    on each level, so that no single top folder ends up in one task.
+    With ``subfolders``, one column of distinct names, only these are searched. The folders of the
+    first two levels, such as years and months, are dealt out to the tasks anew on each level, so
+    that no single top folder ends up in one task.
     """
     folder, tasks = _open_folder(spark, root), spark.sparkContext.defaultParallelism
 
     def describe(entry: FileInfo) -> dict:
-        details = {"size": entry.size, "modified_at": entry.mtime.replace(tzinfo=None)} if entry.is_file else {}
-        return {"file_path": entry.path} | details
+        modified_at = EPOCH + timedelta(microseconds=entry.mtime_ns // 1000) if entry.is_file else None
+        return {"file_path": entry.path.removeprefix(folder.base), "size": entry.size, "modified_at": modified_at}
 
     def open_folders(batches: Batches, recursive: bool = False) -> Batches:
         for batch in batches:
             yield batch.filter(batch["size"].is_valid())
             for path in batch["file_path"].filter(batch["size"].is_null()).to_pylist():
-                found = folder.get_file_info(FileSelector(path, allow_not_found=True, recursive=recursive))
-                for entries in batched(found, LISTING_BATCH_ROWS):
+                inside = FileSelector(folder.base + path, allow_not_found=True, recursive=recursive)
+                for entries in batched(folder.system.get_file_info(inside), LISTING_BATCH_ROWS):
                     yield pa.RecordBatch.from_pylist([describe(entry) for entry in entries], batch.schema)
 
-    top = spark.sql("SELECT '' AS file_path, NULL::bigint AS size, NULL::timestamp_ntz AS modified_at")
-    return (
-        top.mapInArrow(open_folders, top.schema)
-        .repartition(tasks, "file_path")
-        .mapInArrow(open_folders, top.schema)
-        .repartition(tasks, "file_path")
-        .mapInArrow(lambda batches: open_folders(batches, recursive=True), top.schema)
-        .where("size IS NOT NULL")
-    )
+    tops = (spark.sql("SELECT ''") if subfolders is None else subfolders).toDF("file_path")
+    entries = tops.selectExpr("file_path", "NULL::bigint AS size", "NULL::timestamp_ntz AS modified_at")
+    for _ in range(2 if subfolders is None else 0):
+        entries = entries.mapInArrow(open_folders, LISTING).repartition(tasks, "file_path")
+    return entries.mapInArrow(lambda batches: open_folders(batches, recursive=True), LISTING).where("size IS NOT NULL")
+
+
+def read_files(files: DataFrame, root: str) -> DataFrame:
+    """Replace each row's ``sources``, an array of paths, by ``body``: the text of the first one that exists."""
+    folder = _open_folder(files.sparkSession, root)
+
+    def read(sources: list[str]) -> bytes:
+        try:
+            with folder.system.open_input_stream(folder.base + sources[0], compression=None) as stream:
+                return stream.readall()
+        except FileNotFoundError:
+            if len(sources) == 1:
+                raise
+            return read(sources[1:])
+
+    def add_bodies(batches: Batches) -> Batches:
+        for batch in batches:
+            bodies, held = [], 0
+            for done, sources in enumerate(batch["sources"].to_pylist(), 1):
+                bodies.append(read(sources))
+                held += len(bodies[-1])
+                if held >= READING_BATCH_BYTES or done == len(batch):
+                    rows = batch.drop_columns("sources").slice(done - len(bodies), len(bodies))
+                    yield rows.append_column("body", pa.array(bodies, pa.binary()))
+                    bodies, held = [], 0
+
+    # The names are few bytes but stand for many, so they are spread by count rather than by size.
+    spread = files.repartition(shuffle_partitions(files), "sources")
+    with_bytes = spread.mapInArrow(add_bodies, f"{files.drop('sources').schema.toDDL()}, body binary")
+    return with_bytes.withColumn("body", F.col("body").cast("string"))
 
 
-def write_files(files: DataFrame, root: str) -> None:
-    """Write each row's ``body`` to its ``file_path``. A file appears whole or not at all."""
+def write_files(files: DataFrame, root: str, keep_times: bool = False) -> None:
+    """Write each row's ``body`` to its ``file_path``. A file appears whole or not at all.
+
+    With ``keep_times`` it is dated ``modified_at`` in UTC, which only a mounted file system allows.
+    """
     HadoopPath(files.sparkSession, root).make_folder()
     folder = _open_folder(files.sparkSession, root)
+    if keep_times and not isinstance(folder.system, LocalFileSystem):
+        raise ValueError(f"Files in {root} cannot be given a modification time.")
 
-    def write(file_path: str, body: str) -> None:
-        draft = posixpath.join(_make_parent(folder, file_path), f".{uuid.uuid4().hex}.tmp")
-        with folder.open_output_stream(draft, compression=None) as stream:
+    def write(file_path: str, body: str, modified_at: datetime | None = None) -> None:
+        draft = posixpath.join(folder.make_parent(file_path), f".{uuid.uuid4().hex}.tmp")
+        with folder.system.open_output_stream(draft, compression=None) as stream:
             stream.write(body.encode())
-        folder.move(draft, file_path)
+        if modified_at:
+            nanoseconds = (modified_at - EPOCH) // timedelta(microseconds=1) * 1000
+            os.utime(draft, ns=(nanoseconds, nanoseconds))
+        folder.system.move(draft, folder.base + file_path)
 
-    _for_each_row(files.select("file_path", "body"), write)
+    _for_each_row(files.select("file_path", "body", *(["modified_at"] if keep_times else [])), write)
 
 
 def move_files(files: DataFrame, source_root: str, target_root: str) -> None:
@@ -81,36 +142,33 @@ def move_files(files: DataFrame, source_root: str, target_root: str) -> None:
     source, target = (_open_folder(files.sparkSession, root) for root in (source_root, target_root))
 
     def move(file_path: str) -> None:
-        if _holds(source, file_path):
-            _make_parent(target, file_path)
+        if source.holds(file_path):
+            target.make_parent(file_path)
             names = (f"{file_path}.{number}" if number else file_path for number in count())
-            free_name = next(name for name in names if not _holds(target, name))
-            source.base_fs.move(source.base_path + file_path, target.base_path + free_name)
+            free_name = next(name for name in names if not target.holds(name))
+            source.system.move(source.base + file_path, target.base + free_name)
 
-    # The names are few bytes but slow to move, so they are spread by count rather than by size.
-    _for_each_row(files.select("file_path").repartition(files.sparkSession.sparkContext.defaultParallelism), move)
+    _for_each_row(files.select("file_path").repartition(shuffle_partitions(files), "file_path"), move)
 
 
-def _open_folder(spark: SparkSession, root: str) -> SubTreeFileSystem:
-    path = HadoopPath(spark, root)
-    scheme, _, location = str(path).partition(":")
-    if scheme == "file":
-        return SubTreeFileSystem(path.without_scheme(), LocalFileSystem())
-    file_system, base = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}")
-    return SubTreeFileSystem(base, file_system)
+def promote_drafts(files: DataFrame, root: str) -> None:
+    """Give each row's ``draft`` its final ``file_path``, unless that has been done already."""
+    folder = _open_folder(files.sparkSession, root)
 
+    def promote(draft: str, file_path: str) -> None:
+        if folder.holds(draft):
+            folder.system.move(folder.base + draft, folder.base + file_path)
 
-def _holds(folder: FileSystem, file_path: str) -> bool:
-    return folder.get_file_info(file_path).type != FileType.NotFound
+    _for_each_row(files.select("draft", "file_path").repartition(shuffle_partitions(files), "file_path"), promote)
 
 
-def _make_parent(folder: FileSystem, file_path: str) -> str:
-    if posixpath.isabs(file_path) or ".." in file_path.split("/"):
-        raise ValueError(f"The path {file_path!r} leads out of its folder.")
-    parent = posixpath.dirname(file_path)
-    if parent:
-        folder.create_dir(parent)
-    return parent
+def _open_folder(spark: SparkSession, root: str) -> _Folder:
+    path = HadoopPath(spark, root)
+    scheme, _, location = str(path).partition(":")
+    if scheme == "file":
+        return _Folder(LocalFileSystem(), f"{path.without_scheme()}/")
+    file_system, base = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}")
+    return _Folder(file_system, f"{base.rstrip('/')}/")
 
 
 def _for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:

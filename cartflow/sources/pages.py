@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartflow.functions import measures as m
 from cartflow.functions import rules
-from cartflow.functions.strict_json import parse_document, typed
+from cartflow.functions.strict_json import parse_entries, typed
 from cartflow.operators.aggregate import greatest_per_key, least_per_key, named
 
 # For each kind of entry, its columns with their JSON names and types.
@@ -38,7 +38,7 @@ CART_FIELDS: Fields = {
     "session_duration_minutes": ("sessionDurationMinutes", "int"),
     "abandoned": ("abandoned", "boolean"),
     "abandonment_reason": ("abandonmentReason", "string"),
-    "hours_ago": ("hoursAgo", "decimal(12,6)"),
+    "hours_ago": ("hoursAgo", "decimal(32,24)"),
 }
 LINE_FIELDS: Fields = {"id": ("id", "bigint"), "quantity": ("quantity", "int")}
 
@@ -67,7 +67,7 @@ def _columns(entry: Column, fields: Fields) -> list[Column]:
 
 def _entries(pages: DataFrame, endpoint: str, fields: Fields) -> DataFrame:
     """The typed entries of an endpoint's pages. They are spread evenly first, in case one page is huge."""
-    entries = parse_document(F.col("body"), f"struct<{endpoint}:array<variant>>")[endpoint]
+    entries = parse_entries(pages.sparkSession, F.col("body"), endpoint)
     return (
         pages.where(F.col("endpoint") == endpoint)
         .select("payload_id", "fetched_at", F.posexplode(entries).alias("index", "entry"))

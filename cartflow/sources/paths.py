@@ -32,10 +32,18 @@ class HadoopPath:
         """Whether a path is this folder or lies below it."""
         return f"{HadoopPath(self._spark, path)}/".startswith(f"{str(self).rstrip('/')}/")
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
+        return self._fs.exists(self._path)
+
     def make_folder(self) -> None:
         """Create the folder and its parents where they are absent."""
         self._fs.mkdirs(self._path)
 
+    def delete(self) -> None:
+        """Delete a folder that the calling job has itself just written."""
+        self._fs.delete(self._path, True)
+
     def names(self, pattern: str) -> list[str]:
         """The names in this folder that match a glob pattern, in ascending order."""
         return [status.getPath().getName() for status in self._matches(pattern)]

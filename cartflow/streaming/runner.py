@@ -6,20 +6,36 @@ from pyspark.sql import DataFrame
 
 from cartflow.jobs.bookkeeping import run_once
 from cartflow.jobs.tables import compact
+from cartflow.sources.batches import list_batch_files
+from cartflow.sources.files import read_files
+from cartflow.sources.paths import HadoopPath
 from cartflow.sources.warehouse import Transaction, Warehouse
 
 # Every batch adds a folder to the periods that it appends to. Beyond this many, they are gathered.
 MAX_FOLDERS_PER_PERIOD = 100
 
+MANIFEST = "file_path string, sources array<string>"
+# A backlog of files is worked off in several batches instead of a single huge one.
+PATHS_PER_MANIFEST_FILE = 10_000
+MANIFEST_FILES_PER_BATCH = 100
+
 type BatchStep = Callable[[Transaction, DataFrame], object]
 
 
-def consume(stream: DataFrame, warehouse: Warehouse, name: str, step: BatchStep, every: str | None = None) -> None:
+def consume(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    step: BatchStep,
+    every: str | None = None,
+    refill: Callable[[], None] = lambda: None,
+) -> None:
     """Apply ``step`` to each batch of a stream, resuming where the job ``name`` stopped.
 
     It returns once all available input is processed, or, with an interval such as '5 minutes' as
     ``every``, keeps running. After a crash Spark delivers the last batch again; the mark that was
-    committed with the batch's writes keeps them from being applied twice.
+    committed with the batch's writes keeps them from being applied twice. ``refill`` is called at
+    the start and once per interval, for a stream whose input has to be fetched.
 
     Spark cannot prune the columns of a batch for ``step``, so ``stream`` should have only those it needs.
     """
@@ -35,5 +51,36 @@ def consume(stream: DataFrame, warehouse: Warehouse, name: str, step: BatchStep,
         run_once(warehouse, f"stream_{name}", f"{query_id}/{batch_id}", write)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{warehouse.root}/streams/{name}")
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
+    refill()
+    if not every:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return
+    (seconds,) = warehouse.spark.sql("SELECT unix_seconds(timestamp_seconds(0) + CAST(? AS interval))", [every]).first()
+    query = writer.trigger(processingTime=every).start()
+    try:
+        while not query.awaitTermination(max(seconds, 1)):
+            refill()
+    finally:
+        query.stop()
+
+
+def consume_batch_files(
+    landing: str, warehouse: Warehouse, name: str, step: BatchStep, every: str | None = None
+) -> None:
+    """Like ``consume``, for the batch files that land below a folder, as batches of (file_path, body).
+
+    Spark's file stream would pass over empty files and hidden folders. So the newly listed paths
+    are appended to a stored manifest, and that is what is streamed. No list of files is ever
+    gathered in one place, and each path is read once, however old its file is.
+    """
+    spark, manifest = warehouse.spark, f"{warehouse.root}/streams/{name}-manifest"
+    HadoopPath(spark, manifest).make_folder()
+
+    def note_new_files() -> None:
+        noted = spark.read.schema(MANIFEST).parquet(manifest)
+        new = list_batch_files(spark, landing).join(noted, "file_path", "left_anti").select("file_path", "sources")
+        if not new.isEmpty():
+            new.hint("rebalance").write.option("maxRecordsPerFile", PATHS_PER_MANIFEST_FILE).parquet(manifest, "append")
+
+    stream = spark.readStream.schema(MANIFEST).option("maxFilesPerTrigger", MANIFEST_FILES_PER_BATCH).parquet(manifest)
+    consume(stream, warehouse, name, lambda tx, paths: step(tx, read_files(paths, landing)), every, note_new_files)

@@ -40,9 +40,14 @@ def test_only_the_exact_name_pattern_is_a_batch(spark):
 def test_anything_but_one_array_of_objects_is_malformed(spark):
     bodies = ["", " ", "null", "try again", "{}", "[1]", "[null]", "[[]]", '["{}"]', "[{}", "[{},]", "[{}]]"]
     bodies += ["[{}] x", "[{}] [{}]", "[{}],[{}]", "[{'a': 1}]", '[{"a": NaN}]', '[{"a": tru, "b": 1}]', '[{"a": 01}]']
+    bodies += ['[{}]],"x":[1', '[{}]],"end":true} junk', '[{}]],"values":[[{}],[{}]', '[{}],[{"mark":""}]]} junk']
     assert dict(zip(bodies, verdicts(spark, bodies))) == dict.fromkeys(bodies, ("malformed", None, None))
 
 
+def test_a_repeated_key_in_an_unused_field_is_fine_in_any_session(spark):
+    assert verdicts(spark.newSession(), ['[{"cart_id": 1, "extra": {"a": 1, "a": 2}}]']) == [("accepted", 1, 0)]
+
+
 def test_randomly_damaged_files_are_judged_as_the_json_module_does(spark):
     intact = json.dumps([{"a": 'say "hi" \\', "b": [1.5, {"c": None}], "d": True}, {}, {"e": -10}], indent=1)
     draw = random.Random(5)
@@ -68,6 +73,8 @@ FITTING = [
     ("cart_id", "null", None),
     ("product_count", "-3.0", -3),
     ("product_count", "1e3", 1000),
+    ("product_count", "100.00", 100),
+    ("product_count", "0.0", 0),
     ("cart_value", "1.005", Decimal("1.01")),
     ("cart_value", "-1.005", Decimal("-1.01")),
     ("cart_value", "9999999999999999.99", Decimal("9999999999999999.99")),
@@ -80,7 +87,7 @@ FITTING = [
 ]
 UNFIT = {
     "cart_id": ['"1"', "9223372036854775808", "true", "[1]"],
-    "product_count": ["1.5", "2147483648", '{"value": 3}'],
+    "product_count": ["1.5", "1e-30", "1.000000000000000000001", "2147483648", '{"value": 3}'],
     "cart_value": ['"1.50"', "9999999999999999.995", "1e30", "false"],
     "user_age": ['"30"', "1e400"],
     "abandoned": ['"true"', "1"],

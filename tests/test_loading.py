@@ -8,6 +8,8 @@ from cartflow.jobs import hourly, ingest
 from cartflow.operators.assertions import DataError
 from cartflow.schemas import CLEANED, MAIN, MERGED, REFRESHED, RUN_LOG, STAGING
 from cartflow.sources.warehouse import Warehouse
+from cartflow.streaming import loading
+from cartflow.streaming.runner import consume_batch_files
 from tests.support import at, land, values
 
 NOW, LATER = at("2025-07-01 00:00"), at("2025-07-01 01:00")
@@ -110,3 +112,26 @@ def test_new_content_under_an_archived_name_is_loaded_and_kept_beside_it(warehou
 def test_an_archive_inside_the_landing_folder_is_refused(warehouse, landing):
     with pytest.raises(ValueError, match="outside the landing folder"):
         ingest.load_and_archive(warehouse, f"{landing}/", f"file://{landing}/done", NOW)
+
+
+def test_every_loader_sees_hidden_folders_colons_and_empty_files(warehouse, tmp_path):
+    landing, archive = tmp_path / "landing", tmp_path / "archive"
+    accepted = ["_x/enriched_carts_1.json", ".x/enriched_carts_2.json", "at-10:00/enriched_carts_2025-04-01T10:00.json"]
+    for cart_id, path in enumerate(accepted):
+        land(landing, path, [{"cart_id": cart_id}])
+    empty = land(landing, "_x/enriched_carts_empty.json", "").relative_to(landing).as_posix()
+
+    with warehouse.transaction() as tx:
+        ingest.copy_to_staging(tx, str(landing), NOW, ingest.OnFault.QUARANTINE)
+    consume_batch_files(str(landing), warehouse, "load", loading.load_files)
+    ingest.load_and_archive(warehouse, str(landing), str(archive), NOW)
+    for table in (STAGING, loading.INGESTED_RECORDS, MAIN, ingest.LOADED_RECORDS):
+        assert values(warehouse.read(table), "cart_id") == [0, 1, 2]
+    for table in (ingest.REJECTED_FILES, ingest.QUARANTINE, loading.INGEST_REJECTS):
+        assert values(warehouse.read(table), "file_path") == [empty]
+    assert all((archive / path).exists() and not (landing / path).exists() for path in accepted)
+
+
+def test_a_mistyped_landing_folder_does_not_pass_for_an_empty_one(warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError, match="does not exist"):
+        hourly.hourly_load(warehouse, str(tmp_path / "absent"), NOW)

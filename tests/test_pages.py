@@ -1,6 +1,7 @@
 """Opening saved API pages. The pages, damaged ones included, are made up for these tests."""
 
 import json
+from datetime import timedelta
 from decimal import Decimal
 
 from cartflow.jobs.produce import first_load_records
@@ -16,10 +17,28 @@ def page(payload_id: int, endpoint: str, entries: list, fetched_at: str = "2025-
 def test_pages_without_a_whole_array_have_no_entries(spark):
     bodies = [None, "", '{"products": [{"id": 1}, {"id"', '{"message": "busy"}', '{"products": []}', '[{"id": 1}]']
     bodies += ['{"products": {"id": 1}}', '{"Products": [{"id": 1}]}', '{"products": [{"id": 1}]} trailing']
+    bodies += ['{"products": [{"id": 1}]}],"x":[1', '{"products": [{"id": 1}]}],"end":true} junk']
     rows = [(number, "products", "2025-06-23", body) for number, body in enumerate(bodies)]
     assert pages.product_entries(frame(spark, API_PAGE, [*rows, page(99, "Products", [{"id": 1}])])).isEmpty()
 
 
+def test_a_repeated_unused_key_costs_nothing_in_any_session(spark):
+    saved = [(1, "products", "2025-06-23", '{"products": [{"id": 1, "tag": 1, "tag": 2}, {"id": 2}]}')]
+    assert values(pages.product_entries(frame(spark.newSession(), API_PAGE, saved)), "product_id") == [1, 2]
+
+
+def test_hours_ago_are_not_cut(spark):
+    entries = [{"id": n, "hoursAgo": hours} for n, hours in enumerate([0.3333333333, 1e-9, 1_000_000, 5e7, 1e30])]
+    records = first_load_records(frame(spark, API_PAGE, [page(1, "carts", entries)]))
+    assert values(records, "cart_id", "event_timestamp") == [
+        (0, at("2025-06-23 09:40")),
+        (1, at("2025-06-23 09:59:59.999996")),
+        (2, at("2025-06-23 10:00") - timedelta(hours=1_000_000)),
+        (3, None),
+        (4, None),
+    ]
+
+
 def test_an_unfit_value_costs_only_its_own_field(spark):
     entries = [
         {"id": 1, "price": 10.005, "discountPercentage": 12.345, "category": "tops", "box": {"id": 9}},

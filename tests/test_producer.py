@@ -15,7 +15,7 @@ from cartflow.plans import enrichment
 from cartflow.plans.deliveries import check_files
 from cartflow.schemas import PRODUCT_FEED, RAW_CART, RECORD, USER_FEED
 from cartflow.sources import exports
-from cartflow.sources.batches import read_batch_files
+from cartflow.sources.batches import good_records, open_batches, read_batch_files
 from tests.support import at, cart, frame, raw_cart, values
 
 
@@ -103,13 +103,50 @@ def test_each_batch_time_gives_a_file_that_a_rerun_replaces(spark, products, use
     assert "2 carts with 1 distinct ids, 50.0% abandoned" in caplog.text
 
     export_hourly_batches(frame(spark, RAW_CART, [raw_cart(9)]), products, users, str(tmp_path))
-    written = {file.name: json.loads(file.read_text()) for file in tmp_path.iterdir()}
+    written = {file.name: json.loads(file.read_text()) for file in tmp_path.glob("2025-06-23/enriched_*")}
     assert {name: [record["cart_id"] for record in batch] for name, batch in written.items()} == {
         "enriched_carts_20250623_100000.json": [9],
         "enriched_carts_20250623_110001.json": [1],
     }
 
 
+def test_each_batch_is_reported_at_any_log_level(spark, products, users, tmp_path, caplog):
+    with caplog.at_level(logging.ERROR, "cartflow"):
+        carts = frame(spark, RAW_CART, [raw_cart(1, (1, 1), abandoned=True)])
+        export_hourly_batches(carts, products, users, str(tmp_path))
+    report = json.loads((tmp_path / "2025-06-23/batch_report_20250623_100000.json").read_text())
+    assert list(report.values()) == ["2025-06-23T10:00:00.000000", 1, 1, 100, 0, 100]
+
+
+def test_equal_records_give_equal_parts_in_any_order(spark, tmp_path):
+    carts = [cart(n % 150) for n in range(200)]
+    for name, rows in (("a", carts), ("b", carts[::-1])):
+        exports.write_batches(frame(spark, RECORD, rows), str(tmp_path / name), records_per_file=100)
+    first, second = ({file.name: file.read_text() for file in tmp_path.glob(f"{n}/*/enriched*.json")} for n in "ab")
+    assert len(first) == 2 and first == second
+
+
+@pytest.mark.parametrize(("stopped_in", "loaded"), [("write_files", range(30)), ("promote_drafts", range(100, 115))])
+def test_a_stopped_rerun_shows_the_old_batch_or_the_new(spark, tmp_path, monkeypatch, stopped_in, loaded):
+    def export(cart_ids):
+        exports.write_batches(frame(spark, RECORD, map(cart, cart_ids)), str(tmp_path), records_per_file=10)
+
+    def landed() -> list[int]:
+        return values(good_records(open_batches(read_batch_files(spark, str(tmp_path)))), "cart_id")
+
+    def one_part_only(files, folder, whole=getattr(exports, stopped_in)):
+        whole(files.where("file_path LIKE '%part1%'"), folder)
+        raise RuntimeError("made-up crash")
+
+    export(range(30))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up crash"):
+        patch.setattr(exports, stopped_in, one_part_only)
+        export(range(100, 115))
+    assert landed() == list(loaded)
+    export([7])
+    assert landed() == values(exports.read_batches(spark, str(tmp_path)), "cart_id") == [7]
+
+
 def test_a_large_batch_is_split_even_if_all_its_records_are_equal(spark, tmp_path):
     exports.write_batches(frame(spark, RECORD, [cart(1)] * 400), str(tmp_path), records_per_file=100)
     files = values(check_files(read_batch_files(spark, str(tmp_path))), "verdict", "records")
