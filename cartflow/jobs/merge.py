@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.functions import measures as m
 from cartflow.jobs.bookkeeping import log_step
 from cartflow.operators.aggregate import summarize
 from cartflow.operators.assertions import DataError, require_key
+from cartflow.operators.lookup import Lookup
 from cartflow.plans.audits import row_counts
 from cartflow.plans.merging import latest_records, newest_wins, staged_wins, with_cart_id
 from cartflow.schemas import MAIN, MERGED
@@ -17,27 +17,30 @@ from cartflow.session import checkpoint, concurrently
 from cartflow.sources.warehouse import Transaction
 
 
-def merge_into_main(tx: Transaction, staged: DataFrame, run_time: datetime, keep_newest: bool = False) -> None:
-    """Merge each staged cart's latest record into the main table and log the counts.
+def merge_into_main(tx: Transaction, staged: DataFrame, run_time: datetime, keep_newest: bool = False) -> Lookup:
+    """Merge each staged cart's latest record into the main table, log the counts and return the carts' ids.
 
     By default that record replaces the stored one. With ``keep_newest`` it has to be the later of
-    the two, which is what a load of only new arrivals needs. ``staged`` is read twice.
+    the two, which is what a load of only new arrivals needs. ``staged`` is read and shuffled once.
 
     Only the periods that hold one of the staged carts are written again. All other periods have
     none of these carts, so a unique key in the rewritten part is unique overall.
     """
     if tx.columns(MAIN) != MAIN.columns:
         raise DataError("The stored main table has other columns than declared; migrate it first.")
-    earlier_table, latest = tx.read(MAIN), latest_records(with_cart_id(staged))
+    # Records without a cart id form one group here, which is counted but not merged.
+    earlier_table, reduced = tx.read(MAIN), checkpoint(latest_records(staged))
+    latest = with_cart_id(reduced)
     merge = newest_wins if keep_newest else partial(staged_wins, run_time=run_time)
-    carts = checkpoint(summarize(staged, "cart_id", copies=m.rows()))
-    rewritten = tx.update(MAIN, carts.select("cart_id"), lambda stored: merge(stored, latest))
+    carts = Lookup(latest.select("cart_id"), ["cart_id"])
+    rewritten = tx.update(MAIN, carts, lambda stored: merge(stored, latest))
 
     _, deliveries, sizes = concurrently(
         tx.spark,
         partial(require_key, rewritten, "cart_id"),
-        summarize(carts, staging_rows=F.zeroifnull(F.sum("copies")), inserted_or_updated_rows=F.count("cart_id")).first,
+        summarize(reduced, staging_rows=F.zeroifnull(F.sum("deliveries"))).first,
         row_counts(main_rows_before=earlier_table, main_rows_after=tx.read(MAIN)).first,
     )
     message = f"Merged staging; of two records, the {'newer' if keep_newest else 'staged'} one won."
-    log_step(tx, run_time, MERGED, message, **deliveries.asDict(), **sizes.asDict())
+    log_step(tx, run_time, MERGED, message, inserted_or_updated_rows=carts.size, **deliveries.asDict() | sizes.asDict())
+    return carts

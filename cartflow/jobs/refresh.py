@@ -10,7 +10,6 @@ from cartflow.functions.times import calendar_day
 from cartflow.jobs.bookkeeping import log_step
 from cartflow.jobs.merge import merge_into_main
 from cartflow.operators.aggregate import stack, summarize
-from cartflow.operators.prefilter import split_by_keys
 from cartflow.plans import summaries
 from cartflow.plans.audits import row_counts
 from cartflow.plans.cleaning import clean, valid, with_load_date
@@ -85,9 +84,9 @@ def merge_and_update_daily_summary(tx: Transaction, staged: DataFrame, run_time:
     adjusted by differences, which keeps its distinct users exact.
     """
     earlier = set(tx.paths(MAIN))
-    merge_into_main(tx, staged, run_time, keep_newest=True)
+    merged_carts = merge_into_main(tx, staged, run_time, keep_newest=True)
     dropped_and_added = read_parquet(tx.spark, sorted(earlier ^ set(tx.paths(MAIN))), MAIN.columns)
-    both_states = split_by_keys(dropped_and_added, staged.select("cart_id")).candidates
+    both_states = merged_carts.narrow(dropped_and_added)
     states = summarize(valid(clean(both_states)), "cart_id", *summaries.DAILY_INPUTS, copies=m.rows())
     dates = sorted(day for (day,) in states.where("copies = 1").select("transaction_date").distinct().collect())
     if dates:

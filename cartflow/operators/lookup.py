@@ -25,14 +25,22 @@ class Lookup:
 
     Up to ``spark.cartflow.broadcastBytes`` it is sent to every executor and the other side is not
     shuffled at all. A larger table is joined by shuffle, with hot keys kept out of that shuffle.
+    A table that is a fixed share of the other side is never worth sending; without ``may_broadcast``
+    it is only counted, and gets the same plan at every size.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], may_broadcast: bool = True):
         self.table = checkpoint(table)
         self.keys = list(keys)
         self.values = [name for name in table.columns if name not in keys]
-        self.size, bytes_as_json = self.table.selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))").first()
-        self.is_small = (bytes_as_json or 0) <= broadcast_limit(table.sparkSession)
+        measure = "sum(octet_length(to_json(struct(*))))" if may_broadcast else "0"
+        self.size, bytes_as_json = self.table.selectExpr("count(*)", measure).first()
+        self.is_small = may_broadcast and (bytes_as_json or 0) <= broadcast_limit(table.sparkSession)
+
+    @classmethod
+    def of_keys(cls, rows: DataFrame, *keys: str) -> "Lookup":
+        """The distinct keys of some rows, to find other rows by."""
+        return cls(rows.select(*keys).distinct(), keys)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to the table on its keys: 'left', 'inner', 'left_semi' or 'left_anti'.
@@ -49,13 +57,20 @@ class Lookup:
         hot = rows.where(is_hot).join(F.broadcast(self.table.where(is_hot)), self.keys, how)
         return rows.where(~is_hot).join(shuffled, self.keys, how).unionByName(hot)
 
-    def match_elements(self, rows: DataFrame, array: str, keys_of: KeysOf, output: str) -> DataFrame:
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """At least the matching ``rows``, without a shuffle: just those for a small table, and all for a large one."""
+        return self.join(rows, "left_semi") if self.is_small else rows
+
+    def match_elements(
+        self, rows: DataFrame, array: str, keys_of: KeysOf, output: str, in_place: bool = True
+    ) -> DataFrame:
         """Look up each element of the column ``array`` by the key values that ``keys_of`` gives for it.
 
         Every row stays and gains ``output``: an array with a struct (element, match) for each
         element that the table lists, in no particular order. It is empty, never null, without any.
+        A table that grows with the data should not be searched ``in_place``, even while it is small.
         """
-        method = self._match_in_place if self.is_small else self._match_by_join
+        method = self._match_in_place if in_place and self.is_small else self._match_by_join
         return method(rows, array, keys_of, output).withColumn(output, F.coalesce(output, F.array()))
 
     def _typed(self, parts: Iterable[Column]) -> list[Column]:

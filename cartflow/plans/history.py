@@ -9,7 +9,7 @@ from cartflow.functions import measures as m
 from cartflow.functions.rules import first_match
 from cartflow.functions.times import interval, whole_minutes
 from cartflow.operators.aggregate import greatest_per_key, named, stack, summarize
-from cartflow.operators.prefilter import split_by_keys
+from cartflow.operators.lookup import Lookup
 from cartflow.operators.running import max_before, min_after, sum_before, with_running
 from cartflow.plans.merging import RECENCY, as_staged
 from cartflow.schemas import MONEY_TOTAL, STAGING
@@ -38,7 +38,7 @@ def cart_id_collisions(staged: DataFrame, main: DataFrame) -> DataFrame:
     """
     pooled, ranking = _pooled(staged, main, "user_id"), _recency_through("cart_value")
     shared = summarize(pooled, "cart_id", is_shared=F.min("user_id") < F.max("user_id")).where("is_shared")
-    suspects = split_by_keys(pooled, shared.select("cart_id")).candidates
+    suspects = Lookup(shared.select("cart_id"), ["cart_id"]).narrow(pooled)
     per_user = greatest_per_key(suspects, ["cart_id", "user_id"], ranking, in_main=F.max("in_main"))
     survivor = F.max(F.struct(*ranking))
     return summarize(

@@ -16,7 +16,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.operators.prefilter import matching, split_by_keys
+from cartflow.functions.times import calendar_day
+from cartflow.operators.lookup import Lookup
 from cartflow.schemas import Columns, Table, conform, ddl
 from cartflow.sources.paths import HadoopPath
 
@@ -92,19 +93,22 @@ class Snapshot:
 
     def periods_of(self, table: Table, rows: DataFrame) -> list[str]:
         """The periods of a table that ``rows`` belong to."""
-        return [period for (period,) in rows.select(self._period(table)).distinct().collect()]
+        return [period for (period,) in rows.select(self.period(table)).distinct().collect()]
 
-    def periods_since(self, table: Table, rows: DataFrame) -> list[str]:
-        """A table's periods from the earliest one that ``rows`` belong to; none without rows."""
-        first = min(self.periods_of(table, rows), default=None)
-        return [period for period in self.folders(table) if first and period >= first]
+    def periods_spanned(self, table: Table, spans: DataFrame) -> list[str]:
+        """A table's periods that overlap any of the ``spans``, whose two columns are a first and a last time."""
+        days = (F.least(F.col(name).cast("date"), calendar_day(date.max)) for name in ("first", "last"))
+        names = (day.cast("string").substr(1, self._period_length) for day in days)
+        ranges = spans.toDF("first", "last").select(*names).distinct().collect() if self.folders(table) else []
+        return [period for period in self.folders(table) if any(first <= period <= last for first, last in ranges)]
 
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
         for name, table in self.tables().items():
             self.read(table).createOrReplaceTempView(name)
 
-    def _period(self, table: Table) -> Column:
+    def period(self, table: Table) -> Column:
+        """The period that a row of a table belongs to."""
         return F.coalesce(_day(table).cast("string").substr(1, self._period_length), F.lit(UNDATED))
 
     def _resolve(self, folders: Folders) -> list[str]:
@@ -148,25 +152,34 @@ class Transaction(Snapshot):
         """Add ``rows`` to a table and return them as stored."""
         return self.replace(table, rows, periods=(), rebalance=rebalance)
 
-    def update(self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def update(
+        self,
+        table: Table,
+        keys: Lookup,
+        change: Callable[[DataFrame], DataFrame],
+        within: Collection[str] | None = None,
+    ) -> DataFrame:
         """Put the stored rows that match ``keys`` through ``change``, and return all that was rewritten.
 
-        Only the periods that hold such a row are read in full, and most of their other rows go from
-        scan to write without a shuffle. ``change`` is given the few that do not, and must keep them.
+        They are looked for in the key columns of the periods ``within``, or of all, and only the
+        periods that hold one are read in full. With few keys, the other rows of these periods go
+        from scan to write without a shuffle. With many, ``change`` gets them too and must keep them.
         """
         is_split = self.is_as_declared(table)
         periods = list(self.folders(table))
         if periods and is_split:
-            periods = self.periods_of(table, matching(self.read(table), keys))
-        candidates, others = split_by_keys(self.read(table, periods), keys)
-        changed = conform(change(candidates), table.columns)
-        rows = others.unionByName(_rebalanced(table, changed) if is_split else changed)
+            periods = self.periods_of(table, keys.join(self.read(table, within), "left_semi"))
+        stored = self.read(table, periods)
+        changed = conform(change(keys.narrow(stored)), table.columns)
+        rows = _rebalanced(table, changed) if is_split else changed
+        if keys.is_small:
+            rows = keys.join(stored, "left_anti").unionByName(rows)
         return self.replace(table, rows, periods, rebalance=not is_split)
 
-    def replace_keys(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
+    def replace_keys(self, table: Table, keys: Lookup, rows: DataFrame, within: Collection[str] | None = None) -> None:
         """Put ``rows`` in place of the stored rows that match ``keys``."""
         new_rows = conform(rows, table.columns)
-        self.update(table, keys, lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(new_rows))
+        self.update(table, keys, lambda stored: keys.join(stored, "left_anti").unionByName(new_rows), within)
 
     def _record(self, table: Table, folders: Folders) -> None:
         self._tables[table.name] = {"columns": table.columns, "time": table.time, "folders": folders}
@@ -178,7 +191,7 @@ class Transaction(Snapshot):
             rows.write.parquet(path)
             return {UNDATED: [folder]}
         arranged = _rebalanced(table, rows) if rebalance else rows
-        arranged.withColumn("period", self._period(table)).write.partitionBy("period").parquet(path)
+        arranged.withColumn("period", self.period(table)).write.partitionBy("period").parquet(path)
         names = HadoopPath(self.spark, path).names("period=*")
         return {name.removeprefix("period="): [f"{folder}/{name}"] for name in names}
 

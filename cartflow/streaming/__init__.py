@@ -3,5 +3,6 @@
 Records come weeks late and are delivered again at any time, and none may be dropped. No watermark
 could ever expire their state, so these jobs keep it in warehouse tables rather than in Spark's
 state store. A batch is first reduced with an ordinary aggregation, which absorbs hot keys, and
-then reads only the periods of the state that it can affect.
+then writes only the periods of the state that it changes. Where state is kept per cart, a batch
+has to find its carts in the id column of all periods; everything else is read by period too.
 """

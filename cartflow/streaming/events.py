@@ -10,7 +10,7 @@ from cartflow.functions import measures as m
 from cartflow.functions import rules
 from cartflow.functions.times import start_of_slot
 from cartflow.operators.aggregate import stack, summarize
-from cartflow.operators.prefilter import split_by_keys
+from cartflow.operators.lookup import Lookup
 from cartflow.plans.merging import with_cart_id
 from cartflow.schemas import MONEY, MONEY_TOTAL, RECORD, Table, conform
 from cartflow.sources.exports import LOSSLESS_JSON
@@ -66,9 +66,9 @@ def _append_unseen(tx: Transaction, table: Table, events: DataFrame) -> DataFram
     """Append the events that the table lacks, each once, and return them.
 
     A repeat has the time and the cart of its original, so only the batch's periods are read, and
-    only its carts' ids are shuffled. Copies collapse before that shuffle.
+    for a small batch only its own carts' ids are shuffled. Copies collapse before that shuffle.
     """
     stored = tx.read(table, tx.periods_of(table, events))
-    seen = split_by_keys(stored, events.select("cart_id")).candidates.select("event_id")
+    seen = Lookup.of_keys(events, "cart_id").narrow(stored).select("event_id")
     distinct = conform(events, table.columns).dropDuplicates(["event_id"])
     return tx.append(table, distinct.join(seen.hint("merge"), "event_id", "left_anti"))

@@ -3,6 +3,9 @@
 A late event can move a cart's first abandonment anywhere into the past, so its purchases cannot
 be forgotten. But a span of 24 hours is the end of one calendar day and the start of the next, so
 the first and last purchase of each day decide it. That keeps the state of a stuck cart small.
+
+A batch looks its carts up in one narrow table. Of the stored days and reminders, it reads only the
+periods that a new, moved or cancelled reminder spans.
 """
 
 from datetime import datetime, timedelta
@@ -13,19 +16,23 @@ from pyspark.sql import functions as F
 from cartflow.functions.rules import is_abandoned
 from cartflow.functions.times import interval, wall_clock
 from cartflow.operators.aggregate import named, summarize
-from cartflow.operators.prefilter import matching
+from cartflow.operators.lookup import Lookup
 from cartflow.schemas import MONEY, Table
+from cartflow.session import checkpoint
 from cartflow.sources.warehouse import Snapshot, Transaction
 
 FIELDS = ("cart_id", "event_timestamp", "abandoned", "potential_revenue")
 WAIT = timedelta(hours=24)
+ABANDONMENT = f"struct<time:timestamp_ntz,negated_value:{MONEY}>"
 
+# A cart gets a further row here only when a late event moves its first abandonment.
+FIRST_ABANDONMENTS = Table("first_abandonments", {"cart_id": "bigint", "abandonment": ABANDONMENT}, "abandonment.time")
 CART_DAYS = Table(
     "cart_days",
     {
         "cart_id": "bigint",
         "day": "date",
-        "abandonment": f"struct<time:timestamp_ntz,negated_value:{MONEY}>",
+        "abandonment": ABANDONMENT,
         "first_purchase": "timestamp_ntz",
         "last_purchase": "timestamp_ntz",
     },
@@ -51,8 +58,21 @@ def update_reminders(tx: Transaction, staged: DataFrame) -> None:
             last_purchase=F.when(~abandoned, time),
         ),
     )
-    carts = tx.append(CART_DAYS, _per_day(events)).select("cart_id")
-    tx.replace_keys(REMINDERS, carts, _reminders(_per_day(matching(tx.read(CART_DAYS), carts))))
+    if tx.create(FIRST_ABANDONMENTS) and tx.folders(CART_DAYS):
+        tx.append(FIRST_ABANDONMENTS, _first_abandonments(tx.read(CART_DAYS)))
+    days = tx.append(CART_DAYS, _per_day(events))
+    known = Lookup.of_keys(days, "cart_id").narrow(tx.read(FIRST_ABANDONMENTS))
+    earlier = checkpoint(_first_abandonments(known))
+
+    compared = _first_abandonments(days).join(earlier.toDF("cart_id", "earlier"), "cart_id", "left")
+    moved = tx.append(FIRST_ABANDONMENTS, compared.where("earlier IS NULL OR abandonment < earlier"))
+    new = _reminders(moved)
+    spanned = tx.read(CART_DAYS, tx.periods_spanned(CART_DAYS, new.select("abandoned_at", "due_at")))
+    standing = new.join(_cancelled(new, spanned), "cart_id", "left_anti")
+
+    old = _reminders(earlier)
+    outdated = Lookup.of_keys(old.join(moved, "cart_id", "left_semi").union(_cancelled(old, days)), "cart_id", "due_at")
+    tx.replace_keys(REMINDERS, outdated, standing, within=tx.periods_of(REMINDERS, outdated.table))
 
 
 def due_reminders(snapshot: Snapshot, now: datetime) -> DataFrame:
@@ -71,15 +91,19 @@ def _per_day(rows: DataFrame) -> DataFrame:
     )
 
 
-def _reminders(cart_days: DataFrame) -> DataFrame:
-    first = F.min("abandonment")
-    carts = summarize(
-        cart_days,
-        "cart_id",
-        abandoned_at=first["time"],
-        due_at=first["time"] + interval(WAIT),
-        value_at_stake=-first["negated_value"],
-        purchases=F.concat(F.collect_list("first_purchase"), F.collect_list("last_purchase")),
-    )
-    is_cancelled = F.exists("purchases", lambda time: time.between(F.col("abandoned_at"), F.col("due_at")))
-    return carts.where(F.col("abandoned_at").isNotNull() & ~is_cancelled)
+def _first_abandonments(rows: DataFrame) -> DataFrame:
+    return summarize(rows.dropna(subset="abandonment"), "cart_id", abandonment=F.min("abandonment"))
+
+
+def _reminders(first_abandonments: DataFrame) -> DataFrame:
+    time, value = F.col("abandonment.time"), -F.col("abandonment.negated_value")
+    figures = named(abandoned_at=time, due_at=time + interval(WAIT), value_at_stake=value)
+    return first_abandonments.select("cart_id", *figures)
+
+
+def _cancelled(reminders: DataFrame, cart_days: DataFrame) -> DataFrame:
+    """The reminders with a purchase in their span. Each meets only the two days that this span touches."""
+    on_days = reminders.withColumn("day", F.expr("explode(array(date(abandoned_at), date(due_at)))"))
+    purchases = cart_days.dropna(subset="first_purchase").drop("abandonment")
+    in_span = "first_purchase BETWEEN abandoned_at AND due_at OR last_purchase BETWEEN abandoned_at AND due_at"
+    return on_days.join(purchases, ["cart_id", "day"]).where(in_span).select(*reminders.columns)

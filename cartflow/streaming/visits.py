@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from cartflow.functions.rules import is_abandoned
 from cartflow.functions.times import interval, start_of_slot
 from cartflow.operators.aggregate import stack, summarize
-from cartflow.operators.prefilter import split_by_keys
+from cartflow.operators.lookup import Lookup
 from cartflow.schemas import Table
 from cartflow.session import checkpoint
 from cartflow.sources.warehouse import Transaction
 
 FIELDS = ("user_id", "cart_id", "event_timestamp", "abandoned")
 MAX_PAUSE = timedelta(minutes=30)
+# Under this name the stream notes a bound on the seconds of any stored visit.
+LONGEST_VISIT = "longest_visit_seconds"
 
 SPAN = {"visit_start": "timestamp_ntz", "visit_end": "timestamp_ntz"}
 VISITS = Table(
@@ -39,7 +41,7 @@ def _slot(time: str) -> Column:
 
 
 def update_visits(tx: Transaction, staged: DataFrame) -> None:
-    """Work a batch into the stored visits. Only the visits that it touches have their carts recounted."""
+    """Work a batch into the stored visits. Only the periods of the visits that it touches are written again."""
     events = staged.dropna(subset=["user_id", "cart_id", "event_timestamp"])
     activity = tx.append(
         ACTIVITY,
@@ -53,35 +55,49 @@ def update_visits(tx: Transaction, staged: DataFrame) -> None:
             purchased=F.bool_or(~is_abandoned()),
         ),
     )
-    # A stored visit is in reach if it ends at most one pause before a new event.
-    periods = tx.periods_since(VISITS, activity.withColumn("visit_end", F.col("visit_start") - interval(MAX_PAUSE)))
-    slots = summarize(activity, "user_id", "slot", **_covering()).drop("slot")
-    of_active_users, of_others = split_by_keys(tx.read(VISITS, periods), activity.select("user_id"))
-    visits = checkpoint(_join_spans(stack([of_active_users, slots])))
-    is_touched = F.col("carts").isNull()
-    recounted = _count_carts(tx, visits.where(is_touched))
-    tx.replace(VISITS, stack([of_others, visits.where(~is_touched), recounted]), periods)
+    slots = checkpoint(summarize(activity, "user_id", "slot", **_covering()).drop("slot"))
+    # A stored visit in reach of an event ends at most a pause before it, or a pause and its own length after it.
+    pause, longest = interval(MAX_PAUSE), interval(timedelta(seconds=_longest_visit(tx)))
+    ends_in_reach = slots.select(F.col("visit_start") - pause, F.col("visit_end") + pause + longest)
+    periods = tx.periods_spanned(VISITS, ends_in_reach)
+    stored = Lookup.of_keys(slots, "user_id").narrow(tx.read(VISITS, periods))
+
+    touched = checkpoint(_touched_visits(stack([stored, slots])))
+    replaced = touched.select("user_id", F.explode("replaced_ends").alias("visit_end"))
+    recounted = _count_carts(tx, touched.drop("replaced_ends"))
+    tx.replace_keys(VISITS, Lookup(replaced, replaced.columns), recounted, periods)
+    tx.progress[LONGEST_VISIT] = max(_longest_visit(tx), _longest_of(touched))
+
+
+def _longest_visit(tx: Transaction) -> int:
+    return tx.progress[LONGEST_VISIT] if LONGEST_VISIT in tx.progress else _longest_of(tx.read(VISITS))
+
+
+def _longest_of(visits: DataFrame) -> int:
+    return visits.selectExpr("coalesce(max(bigint(visit_end - visit_start)), 0) + 1").first()[0]
 
 
 def _covering() -> dict[str, Column]:
     return {"visit_start": F.min("visit_start"), "visit_end": F.max("visit_end"), "purchased": F.bool_or("purchased")}
 
 
-def _join_spans(spans: DataFrame) -> DataFrame:
-    """Join each user's spans across short pauses. ``carts`` is null where a new span takes part."""
+def _touched_visits(spans: DataFrame) -> DataFrame:
+    """Join each user's spans across short pauses, and keep those with a new span, which has no ``carts`` yet."""
     in_order = Window.partitionBy("user_id").orderBy("visit_start", "visit_end")
     reached = F.max("visit_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     numbered = spans.withColumn("follows_pause", F.col("visit_start") > reached + interval(MAX_PAUSE)).withColumn(
         "visit", F.count_if("follows_pause").over(in_order)
     )
-    carts = F.when(F.bool_and(F.col("carts").isNotNull()), F.max("carts"))
-    return summarize(numbered, "user_id", "visit", **_covering(), carts=carts).drop("visit")
+    is_stored = F.col("carts").isNotNull()
+    replaced_ends = F.collect_list(F.when(is_stored, F.col("visit_end")))
+    measures = _covering() | {"replaced_ends": replaced_ends, "is_new": F.some(~is_stored)}
+    visits = summarize(numbered, "user_id", "visit", **measures)
+    return visits.where("is_new").drop("visit", "is_new")
 
 
 def _count_carts(tx: Transaction, visits: DataFrame) -> DataFrame:
-    periods = tx.periods_since(ACTIVITY, visits.withColumn("slot", F.col("visit_start")))
+    periods = tx.periods_spanned(ACTIVITY, visits.select(*SPAN))
     activity = tx.read(ACTIVITY, periods).select("user_id", "slot", "cart_id")
     slots = F.sequence(_slot("visit_start"), _slot("visit_end"), interval(MAX_PAUSE))
-    visit_slots, keys = visits.withColumn("slot", F.explode(slots)), ["user_id", "slot"]
-    during_visits = split_by_keys(activity, visit_slots.select(keys)).candidates.join(visit_slots.hint("merge"), keys)
+    during_visits = Lookup(visits.withColumn("slot", F.explode(slots)), ["user_id", "slot"]).join(activity, "inner")
     return summarize(during_visits, "user_id", *SPAN, "purchased", carts=F.count_distinct("cart_id"))

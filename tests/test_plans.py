@@ -4,11 +4,13 @@ import re
 
 import pytest
 
-from cartflow.operators.prefilter import split_by_keys
+from cartflow.jobs.merge import merge_into_main
+from cartflow.operators.lookup import BROADCAST_SETTING
 from cartflow.plans.reports import DASHBOARD_REPORTS
 from cartflow.queries.catalog import all_queries
-from cartflow.sources.tables import read_table
-from tests.support import plan_of
+from cartflow.schemas import MAIN
+from cartflow.sources.warehouse import Transaction
+from tests.support import at, cart, plan_of, staged, store_carts
 
 # The JVM interprets longer methods forever instead of compiling them.
 MAX_COMPILED_BYTES = 8000
@@ -43,10 +45,29 @@ def test_copies_of_a_cart_collapse_before_the_only_shuffle(explain):
     assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_max")
 
 
-def test_rows_that_no_key_concerns_are_not_shuffled(spark, data_dir):
-    main, staged = (read_table(spark, data_dir, name) for name in ("main_cart_events", "cart_events"))
-    plan = plan_of(split_by_keys(main, staged.select("cart_id")).others, "simple")
-    assert "Exchange" not in plan.partition("BroadcastExchange")[0]
+@pytest.mark.parametrize(("broadcast_bytes", "scans"), [(10**6, 2), (0, 1)])
+def test_a_merge_reads_staging_once_and_shuffles_little(warehouse, configure, monkeypatch, broadcast_bytes, scans):
+    """A small batch splits the stored carts by broadcast. A large one scans them once, for a single join."""
+    configure(BROADCAST_SETTING, broadcast_bytes)
+    store_carts(warehouse, cart(1), cart(2))
+    passes, plans, write = warehouse.spark.sparkContext.accumulator(0), {}, Transaction._write
+
+    def counted(batches):
+        for batch in batches:
+            passes.add(len(batch))
+            yield batch
+
+    def explained(tx, table, rows, rebalance):
+        plans[table.name] = plan_of(rows, "simple")
+        return write(tx, table, rows, rebalance)
+
+    monkeypatch.setattr(Transaction, "_write", explained)
+    batch = staged(warehouse.spark, cart(2))
+    with warehouse.transaction() as tx:
+        merge_into_main(tx, batch.mapInArrow(counted, batch.schema), at("2025-07-01"))
+    plan = plans[MAIN.name]
+    assert (passes.value, plan.count("FileScan"), plan.count("FullOuter")) == (1, scans, 1)
+    assert ("hashpartitioning" in plan.partition("FileScan")[0]) == (broadcast_bytes == 0)
 
 
 @pytest.mark.parametrize("name", ["batch_file_check", "payload_products", "payload_cart_lines"])

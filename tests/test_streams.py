@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cartflow.schemas import DELIVERED_RECORD, MAIN, MERGED, RUN_LOG, ddl
-from cartflow.sources.batches import stream_batch_files
+from cartflow.sources import warehouse as stored
 from cartflow.sources.tables import stream_folder
 from cartflow.streaming import events, loading, reminders, runner, visits
 from tests.support import at, cart, land, staged, values
@@ -42,11 +42,11 @@ def test_a_batch_replayed_after_a_crash_counts_once(spark, warehouse, tmp_path,
     assert logged == [(MERGED, 1, 1), (MERGED, 1, 2)]
 
 
-def test_each_file_is_ingested_once_however_old_it_is(spark, warehouse, tmp_path):
+def test_each_file_is_ingested_once_however_old_it_is(warehouse, tmp_path):
     landing = tmp_path / "landing"
 
     def consume():
-        runner.consume(stream_batch_files(spark, str(landing)), warehouse, "ingest", loading.ingest_files)
+        runner.consume_batch_files(str(landing), warehouse, "ingest", loading.ingest_files)
 
     land(landing, "enriched_carts_2.json", [{"cart_id": 2}, {"cart_id": None}])
     consume()
@@ -63,6 +63,42 @@ def test_each_file_is_ingested_once_however_old_it_is(spark, warehouse, tmp_path
     assert values(warehouse.read(loading.INGEST_REJECTS), "file_path") == ["enriched_carts_3.json"]
 
 
+def test_a_running_file_stream_finds_files_that_land_later(warehouse, tmp_path):
+    landing, seen = tmp_path / "landing", []
+
+    def step(tx, files):
+        seen.append(values(files, "file_path"))
+        if len(seen) == 2:
+            raise RuntimeError("made-up stop")
+        land(landing, "enriched_carts_2.json", [])
+
+    land(landing, "enriched_carts_1.json", [])
+    with pytest.raises(StreamingQueryException, match="made-up stop"):
+        runner.consume_batch_files(str(landing), warehouse, "ingest", step, every="1 second")
+    assert seen == [["enriched_carts_1.json"], ["enriched_carts_2.json"]]
+
+
+@pytest.mark.parametrize(
+    ("step", "table"), [(visits.update_visits, visits.VISITS), (reminders.update_reminders, reminders.REMINDERS)]
+)
+def test_a_late_row_neither_reads_nor_rewrites_later_months(warehouse, monkeypatch, step, table):
+    feed(warehouse, step, *(cart(month, f"2025-0{month}-15 10:00", abandoned=True) for month in range(1, 7)))
+    before, read, read_parquet = warehouse.snapshot().folders(table), [], stored.read_parquet
+    monkeypatch.setattr(stored, "read_parquet", lambda *given: read.extend(given[1]) or read_parquet(*given))
+    feed(warehouse, step, cart(1, "2025-01-15 09:50", abandoned=True))
+    after = warehouse.snapshot().folders(table)
+    assert [month for month in after if after[month] != before[month]] == ["2025-01"]
+    assert {path[-7:] for path in read if reminders.FIRST_ABANDONMENTS.name not in path} == {"2025-01"}
+    assert warehouse.read(table).count() == 6
+
+
+def test_a_late_event_finds_a_visit_that_ends_months_later(warehouse):
+    start = at("2025-01-31 12:00")
+    feed(warehouse, visits.update_visits, *(cart(1, start + n * visits.MAX_PAUSE) for n in range(2000)))
+    feed(warehouse, visits.update_visits, cart(2, start - visits.MAX_PAUSE))
+    assert values(warehouse.read(visits.VISITS), "visit_start", "carts") == [(start - visits.MAX_PAUSE, 2)]
+
+
 def test_a_long_running_stream_keeps_its_folders_few(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "MAX_FOLDERS_PER_PERIOD", 2)
     inbox = str(tmp_path / "inbox")

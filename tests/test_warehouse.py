@@ -7,6 +7,7 @@ import pytest
 from cartflow.jobs import bookkeeping, tables
 from cartflow.jobs.merge import merge_into_main
 from cartflow.operators.assertions import DataError
+from cartflow.operators.lookup import Lookup
 from cartflow.schemas import MAIN, RECORD, RUN_LOG, STANDARD_TABLES, Table
 from cartflow.sources.tables import read_table
 from cartflow.sources.warehouse import ConcurrentWriteError, Warehouse
@@ -56,7 +57,7 @@ def test_replacing_keys_leaves_other_periods_in_place(spark, tmp_path, period, j
         (january_folder,) = tx.folders(NOTES)[january]
     with Warehouse(spark, str(tmp_path)).transaction() as tx:
         moved = notes(spark, (2, "2025-01-31"))
-        tx.replace_keys(NOTES, moved.select("id"), moved)
+        tx.replace_keys(NOTES, Lookup.of_keys(moved, "id"), moved)
     assert tx.folders(NOTES)[january][0] == january_folder
     assert values(tx.read(NOTES, [january]), "id") == [1, 2]
     assert values(tx.read(NOTES), "id") == [1, 2, 3, 4]
