@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartflow.operators.aggregate import named, summarize
-from cartflow.operators.calendar import fill_calendar
 from cartflow.plans.cleaning import valid
 
 # Two of each weekday are the least that tells the trend from the weekday levels.
 MIN_HISTORY_DAYS = 14
+WEEK = 7
 
 
 def daily_revenue_forecast(cleaned: DataFrame, horizon_days: int = 14) -> DataFrame:
@@ -16,35 +16,46 @@ def daily_revenue_forecast(cleaned: DataFrame, horizon_days: int = 14) -> DataFr
 
     The latest day with carts may be incomplete, so it is the first one forecast and not part of
     the history. The least-squares fit needs no solver: once each weekday's mean is taken out, the
-    slope is that of a simple regression.
+    slope is that of a simple regression. Nor does it need the days without carts: they add nothing
+    to the sums of revenue, and the sums over day numbers have closed forms.
     """
     daily = summarize(
         valid(cleaned), "category_group", "transaction_date", won=F.sum("revenue"), lost=F.sum("potential_revenue")
     )
-    days = fill_calendar(daily, "transaction_date", ["category_group"], extra_days=horizon_days - 1)
-    day_number, history_days = F.datediff("transaction_date", "first_day"), F.datediff("last_day", "first_day")
-    is_history = day_number < history_days
-
-    def mean(value: Column, *within: str) -> Column:
-        return F.avg(F.when(is_history, value.cast("double"))).over(Window.partitionBy("category_group", *within))
-
-    def fitted(value: Column) -> Column:
-        offset = F.col("offset")
-        return mean(value, "weekday") + offset * mean(offset * value) / mean(offset * offset)
-
-    return (
-        days.where(history_days >= MIN_HISTORY_DAYS)
-        .withColumn("weekday", day_number % 7)
-        .withColumn("offset", day_number - mean(day_number, "weekday"))
-        .withColumns({"won": fitted(F.col("won")), "lost": fitted(F.col("lost"))})
-        .where(~is_history)
-        .select(
-            "category_group",
-            *named(
-                forecast_date=F.col("transaction_date"),
-                history_days=history_days,
-                forecast_revenue=F.col("won"),
-                forecast_lost_revenue=F.col("lost"),
-            ),
-        )
+    first_day, last_day = (bound("transaction_date").over(Window.partitionBy()) for bound in (F.min, F.max))
+    day, history_days = F.col("day"), F.col("history_days")
+    numbered = daily.withColumns(
+        {
+            "first_day": first_day,
+            "day": F.datediff("transaction_date", first_day),
+            "history_days": F.datediff(last_day, first_day),
+        }
+    )
+
+    def weeks(number: Column) -> Column:
+        """How often the history has the weekday of a day number."""
+        return F.floor((history_days - 1 - number % WEEK) / WEEK) + 1.0
+
+    offset = day - day % WEEK - WEEK * (weeks(day) - 1) / 2
+    squared_offsets = sum(WEEK**2 * (weeks(F.lit(n)) ** 3 - weeks(F.lit(n))) / 12 for n in range(WEEK))
+
+    def sums(name: str) -> Column:
+        value = F.when(day < history_days, F.col(name)).otherwise(0)
+        by_weekday = (F.sum(F.when(day % WEEK == n, value).otherwise(0)).cast("double") for n in range(WEEK))
+        return F.struct(*named(by_weekday=F.array(*by_weekday), by_offset=F.sum(offset * value)))
+
+    def fitted(name: str) -> Column:
+        level = F.col(name)["by_weekday"][day % WEEK] / weeks(day)
+        return level + offset * F.col(name)["by_offset"] / squared_offsets
+
+    long_enough = numbered.where(history_days >= MIN_HISTORY_DAYS)
+    fits = summarize(long_enough, "category_group", "first_day", history_days, won=sums("won"), lost=sums("lost"))
+    return fits.withColumn("day", F.explode(F.sequence(history_days, history_days + horizon_days - 1))).select(
+        "category_group",
+        *named(
+            forecast_date=F.col("first_day") + day,
+            history_days=history_days,
+            forecast_revenue=fitted("won"),
+            forecast_lost_revenue=fitted("lost"),
+        ),
     )

@@ -1,28 +1,32 @@
-"""Turning daily figures into series without gaps."""
+"""Turning daily figures into series without gaps.
 
-from collections.abc import Sequence
+Windows run over the days that have data. The days between them, which a single stray date can
+make millions, are added last and spread over the cluster.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartflow.operators.aggregate import summarize
+from cartflow.operators.skew import shuffle_partitions
 
+DAYS_AT_ONCE = 1024
 
-def fill_calendar(daily: DataFrame, day: str, keys: Sequence[str] = (), extra_days: int = 0) -> DataFrame:
-    """A row per key and day, from the first date of any key to ``extra_days`` after the last one.
-
-    ``daily`` has at most one row per key and day, so a series is as long as the calendar and no
-    longer. Its figures are 0 on the added days. The span comes along as first_day and last_day.
-    """
-    figures = [name for name in daily.columns if name not in (day, *keys)]
-    all_keys = Window.partitionBy()
-    series = summarize(
-        daily,
-        *keys,
-        by_day=F.map_from_entries(F.collect_list(F.struct(day, F.struct(*figures)))),
-        first_day=F.min(F.min(day)).over(all_keys),
-        last_day=F.max(F.max(day)).over(all_keys),
-    )
-    days = series.withColumn(day, F.explode(F.sequence("first_day", F.col("last_day") + extra_days)))
-    filled = (F.zeroifnull(F.col("by_day")[F.col(day)][name]).alias(name) for name in figures)
-    return days.select(*keys, day, *filled, "first_day", "last_day")
+
+def pad_calendar(daily: DataFrame, day: str, days: int) -> DataFrame:
+    """Add the ``days`` after each date, up to the last one, with every figure 0. Rows of one date are added up."""
+    last_day = F.max(day).over(Window.partitionBy())
+    ends = daily.withColumn("_until", F.least(F.col(day) + days, last_day))
+    spread = ends.withColumn("_day", F.explode(F.sequence(day, "_until")))
+    is_own = F.col("_day") == F.col(day)
+    figures = {name: F.zeroifnull(F.sum(F.when(is_own, F.col(name)))) for name in daily.columns if name != day}
+    return summarize(spread, F.col("_day").alias(day), **figures)
+
+
+def repeat_until_next(daily: DataFrame, day: str) -> DataFrame:
+    """Give every date that ``daily`` skips a copy of the row before it."""
+    until = F.coalesce(F.lead(day).over(Window.orderBy(day)) - 1, day)
+    firsts = F.sequence(day, "_until", F.expr(f"INTERVAL {DAYS_AT_ONCE} DAYS"))
+    stretches = daily.withColumn("_until", until).withColumn(day, F.explode(firsts))
+    days = F.sequence(day, F.least("_until", F.col(day) + (DAYS_AT_ONCE - 1)))
+    return stretches.repartition(shuffle_partitions(daily), day).withColumn(day, F.explode(days)).drop("_until")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.functions import measures as m
-from cartflow.operators.aggregate import stack, summarize
+from cartflow.operators.aggregate import named, stack, summarize
 from cartflow.operators.lookup import Lookup
 from cartflow.session import checkpoint
 
@@ -24,36 +24,38 @@ def frequent_pairs(baskets: DataFrame, min_baskets: int) -> DataFrame:
     Each comes with ``baskets`` and ``flagged_baskets``, and with ``baskets_a`` and ``baskets_b``,
     the counts of its two items alone. ``baskets`` is read several times; checkpoint it first.
 
-    Pairs are counted inside the task that holds the basket, so only counts are shuffled. Large
-    baskets first lose their rare items. The very largest, fewer than ``min_baskets``, are never
-    expanded: a frequent pair must occur in some other basket too, so they are only asked whether
-    they hold the pairs found there. Any remaining large baskets are spread over the cluster in tiles.
+    Pairs are counted inside the task that holds the basket, so only counts are shuffled. A pair can
+    be frequent through large baskets alone only if both its items are in ``min_baskets`` of them.
+    So only such items are expanded, in tiles; for the others, large baskets are just asked whether
+    they hold the pairs found in small ones. The very largest, fewer than ``min_baskets``, are never
+    expanded at all, since a frequent pair must occur in some other basket too.
     """
     is_large = F.size("items") > TILE_ITEMS
-    largest = baskets.where(is_large).orderBy(F.size("items").desc(), "basket_id").select("basket_id")
-    is_probed = F.col("basket_id").isin([row[0] for row in largest.take(min(min_baskets - 1, MAX_PROBED_BASKETS))])
+    by_size = baskets.where(is_large).orderBy(F.size("items").desc(), "basket_id").select("basket_id")
+    most_probed = min(min_baskets - 1, MAX_PROBED_BASKETS)
+    largest = [row[0] for row in by_size.take(most_probed + 1)]
+    is_probed = F.col("basket_id").isin(largest[:most_probed])
 
-    occurrences = baskets.selectExpr("basket_id", "flagged", "size(items) AS size", "explode(items) AS item")
+    occurrences = baskets.select("basket_id", "flagged", is_large.alias("is_large"), F.explode("items").alias("item"))
     item_counts = summarize(
         occurrences,
         "item",
         item_baskets=m.rows(),
+        is_expanded=F.count_if("is_large") >= min_baskets,
         probed=F.collect_list(F.when(is_probed, F.struct("basket_id", "flagged"))),
     )
     frequent_items = Lookup(item_counts.where(F.col("item_baskets") >= min_baskets), ["item"])
 
-    small = baskets.where(~is_large).select("flagged", F.col("items").alias("left"), F.col("items").alias("right"))
-    large = _tiles(frequent_items.join(occurrences.where((F.col("size") > TILE_ITEMS) & ~is_probed), "left_semi"))
-    co_occurrences = (
-        stack([small, large])
-        .select("flagged", F.explode("left").alias("item_a"), "right")
-        .select("flagged", "item_a", F.explode("right").alias("item_b"))
-        .where("item_a < item_b")
-    )
-    pairs = summarize(co_occurrences, "item_a", "item_b", counted=m.rows(), flagged=F.count_if("flagged"))
+    pairs = _counted_pairs(baskets.where(~is_large).selectExpr("flagged", "items AS left", "items AS right"))
+    if len(largest) > most_probed:
+        in_small = checkpoint(pairs)
+        unprobed = occurrences.where(F.col("is_large") & ~is_probed)
+        in_large = checkpoint(frequent_items.join(unprobed, "inner").drop("probed"))
+        counts = [in_small, _counted_pairs(_tiles(in_large.where("is_expanded"))), _asked_pairs(in_small, in_large)]
+        pairs = summarize(stack(counts), "item_a", "item_b", counted=F.sum("counted"), flagged=F.sum("flagged"))
 
     for side in "ab":
-        pairs = frequent_items.join(pairs.withColumn("item", F.col(f"item_{side}")), "inner")
+        pairs = frequent_items.join(pairs.withColumn("item", F.col(f"item_{side}")), "inner").drop("is_expanded")
         pairs = pairs.withColumnsRenamed({"item_baskets": f"baskets_{side}", "probed": f"probed_{side}"})
     holding_both = F.array_intersect("probed_a", "probed_b")
     return pairs.select(
@@ -66,15 +68,39 @@ def frequent_pairs(baskets: DataFrame, min_baskets: int) -> DataFrame:
     ).where(F.col("baskets") >= min_baskets)
 
 
+def _counted_pairs(tiles: DataFrame) -> DataFrame:
+    co_occurrences = (
+        tiles.select("flagged", F.explode("left").alias("item_a"), "right")
+        .select("flagged", "item_a", F.explode("right").alias("item_b"))
+        .where("item_a < item_b")
+    )
+    return summarize(co_occurrences, "item_a", "item_b", counted=m.rows(), flagged=F.count_if("flagged"))
+
+
+def _asked_pairs(pairs: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """How often the baskets of ``occurrences`` hold those of the pairs that have an item which is not expanded."""
+    partners = pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (item, partner)")
+    held = _held_with_partner(occurrences.where("NOT is_expanded"), partners, occurrences)
+    ends = named(item_a=F.least("item", "partner"), item_b=F.greatest("item", "partner"))
+    each_once = held.where("is_expanded OR item < partner")
+    return summarize(each_once, *ends, counted=m.rows(), flagged=F.count_if("flagged"))
+
+
+def _held_with_partner(asking: DataFrame, partners: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Each asking item with those of its partners that occur in its basket too."""
+    wanted = asking.select("basket_id", "item").join(partners, "item")
+    return wanted.join(occurrences.withColumnRenamed("item", "partner"), ["basket_id", "partner"])
+
+
 def _tiles(occurrences: DataFrame) -> DataFrame:
     """Hash each basket's items into short chunks and bring every two chunks together in a task."""
-    chunks = F.ceil(F.col("size") / TILE_ITEMS)
+    sizes = Lookup(summarize(occurrences, "basket_id", chunks=F.ceil(m.rows() / TILE_ITEMS)), ["basket_id"])
     chunked = summarize(
-        occurrences,
+        sizes.join(occurrences, "inner"),
         "basket_id",
         "flagged",
-        chunks.alias("chunks"),
-        F.pmod(F.xxhash64("item"), chunks).alias("own"),
+        "chunks",
+        F.pmod(F.xxhash64("item"), "chunks").alias("own"),
         items=F.collect_list("item"),
     ).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     left = chunked.selectExpr("basket_id", "own AS tile_row", "other AS tile_column", "items AS left", "flagged")
@@ -91,11 +117,12 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFr
     """
     pairs = frequent_pairs(baskets, min_baskets)
     levels = [checkpoint(pairs.selectExpr("array(item_a) AS prefix", "item_b AS item", "baskets"))]
-    growing = (
-        baskets.where(F.size("items") > 2)
-        .select(F.explode("items").alias("item"), "items")
-        .selectExpr("array(item) AS prefix", "items AS rest")
-    )
+    small = baskets.where(F.size("items").between(3, TILE_ITEMS)).selectExpr("explode(items) AS item", "items AS rest")
+    # The items of a large basket would each carry all of it. They ask for their frequent partners instead.
+    in_large = baskets.where(F.size("items") > TILE_ITEMS).selectExpr("basket_id", "explode(items) AS item")
+    held = _held_with_partner(in_large, levels[0].selectExpr("item AS partner", "prefix[0] AS item"), in_large)
+    large = summarize(held, "basket_id", "item", rest=F.sort_array(F.collect_list("partner")))
+    growing = stack([small, large]).selectExpr("array(item) AS prefix", "rest")
     for _ in range(2, max_size):
         extensions = summarize(levels[-1], "prefix", extensions=F.collect_list("item"))
         branching = Lookup(extensions.where(F.size("extensions") > 1), ["prefix"])

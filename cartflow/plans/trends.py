@@ -11,7 +11,7 @@ from cartflow.functions import measures as m
 from cartflow.functions import times
 from cartflow.functions.numbers import percentage, ratio
 from cartflow.operators.aggregate import named, stack, summarize
-from cartflow.operators.calendar import fill_calendar
+from cartflow.operators.calendar import pad_calendar, repeat_until_next
 from cartflow.plans.cleaning import valid
 
 GAP_WINDOW_DAYS = 7
@@ -31,12 +31,13 @@ def daily_revenue_gap(cleaned: DataFrame) -> DataFrame:
     daily = summarize(
         valid(cleaned), "transaction_date", revenue=m.total("revenue"), revenue_gap=m.total("potential_revenue")
     )
-    days = fill_calendar(daily, "transaction_date").select(*daily.columns)
+    # After a week without carts, every further such day has the same figures.
+    days = pad_calendar(daily, "transaction_date", GAP_WINDOW_DAYS)
     gap = F.col("revenue_gap")
     possible = F.col("revenue") + gap
     in_order = Window.orderBy("transaction_date")
     week = in_order.rowsBetween(1 - GAP_WINDOW_DAYS, 0)
-    return days.withColumns(
+    figures = days.withColumns(
         {
             "possible_revenue": possible,
             "gap_7d": F.sum(gap).over(week),
@@ -44,6 +45,7 @@ def daily_revenue_gap(cleaned: DataFrame) -> DataFrame:
             "cumulative_gap": F.sum(gap).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
         }
     )
+    return repeat_until_next(figures, "transaction_date")
 
 
 def dashboard_cube(cleaned: DataFrame) -> DataFrame:

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from cartflow.operators import itemsets
 from cartflow.operators.assertions import DataError, require_key, require_same_rows
-from cartflow.operators.calendar import fill_calendar
+from cartflow.operators.calendar import pad_calendar, repeat_until_next
 from cartflow.operators.components import connected_components
 from cartflow.operators.lookup import BROADCAST_SETTING, Lookup
-from cartflow.operators.prefilter import BYTES_PER_WORD, matching, split_by_keys
 from cartflow.operators.running import max_before, min_after, sum_before, with_running
 from cartflow.operators.skew import HOT_KEY_SETTING, hot_key_condition
 from cartflow.session import checkpoint
@@ -106,15 +105,11 @@ def test_the_more_partitions_there_are_the_sooner_a_key_is_hot(spark, configure,
     assert values(rows.where(hot_key_condition(rows, ["key"])).distinct(), "key") == hot
 
 
-@pytest.mark.parametrize(("words", "most_candidates"), [(1, 10_000), (200, 1_300), (100_000, 1_005)])
-def test_the_prefilter_loses_no_match_however_small_it_is(spark, configure, words, most_candidates):
-    configure(BROADCAST_SETTING, words * BYTES_PER_WORD)
-    rows, wanted = spark.range(-5_000, 5_000), list(range(-5_000, 5_000, 10))
-    keys = frame(spark, {"id": "int"}, [(key,) for key in [*wanted, *wanted, None, 99_999]])
-    candidates, others = (values(part, "id") for part in split_by_keys(rows, keys))
-    assert sorted(candidates + others) == values(rows, "id")
-    assert set(wanted) <= set(candidates) and len(candidates) <= most_candidates
-    assert values(matching(rows, keys), "id") == wanted
+@pytest.mark.parametrize(("broadcast_bytes", "narrowed"), [(0, list(range(10))), (1000, [2, 5])])
+def test_narrowing_loses_no_match(spark, configure, broadcast_bytes, narrowed):
+    configure(BROADCAST_SETTING, broadcast_bytes)
+    keys = Lookup.of_keys(frame(spark, {"id": "int"}, zip([2, 5, 5, None, 99])), "id")
+    assert values(keys.narrow(spark.range(10)), "id") == narrowed
 
 
 def test_components_follow_long_chains(spark):
@@ -139,7 +134,7 @@ def subsets(baskets: list[tuple], size: int) -> Counter:
     return Counter(subset for _, items, _ in baskets for subset in combinations([i for i in items if i < 100], size))
 
 
-@pytest.mark.parametrize("min_baskets", [2, 3, 8])
+@pytest.mark.parametrize("min_baskets", [2, 3, 5, 8])
 def test_frequent_pairs_match_brute_force(spark, baskets, min_baskets):
     single, flagged = subsets(baskets, 1), subsets([basket for basket in baskets if basket[2]], 2)
     expected = [
@@ -165,10 +160,19 @@ def test_huge_baskets_are_not_expanded_into_pairs(spark):
     assert values(pairs.groupBy("baskets", "flagged_baskets").count()) == [(3, 2, 50_000)]
 
 
-def test_calendar_fills_all_keys_over_the_common_span(spark):
-    known = [("a", date(2025, 2, 27), 5), ("b", date(2025, 3, 1), 6)]
-    filled = fill_calendar(frame(spark, {"key": "string", "day": "date", "n": "int"}, known), "day", ["key"], 1)
-    assert [n for *_, n in values(filled, "key", "day", "n")] == [5, 0, 0, 0, 0, 0, 6, 0]
+def test_large_baskets_that_share_nothing_are_only_asked_for_known_pairs(spark):
+    # Every item is frequent, and the five large baskets hold a billion pairs between them.
+    large = spark.range(5).selectExpr("-1 - id AS basket_id", "sequence(id, 99999L, 5) AS items", "true AS flagged")
+    first_item = "id DIV 10 * 10 + id % 5"
+    small = spark.range(100_000).selectExpr("id", f"array({first_item}, {first_item} + 5)", "false")
+    baskets = checkpoint(large.union(small))
+    assert values(itemsets.frequent_pairs(baskets, 3).groupBy("baskets", "flagged_baskets").count()) == [(3, 1, 50_000)]
+    assert itemsets.frequent_sets(baskets, 3, 4).count() == 50_000
+
+
+def test_a_calendar_is_filled_between_its_first_and_last_day(spark):
+    known = frame(spark, {"day": "date", "n": "int"}, [(date(2025, 2, 26), 5), (date(2025, 3, 2), 6)])
+    assert [n for _, n in values(repeat_until_next(pad_calendar(known, "day", 1), "day"))] == [5, 0, 0, 0, 6]
 
 
 @pytest.mark.parametrize("ids", [[1, 2, 1], [1, None]])
