@@ -1,13 +1,17 @@
 """What producers deliver, and when. All functions take landed files as (file_path, modified_at, body)."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartflow.functions import measures as m
 from cartflow.functions.rules import first_match
-from cartflow.functions.times import interval
+from cartflow.functions.strict_json import parse_objects
+from cartflow.functions.times import calendar_day, interval, wall_clock
 from cartflow.operators.aggregate import named, stack, summarize
-from cartflow.operators.calendar import fill_calendar
+from cartflow.operators.calendar import pad_calendar, repeat_until_next
+from cartflow.operators.lookup import Lookup
 from cartflow.plans.history import ON_TIME_WITHIN
 from cartflow.schemas import EARLY_TIME_FIELD, RECORD
 from cartflow.session import checkpoint
@@ -27,7 +31,8 @@ def field_drift(files: DataFrame) -> DataFrame:
 
     The records of a file have few distinct sets of fields, so these are counted before they are taken apart.
     """
-    records = files.where(batches.is_batch_file()).withColumn("record", F.explode(batches.parsed_records()))
+    parsed = parse_objects(files.sparkSession, F.col("body"))
+    records = files.where(batches.is_batch_file()).withColumn("record", F.explode(parsed))
     nulls = F.map_filter("record", lambda _, value: F.is_variant_null(value))
     shape = named(names=F.map_keys("record"), null_names=F.map_keys(nulls))
     shapes = summarize(records, "file_path", "modified_at", *shape, records=m.rows())
@@ -60,31 +65,59 @@ def field_drift(files: DataFrame) -> DataFrame:
 
 
 def resent_files(files: DataFrame) -> DataFrame:
-    """The batch files that landed more than once with the same name and content. Only digests are shuffled."""
+    """The batch files that landed more than once with the same name and content, and the verdict on them.
+
+    Only accepted ones stage their records again. Files are compared by digest, and only the resent ones are parsed.
+    """
     first = F.min(F.struct("modified_at", "file_path"))
-    return summarize(
+    by_content = summarize(
         files.where(batches.is_batch_file()),
         *named(file_name=batches.file_name(), digest=F.sha2("body", 256)),
         copies=m.rows(),
-        first_path=first["file_path"],
+        file_path=first["file_path"],
         first_landed_at=first["modified_at"],
         last_landed_at=F.max("modified_at"),
-    ).where("copies > 1")
+    )
+    resent = Lookup(by_content.where("copies > 1"), ["file_path"])
+    repeated = F.when(F.col("verdict") == batches.ACCEPTED, F.col("records") * (F.col("copies") - 1)).otherwise(0)
+    judged = resent.join(check_files(resent.join(files, "left_semi")), "inner")
+    listed = judged.select(*by_content.columns, "verdict", repeated.alias("repeated_records"))
+    return listed.withColumnRenamed("file_path", "first_path")
 
 
-def delivery_calendar(files: DataFrame) -> DataFrame:
-    """Per day, by the times in the batch files' names: files, hours without any, and files that landed late.
+def delivery_calendar(files: DataFrame, as_of: datetime) -> DataFrame:
+    """Per day up to ``as_of``, by the times in the batch files' names: files, late ones, and hours due and missed.
 
-    The producer and the load run on separate schedules, so a stopped producer fails no load and shows only here.
+    The producer and the load run on separate schedules, so a stopped producer fails no load and
+    shows only here. Every hour is due from that of the first batch on, once it is over.
     """
     stamp = F.regexp_extract(batches.file_name(), rf"^{batches.BATCH_PREFIX}(\d{{8}}_\d{{6}})", 1)
     time = F.regexp_replace(stamp, r"(....)(..)(..)_(..)(..)(..)", "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
+    this_hour = as_of.replace(minute=0, second=0, microsecond=0)
+    last_due = this_hour - timedelta(hours=1)
+    landed = files.where(batches.is_batch_file() & (F.col("modified_at") <= wall_clock(as_of)))
     days = summarize(
-        files.where(batches.is_batch_file() & time.isNotNull()),
+        landed.where(time < wall_clock(this_hour)),
         time.cast("date").alias("batch_date"),
         files=m.rows(),
-        covered_hours=F.count_distinct(F.hour(time)),
         late_files=F.count_if(F.col("modified_at") > time + interval(ON_TIME_WITHIN)),
+        covered_hours=F.count_distinct(F.hour(time)),
+        first_hour=F.min(F.hour(time)),
+    )
+    is_first_day = F.col("batch_date") == F.min("batch_date").over(Window.partitionBy())
+    last_day = calendar_day(last_due.date())
+    bounded = stack(
+        [
+            days.withColumn("hours_not_due", F.when(is_first_day, F.col("first_hour"))),
+            files.sparkSession.range(1).select(*named(batch_date=last_day, hours_not_due=F.lit(23 - last_due.hour))),
+        ]
+    )
+    has_begun = F.sum("files").over(Window.partitionBy()) > 0
+    padded = pad_calendar(bounded, "batch_date", 1).withColumn("has_begun", has_begun)
+    return repeat_until_next(padded.where("has_begun"), "batch_date").selectExpr(
+        "batch_date",
+        "files",
+        "24 - hours_not_due AS due_hours",
+        "due_hours - covered_hours AS missed_hours",
+        "late_files",
     )
-    every_day = fill_calendar(days, "batch_date")
-    return every_day.selectExpr("batch_date", "files", "24 - covered_hours AS missed_hours", "late_files")

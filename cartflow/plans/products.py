@@ -70,9 +70,13 @@ def discount_depth_conversion(raw_carts: DataFrame, catalog: Lookup) -> DataFram
 
 
 def product_price_history(fetched: DataFrame) -> DataFrame:
-    """Each product's discounted prices with the span in which each held. Fetches without a change fall away."""
+    """Each product's discounted prices with the span in which each held.
+
+    Fetches without a change fall away, and so do those without a price, which say nothing about it.
+    """
+    priced = fetched.dropna(subset=["product_id", "price"])
     ranking = ["payload_id", "entry_position", "discounted_price"]
-    fetches = checkpoint(greatest_per_key(fetched.dropna(subset="product_id"), ["product_id", "fetched_at"], ranking))
+    fetches = checkpoint(greatest_per_key(priced, ["product_id", "fetched_at"], ranking))
     previous = max_before(F.struct("fetched_at", "discounted_price"))
     chained = with_running(fetches, "product_id", ["fetched_at"], previous=previous)
     changes = checkpoint(chained.where("discounted_price IS DISTINCT FROM previous.discounted_price"))
@@ -113,6 +117,7 @@ def backfill_cart_prices(raw_carts: DataFrame, price_history: DataFrame) -> Data
         array="products",
         keys_of=lambda line: [line["id"], F.col("batch_time")],
         output="priced",
+        in_place=False,
     )
     return priced.select(
         "cart_id",

@@ -75,21 +75,29 @@ def abandoned_cart_recovery(carts: DataFrame, keep: Sequence[str] = ()) -> DataF
     )
 
 
+def _with_open_weeks(carts: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``abandoned_cart_recovery``, and whether each cart's week was still open when the latest cart came."""
+    is_open = F.col("abandoned_at") + interval(RETURN_WITHIN) > carts.agg(F.max("cart_time")).scalar()
+    return abandoned_cart_recovery(carts, keep).withColumn("is_open", is_open)
+
+
 def observed_recovery_rates(carts: DataFrame) -> DataFrame:
     """Per reason category, how much lost revenue came back within a week, beside the assumed share.
 
     Several abandoned carts can lead up to one purchase. Only the last of them is credited with it,
-    and with no more than that cart was worth, so no money is counted twice.
+    and with no more than that cart was worth, so no money is counted twice. Carts whose week is not
+    over would pull the share down. They count as open_carts and nowhere else, even if already recovered.
     """
-    category, lost = F.col("abandonment_category"), F.col("lost_revenue")
-    linked = checkpoint(abandoned_cart_recovery(carts, keep=["abandonment_category"]))
-    ranking = ["abandoned_at", "cart_id", "abandonment_category", "lost_revenue", "recovery_revenue"]
-    credited = greatest_per_key(linked.dropna(subset="recovery_cart_id"), ["recovery_cart_id"], ranking)
+    category, lost, is_open = F.col("abandonment_category"), F.col("lost_revenue"), F.col("is_open")
+    linked = checkpoint(_with_open_weeks(carts, keep=["abandonment_category"]))
+    ranking = ["abandoned_at", "cart_id", "abandonment_category", "lost_revenue", "recovery_revenue", "is_open"]
+    credited = greatest_per_key(linked.dropna(subset="recovery_cart_id"), ["recovery_cart_id"], ranking).where(~is_open)
     credits = credited.select(category, F.greatest(F.least(lost, "recovery_revenue"), F.lit(0)).alias("recovered"))
     return summarize(
-        stack([linked.select(category, lost), credits]),
+        stack([linked.select(category, is_open, F.when(~is_open, lost).alias("lost_revenue")), credits]),
         category,
         abandoned_carts=F.count(lost),
+        open_carts=F.count_if(is_open),
         recovered_carts=F.count("recovered"),
         lost_revenue=m.total(lost),
         recovered_revenue=m.total("recovered"),
@@ -126,15 +134,19 @@ def recovery_time_curve(carts: DataFrame) -> DataFrame:
 def cross_device_recovery(carts: DataFrame) -> DataFrame:
     """Abandoned carts by their device and that of the next purchase, which is null if there was none.
 
-    Shoppers who collect on a phone and pay at a desk make the phone look worse than it is.
+    Shoppers who collect on a phone and pay at a desk make the phone look worse than it is. Carts
+    whose week is not over count as open_carts and nowhere else.
     """
+    is_over = ~F.col("is_open")
+    decided = F.count_if(is_over)
     return summarize(
-        abandoned_cart_recovery(carts, keep=["device_type"]),
+        _with_open_weeks(carts, keep=["device_type"]),
         "device_type",
         "recovery_device_type",
-        abandoned_carts=m.rows(),
-        percentage_of_device=percentage(m.rows(), F.sum(m.rows()).over(Window.partitionBy("device_type"))),
-        lost_revenue=m.total("lost_revenue"),
+        abandoned_carts=decided,
+        open_carts=F.count_if("is_open"),
+        percentage_of_device=percentage(decided, F.sum(decided).over(Window.partitionBy("device_type"))),
+        lost_revenue=m.total(F.when(is_over, F.col("lost_revenue"))),
     )
 
 

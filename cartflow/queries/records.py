@@ -6,6 +6,7 @@ from cartflow.jobs.produce import first_load_records
 from cartflow.operators.assertions import key_violations
 from cartflow.plans import audits, deliveries, estimates, history, insights, merging
 from cartflow.queries import dashboard
+from cartflow.queries.sandbox import RUN_TIME
 from cartflow.sources import pages
 from cartflow.sources.tables import read_table
 
@@ -49,13 +50,13 @@ def batch_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resent_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch files that were sent again unchanged, whose records the copy job stages twice."""
+    """The batch files that were sent again unchanged, and how many records the copy job stages twice for it."""
     return deliveries.resent_files(read_table(spark, data_dir, "landed_files"))
 
 
 def batch_delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the batch files, the hours for which none came and the files that came late."""
-    return deliveries.delivery_calendar(read_table(spark, data_dir, "landed_files"))
+    """Per day up to the run time, the batch files, the due hours for which none came and the files that came late."""
+    return deliveries.delivery_calendar(read_table(spark, data_dir, "landed_files"), RUN_TIME)
 
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
