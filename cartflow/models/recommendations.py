@@ -6,6 +6,7 @@ best products lie at the head of the overall ranking or of a category that they
 those heads gives the exact top of the model without scoring the catalog for every shopper.
 """
 
+import json
 import logging
 from datetime import datetime
 from typing import NamedTuple
@@ -19,6 +20,7 @@ from cartflow.operators.aggregate import named, stack, summarize
 from cartflow.operators.lookup import Lookup
 from cartflow.operators.running import sum_before, with_running
 from cartflow.session import checkpoint
+from cartflow.sources.paths import HadoopPath
 
 log = logging.getLogger(__name__)
 
@@ -37,10 +39,13 @@ class Recommendations(NamedTuple):
     baseline_hits: int
 
 
-def recommend_products(raw_carts: DataFrame, catalog: Lookup, as_of: datetime, count: int = 5) -> Recommendations:
+def recommend_products(
+    raw_carts: DataFrame, catalog: Lookup, as_of: datetime, evaluation_path: str, count: int = 5
+) -> Recommendations:
     """Learn from the carts before ``as_of`` and suggest ``count`` new products to each of their shoppers.
 
     The later carts only serve to compare the model with suggesting the most popular products.
+    That comparison is stored as JSON in the new file ``evaluation_path``.
     """
     lines = raw_carts.dropna(subset="user_id").withColumn("product_id", F.explode("products.id"))
     listed = catalog.join(lines.select("user_id", "product_id", "batch_time"), "inner")
@@ -50,6 +55,9 @@ def recommend_products(raw_carts: DataFrame, catalog: Lookup, as_of: datetime, c
 
     ranked = checkpoint(_best_unknown(_candidates(known, catalog.table, count), known, count))
     figures = _evaluate(pairs, ranked, count)
+    evaluation = json.dumps(dict(zip(Recommendations._fields[1:], figures)))
+    if not HadoopPath(raw_carts.sparkSession, evaluation_path).publish_text(evaluation):
+        raise FileExistsError(f"There is an evaluation at {evaluation_path} already.")
     log.info("Of %s returning shoppers, the model had a hit for %s and the baseline for %s.", *figures)
     suggestions = ranked.where(F.col("suggestion_rank") <= count).select("user_id", "suggestion_rank", "product_id")
     return Recommendations(suggestions, *figures)

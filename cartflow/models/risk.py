@@ -4,6 +4,7 @@ All features are categories, so one pass reduces the carts to a count per combin
 works on those counts and never reads the carts again, however many iterations it takes.
 """
 
+import json
 import logging
 from datetime import date
 from typing import NamedTuple
@@ -21,9 +22,12 @@ from cartflow.functions import rules
 from cartflow.operators.aggregate import named, stack, summarize
 from cartflow.plans.cleaning import valid
 from cartflow.session import checkpoint
+from cartflow.sources.paths import HadoopPath
 
 log = logging.getLogger(__name__)
 
+EVALUATION_FILE = "evaluation.json"
+
 HASHED_FEATURES = 1024
 # The pull of each weight towards zero. It does not grow with the data, so it fades as carts add up.
 PRIOR_PRECISION = 10.0
@@ -109,6 +113,7 @@ def train_and_score(cleaned: DataFrame, first_scored_day: date, model_path: str)
     """Train on the valid carts before a day, save the model, and score the others with the saved one.
 
     The baseline predicts the smoothed training rate of each combination of the fixed rule's flags.
+    The log losses of both are stored in the model's folder.
     """
     is_earlier = F.col("transaction_date") < first_scored_day
     cells = checkpoint(summarize(valid(cleaned).where(is_earlier), *named(**_features()), "abandoned", carts=m.rows()))
@@ -119,6 +124,8 @@ def train_and_score(cleaned: DataFrame, first_scored_day: date, model_path: str)
     eight_rates = F.broadcast(summarize(cells, "rule_cell", baseline=smoothed_rate))
     compared = scored.join(eight_rates, "rule_cell", "left").fillna({"baseline": 0.5})
     losses = compared.agg(_log_loss(F.col("abandon_probability")), _log_loss(F.col("baseline"))).first()
+    evaluation = json.dumps(dict(zip(Scoring._fields[1:], losses)))
+    HadoopPath(cleaned.sparkSession, f"{model_path}/{EVALUATION_FILE}").publish_text(evaluation)
     log.info("Log loss on the scored carts: %s for the model, %s for the baseline.", *losses)
     return Scoring(scored.select("cart_id", "abandoned", "abandon_probability"), *losses)
 

@@ -9,6 +9,7 @@ from cartflow.models.recommendations import recommend_products
 from cartflow.operators.lookup import Lookup
 from cartflow.plans import audits, enrichment, products
 from cartflow.schemas import RECORD, conform
+from cartflow.session import scratch_folder
 from cartflow.sources.pages import product_entries
 from cartflow.sources.tables import read_table
 
@@ -106,4 +107,5 @@ def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def recovery_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five products to suggest to each shopper in follow-up emails, learned from cart contents."""
     carts, catalog = _raw_carts(spark, data_dir), _catalog(spark, data_dir)
-    return recommend_products(carts, catalog, SUGGESTIONS_AS_OF).suggestions
+    evaluation_path = f"{scratch_folder(spark, 'suggestions')}/evaluation.json"
+    return recommend_products(carts, catalog, SUGGESTIONS_AS_OF, evaluation_path).suggestions

@@ -1,5 +1,6 @@
 """The models and estimates, which SQL cannot state: against brute force, or on held-out carts."""
 
+import json
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -64,6 +65,7 @@ def test_factors_that_always_come_together_have_no_weights(spark):
 def test_the_abandonment_model_keeps_up_with_the_baseline_on_later_carts(spark, data_dir, carts, tmp_path):
     day = behavior.FIRST_SCORED_DAY
     scoring = risk.train_and_score(dashboard.cleaned_carts(spark, data_dir), day, str(tmp_path / "model"))
+    assert tuple(json.loads((tmp_path / "model" / risk.EVALUATION_FILE).read_text()).values()) == scoring[1:]
     scores = dict(values(scoring.scores, "cart_id", "abandon_probability"))
     training = grouped((row for row in carts if row.transaction_date < day), rule_flags)
     rates = {flags: (sum(row.abandoned for row in rows) + 1) / (len(rows) + 2) for flags, rows in training.items()}
@@ -140,7 +142,7 @@ def test_equal_shoppers_share_a_segment(spark):
     assert sorted([user for user, _ in segment] for segment in members) == [[1, 2, 3], [4, 5, 6]]
 
 
-def test_suggestions_are_new_to_each_shopper_and_beat_the_bestsellers(spark, data_dir):
+def test_suggestions_are_new_to_each_shopper_and_beat_the_bestsellers(spark, data_dir, tmp_path):
     raw_carts, feed = (read_table(spark, data_dir, name) for name in ("raw_carts", "shop_products"))
     catalog, known, later = set(values(feed, "product_id")), defaultdict(set), defaultdict(set)
     for row in raw_carts.dropna(subset=["user_id", "products"]).collect():
@@ -149,7 +151,7 @@ def test_suggestions_are_new_to_each_shopper_and_beat_the_bestsellers(spark, dat
     popularity = Counter(product for products in known.values() for product in products)
     bestsellers = sorted(catalog, key=lambda product: (-popularity[product], product))
 
-    result = recommend_products(raw_carts, current_catalog(feed), baskets.SUGGESTIONS_AS_OF)
+    result = recommend_products(raw_carts, current_catalog(feed), baskets.SUGGESTIONS_AS_OF, str(tmp_path / "figures"))
     suggestions = grouped(values(result.suggestions), lambda row: row[0])
     assert suggestions.keys() <= known.keys()
     figures = np.zeros(3)
@@ -159,16 +161,17 @@ def test_suggestions_are_new_to_each_shopper_and_beat_the_bestsellers(spark, dat
         assert [row[1] for row in suggestions[user]] == list(range(1, len(baseline) + 1))
         assert len(suggested) == len(baseline) and suggested <= catalog and not suggested & own
         figures += (bool(new), bool(new & suggested), bool(new & set(baseline)))
-    assert result[1:] == tuple(figures)
+    assert result[1:] == tuple(figures) == tuple(json.loads((tmp_path / "figures").read_text()).values())
     assert result.hits > result.baseline_hits or result.test_users < 2000
 
 
-def test_later_carts_do_not_change_suggestions(spark):
+def test_later_carts_do_not_change_suggestions(spark, tmp_path):
     catalog = current_catalog(frame(spark, PRODUCT_FEED, [(n, n, 1, 0, "ab"[n % 2]) for n in range(12)]))
     earlier = [raw_cart(n, (n, 1), (n % 3, 1), user_id=n % 4) for n in range(8)]
     later = [raw_cart(n, (11, 1), user_id=n, batch_time="2025-06-28") for n in range(9)]
+    as_of = at("2025-06-28")
     without, with_later = (
-        values(recommend_products(frame(spark, RAW_CART, rows), catalog, at("2025-06-28")).suggestions)
+        values(recommend_products(frame(spark, RAW_CART, rows), catalog, as_of, f"{tmp_path}/{len(rows)}").suggestions)
         for rows in (earlier, earlier + later)
     )
     assert without == with_later
