@@ -9,24 +9,33 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.functions.times import utc_now
-from cartflow.jobs import hourly, ingest, produce, tables
+from cartflow.jobs import compaction, hourly, ingest, produce, reconcile, repair, tables
 from cartflow.jobs.merge import merge_into_main
 from cartflow.jobs.publish import expose_tables, publish_reports
 from cartflow.jobs.refresh import USER_SKETCHES, control_totals, refresh_analytics, refresh_user_sketches
-from cartflow.plans.audits import recent_runs
+from cartflow.plans.audits import recent_runs, restated_days
 from cartflow.plans.estimates import unique_users_by_period
 from cartflow.plans.reports import DASHBOARD_REPORTS
 from cartflow.queries.catalog import all_queries
-from cartflow.schemas import CLEANED, DELIVERED_RECORD, RAW_CART, RECORD, RUN_LOG, STAGING, STANDARD_TABLES, ddl
+from cartflow.schemas import (
+    CLEANED,
+    DAILY_SUMMARY,
+    DELIVERED_RECORD,
+    RAW_CART,
+    RECORD,
+    RUN_LOG,
+    STAGING,
+    STANDARD_TABLES,
+    ddl,
+)
 from cartflow.session import build_session
-from cartflow.sources.batches import stream_batch_files
 from cartflow.sources.pages import read_page_files
 from cartflow.sources.tables import stream_folder
 from cartflow.sources.warehouse import PERIOD_LENGTHS, Warehouse
 from cartflow.streaming import events, loading, reminders, visits
-from cartflow.streaming.runner import consume
+from cartflow.streaming.runner import consume, consume_batch_files
 
-TABLES = {table.name: table for table in STANDARD_TABLES}
+TABLES = {table.name: table for table in (*STANDARD_TABLES, compaction.LOAD_HISTORY)}
 FILE_STREAMS = {"ingest": loading.ingest_files, "load": loading.load_files}
 # Each stream of records with the fields that it reads.
 RECORD_STREAMS = {
@@ -46,7 +55,9 @@ OPTIONS = {
     "landing": {"help": "folder tree in which batch files land"},
     "archive": {"help": "folder for loaded batch files, outside the landing folder"},
     "on_fault": {"type": ingest.OnFault, "choices": list(ingest.OnFault), "default": ingest.OnFault.SKIP_FILE},
-    "last_step": {"choices": hourly.LOAD_STEPS, "default": hourly.LOAD_STEPS[-1], "help": "stop after this step"},
+    "last_step": {"choices": hourly.LOAD_STEPS, "default": "refresh", "help": "stop after this step"},
+    "modified_before": {"type": datetime.fromisoformat, "default": None, "help": "load only older files; in UTC"},
+    "expose_in": {"default": None, "help": "database in Spark's catalog whose views follow the publish step"},
     "keep_newest": {"action": "store_true", "default": False, "help": "never replace a record with an older one"},
     "only_changes": {"action": "store_true", "default": False, "help": "skip periods that no merge has touched"},
     "in_place": {"action": "store_true", "default": False, "help": "use the files where they are, without a copy"},
@@ -63,6 +74,9 @@ OPTIONS = {
     "job": {"choices": [*FILE_STREAMS, *RECORD_STREAMS]},
     "every": {"default": None, "help": "keep running with this interval, such as '5 minutes'"},
     "keep_commits": {"type": int, "help": "how many of the last commits must stay readable"},
+    "past": {"help": "folder of a warehouse in which a past run was repeated"},
+    "history": {"default": compaction.LOAD_HISTORY.name, "help": "name of a stored table"},
+    "rows_per_file": {"type": int, "default": compaction.ROWS_PER_FILE},
     "statement": {"help": "Spark SQL over the stored tables"},
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "as the queries command lists it"},
     "data_dir": {"help": "a warehouse, or a folder of <table>.parquet"},
@@ -113,10 +127,12 @@ def first_load(spark: SparkSession, pages: str, pages_format: str, output: str)
 
 
 @command
-def copy(warehouse: Warehouse, landing: str, run_time: datetime, on_fault: ingest.OnFault) -> DataFrame:
+def copy(
+    warehouse: Warehouse, landing: str, run_time: datetime, on_fault: ingest.OnFault, modified_before: datetime | None
+) -> DataFrame:
     """Replace staging with the landed batch files, and show those that were not accepted."""
     with warehouse.transaction() as tx:
-        ingest.copy_to_staging(tx, landing, run_time, on_fault)
+        ingest.copy_to_staging(tx, landing, run_time, on_fault, modified_before=modified_before)
     return warehouse.read(ingest.REJECTED_FILES)
 
 
@@ -137,10 +153,17 @@ def refresh(warehouse: Warehouse, run_time: datetime, only_changes: bool) -> Dat
 
 @command
 def hourly_load(
-    warehouse: Warehouse, landing: str, run_time: datetime, on_fault: ingest.OnFault, last_step: str
+    warehouse: Warehouse,
+    landing: str,
+    run_time: datetime,
+    on_fault: ingest.OnFault,
+    last_step: str,
+    modified_before: datetime | None,
+    expose_in: str | None,
 ) -> DataFrame:
-    """Copy, merge and refresh. To resume a stopped run, give its run time again."""
-    hourly.hourly_load(warehouse, landing, run_time, on_fault, last_step=last_step)
+    """Copy, merge, refresh and, if asked, publish. To resume a stopped run, give its run time again."""
+    options = {"last_step": last_step, "modified_before": modified_before, "database": expose_in}
+    hourly.hourly_load(warehouse, landing, run_time, on_fault, **options)
     return recent_runs(warehouse.read(RUN_LOG))
 
 
@@ -159,6 +182,27 @@ def load_and_archive(warehouse: Warehouse, landing: str, archive: str, run_time:
     ingest.load_and_archive(warehouse, landing, archive, run_time)
 
 
+@command
+def compare_days(warehouse: Warehouse, past: str) -> DataFrame:
+    """Show the daily figures that differ from those of a past run."""
+    days = restated_days(Warehouse(warehouse.spark, past).read(DAILY_SUMMARY), warehouse.read(DAILY_SUMMARY))
+    return days.where("change <> 'same'").orderBy("summary_date")
+
+
+@command
+def trace(warehouse: Warehouse, landing: str, modified_before: datetime | None) -> DataFrame:
+    """Store what became of each landed record, check that against the run log, and show the totals."""
+    with warehouse.transaction() as tx:
+        return reconcile.trace_records(tx, landing, modified_before).groupBy("fate").count()
+
+
+@command
+def repair_guests(warehouse: Warehouse, users: str, run_time: datetime) -> None:
+    """Name the shoppers of guests' carts whom the user feed now lists, and rebuild the analytics tables."""
+    with warehouse.transaction() as tx:
+        print("Repaired carts:", repair.repair_guest_carts(tx, tx.spark.read.parquet(users), run_time))
+
+
 @command
 def publish(warehouse: Warehouse, reports: Sequence[str]) -> DataFrame:
     """Store some or all of the dashboard's reports."""
@@ -184,7 +228,7 @@ def unique_users(warehouse: Warehouse) -> DataFrame:
 def stream(spark: SparkSession, warehouse: Warehouse, job: str, source: str, every: str | None) -> None:
     """Run a streaming job on arriving batch files (ingest, load) or Parquet records (all others)."""
     if job in FILE_STREAMS:
-        consume(stream_batch_files(spark, source), warehouse, job, FILE_STREAMS[job], every)
+        consume_batch_files(source, warehouse, job, FILE_STREAMS[job], every)
     else:
         step, fields = RECORD_STREAMS[job]
         consume(stream_folder(spark, source, ddl(DELIVERED_RECORD)).select(*fields), warehouse, job, step, every)
@@ -211,6 +255,14 @@ def compact(warehouse: Warehouse) -> None:
             tables.compact(tx, table)
 
 
+@command
+def compact_files(warehouse: Warehouse, history: str, rows_per_file: int) -> None:
+    """Give each period of a table as few files as possible, verify them, and list the folders that they replace."""
+    with warehouse.transaction() as tx:
+        replaced = compaction.compact_files(tx, tx.tables()[history], rows_per_file)
+    print(*replaced, sep="\n")
+
+
 @command
 def unused_folders(warehouse: Warehouse, keep_commits: int) -> None:
     """List the data folders that are safe to delete."""

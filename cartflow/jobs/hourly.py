@@ -8,13 +8,14 @@ from cartflow.jobs.bookkeeping import run_once
 from cartflow.jobs.ingest import OnFault, copy_to_staging
 from cartflow.jobs.merge import merge_into_main
 from cartflow.jobs.produce import export_hourly_batches
+from cartflow.jobs.publish import Reports, expose_tables, store_reports
 from cartflow.jobs.refresh import refresh_analytics
 from cartflow.jobs.tables import create_tables
-from cartflow.plans.reports import executive_summary
+from cartflow.plans.reports import DASHBOARD_REPORTS, executive_summary
 from cartflow.schemas import CLEANED, STAGING
 from cartflow.sources.warehouse import Warehouse
 
-LOAD_STEPS = ("copy", "merge", "refresh")
+LOAD_STEPS = ("copy", "merge", "refresh", "publish")
 
 
 def hourly_load(
@@ -24,21 +25,34 @@ def hourly_load(
     on_fault: OnFault = OnFault.SKIP_FILE,
     limit_text: bool = True,
     last_step: str = "refresh",
+    modified_before: datetime | None = None,
+    reports: Reports = DASHBOARD_REPORTS,
+    database: str | None = None,
 ) -> None:
     """Copy the landed batch files to staging, merge them and rebuild the analytics tables.
 
     Each step is one commit and runs only if the one before succeeded. ``run_time`` identifies the
-    run: starting again with the same one skips the steps that are already done.
+    run: starting again with the same one skips the steps that are already done. With
+    ``modified_before``, a past run can be repeated on the files that it saw.
+
+    If ``last_step`` is 'publish', the ``reports`` are then replaced together. All tables are named
+    in this session's SQL, and in the catalog's ``database`` if one is given.
     """
     steps = {
-        "copy": lambda tx: copy_to_staging(tx, landing, run_time, on_fault, limit_text),
+        "copy": lambda tx: copy_to_staging(tx, landing, run_time, on_fault, limit_text, modified_before),
         "merge": lambda tx: merge_into_main(tx, tx.read(STAGING), run_time),
         "refresh": lambda tx: refresh_analytics(tx, run_time),
+        "publish": lambda tx: store_reports(tx, tx.read(CLEANED), reports),
     }
     with warehouse.transaction() as tx:
         create_tables(tx)
     for name in LOAD_STEPS[: LOAD_STEPS.index(last_step) + 1]:
         run_once(warehouse, f"hourly_{name}", run_time.isoformat(), steps[name])
+    if last_step == "publish":
+        published = warehouse.snapshot()
+        published.create_views()
+        if database:
+            expose_tables(published, database)
 
 
 def carts_to_dashboard(

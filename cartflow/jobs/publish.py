@@ -1,7 +1,8 @@
 """Serving the dashboard: storing the business reports, and naming the tables in Spark's catalog."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,22 +14,38 @@ from cartflow.schemas import CLEANED, Table
 from cartflow.session import concurrently
 from cartflow.sources.warehouse import Snapshot, Transaction
 
+type Reports = Mapping[str, Callable[[DataFrame], DataFrame]]
+
+
+def store_reports(tx: Transaction, cleaned: DataFrame, reports: Reports = DASHBOARD_REPORTS) -> dict[str, DataFrame]:
+    """Store each report as a table of its name. They show one state of the carts and are committed together."""
+
+    def store(name: str) -> DataFrame:
+        report = reports[name](cleaned)
+        return tx.replace(Table(name, dict(report.dtypes)), report)
+
+    return dict(zip(reports, concurrently(tx.spark, *(partial(store, name) for name in reports))))
+
 
 def publish_reports(tx: Transaction, cleaned: DataFrame, names: Iterable[str] = tuple(DASHBOARD_REPORTS)) -> DataFrame:
-    """Store each named report as a table of that name, and return the rows and carts of each.
+    """Store the named reports, and return the rows and carts of each.
 
-    ``cleaned`` comes from a snapshot, so all reports show one state of the carts. It is also registered
-    as the SQL view ``cleaned_carts``, so that an analyst's own queries agree with the reports.
+    ``cleaned`` is also registered as the SQL view ``cleaned_carts``, so that an analyst's own queries agree with them.
     """
+    stored = store_reports(tx, cleaned, {name: DASHBOARD_REPORTS[name] for name in names})
     cleaned.createOrReplaceTempView(CLEANED.name)
+    return report_totals(stored).drop("revenue")
+
+
+def report_totals(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """Each report's rows, carts and leading revenue figure, by which states of the dashboard can be told apart."""
 
-    def publish(name: str) -> DataFrame:
-        report = DASHBOARD_REPORTS[name](cleaned)
-        stored = tx.replace(Table(name, dict(report.dtypes)), report)
-        carts = "total_carts" if "total_carts" in stored.columns else "abandoned_carts"
-        return summarize(stored, report_name=F.lit(name), row_count=m.rows(), carts=F.zeroifnull(F.sum(carts)))
+    def totals(name: str, report: DataFrame) -> DataFrame:
+        carts = F.zeroifnull(F.sum("total_carts" if "total_carts" in report.columns else "abandoned_carts"))
+        revenue = m.total(next(column for column in report.columns if "revenue" in column))
+        return summarize(report, report_name=F.lit(name), row_count=m.rows(), carts=carts, revenue=revenue)
 
-    return stack(concurrently(tx.spark, *(partial(publish, name) for name in names)))
+    return stack(starmap(totals, reports.items()))
 
 
 def expose_tables(snapshot: Snapshot, database: str) -> None:

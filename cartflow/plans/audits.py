@@ -117,3 +117,17 @@ def run_log_audit(run_log: DataFrame) -> DataFrame:
             ),
         ),
     )
+
+
+def restated_days(past: DataFrame, current: DataFrame) -> DataFrame:
+    """Two states of the daily summary side by side, with each day 'added', 'removed', 'restated' or the 'same'."""
+    compared = {"carts": F.col("total_carts"), "revenue": F.col("total_revenue"), "lost_revenue": F.col("lost_revenue")}
+    figures = F.struct(*named(**compared))
+    states = {"past": past, "current": current}
+    earlier, later = (summary.select("summary_date", figures.alias(name)) for name, summary in states.items())
+    changes = [(F.isnull("past"), "added"), (F.isnull("current"), "removed"), (F.expr("past = current"), "same")]
+    return earlier.join(later, "summary_date", "full").select(
+        "summary_date",
+        *(F.col(state)[name].alias(f"{state}_{name}") for state in states for name in compared),
+        rules.first_match(changes, "restated").alias("change"),
+    )

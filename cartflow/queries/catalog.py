@@ -7,7 +7,7 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartflow.queries import baskets, behavior, dashboard, loads, records, streams
+from cartflow.queries import baskets, behavior, dashboard, loads, records, streams, upkeep
 
 SQL_FOLDER = files(__package__) / "sql"
 
@@ -18,7 +18,7 @@ def all_queries() -> dict[str, Query]:
     """The public functions of the query modules, by name."""
     return {
         name: function
-        for module in (loads, dashboard, records, baskets, behavior, streams)
+        for module in (loads, upkeep, dashboard, records, baskets, behavior, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -15,7 +15,6 @@ from cartflow.queries.sandbox import RUN_TIME, Sandbox
 from cartflow.schemas import DAILY_SUMMARY, MAIN, RUN_LOG, STAGING
 from cartflow.sources.exports import export_verified, read_batches
 from cartflow.sources.tables import table_paths
-from cartflow.sources.warehouse import Warehouse
 
 PRODUCER_INPUTS = ("raw_carts", "shop_products", "shop_users")
 
@@ -119,7 +118,7 @@ def hourly_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark, data_dir, MAIN, RUN_LOG)
     for run_time, last_step in zip(box.land_for_two_runs(), ("refresh", "merge")):
         hourly.hourly_load(box.warehouse, box.landing, run_time, last_step=last_step)
-    reopened = Warehouse(spark, box.warehouse.root)
+    reopened = box.reopened()
     hourly.hourly_load(reopened, box.landing, RUN_TIME)
     return reopened.read(RUN_LOG).join(box.input("run_log"), "run_id", "left_anti").orderBy("run_id")
 

@@ -1,20 +1,24 @@
 """A private warehouse and folders in which a job runs on the tables of a data folder."""
 
 from collections.abc import Iterator, Sequence
-from datetime import datetime
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartflow.functions.times import wall_clock
+from cartflow.functions.times import start_of_slot, wall_clock
+from cartflow.jobs.compaction import ROWS_PER_FILE
+from cartflow.operators.aggregate import summarize
+from cartflow.operators.lookup import Lookup
 from cartflow.schemas import Table
 from cartflow.session import scratch_folder
-from cartflow.sources.batches import stream_batch_files
 from cartflow.sources.files import write_files
+from cartflow.sources.paths import HadoopPath
 from cartflow.sources.tables import read_table, stream_folder, table_paths
 from cartflow.sources.warehouse import Warehouse
-from cartflow.streaming.runner import BatchStep, consume
+from cartflow.streaming.runner import BatchStep, consume, consume_batch_files
 
 # Queries run at a fixed time, so that their results depend on the data alone.
 RUN_TIME = datetime(2025, 7, 1)
@@ -31,23 +35,27 @@ class Sandbox:
     A copy shares the files of its original until a job changes it, so making one moves no data.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, *copies: Table):
+    def __init__(self, spark: SparkSession, data_dir: str, *copies: Table, period: str = "month"):
         self.spark = spark
         self.data_dir = data_dir
         self.folder = scratch_folder(spark, "sandbox")
         self.landing = f"{self.folder}/landing"
-        self.warehouse = Warehouse(spark, f"{self.folder}/warehouse")
+        self.warehouse = Warehouse(spark, f"{self.folder}/warehouse", period)
         with self.warehouse.transaction() as tx:
             for table in copies:
                 tx.adopt(table.name, table_paths(spark, data_dir, table.name), table.columns)
 
+    def reopened(self) -> Warehouse:
+        """The warehouse as a new process would find it, with nothing but what is stored."""
+        return Warehouse(self.spark, self.warehouse.root)
+
     def input(self, name: str) -> DataFrame:
         """A table of the data folder."""
         return read_table(self.spark, self.data_dir, name)
 
-    def land(self, files: DataFrame) -> None:
+    def land(self, files: DataFrame, keep_times: bool = False) -> None:
         """Put rows of ``landed_files`` into the landing folder, as the files that they stand for."""
-        write_files(files, self.landing)
+        write_files(files, self.landing, keep_times)
 
     def land_for_two_runs(self) -> Iterator[datetime]:
         """Land the files that the earlier run sees and yield its time; then land the rest for the later run."""
@@ -57,6 +65,20 @@ class Sandbox:
             self.land(files.where(arrived))
             yield run_time
 
+    @contextmanager
+    def hourly_history(self, table: Table, rows: DataFrame) -> Iterator[None]:
+        """Store ``rows`` as hourly appends would have. Afterwards, delete those of these files that were replaced."""
+        timed = rows.withColumn("hour", start_of_slot(F.expr(table.time), timedelta(hours=1)))
+        hours = summarize(timed, "hour", tasks=F.ceil(F.count("*") / ROWS_PER_FILE))
+        hours = Lookup(hours.withColumn("tasks_so_far", F.sum("tasks").over(Window.orderBy("hour"))), ["hour"])
+        task = (F.col("tasks_so_far") - 1 - F.pmod(F.xxhash64(*table.columns), "tasks")).cast("int")
+        dealt = hours.join(timed).repartitionById(hours.table.agg(F.sum("tasks")).first()[0] or 1, task)
+        with self.warehouse.transaction() as tx:
+            tx.replace(table, dealt, rebalance=False)
+        yield
+        for own_folder in set(tx.paths(table)) - set(self.warehouse.snapshot().paths(table)):
+            HadoopPath(self.spark, own_folder).delete()
+
     def replay(self, table: str, arrival: str, step: BatchStep, fields: Sequence[str] = ("*",)) -> Warehouse:
         """Stream a table's ``fields`` through ``step`` in order of ``arrival``, stopping after each wave."""
         inbox = f"{self.folder}/inbox"
@@ -70,7 +92,7 @@ class Sandbox:
         """Stream the landed files through ``step`` as they land, stopping the stream after each wave."""
         for wave in in_waves(self.input("landed_files"), "modified_at", FILE_WAVES):
             self.land(wave)
-            consume(stream_batch_files(self.spark, self.landing), self.warehouse, "landed_files", step)
+            consume_batch_files(self.landing, self.warehouse, "landed_files", step)
         return self.warehouse
 
 

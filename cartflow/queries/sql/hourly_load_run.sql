@@ -1,4 +1,3 @@
 -- The daily summary after merging the accepted records.
-WITH cart_events AS (SELECT *, NULL AS batch_id FROM ${copy_files_to_staging}),
-merged AS MATERIALIZED ${upsert_main_carts}
+WITH merged AS MATERIALIZED ${loaded_main}
 FROM (WITH main_cart_events AS (FROM merged) FROM ${daily_summary})

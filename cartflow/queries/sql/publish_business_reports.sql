@@ -1,16 +1,2 @@
 -- The rows and carts of the ten reports.
-WITH reports(report_name, row_count, carts) AS (
-    SELECT 'executive_summary', count(*), sum(total_carts) FROM ${executive_summary}
-    UNION ALL SELECT 'daily_trend', count(*), sum(total_carts) FROM ${daily_trend}
-    UNION ALL SELECT 'abandonment_reason_breakdown', count(*), sum(abandoned_carts)
-        FROM ${abandonment_reason_breakdown}
-    UNION ALL SELECT 'device_performance', count(*), sum(total_carts) FROM ${device_performance}
-    UNION ALL SELECT 'category_report', count(*), sum(total_carts) FROM ${category_report}
-    UNION ALL SELECT 'hourly_performance', count(*), sum(total_carts) FROM ${hourly_performance}
-    UNION ALL SELECT 'demographics_performance', count(*), sum(total_carts) FROM ${demographics_performance}
-    UNION ALL SELECT 'cart_size_analysis', count(*), sum(total_carts) FROM ${cart_size_analysis}
-    UNION ALL SELECT 'revenue_recovery_opportunities', count(*), sum(abandoned_carts)
-        FROM ${revenue_recovery_opportunities}
-    UNION ALL SELECT 'session_duration_impact', count(*), sum(total_carts) FROM ${session_duration_impact}
-)
-SELECT report_name, row_count, ifnull(carts, 0)::BIGINT AS carts FROM reports
+SELECT * EXCLUDE (revenue) FROM ${report_totals}
