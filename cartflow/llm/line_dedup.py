@@ -4,46 +4,26 @@ Two lines are linked if the Jaccard similarity of their sets of character shingl
 threshold. MinHash bands propose links, the sets themselves decide, and union-find gathers the
 linked lines into components, of which the first line stays.
 
-Signatures use one permutation. A line's shingle hashes lie on a ring, and each band holds the
-smallest few of them as counted from a starting point of its own. Two lines agree in a band about
-as often as with independent permutations, but each shingle is hashed once and not a hundred times.
-
 The pairs of a bucket are never listed. Its lines are compared with its first line, which settles
-a bucket of near copies in linear time. Only the lines then still outside the bucket's largest
-component are compared with the other components' lines, in tiles, so that no proposed link is lost.
+a bucket of near copies in linear time. So that no proposed link is lost, the lines then still
+outside the bucket's largest component meet the other components' lines in tiles. There a bitmap
+filter (Sandes et al., 2020) lets only those pairs out that could really reach the threshold.
 """
 
-import math
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.llm.corpus import document_key, keyed_rows, releasing_shuffles, row_with, seniority
+from cartflow.llm.line_similarity import LineSimilarity, once
 from cartflow.llm.union_find import UnionFind
 from cartflow.operators.aggregate import summarize
 from cartflow.operators.lookup import Lookup
-from cartflow.operators.skew import shuffle_partitions
 from cartflow.session import checkpoint
 
 HAS_A_WORD = r"[^\x20\x09-\x0D]"
-# UTF-32 gives every character this many bytes, so a shingle is found without scanning its line.
-CHARACTER_BYTES = 4
-# On a ring with fewer shingles the bands would overlap too much, so each shingle is put on it several times.
-SPARSE_RING = 40
-SPARSE_COPIES = 4
 # The most lines of one bucket that a line is paired with in one task.
 TILE_LINES = 256
-
-
-@dataclass(frozen=True)
-class LineSimilarity:
-    """When lines are linked. The default bands propose about 99% of the pairs at 0.8, and more above."""
-
-    shingle_chars: int = 5
-    threshold: float = 0.8
-    bands: int = 16
-    band_rows: int = 6
+BITMAP_WORDS = 8
 
 
 @releasing_shuffles
@@ -56,79 +36,24 @@ def remove_similar_lines(docs: DataFrame, similarity: LineSimilarity = LineSimil
     lines becomes empty. Rows of equal id and text are one document and get the same result. Other
     columns pass through, except for an earlier ``removed_lines``.
     """
-    split = docs.select(document_key(), F.split("text", "\n").alias("lines"))
-    occurrences = checkpoint(_signed_lines(split, similarity))
-    distinct = summarize(occurrences, "digest", "buckets", first=F.min(seniority("line_no")), copies=F.count("*"))
-    lines = checkpoint(distinct.withColumn("line", F.monotonically_increasing_id()))
-
-    components = _link_lines(lines, split, similarity).find(lines.drop("buckets"), "line", "component")
-    contested = summarize(components, "component", keeper=F.min("first"), size=F.sum("copies")).where("size > 1")
-    keepers = Lookup(contested.drop("size"), ["component"]).join(components, "inner").select("digest", "keeper")
-    losers = Lookup(keepers, ["digest"]).join(occurrences, "inner").where(seniority("line_no") != F.col("keeper"))
-    removals = Lookup(summarize(losers, "key", removed=F.sort_array(F.collect_set("line_no"))), ["key"])
-
-    rows = removals.join(keyed_rows(docs))
-    text = F.when(F.isnull("removed"), F.col("row.text")).otherwise(_without_lines(F.col("row.text"), F.col("removed")))
-    return rows.select(row_with(text=text, removed_lines=F.coalesce("removed", F.array()))).select("row.*")
-
-
-def _once(value: Column, use) -> Column:
-    """Bind a value, which a lambda would otherwise compute or copy again for every element."""
-    return F.transform(F.array(value), use)[0]
-
+    split = docs.select(document_key(), "text").select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    digested = split.where(F.col("text").rlike(HAS_A_WORD)).withColumn("digest", F.unhex(F.md5("text")))
+    occurrences = checkpoint(similarity.with_buckets(digested).withColumn("line", F.monotonically_increasing_id()))
+    lines = checkpoint(summarize(occurrences, "digest", "buckets", line=F.min("line"), copies=F.count("*")))
 
-def _without_lines(text: Column, numbers: Column) -> Column:
-    def kept(lines: Column) -> Column:
-        return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers), lambda at: lines[at])
-
-    return F.array_join(_once(F.split(text, "\n"), kept), "\n")
-
-
-def _shingles(text: str, chars: int, hash_of) -> Column:
-    """The hashes of a line's shingles, repeats included."""
-    width = chars * CHARACTER_BYTES
-
-    def hashes(encoded: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(encoded) - width + 1, F.lit(1)), F.lit(CHARACTER_BYTES))
-        return F.transform(starts, lambda start: hash_of(F.substring(encoded, start, width)))
-
-    return _once(F.encode(text, "UTF-32"), hashes)
+    stars, members = _candidates(lines)
+    texts = _texts_of(Lookup.of_keys(stars.selectExpr("stack(2, low, high) AS line"), "line"), occurrences, docs)
+    components = UnionFind(_verified(stars, texts, similarity))
+    unsettled = _pairs_across_components(components.find(members, "line", "component"), texts, similarity)
+    components.unite(_verified(unsettled, texts, similarity))
 
+    rows = _removals(components, lines, occurrences).join(keyed_rows(docs))
+    text = F.when(F.isnull("removed"), F.col("row.text")).otherwise(_without_lines(F.col("row.text"), F.col("removed")))
+    return rows.select(row_with(text=text, removed_lines=F.coalesce("removed", F.array()))).select("row.*")
 
-def _signed_lines(split: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line with a word as (key, line_no, digest, buckets).
 
-    Lines of about ``SPARSE_RING`` shingles get the bands of both kinds of ring, so any two lines
-    that could reach the threshold have one kind in common.
-    """
-    lines = split.select("key", F.posexplode("lines").alias("line_no", "text")).where(F.col("text").rlike(HAS_A_WORD))
-    hashes = F.array_distinct(_shingles("text", similarity.shingle_chars, F.hash))
-    hashed = lines.select("key", "line_no", F.unhex(F.md5("text")).alias("digest"), hashes.alias("hashes"))
-
-    copies = F.flatten(F.transform("hashes", lambda h: F.array(*(F.hash(h, F.lit(n)) for n in range(SPARSE_COPIES)))))
-    rings = {
-        "dense": F.when(F.size("hashes") >= SPARSE_RING, F.sort_array("hashes")),
-        "sparse": F.when(F.size("hashes") <= math.ceil(SPARSE_RING / similarity.threshold), F.sort_array(copies)),
-    }
-    starts = [(band << 32) // similarity.bands - (1 << 31) for band in range(similarity.bands)]
-    for name, ring in rings.items():
-        # Sorting the starting points in among the hashes tells how many hashes come before each.
-        marked = F.sort_array(F.concat(name, F.lit(starts)))
-        closed = F.concat(name, F.slice(name, 1, similarity.band_rows))
-        bands = (
-            f"xxhash64({band}, slice(closed, int(array_position(marked, {start})) - {band}, {similarity.band_rows}))"
-            for band, start in enumerate(starts)
-        )
-        hashed = (
-            hashed.withColumn(name, ring)
-            .withColumns({"marked": marked, "closed": closed})
-            .withColumn(name, F.expr(f"if(closed IS NULL, array(), array({', '.join(bands)}))"))
-        )
-    return hashed.select("key", "line_no", "digest", F.concat(*rings).alias("buckets"))
-
-
-def _link_lines(lines: DataFrame, split: DataFrame, similarity: LineSimilarity) -> UnionFind:
-    """The components of the distinct lines."""
+def _candidates(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs of each bucket's first line with its others, and the others of the buckets that have several."""
     entries = lines.select("line", F.explode("buckets").alias("bucket"))
     buckets = summarize(entries, "bucket", low=F.min("line"), high=F.max("line"), size=F.count("*"))
     buckets = checkpoint(buckets.where("size > 1"))
@@ -136,52 +61,72 @@ def _link_lines(lines: DataFrame, split: DataFrame, similarity: LineSimilarity)
     larger = Lookup(buckets.where("size > 2").select("bucket", "low"), ["bucket"])
     members = checkpoint(larger.join(entries, "inner").where("line <> low"))
     stars = checkpoint(buckets.select("low", "high").union(members.select("low", "line")).distinct())
+    return stars, members.drop("low")
 
-    texts = _texts_of(stars.selectExpr("stack(2, low, high) AS line").distinct(), lines, split)
-    components = UnionFind(_verified(stars, texts, similarity))
-    unsettled = _pairs_across_components(components.find(members.drop("low"), "line", "component"))
-    components.unite(_verified(unsettled, texts, similarity))
-    return components
 
+def _texts_of(wanted: Lookup, occurrences: DataFrame, docs: DataFrame) -> DataFrame:
+    """Fetch the lines that have a candidate from their documents, so that all the others are never stored."""
+    places = summarize(wanted.join(occurrences, "left_semi"), "key", places=F.collect_list(F.array("line", "line_no")))
+    holders = Lookup(places, ["key"]).join(docs.select(document_key(), "text"), "inner")
+
+    def picked(lines: Column) -> Column:
+        return F.transform("places", lambda place: F.struct(place[0], lines[place[1]]))
+
+    return checkpoint(holders.select(F.inline(once(F.split("text", "\n"), picked))).toDF("line", "text").distinct())
 
-def _texts_of(wanted: DataFrame, lines: DataFrame, split: DataFrame) -> Lookup:
-    """Fetch the lines that have a candidate from the documents, so that all the others are never shuffled."""
-    places = Lookup(wanted, ["line"]).join(lines.select("line", "first.key", "first.line_no"), "left_semi")
-    per_document = Lookup(summarize(places, "key", places=F.collect_list(F.struct("line", "line_no"))), ["key"])
-    picked = F.transform("places", lambda place: F.struct(place["line"], F.col("lines")[place["line_no"]]))
-    return Lookup(per_document.join(split, "inner").select(F.inline(picked)).toDF("line", "text").distinct(), ["line"])
 
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The pairs that really reach the threshold. Adaptive execution splits the join of a line with many partners."""
+    for end in ("low", "high"):
+        pairs = pairs.join(texts.toDF(end, f"{end}_text").hint("merge"), end)
+    return pairs.where(similarity.jaccard("low_text", "high_text") >= similarity.threshold).select("low", "high")
 
-def _pairs_across_components(members: DataFrame) -> DataFrame:
-    """The pairs that share a bucket but no component yet. Those within the largest component are never formed."""
+
+def _pairs_across_components(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The pairs that share a bucket but no component yet, and that their bitmaps do not rule out."""
     members = checkpoint(members)
     shares = summarize(members, "bucket", "component", size=F.count("*"))
-    mixed = summarize(
-        shares,
-        "bucket",
-        largest=F.max_by("component", "size"),
-        tiles=F.ceil(F.sum("size") / TILE_LINES),
-        components=F.count("*"),
-    )
-    members = Lookup(mixed.where("components > 1").drop("components"), ["bucket"]).join(members, "inner")
-    tiled = members.selectExpr("bucket", "pmod(xxhash64(line), tiles) AS tile", "line AS other", "component AS others")
+    largest, tiles = F.max_by("component", "size"), F.ceil(F.sum("size") / TILE_LINES)
+    mixed = summarize(shares, "bucket", largest=largest, tiles=tiles, kinds=F.count("*")).where("kinds > 1")
+    members = Lookup(mixed.drop("kinds"), ["bucket"]).join(members, "inner")
+    bitmaps = _bitmaps(Lookup.of_keys(members, "line").join(texts, "left_semi"), similarity)
+    members = checkpoint(members.join(bitmaps, "line"))
+
+    tiled = members.selectExpr("bucket", "pmod(xxhash64(line), tiles) AS tile", "struct(line, component, size, bits) AS other")
     outsiders = members.where("component <> largest").withColumn("tile", F.expr("explode(sequence(0L, tiles - 1))"))
-    pairs = outsiders.join(tiled.hint("merge"), ["bucket", "tile"]).where("others = largest OR others < component")
-    return checkpoint(pairs.selectExpr("least(line, other) AS low", "greatest(line, other) AS high").distinct())
+    sizes = F.col("size") + F.col("other.size")
+    unshared = F.expr(" + ".join(f"bit_count(bits[{word}] ^ other.bits[{word}])" for word in range(BITMAP_WORDS)))
+    pairs = (
+        outsiders.join(tiled.hint("merge"), ["bucket", "tile"])
+        .where("other.component = largest OR other.component < component")
+        .where((sizes - unshared) / (sizes + unshared) >= similarity.threshold)
+    )
+    return checkpoint(pairs.selectExpr("least(line, other.line) AS low", "greatest(line, other.line) AS high").distinct())
+
+
+def _bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each shingle flips one bit, so two lines differ in at least as many shingles as their bitmaps do in bits."""
+    shingles = texts.select("line", F.explode(similarity.shingle_set("text")).alias("shingle"))
+    flips = (
+        f"bit_xor(if(pmod(shiftright(shingle, 6), {BITMAP_WORDS}) = {word}, shiftleft(1L, int(shingle & 63)), 0L))"
+        for word in range(BITMAP_WORDS)
+    )
+    return summarize(shingles, "line", size=F.count("*"), bits=F.array(*map(F.expr, flips)))
 
 
-def _verified(pairs: DataFrame, texts: Lookup, similarity: LineSimilarity) -> DataFrame:
-    """The pairs whose shingle sets, told apart by 64-bit hashes, really reach the threshold."""
-    halves = texts.join(pairs.withColumnRenamed("low", "line"), "inner").toDF("low", "line", "low_text")
-    both = texts.join(halves, "inner").toDF("high", "low", "low_text", "high_text")
-    # Pairs are few bytes but slow to compare, so they are spread by count rather than by size.
-    spread = both.repartition(shuffle_partitions(pairs), "low", "high")
-    shingles = (_shingles(text, similarity.shingle_chars, F.xxhash64) for text in ("low_text", "high_text"))
+def _removals(components: UnionFind, lines: DataFrame, occurrences: DataFrame) -> Lookup:
+    """For each document, the numbers of its lines that are not the first of their component."""
+    linked = components.members(lines.select("digest", "line"), "line", "component")
+    repeated = components.find(lines.where("copies > 1").select("digest", "line"), "line", "component")
+    contested = Lookup(linked.union(repeated).drop("line").distinct(), ["digest"])
+    rivals = checkpoint(contested.join(occurrences, "inner").select("component", seniority("line_no").alias("place")))
+    keepers = summarize(rivals, "component", place=F.min("place"))
+    losers = rivals.join(keepers.select("place").hint("merge"), "place", "left_anti").select("place.*")
+    return Lookup(summarize(losers, "key", removed=F.sort_array(F.collect_set("line_no"))), ["key"])
 
-    def jaccard(sets: Column) -> Column:
-        sizes = F.size(sets[0]) + F.size(sets[1])
-        return _once(F.size(F.array_union(sets[0], sets[1])), lambda union: (sizes - union) / union)
 
-    is_link = _once(F.array(*map(F.array_distinct, shingles)), jaccard) >= similarity.threshold
-    # As a filter, the comparison would be pushed back below the exchange that spreads it.
-    return checkpoint(spread.select(F.inline(F.when(is_link, F.array(F.struct("low", "high"))))))
+def _without_lines(text: Column, numbers: Column) -> Column:
+    def kept(lines: Column) -> Column:
+        return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers), lambda at: lines[at])
+
+    return F.array_join(once(F.split(text, "\n"), kept), "\n")
