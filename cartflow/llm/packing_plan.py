@@ -24,6 +24,8 @@ OPTIMALITY_GAP = 2e-4
 MOST_PRICINGS = 500
 # How many of the latest pricings' configurations stay on offer.
 REMEMBERED_PRICINGS = 6
+# Fills up the configurations that have fewer pieces than others.
+VACANT = -1
 
 
 class Placement(NamedTuple):
@@ -84,52 +86,65 @@ def _cheapest_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: i
     """The sizes in each configuration of an optimal fractional packing, and its uses rounded down."""
     # Equal demands would make the simplex method stall. Less than one piece more changes no rounded result.
     wanted = demands + np.random.default_rng(0).uniform(0.001, 0.01, len(sizes))
-    basis = np.diag(capacity // sizes).astype(float)
-    offers = deque(maxlen=REMEMBERED_PRICINGS)
-    lower_bound = sizes @ wanted / capacity
+    basis, offers = _Basis(capacity // sizes, wanted), deque(maxlen=REMEMBERED_PRICINGS)
+    lower_bound = (sizes * wanted).sum() / capacity
     for _ in range(MOST_PRICINGS):
-        inverse = np.linalg.inv(basis)
-        prices = inverse.sum(axis=0)
-        offers.append(_most_valuable(sizes, prices, capacity))
-        lower_bound = max(lower_bound, prices @ wanted / (offers[-1] @ prices).max())
-        if prices @ wanted <= lower_bound * (1 + OPTIMALITY_GAP):
+        offers.append(_most_valuable(sizes, basis.prices, capacity))
+        lower_bound = max(lower_bound, basis.uses.sum() / basis.values_of(offers[-1]).max())
+        if basis.uses.sum() <= lower_bound * (1 + OPTIMALITY_GAP):
             break
-        _pivot_in(np.concatenate(offers), basis, inverse, wanted)
-    for configuration, uses in zip(basis.T, np.linalg.solve(basis, wanted)):
+        basis.improve(np.concatenate(offers))
+    for configuration, uses in zip(basis.configurations, basis.uses):
         if uses >= 1:
-            yield np.repeat(sizes, configuration.astype(int)).tolist(), int(uses)
+            yield sizes[configuration].tolist(), int(uses)
 
 
-def _pivot_in(offered: np.ndarray, basis: np.ndarray, inverse: np.ndarray, wanted: np.ndarray) -> None:
-    """Take steps of the revised simplex method while an offered configuration is worth more than a sequence."""
-    for _ in range(len(basis)):
-        values = offered @ inverse.sum(axis=0)
-        if values.max() <= 1 + OPTIMALITY_GAP / 2:
-            return
-        entering = offered[values.argmax()]
-        direction, uses = inverse @ entering, np.maximum(inverse @ wanted, 0)
-        leaving = np.divide(uses, direction, out=np.full(len(uses), np.inf), where=direction > 1e-7).argmin()
-        row = inverse[leaving] / direction[leaving]
-        inverse -= np.outer(direction, row)
-        inverse[leaving], basis[:, leaving] = row, entering
+class _Basis:
+    """The state of the revised simplex method: as many configurations as sizes, and how often each is used.
+
+    A configuration lists the numbers of its few sizes, so no matrix is ever multiplied. Thousands
+    of tiny multithreaded products could take minutes on a busy machine.
+    """
+
+    def __init__(self, fitting: np.ndarray, wanted: np.ndarray):
+        self.configurations = [np.full(count, number) for number, count in enumerate(fitting)]
+        self.inverse, self.uses, self.prices = np.diag(1 / fitting), wanted / fitting, 1 / fitting
+
+    def values_of(self, offered: np.ndarray) -> np.ndarray:
+        """What each configuration's pieces cost now, in sequences."""
+        return np.append(self.prices, 0)[offered].sum(axis=1)
+
+    def improve(self, offered: np.ndarray) -> None:
+        """Take in offered configurations while one of them is worth more than a sequence."""
+        for _ in self.configurations:
+            values = self.values_of(offered)
+            if values.max() <= 1 + OPTIMALITY_GAP / 2:
+                return
+            entering = offered[values.argmax()]
+            entering = entering[entering != VACANT]
+            direction = self.inverse[:, entering].sum(axis=1)
+            ratios = np.where(direction > 1e-7, self.uses / np.maximum(direction, 1e-7), np.inf)
+            leaving = ratios.argmin()
+            row = self.inverse[leaving] / direction[leaving]
+            self.inverse -= np.outer(direction, row)
+            self.uses = np.maximum(self.uses - ratios[leaving] * direction, 0)
+            self.prices -= (values.max() - 1) * row
+            self.inverse[leaving], self.uses[leaving], self.configurations[leaving] = row, ratios[leaving], entering
 
 
 def _most_valuable(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each size, the most valuable configuration that holds it, by the knapsack recurrence."""
-    values = np.zeros(capacity + 1)
-    contents = np.zeros((capacity + 1, len(sizes)), np.int16)
     shortest = sizes.min()
+    values, contents = np.zeros(capacity + 1), np.full((capacity + 1, capacity // shortest), VACANT)
     for first in range(shortest, capacity + 1, shortest):
         rooms = np.arange(first, min(first + shortest, capacity + 1))
         left = rooms[:, None] - sizes
         totals = np.where(left >= 0, values[np.maximum(left, 0)] + prices, 0)
-        best = totals.argmax(axis=1)
         pays = totals.max(axis=1) > 0
-        rooms, best = rooms[pays], best[pays]
+        rooms, best = rooms[pays], totals.argmax(axis=1)[pays]
         values[rooms] = values[rooms - sizes[best]] + prices[best]
-        contents[rooms] = contents[rooms - sizes[best]]
-        contents[rooms, best] += 1
-    return contents[capacity - sizes] + np.eye(len(sizes))
+        contents[rooms] = np.column_stack([best, contents[rooms - sizes[best], :-1]])
+    return np.column_stack([np.arange(len(sizes)), contents[capacity - sizes, :-1]])
 
 
 class _Packing:
