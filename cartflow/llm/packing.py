@@ -4,31 +4,23 @@ Only the histogram of the pieces' lengths is collected, and it has at most one r
 plan made from it names pieces by their rank, so each piece finds its own place by a join.
 """
 
-from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from cartflow.llm.arrays import Batches, in_slices, split_words
+from cartflow.llm.arrays import Batches, in_slices
 from cartflow.llm.corpus import document_id, releasing_shuffles, row_with, whole_text
 from cartflow.llm.numbering import with_row_numbers
 from cartflow.llm.packing_plan import GROUPS, Placement, plan_packing
+from cartflow.llm.text_encoder import ID_TYPE, TextEncoder, broadcast_tokenizer
 from cartflow.operators.aggregate import summarize
 from cartflow.operators.lookup import Lookup
 from cartflow.session import checkpoint
 
 CAPACITY = 2048
-# Token ids are stored as trainers map them into memory.
-ID_TYPE = np.dtype("<u4")
-# A task starts its memory of words anew when it holds this many.
-REMEMBERED_WORDS = 600_000
-# Words are tokenized so many at a time, since the library's result for each is large.
-WORDS_AT_ONCE = 2_000
 
 PIECE_SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "token_ids": pa.binary()}
@@ -42,16 +34,14 @@ def cut_pieces(docs: DataFrame, tokenizer_path: Path | str, end_id: int, capacit
     numbers). A null or empty text is the end id alone. Every row gives its own pieces, whatever its
     id, and other columns are ignored.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = _by_words if _ignores_spacing(Tokenizer.from_str(definition)) else _by_texts
+    tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Batches) -> Batches:
-        encode = None
+        encode = TextEncoder(tokenizer.value).encode
         for batch in in_slices(batches):
-            encode = encode or encoder(Tokenizer.from_str(definition))
             pieces = []
             for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
-                ids = np.append(text_ids, ID_TYPE.type(end_id))
+                ids = np.append(text_ids, end_id).astype(ID_TYPE)
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]
                     pieces.append((doc_id, piece, start, len(part), part.tobytes()))
@@ -97,39 +87,3 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     gathered = summarize(placed, "sequence_id", pieces=pieces)
     token_ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
     return gathered.select("sequence_id", token_ids.alias("token_ids"), F.col("pieces.offset").alias("offsets"))
-
-
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether every kind of spacing only separates words, and leaves no trace in their ids."""
-    words = ["Two", "words,", "3", "é!", "'s"]
-    apart = [token for word in words for token in tokenizer.encode(word, add_special_tokens=False).ids]
-    spaced = (space + space.join(words) + space for space in [*" \t\n\v\f\r", " \n\n "])
-    return all(tokenizer.encode(text, add_special_tokens=False).ids == apart for text in spaced)
-
-
-def _by_texts(tokenizer: Tokenizer) -> Callable[[pa.Array], Iterator[np.ndarray]]:
-    def encode(texts: pa.Array) -> Iterator[np.ndarray]:
-        return (np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE) for text in texts.to_pylist())
-
-    return encode
-
-
-def _by_words(tokenizer: Tokenizer) -> Callable[[pa.Array], Iterator[np.ndarray]]:
-    """Tokenize each word only when a task first meets it, which is several times faster."""
-    known: dict[str, bytes] = {}
-
-    def encode(texts: pa.Array) -> Iterator[np.ndarray]:
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        new = [word for word in vocabulary if word not in known]
-        for first in range(0, len(new), WORDS_AT_ONCE):
-            some = new[first : first + WORDS_AT_ONCE]
-            for word, encoding in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[word] = np.array(encoding.ids, ID_TYPE).tobytes()
-        in_order = pa.array([known[word] for word in vocabulary], pa.large_binary()).take(words.codes)
-        joined = pc.binary_join(pa.LargeListArray.from_arrays(words.offsets, in_order), pa.scalar(b"", in_order.type))
-        return (np.frombuffer(ids, ID_TYPE) for ids in joined.to_pylist())
-
-    return encode
