@@ -86,6 +86,7 @@ def decoded(token_ids: Column | str, model_path: Path | str) -> Column:
             processor = processor or SentencePieceProcessor(model_proto=model)
             texts = (processor.decode(ids.values.to_numpy().tolist()) if ids.values else "" for ids in lists)
             yield pa.array(texts, pa.string(), size=len(lists))
+            pa.default_memory_pool().release_unused()
 
     return decode(token_ids)
 
@@ -143,22 +144,28 @@ class _Block:
 
     def __init__(self, rows: pa.Table, parts: int):
         self.rows = rows.sort_by([("doc_id", "ascending"), ("marked", "ascending")])
-        decompressor = zstandard.ZstdDecompressor()
-        texts = (decompressor.decompress(text.as_py()) for text in self.rows["marked"])
-        # Every text but the empty one starts with a space, and what precedes that is no chunk.
-        lists = pc.split_pattern(pa.array(texts, pa.binary(), size=len(rows)), " ")
-        starts = lists.offsets.to_numpy()
-        encoded = lists.flatten().dictionary_encode()
-        self.codes = np.delete(encoded.indices.to_numpy(), starts[:-1])
-        self.offsets = starts - np.arange(len(starts))
-        self.vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False)
-        part_of = np.fromiter(map(xxhash.xxh32_intdigest, self.vocabulary), np.int64) % parts
+        decompressor, coded, counts = zstandard.ZstdDecompressor(), [], []
+        for first, end in weighed_slices(pc.binary_length(self.rows["marked"]).to_numpy(), SLICE_BYTES // 2):
+            texts = map(decompressor.decompress, self.rows["marked"][first:end].to_pylist())
+            # Every text but the empty one starts with a space, and what precedes that is no chunk.
+            lists = pc.split_pattern(pa.array(list(texts), pa.binary()), " ")
+            is_chunk = np.ones(len(lists.values), bool)
+            is_chunk[lists.offsets.to_numpy()[:-1]] = False
+            coded.append(lists.values.dictionary_encode().filter(is_chunk))
+            counts.append(lists.value_lengths().to_numpy() - 1)
+        chunks = pa.chunked_array(coded).unify_dictionaries().combine_chunks()
+        self.vocabulary, self.codes = chunks.dictionary, chunks.indices.to_numpy()
+        self.offsets = offsets_of(np.concatenate(counts))
+        part_of = np.fromiter(map(xxhash.xxh32_intdigest, self.vocabulary.to_numpy(False)), np.int64) % parts
         self.asked = np.argsort(part_of, kind="stable")
         self.part_offsets = offsets_of(np.bincount(part_of, minlength=parts))
+        # Arrow would keep the working memory for itself, in every Python worker that ever had a block.
+        pa.default_memory_pool().release_unused()
 
     def by_part(self) -> Iterator[list[bytes]]:
         """The distinct chunks that belong to each part of the table."""
-        return (self.vocabulary[self.asked[first:end]].tolist() for first, end in pairwise(self.part_offsets))
+        for first, end in pairwise(self.part_offsets):
+            yield self.vocabulary.take(self.asked[first:end]).to_numpy(False).tolist()
 
     def with_ids(self, answered: pa.ListArray) -> pa.Table:
         """Each row with its ids, given those of the chunks in the order of ``by_part``."""
