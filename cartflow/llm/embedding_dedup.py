@@ -32,7 +32,7 @@ FEWEST_CODEWORDS, MOST_CODEWORDS = 4, 1024
 class EmbeddingSearch:
     """What counts as a link, and how hard to look for one.
 
-    About ``sample_rows`` vectors fit the codebooks, with enough codewords for ``cell_rows`` vectors
+    At most ``sample_rows`` vectors fit the codebooks, with enough codewords for ``cell_rows`` vectors
     of the largest label per cell. The first ``query_rows`` of them measure the recall.
     """
 
@@ -106,8 +106,9 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
 def _tuned_index(vectors: DataFrame, search: EmbeddingSearch) -> TunedIndex:
     """Fit the codebooks, and find how many visits reach the target on true links and on the farthest possible ones."""
     total, largest = vectors.groupBy("space").count().agg(F.sum("count"), F.max("count")).first()
-    drawn = vectors.where(F.pmod("digest.a", F.lit(total)) < search.sample_rows)
-    sample = drawn.select("digest.b", "node", "space", "embedding").toArrow().sort_by("b")
+    # Thinning first keeps every task from offering a whole sample of its own.
+    thinned = vectors.where(F.pmod("digest.a", F.lit(total)) < 2 * search.sample_rows + 30)
+    sample = thinned.orderBy("digest.b").limit(search.sample_rows).select("node", "space", "embedding").toArrow()
     points = [unit_rows(vector.values.to_numpy()[None]) for vector in sample["embedding"]]
     ((dimension, _),) = Counter(point.shape[1] for point in points).most_common(1)
     points = np.concatenate([with_dimension(point, dimension) for point in points])
