@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,9 +14,13 @@ from cartflow.llm.corpus import tokenizer_file
 from cartflow.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from cartflow.llm.packing_plan import plan_packing
 from cartflow.llm.queries import CHAT_TOKENIZER, PACKING_TOKENIZER, packed_pieces
+from cartflow.llm.text_encoder import LETTERS, MARKS, TextEncoder
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
 from tests.support import values
 
+LIBRARY = Tokenizer.from_file(str(tokenizer_file(PACKING_TOKENIZER)))
+ENCODER = TextEncoder(LIBRARY)
+
 
 def sequences_used(pieces: list[tuple[int, int, int]], capacity: int) -> int:
     """Check that pieces of (sequence, offset, length) lie without gaps or overlaps."""
@@ -88,3 +93,10 @@ def test_no_documents(spark):
 def test_the_query_comes_within_a_percent_of_the_lower_bound(spark, data_root):
     pieces = values(packed_pieces(spark, str(data_root / "sf0.01")), "sequence_id", "offset", "length")
     assert sequences_used(pieces, 2048) <= math.ceil(1.01 * sum(length for _, _, length in pieces) / 2048)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.text(st.sampled_from(LETTERS + MARKS * 5 + " \n'1́\xa0" * 5) | st.characters(codec="utf-8")))
+def test_the_shortcuts_give_the_librarys_ids_for_any_text(text):
+    (ids,) = ENCODER.encode(pa.array([text]))
+    assert ids.tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
