@@ -23,6 +23,8 @@ KINDS = {
     "ip": (parsers.ip, list(string.digits)),
     "card": (parsers.card, list(string.digits)),
     "phone": (parsers.phone, [f"+{digit}" for digit in string.digits]),
+    "payment": (parsers.card_among_numbers, list(string.digits)),
+    "dialled": (parsers.phone_among_numbers, [f"+{digit}" for digit in string.digits]),
     "login": (parsers.login, ["://"]),
     "ipv6": (parsers.ipv6, ["://", "ip", "ipv6"]),
     "telephone": (parsers.telephone, ["tel", "telephone", "phone", "mobile", "fax"]),

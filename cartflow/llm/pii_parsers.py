@@ -9,6 +9,7 @@ import re
 import string
 from typing import NamedTuple
 
+CARD_DIGITS, PHONE_DIGITS = range(12, 20), range(9, 16)
 MAILBOX_CHARACTERS = frozenset(string.ascii_letters + string.digits + "._%+-")
 # The words that end the name of a street, and how many words may come before one.
 STREET_TYPES = frozenset("street st avenue ave road rd lane ln drive dr boulevard blvd way court ct place pl".split())
@@ -28,6 +29,9 @@ SECRET_VALUE = re.compile(r"[^\s\"',;&]*")
 ASSIGNMENT = re.compile(r"(?:[\"']? {0,3}(?:= {0,3}[\"']?|: {0,3}[\"']?))?")
 LABEL_END = re.compile(r"(?i)(?:[ _](?:number|address|no\b\.?|id\b))?[ :=#.\[\"']{0,4}")
 
+GROUP_END = re.compile(r"[0-9](?= )")
+BETWEEN_NUMBERS = re.compile(r"(?<=[0-9])[ -][0-9]")
+
 
 class Candidate(NamedTuple):
     """What a parser consumed, and whether it is personal data."""
@@ -60,16 +64,29 @@ def card(text: str, start: int, end: int, floor: int) -> Candidate:
     """From a digit: 12 to 19 digits, with single spaces or hyphens between them, that pass the Luhn check."""
     last = _skip(GROUPED_DIGITS, text, start)
     digits = _digits(text[start:last])
-    if not 12 <= len(digits) <= 19:
-        return Candidate(start, last, False)
-    weighted = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits)))
-    return Candidate(start, last, sum(value // 10 + value % 10 for value in weighted) % 10 == 0)
+    return Candidate(start, last, len(digits) in CARD_DIGITS and _passes_luhn(digits))
 
 
 def phone(text: str, start: int, end: int, floor: int) -> Candidate:
     """From a plus sign and a digit: an international number of 9 to 15 digits."""
     last = _skip(DIALLED, text, end)
-    return Candidate(start, last, 9 <= len(_digits(text[start:last])) <= 15)
+    return Candidate(start, last, len(_digits(text[start:last])) in PHONE_DIGITS)
+
+
+def card_among_numbers(text: str, start: int, end: int, floor: int) -> Candidate:
+    """From a digit: an unbroken card number right beside another number, with which ``card`` would run it together."""
+    last = _skip(DIGITS, text, start)
+    has_neighbor = any(BETWEEN_NUMBERS.match(text, at) for at in (start - 1, last))
+    return Candidate(start, last, has_neighbor and last - start in CARD_DIGITS and _passes_luhn(text[start:last]))
+
+
+def phone_among_numbers(text: str, start: int, end: int, floor: int) -> Candidate:
+    """From a plus sign and a digit: what precedes a space where further numbers make ``phone`` too long."""
+    run_end = _skip(DIALLED, text, end)
+    for group in GROUP_END.finditer(text, start, min(run_end, start + 3 * PHONE_DIGITS.stop)):
+        if len(_digits(text[start : group.end()])) in PHONE_DIGITS:
+            return Candidate(start, group.end(), len(_digits(text[start:run_end])) not in PHONE_DIGITS)
+    return Candidate(start, run_end, False)
 
 
 def login(text: str, start: int, end: int, floor: int) -> Candidate:
@@ -149,6 +166,11 @@ def _labelled_number(text: str, label_end: int, run: re.Pattern, lengths: range)
     return Candidate(first, last, len(_digits(text[first:last])) in lengths and _ends_word(text, last))
 
 
+def _passes_luhn(digits: str) -> bool:
+    weighted = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits)))
+    return sum(value // 10 + value % 10 for value in weighted) % 10 == 0
+
+
 def _skip(run: re.Pattern, text: str, at: int) -> int:
     return run.match(text, at).end()
 
