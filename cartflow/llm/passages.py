@@ -42,13 +42,14 @@ def shared_passages(texts: DataFrame, window: int, anchor_words: int) -> DataFra
     """
     runs = checkpoint(texts.mapInArrow(lambda rows: _runs(rows, window, anchor_words), from_arrow_schema(RUN_SCHEMA)))
     anchors = summarize(runs, "anchor", owner=F.min("doc_id"), at=F.min_by("first", "doc_id"), latest=F.max("doc_id"))
-    shared = Lookup(anchors.where("owner < latest"), ["anchor"]).join(runs, "inner")
+    shared = Lookup(anchors.where("owner < latest"), ["anchor"], may_broadcast=False).join(runs, "inner")
     is_reference = "doc_id = owner AND first = at" if anchor_words == window else "doc_id < latest"
     run = F.expr(
         f"""struct(first, windows, xxhash64(owner, at DIV {STRETCH_WORDS}) AS family,
                    {is_reference} AS is_reference, doc_id > owner AS is_probe)"""
     )
-    routed = Lookup(summarize(shared, *PLACE, runs=F.sort_array(F.collect_set(run))), PLACE).join(texts, "inner")
+    per_text = summarize(shared, *PLACE, runs=F.sort_array(F.collect_set(run)))
+    routed = Lookup(per_text, PLACE, may_broadcast=False).join(texts, "inner")
     return checkpoint(routed.mapInArrow(lambda rows: _passages(rows, window), from_arrow_schema(PASSAGE_SCHEMA)))
 
 

@@ -62,7 +62,8 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, shard_wor
     spans = _match(references.select(shard, "doc_id", "words", "text"), probes, min_words, shard_words)
 
     key = F.struct("doc_id", "text_hash").cast(KEY_TYPE).alias("key")
-    found = Lookup(summarize(spans, key, spans=F.collect_set(F.array("start", "end"))), ["key"]).join(keyed_rows(docs))
+    per_document = summarize(spans, key, spans=F.collect_set(F.array("start", "end")))
+    found = Lookup(per_document, ["key"], may_broadcast=False).join(keyed_rows(docs))
     cut = found.select("row", F.arrow_udf(_cut, from_arrow_schema(CUT_SCHEMA))("row.text", "spans").alias("cut"))
     text = F.coalesce("cut.text", "row.text")
     return cut.select(row_with(text=text, n_words=F.col("cut.n_words"), removed_spans=F.col("cut.spans"))).select("row.*")
