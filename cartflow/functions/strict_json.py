@@ -89,7 +89,7 @@ def typed(value: Column, data_type: str) -> Column:
             fits = value.cast("string").rlike(ZONELESS_ISO_TIME)
         case "int" | "bigint":
             # A decimal's kind tells whether it has a fraction, and a double's value does.
-            fits = kind.rlike(r"^(BIGINT|DOUBLE|DECIMAL.*,0\))$") & (value.try_cast("double") == converted)
+            fits = kind.rlike(r"^(BIGINT|DOUBLE|DECIMAL\(\d+,0\))$") & (value.try_cast("double") == converted)
         case "double":
             fits = is_integer | (is_real & (F.abs(converted) < math.inf))
         case _:
