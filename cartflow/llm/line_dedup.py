@@ -23,7 +23,9 @@ from cartflow.session import checkpoint
 HAS_A_WORD = r"[^\x20\x09-\x0D]"
 # The most lines of one bucket that a line is paired with in one task.
 TILE_LINES = 256
-BITMAP_WORDS = 8
+BITMAP_WORDS = 16
+# Keeps a pair that is exactly at the threshold from being ruled out by floating-point error.
+ROUNDING = 1e-6
 
 
 @releasing_shuffles
@@ -36,13 +38,14 @@ def remove_similar_lines(docs: DataFrame, similarity: LineSimilarity = LineSimil
     lines becomes empty. Rows of equal id and text are one document and get the same result. Other
     columns pass through, except for an earlier ``removed_lines``.
     """
-    split = docs.select(document_key(), "text").select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    keyed = docs.select(document_key(), "text")
+    split = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     digested = split.where(F.col("text").rlike(HAS_A_WORD)).withColumn("digest", F.unhex(F.md5("text")))
     occurrences = checkpoint(similarity.with_buckets(digested).withColumn("line", F.monotonically_increasing_id()))
     lines = checkpoint(summarize(occurrences, "digest", "buckets", line=F.min("line"), copies=F.count("*")))
 
     stars, members = _candidates(lines)
-    texts = _texts_of(Lookup.of_keys(stars.selectExpr("stack(2, low, high) AS line"), "line"), occurrences, docs)
+    texts = _texts_of(Lookup.of_keys(stars.selectExpr("stack(2, low, high) AS line"), "line"), occurrences, keyed)
     components = UnionFind(_verified(stars, texts, similarity))
     unsettled = _pairs_across_components(components.find(members, "line", "component"), texts, similarity)
     components.unite(_verified(unsettled, texts, similarity))
@@ -67,7 +70,7 @@ def _candidates(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _texts_of(wanted: Lookup, occurrences: DataFrame, docs: DataFrame) -> DataFrame:
     """Fetch the lines that have a candidate from their documents, so that all the others are never stored."""
     places = summarize(wanted.join(occurrences, "left_semi"), "key", places=F.collect_list(F.array("line", "line_no")))
-    holders = Lookup(places, ["key"]).join(docs.select(document_key(), "text"), "inner")
+    holders = Lookup(places, ["key"]).join(docs, "inner")
 
     def picked(lines: Column) -> Column:
         return F.transform("places", lambda place: F.struct(place[0], lines[place[1]]))
@@ -89,19 +92,22 @@ def _pairs_across_components(members: DataFrame, texts: DataFrame, similarity: L
     largest, tiles = F.max_by("component", "size"), F.ceil(F.sum("size") / TILE_LINES)
     mixed = summarize(shares, "bucket", largest=largest, tiles=tiles, kinds=F.count("*")).where("kinds > 1")
     members = Lookup(mixed.drop("kinds"), ["bucket"]).join(members, "inner")
-    bitmaps = _bitmaps(Lookup.of_keys(members, "line").join(texts, "left_semi"), similarity)
-    members = checkpoint(members.join(bitmaps, "line"))
+    lines = Lookup(summarize(members, "line", buckets=F.collect_set("bucket")), ["line"])
+    members = checkpoint(members.join(lines.join(_bitmaps(lines.join(texts, "left_semi"), similarity)), "line"))
 
-    tiled = members.selectExpr("bucket", "pmod(xxhash64(line), tiles) AS tile", "struct(line, component, size, bits) AS other")
+    other = F.struct("line", "component", "size", "bits", "buckets").alias("other")
+    tiled = members.select("bucket", F.pmod(F.xxhash64("line"), "tiles").alias("tile"), other)
     outsiders = members.where("component <> largest").withColumn("tile", F.expr("explode(sequence(0L, tiles - 1))"))
     sizes = F.col("size") + F.col("other.size")
     unshared = F.expr(" + ".join(f"bit_count(bits[{word}] ^ other.bits[{word}])" for word in range(BITMAP_WORDS)))
-    pairs = (
-        outsiders.join(tiled.hint("merge"), ["bucket", "tile"])
-        .where("other.component = largest OR other.component < component")
-        .where((sizes - unshared) / (sizes + unshared) >= similarity.threshold)
+    may_link = unshared * (1 + similarity.threshold) <= sizes * (1 - similarity.threshold) + ROUNDING
+    # Close lines share several buckets, and their pair comes out of the first one only.
+    is_first = F.expr("bucket = array_min(array_intersect(buckets, other.buckets))")
+    pairs = outsiders.join(tiled.hint("merge"), ["bucket", "tile"]).where(
+        F.expr("other.component = largest OR other.component < component") & F.when(may_link, is_first)
     )
-    return checkpoint(pairs.selectExpr("least(line, other.line) AS low", "greatest(line, other.line) AS high").distinct())
+    ends = pairs.selectExpr("least(line, other.line) AS low", "greatest(line, other.line) AS high")
+    return checkpoint(ends.distinct())
 
 
 def _bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
