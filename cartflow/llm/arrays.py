@@ -1,6 +1,6 @@
 """Array helpers for the code that runs inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 # Working arrays take about twenty times the bytes of the text that they describe.
 SLICE_BYTES = 2 * 1024 * 1024
+# An odd number with well-mixed bits: two to the 64th over the golden ratio.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -39,6 +41,21 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Combine every ``width`` consecutive values, from two overlapping halves each time."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
+def mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A hash of each pair of unsigned 64-bit numbers."""
+    product = (left * MIXER + right) * MIXER
+    return product ^ (product >> np.uint64(29))
+
+
 class Words(NamedTuple):
     """The words of several texts, end to end, as codes into their common vocabulary."""
 

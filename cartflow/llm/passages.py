@@ -7,8 +7,6 @@ occurs, and consecutive windows of one family are a passage. This only decides w
 with what. Whether anything repeats is left to the caller.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -16,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cartflow.llm.arrays import Batches, in_slices, run_starts, split_words
+from cartflow.llm.arrays import Batches, in_slices, mixed, run_starts, sliding, split_words
 from cartflow.operators.aggregate import summarize
 from cartflow.operators.lookup import Lookup
 from cartflow.session import checkpoint
@@ -30,8 +28,6 @@ PASSAGE_SCHEMA = pa.schema(
     dict.fromkeys([*PLACE, "words", "family"], pa.int64())
     | {"is_reference": pa.bool_(), "is_probe": pa.bool_(), "text": pa.string()}
 )
-# An odd number with well-mixed bits: two to the 64th over the golden ratio.
-MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shared_passages(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
@@ -61,7 +57,7 @@ def _runs(batches: Batches, window: int, anchor_words: int) -> Batches:
             continue
         vocabulary = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)[words.codes]
-        anchors = _sliding(_sliding(hashes, anchor_words, _mixed), window - anchor_words + 1, np.minimum)
+        anchors = sliding(sliding(hashes, anchor_words, mixed), window - anchor_words + 1, np.minimum)
         starts = np.flatnonzero(words.rows[: len(anchors)] == words.rows[window - 1 :])
         anchors, rows = anchors[starts].view(np.int64), words.rows[starts]
         positions = starts + (batch["start"].to_numpy() - words.offsets[:-1])[rows]
@@ -70,20 +66,6 @@ def _runs(batches: Batches, window: int, anchor_words: int) -> Batches:
         yield pa.record_batch([*places, anchors[firsts], positions[firsts], np.diff(firsts, append=len(rows))], RUN_SCHEMA)
 
 
-def _sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Combine every ``width`` consecutive values, from two overlapping halves each time."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = combine(values[:-step], values[step:]), covered + step
-    return values
-
-
-def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    product = (left * MIXER + right) * MIXER
-    return product ^ (product >> np.uint64(29))
-
-
 def _passages(batches: Batches, window: int) -> Batches:
     """Join adjacent runs of one family, and cut their words out of the text."""
     for batch in in_slices(batches):

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.llm.arrays import Batches, Words, in_slices, split_words
+from cartflow.llm.arrays import Batches, Words, in_slices, sliding, split_words
 from cartflow.llm.corpus import KEY_TYPE, document_key, releasing_shuffles, whole_text
 from cartflow.llm.robust_covariance import chi_square_quantile, robust_models, with_robust_distance
 from cartflow.operators.lookup import Lookup
@@ -115,10 +115,7 @@ def _is_repeated(words: Words) -> np.ndarray:
     total = len(words.codes)
     if total < REPEAT_WORDS:
         return np.zeros(total, bool)
-    numbers, covered = _numbered_pairs(words.rows, words.codes), 1
-    while covered < REPEAT_WORDS:
-        step = min(covered, REPEAT_WORDS - covered)
-        numbers, covered = _numbered_pairs(numbers[:-step], numbers[step:]), covered + step
+    numbers = sliding(_numbered_pairs(words.rows, words.codes), REPEAT_WORDS, _numbered_pairs)
     # A window that reaches into the next text has words of both, and so occurs only once.
     starts = np.flatnonzero(np.bincount(numbers)[numbers] > 1)
     is_repeated = np.zeros(total, bool)

@@ -13,6 +13,7 @@ from cartflow.llm.arrays import Batches
 from cartflow.llm.chat_trees import format_as_trees, read_trees
 from cartflow.llm.corpus import tokenizer_file, whole_text
 from cartflow.llm.embedding_dedup import embedding_components
+from cartflow.llm.line_arrays import VectorizedLineSimilarity
 from cartflow.llm.line_dedup import remove_similar_lines
 from cartflow.llm.packing import cut_pieces, pack_pieces
 from cartflow.llm.pii import mask_personal_data
@@ -139,7 +140,7 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that nearly repeat an earlier one, and which lines those were."""
-    cut = remove_similar_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+    cut = remove_similar_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"), VectorizedLineSimilarity())
     return cut.withColumn("n_removed", F.size("removed_lines").cast("bigint"))
 
 

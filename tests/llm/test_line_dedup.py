@@ -2,12 +2,21 @@
 
 import random
 
+import pytest
+
 from cartflow.llm import line_dedup
-from cartflow.llm.line_dedup import LineSimilarity, remove_similar_lines
+from cartflow.llm.line_arrays import VectorizedLineSimilarity
+from cartflow.llm.line_dedup import remove_similar_lines
+from cartflow.llm.line_similarity import LineSimilarity
 from tests.llm.corpora import ODD_ROWS, brute_force_components, documents, edited, in_order, prose, words_of
 from tests.support import values
 
 
+@pytest.fixture(params=[LineSimilarity, VectorizedLineSimilarity])
+def similarity(request) -> type[LineSimilarity]:
+    return request.param
+
+
 def shingles(line: str) -> set[str]:
     return {line[n : n + 5] for n in range(max(len(line) - 4, 1))}
 
@@ -26,7 +35,7 @@ def brute_force(rows: list[tuple[int, str]]) -> list[tuple]:
     )
 
 
-def test_crowded_buckets_lose_no_link(spark, monkeypatch, either_plan):
+def test_crowded_buckets_lose_no_link(spark, monkeypatch, similarity, either_plan):
     """Bands of one hash propose nearly every pair, and most buckets start with a line that links to few others."""
     monkeypatch.setattr(line_dedup, "TILE_LINES", 8)
     chance, lines = random.Random(1), [prose(n, 20) for n in range(6)]
@@ -36,24 +45,24 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, either_plan):
             lines[-1] = edited(lines[-1], chance.randrange(20), prose(chance.random(), 1))
     chance.shuffle(lines)
     rows = [(n, "\n".join(lines[n::40])) for n in range(40)]
-    result = remove_similar_lines(documents(spark, rows), LineSimilarity(bands=12, band_rows=1))
+    result = remove_similar_lines(documents(spark, rows), similarity(bands=12, band_rows=1))
     assert in_order(result.select("doc_id", "text").collect()) == brute_force(rows)
 
 
-def test_the_usual_bands_find_pairs_just_above_the_threshold_and_none_below(spark):
+def test_the_usual_bands_find_pairs_just_above_the_threshold_and_none_below(spark, similarity):
     rows, similarities = [], {}
     for n in range(0, 3000, 2):
         line = prose(n, (2, 4, 8, 12, 30, 100)[n // 2 % 6])
         longer = line + prose(-n, 30)[: (len(line) - 4) // 4 + (n % 5 == 0)]
         rows += [(n, line), (n + 1, longer)]
         similarities[n + 1] = jaccard(shingles(line), shingles(longer))
-    linked = {doc_id for doc_id, similarity in similarities.items() if similarity >= 0.8}
-    emptied = set(values(remove_similar_lines(documents(spark, rows)).where("text = ''"), "doc_id"))
+    linked = {doc_id for doc_id, share in similarities.items() if share >= 0.8}
+    emptied = set(values(remove_similar_lines(documents(spark, rows), similarity()).where("text = ''"), "doc_id"))
     assert emptied <= linked < set(similarities)
     assert len(emptied) >= 0.96 * len(linked)
 
 
-def test_odd_rows_blank_lines_and_repeats_within_a_text(spark):
+def test_odd_rows_blank_lines_and_repeats_within_a_text(spark, similarity):
     long_line = prose("long", 20_000)
     rows = [
         (1, "menu\n\n \nmenu\nMenu\n\n😀"),
@@ -63,11 +72,11 @@ def test_odd_rows_blank_lines_and_repeats_within_a_text(spark):
     ]
     cut = [(1, "menu\n\n \nMenu\n\n😀", [3]), (2, f"{long_line}\n😁", [0]), (3, "", [0]), (None, "mine", [0])]
     docs = documents(spark, rows + ODD_ROWS)
-    result = remove_similar_lines(docs)
+    result = remove_similar_lines(docs, similarity())
     assert result.columns == [*docs.columns, "removed_lines"]
     found = result.where("line = 'extra' AND key = 'extra'").select("doc_id", "text", "removed_lines").collect()
     assert in_order(found) == in_order(cut + [(*row, []) for row in ODD_ROWS])
 
 
-def test_no_documents(spark):
-    assert remove_similar_lines(documents(spark, [])).collect() == []
+def test_no_documents(spark, similarity):
+    assert remove_similar_lines(documents(spark, []), similarity()).collect() == []
