@@ -71,7 +71,7 @@ def test_the_chained_runs(spark, warehouse, run, feeds, carts, tmp_path):
     load_times = values(read_table(spark, warehouse.root, MAIN.name), "first_loaded_at", "last_updated_at")
     assert load_times == [(at("2025-07-01"), at("2025-07-02"))] * 2
     run("load-and-archive", **options, archive=tmp_path / "archive")
-    assert [file.name for file in (tmp_path / "archive").iterdir()] == ["enriched_carts_20250623_100000.json"]
+    assert [file.name for file in tmp_path.glob("archive/2025-06-23/*")] == ["enriched_carts_20250623_100000.json"]
 
 
 def test_the_streams(spark, warehouse, run, feeds, carts, tmp_path):
@@ -106,3 +106,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     configured = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:/shared/"})
     assert shared_folder(configured) == "hdfs:/shared"
+
+
+def test_the_upkeep_commands(warehouse, run, feeds, tmp_path):
+    store, landing = {"warehouse": warehouse.root}, tmp_path / "landing"
+    guest = {"cart_id": 1, "user_id": 1, "cart_value": 5, "product_count": 1, "total_products": 1}
+    land(landing, "enriched_carts_1.json", [guest])
+    run("hourly-load", **store, landing=landing)
+    run("hourly-load", warehouse=tmp_path / "past", landing=landing, modified_before="2000-01-01")
+    assert "added" in run("compare-days", **store, past=tmp_path / "past")
+    assert re.search(r"reported *\|1", run("trace", **store, landing=landing))
+    assert "Repaired carts: 1" in run("repair-guests", **store, users=feeds["users"])
+    assert run("compact-files", **store, history="run_log").count("/run_log/") == 3
