@@ -18,7 +18,7 @@ from cartflow.llm.line_dedup import remove_similar_lines
 from cartflow.llm.packing import cut_pieces, pack_pieces
 from cartflow.llm.pii import mask_personal_data
 from cartflow.llm.quality import judge_quality
-from cartflow.llm.sentence_pieces import decoded, encode_documents
+from cartflow.llm.sentence_pieces import encode_documents
 from cartflow.llm.sharding import assign_shards
 from cartflow.llm.simhash import simhash_components
 from cartflow.llm.substring_dedup import remove_repeated_spans
@@ -116,12 +116,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text decoded from them."""
-    model = tokenizer_file(PIECE_MODEL)
-    return encode_documents(read_corpus_table(spark, data_dir), model).select(
+    return encode_documents(read_corpus_table(spark, data_dir), tokenizer_file(PIECE_MODEL), also_decode=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
-        F.sha2(decoded("token_ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

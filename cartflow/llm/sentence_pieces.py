@@ -13,7 +13,7 @@ out by position. However frequent a word is, a block asks for it once.
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -39,11 +39,14 @@ PARTS_PER_ROOT_OF_BLOCKS = 4
 REMEMBERED_CHUNKS = 1_500_000
 
 
-def encode_documents(docs: DataFrame, model_path: Path | str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, model_path: Path | str, block_bytes: int = BLOCK_BYTES, also_decode: bool = False
+) -> DataFrame:
     """One row per row of ``docs``: doc_id and the token_ids that the library gives for its whole text.
 
     There are no begin or end ids, and a null or empty text has no ids at all. Ids may be null or
     repeated, and other columns are ignored. A model whose pieces can span words is refused.
+    ``also_decode`` adds the ``decoded`` text in the same pass, which takes half as many Python workers.
     """
     model = Path(model_path).read_bytes()
     separator = _checked_model(model).get_piece_size()
@@ -58,7 +61,10 @@ def encode_documents(docs: DataFrame, model_path: Path | str, block_bytes: int =
         return pa.table(requests).drop_null()
 
     def lay_out(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        return _Block(rows, parts).with_ids(_unpacked(answers.sort_by("part")["ids"].to_pylist(), separator))
+        encoded = _Block(rows, parts).with_ids(_unpacked(answers.sort_by("part")["ids"].to_pylist(), separator))
+        if also_decode:
+            return encoded.append_column("decoded", pa.chunked_array(_decode(encoded["token_ids"].chunks, model)))
+        return encoded
 
     # A row's block follows from its content, so both readers of this one shuffle see equal blocks, also after a retry.
     by_block = (
@@ -72,7 +78,8 @@ def encode_documents(docs: DataFrame, model_path: Path | str, block_bytes: int =
         .sortWithinPartitions("part")
         .mapInArrow(lambda batches: _segmented(batches, model), "part bigint, block bigint, ids binary")
     )
-    return by_block.cogroup(answers.groupBy("block")).applyInArrow(lay_out, "doc_id bigint, token_ids array<int>")
+    schema = "doc_id bigint, token_ids array<int>" + (", decoded string" if also_decode else "")
+    return by_block.cogroup(answers.groupBy("block")).applyInArrow(lay_out, schema)
 
 
 def decoded(token_ids: Column | str, model_path: Path | str) -> Column:
@@ -81,16 +88,18 @@ def decoded(token_ids: Column | str, model_path: Path | str) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = None
-        for lists in batches:
-            processor = processor or SentencePieceProcessor(model_proto=model)
-            texts = (processor.decode(ids.values.to_numpy().tolist()) if ids.values else "" for ids in lists)
-            yield pa.array(texts, pa.string(), size=len(lists))
-            pa.default_memory_pool().release_unused()
+        return _decode(batches, model)
 
     return decode(token_ids)
 
 
+def _decode(batches: Iterable[pa.Array], model: bytes) -> Iterator[pa.Array]:
+    processor = SentencePieceProcessor(model_proto=model)
+    for lists in batches:
+        texts = [processor.decode(ids.values.to_numpy().tolist()) if ids.values else "" for ids in lists]
+        yield pa.array(texts, pa.string())
+
+
 def _checked_model(model: bytes) -> SentencePieceProcessor:
     processor = SentencePieceProcessor(model_proto=model)
     pieces = processor.id_to_piece(list(range(processor.get_piece_size())))
