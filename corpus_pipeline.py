@@ -4,6 +4,8 @@ Each stage takes (spark, docs, sf_dir) and works on all that the one before it k
 last return the columns of the documents. None needs another table of the data folder ``sf_dir``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,9 +64,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _rewritten(docs: DataFrame, rewrite) -> DataFrame:
+def _rewritten(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The documents with the texts that an operator makes of them, and ``n_chars`` brought up to date."""
-    rows = rewrite(docs.select("doc_id", "text", F.struct("*").alias("original")))
+    rows = rewrite(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("original")))
     changed = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
