@@ -42,17 +42,16 @@ class ChatTemplate:
 class ChatCodec:
     """A template with a lossless tokenizer. Markers that its vocabulary lacks get the next free ids."""
 
-    def __init__(self, definition: str, template: ChatTemplate):
-        self.template = template
-        self.tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer: Tokenizer, template: ChatTemplate):
+        self.template, self.tokenizer = template, tokenizer
         self.tokenizer.add_special_tokens(list(template.markers))
         self.tokenizer.encode_special_tokens = True
         self.turn_start, self.text_start, self.turn_end = map(self.tokenizer.token_to_id, template.markers)
 
     def encode_turn(self, role: str, text: str) -> tuple[list[int], range]:
         """A turn's ids, and which of them are its text."""
-        escaped = [self.template.escape(role), self.template.escape(text)]
-        role_ids, text_ids = (part.ids for part in self.tokenizer.encode_batch_fast(escaped, add_special_tokens=False))
+        escaped = map(self.template.escape, (role, text))
+        role_ids, text_ids = (self.tokenizer.encode(part, add_special_tokens=False).ids for part in escaped)
         ids = [self.turn_start, *role_ids, self.text_start, *text_ids, self.turn_end]
         return ids, range(len(role_ids) + 2, len(ids) - 1)
 

@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cartflow.llm.arrays import Batches, merged_intervals
 from cartflow.llm.chat_template import ChatCodec, ChatTemplate
 from cartflow.llm.corpus import whole_text
+from cartflow.llm.text_encoder import broadcast_tokenizer
 from cartflow.operators.aggregate import summarize
 from cartflow.operators.running import sum_before, with_running
 
@@ -72,7 +73,7 @@ def format_as_trees(
     Rows go by turn with nulls last, then by role and text, and repeated rows are repeated turns. A
     null role or text is empty, rows without a conv_id are one conversation, and other columns are ignored.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    tokenizer = broadcast_tokenizer(turns.sparkSession, tokenizer_path)
     role = F.coalesce("role", F.lit("")).alias("role")
     rows = turns.select(F.col("conv_id").cast("bigint"), F.isnull("turn").alias("is_last"), "turn", role, whole_text())
     order = ["is_last", "turn", "role", "text"]
@@ -85,7 +86,7 @@ def format_as_trees(
     in_order = paths.repartitionByRange(*depth_first).sortWithinPartitions(*depth_first)
 
     def grow(batches: Batches) -> Batches:
-        yield from _as_batches(_trees(_rows(batches), ChatCodec(definition, template), tree_tokens), TREE_SCHEMA)
+        yield from _as_batches(_trees(_rows(batches), ChatCodec(tokenizer.value, template), tree_tokens), TREE_SCHEMA)
 
     return in_order.mapInArrow(grow, from_arrow_schema(TREE_SCHEMA))
 
@@ -95,10 +96,10 @@ def read_trees(trees: DataFrame, tokenizer_path: Path | str, template: ChatTempl
 
     Returns conv_id, part, formatted, turns (role and text) and loss_text (what lies under the mask, unescaped).
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    tokenizer = broadcast_tokenizer(trees.sparkSession, tokenizer_path)
 
     def read(batches: Batches) -> Batches:
-        codec = ChatCodec(definition, template)
+        codec = ChatCodec(tokenizer.value, template)
         yield from _as_batches((part for tree in _rows(batches) for part in _parts(tree, codec)), READ_SCHEMA)
 
     return trees.select("token_ids", "loss_mask", "nodes", "conversations").mapInArrow(read, from_arrow_schema(READ_SCHEMA))

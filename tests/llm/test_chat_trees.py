@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cartflow.llm.chat_template import ChatCodec, ChatTemplate
 from cartflow.llm.chat_trees import format_as_trees, read_trees
@@ -51,7 +52,7 @@ def test_control_strings_that_cannot_be_escaped_are_refused():
 
 
 def test_shared_turns_appear_once_and_each_conversation_sees_only_its_own(spark):
-    codec = ChatCodec(TOKENIZER.read_text(), TEMPLATE)
+    codec = ChatCodec(Tokenizer.from_file(str(TOKENIZER)), TEMPLATE)
     trees = format_as_trees(turns_of(spark, CHATS), TOKENIZER).collect()
     assert sorted(sorted(node.shared_by for node in tree.nodes) for tree in trees) == [[1, 1], [1, 1, 1, 1, 1, 2, 4, 5]]
     for tree in trees:
