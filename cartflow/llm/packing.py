@@ -17,7 +17,6 @@ from cartflow.llm.numbering import with_row_numbers
 from cartflow.llm.packing_plan import GROUPS, Placement, plan_packing
 from cartflow.llm.text_encoder import ID_TYPE, TextEncoder, broadcast_tokenizer
 from cartflow.operators.aggregate import summarize
-from cartflow.operators.lookup import Lookup
 from cartflow.session import checkpoint
 
 CAPACITY = 2048
@@ -77,7 +76,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, groups: int = GROUP
             "first_offset + (rank - first_rank) % per_sequence * length AS offset",
         )
     )
-    placed = Lookup(places, ["id"]).join(rows, "inner")
+    placed = rows.join(places.hint("shuffle_hash"), "id")
     return placed.select(row_with(sequence_id=F.col("sequence_id"), offset=F.col("offset"))).select("row.*")
 
 
