@@ -23,7 +23,7 @@ from cartflow.session import checkpoint
 REPEAT_WORDS = 5
 # The characters that are counted within words.
 CHARACTER_CLASSES = {"n_symbols": r"[#*$%&|<>]", "n_capitals": r"\p{Lu}", "n_non_letters": r"[^\p{L}\p{M}]"}
-STATISTICS = ["n_words", "word_chars", *CHARACTER_CLASSES, "n_lines", "n_dup_lines", "n_repeat_words"]
+STATISTICS = ["n_words", "word_chars", *CHARACTER_CLASSES, "n_lines", "n_dup_lines", "n_repeat_words", "n_stutters"]
 # Each coordinate, and a difference in it that means little even where all peers agree. Logarithms
 # and arcsines make lengths and shares more nearly normal.
 FEATURES = {
@@ -33,6 +33,7 @@ FEATURES = {
     "asin(sqrt(n_non_letters / word_chars))": 0.15,
     "asin(sqrt(n_dup_lines / n_lines))": 0.15,
     "asin(sqrt(n_repeat_words / n_words))": 0.15,
+    "asin(sqrt(n_stutters / n_words))": 0.15,
 }
 
 
@@ -55,10 +56,11 @@ class QualityRules:
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """One row per row of ``docs``: doc_id, the ``STATISTICS``, base_failed, distance and kept.
 
-    n_dup_lines counts the lines with a word that equal an earlier one, and n_repeat_words the words
-    in five-word windows that occur twice in the text. Rows that fail a fixed rule, such as null and
-    empty texts, are not fitted and have no distance. Null is a language or source like any other.
-    Ids play no part, repeated rows count as often as they occur, and other columns are ignored.
+    n_dup_lines counts the lines with a word that equal an earlier one, n_repeat_words the words in
+    five-word windows that occur twice in the text, and n_stutters those equal to the one before.
+    Rows that fail a fixed rule, such as null and empty texts, are not fitted and have no distance.
+    Null is a language or source like any other. Ids play no part, repeated rows count as often as
+    they occur, and other columns are ignored.
     """
     return _verdicts(docs, rules).select("key.doc_id", *STATISTICS, "base_failed", "distance", "kept")
 
@@ -79,7 +81,8 @@ def _populations(rules: QualityRules) -> Column:
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     texts = docs.select(document_key(), _populations(rules).alias("populations"), whole_text())
     schema = ", ".join([f"key {KEY_TYPE}", "populations array<string>", *(f"{name} bigint" for name in STATISTICS)])
-    failed = F.expr(f"n_words < {max(rules.min_words, 1)} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words")
+    is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    failed = (F.col("n_words") < max(rules.min_words, 1)) | is_repetitive
     point = F.when(~failed, F.array(*(F.expr(feature) / unit for feature, unit in FEATURES.items())))
     measured = checkpoint(texts.mapInArrow(_measure, schema).withColumns({"base_failed": failed, "point": point}))
 
@@ -98,6 +101,8 @@ def _measure(batches: Batches) -> Batches:
         found["n_words"] = np.diff(words.offsets)
         found["n_lines"], found["n_dup_lines"] = _count_lines(batch["text"])
         found["n_repeat_words"] = words.sum_per_text(_is_repeated(words))
+        is_stutter = (np.diff(words.codes, prepend=-1) == 0) & (np.diff(words.rows, prepend=-1) == 0)
+        found["n_stutters"] = words.sum_per_text(is_stutter)
         yield pa.record_batch(
             {"key": batch["key"], "populations": batch["populations"]} | {name: found[name] for name in STATISTICS}
         )

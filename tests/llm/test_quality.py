@@ -33,8 +33,9 @@ def test_chi_square_quantiles_are_those_of_the_tables():
 
 def test_the_estimate_ignores_a_third_of_outliers(spark):
     chance, covariance = np.random.default_rng(1), np.array([[400.0, 300.0], [300.0, 900.0]])
-    points = np.concatenate([chance.multivariate_normal([10, -20], covariance, 8000), chance.normal([200, -200], 5, (4000, 2))])
-    rows = frame(spark, {"populations": "array<string>", "point": "array<double>"}, [(["all"], p) for p in points.tolist()])
+    inliers = chance.multivariate_normal([10, -20], covariance, 8000)
+    points = np.concatenate([inliers, chance.normal([200, -200], 5, (4000, 2))]).tolist()
+    rows = frame(spark, {"populations": "array<string>", "point": "array<double>"}, [(["all"], p) for p in points])
     (model,) = robust_models(rows, dimension=2, min_rows=10).table.collect()
     whitening = np.reshape(model.whitening, (2, 2))
     assert model.center == pytest.approx([10, -20], abs=4)
@@ -57,6 +58,7 @@ def test_outliers_are_judged_among_their_own_language_and_source(spark, either_p
     junk = [(100, prose(100, 50).upper(), "en", "web"), (201, prose(201, 50).replace(" ", " | "), "en", "web")]
     junk += [(202, prose(202, 50).upper(), "en", "rare"), (None, prose(203, 50).replace(" ", "### "), "xx", None)]
     junk += [(204, "too short", "en", "web"), (205, None, "en", "web")]
+    junk += [(206, " ".join(sorted(prose(206, 30).split() * 5)), "en", "web")]
     assert values(drop_low_quality(documents(spark, rows + junk))) == values(documents(spark, rows))
 
 
