@@ -102,7 +102,8 @@ def read_trees(trees: DataFrame, tokenizer_path: Path | str, template: ChatTempl
         codec = ChatCodec(tokenizer.value, template)
         yield from _as_batches((part for tree in _rows(batches) for part in _parts(tree, codec)), READ_SCHEMA)
 
-    return trees.select("token_ids", "loss_mask", "nodes", "conversations").mapInArrow(read, from_arrow_schema(READ_SCHEMA))
+    needed = trees.select("token_ids", "loss_mask", "nodes", "conversations")
+    return needed.mapInArrow(read, from_arrow_schema(READ_SCHEMA))
 
 
 @dataclass

@@ -115,14 +115,17 @@ def _tuned_index(vectors: DataFrame, search: EmbeddingSearch) -> TunedIndex:
     codewords = min(max(math.ceil(math.sqrt(largest / search.cell_rows)), FEWEST_CODEWORDS), MOST_CODEWORDS)
     index = MultiIndex.fit(points, codewords)
 
-    true_links = _visits_for_true_links(vectors, index, sample.take(np.arange(len(sample))[: search.query_rows]), search)
+    queries = sample.take(np.arange(min(len(sample), search.query_rows)))
+    true_links = _visits_for_true_links(vectors, index, queries, search)
     farthest = _visits_at_the_threshold(index, points[: search.query_rows], search.threshold)
     visits = max(_quantile(counts, search.target_recall) for counts in (true_links, farthest))
     missed = sum(count for needed, count in true_links.items() if needed > visits)
     return TunedIndex(index, visits, 1 - missed / max(true_links.total(), 1))
 
 
-def _visits_for_true_links(vectors: DataFrame, index: MultiIndex, queries: pa.Table, search: EmbeddingSearch) -> Counter:
+def _visits_for_true_links(
+    vectors: DataFrame, index: MultiIndex, queries: pa.Table, search: EmbeddingSearch
+) -> Counter:
     """Compare the queries with all vectors by brute force, and count their links by the visits that find them."""
 
     def scan(batches: Batches) -> Batches:

@@ -63,7 +63,8 @@ def _runs(batches: Batches, window: int, anchor_words: int) -> Batches:
         positions = starts + (batch["start"].to_numpy() - words.offsets[:-1])[rows]
         firsts = run_starts(anchors, rows, positions // STRETCH_WORDS)
         places = batch.select(PLACE).take(rows[firsts]).columns
-        yield pa.record_batch([*places, anchors[firsts], positions[firsts], np.diff(firsts, append=len(rows))], RUN_SCHEMA)
+        windows = np.diff(firsts, append=len(rows))
+        yield pa.record_batch([*places, anchors[firsts], positions[firsts], windows], RUN_SCHEMA)
 
 
 def _passages(batches: Batches, window: int) -> Batches:

@@ -144,7 +144,7 @@ def similar_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 24 shards of nearly equal bytes. They go by a hash of the text, so copies stay together."""
+    """Each document's place in 24 shards of nearly equal bytes, ordered by a hash that keeps equal texts together."""
     sizes = read_corpus_table(spark, data_dir).select(
         "doc_id",
         (F.octet_length(whole_text()).cast("bigint") + RECORD_BYTES).alias("size"),
@@ -163,7 +163,8 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("pii_spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        described = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(described, ",")
 
     return mask_personal_data(read_corpus_table(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",

@@ -27,7 +27,9 @@ INLIER_SHARE = 0.975
 # Each estimate is started from the coordinates' medians and from their means, and the better one wins.
 STARTS = ("median(round(point[{}], 1))", "avg(point[{}])")
 MODEL_KEY = ["population", "start"]
-MODEL_SCHEMA = "population string, start int, center array<double>, whitening array<double>, log_det double, gain double"
+MODEL_SCHEMA = (
+    "population string, start int, center array<double>, whitening array<double>, log_det double, gain double"
+)
 
 
 def chi_square_quantile(share: float, degrees: int) -> float:

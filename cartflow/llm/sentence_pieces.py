@@ -69,7 +69,7 @@ def encode_documents(
     # A row's block follows from its content, so both readers of this one shuffle see equal blocks, also after a retry.
     by_block = (
         texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-        .mapInArrow(lambda batches: _marked(batches, model), "block bigint, doc_id bigint, marked binary, copies bigint")
+        .mapInArrow(lambda rows: _marked(rows, model), "block bigint, doc_id bigint, marked binary, copies bigint")
         .groupBy("block")
     )
     answers = (

@@ -108,7 +108,7 @@ def close_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, tile_rows:
     count = distinct.count()
     parts = next((parts for parts, cells in BUSY_CELLS.items() if count >= cells * tile_rows), 1)
     width = BITS // parts
-    counts = (f"bit_count(shiftleft(shiftrightunsigned(fingerprint, {n * width}), {BITS - width}))" for n in range(parts))
+    counts = (f"bit_count(fingerprint >>> {part * width} << {BITS - width})" for part in range(parts))
     cell = " + ".join(f"{part_count} * {CELL_BASE**place}L" for place, part_count in enumerate(counts))
     located = distinct.withColumn("cell", F.expr(cell))
 

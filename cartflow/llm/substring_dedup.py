@@ -66,7 +66,8 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, shard_wor
     found = Lookup(per_document, ["key"], may_broadcast=False).join(keyed_rows(docs))
     cut = found.select("row", F.arrow_udf(_cut, from_arrow_schema(CUT_SCHEMA))("row.text", "spans").alias("cut"))
     text = F.coalesce("cut.text", "row.text")
-    return cut.select(row_with(text=text, n_words=F.col("cut.n_words"), removed_spans=F.col("cut.spans"))).select("row.*")
+    changed = row_with(text=text, n_words=F.col("cut.n_words"), removed_spans=F.col("cut.spans"))
+    return cut.select(changed).select("row.*")
 
 
 def _references(passages: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def _references(passages: DataFrame) -> DataFrame:
 
 
 def _in_small_families(texts: DataFrame, window: int, shard_words: int) -> DataFrame:
-    """The shared passages. A family too large for a shard, such as a crowd of near copies, is sorted by whole windows."""
+    """The shared passages. Families too large for a shard, like crowds of near copies, are sorted by whole windows."""
     passages = shared_passages(texts, window, max(round(ANCHOR_SHARE * window), 1))
     sizes = summarize(_references(passages.withColumn("text", F.xxhash64("text"))), "family", words=F.sum("words"))
     crowded = Lookup(sizes.where(F.col("words") > shard_words).select("family"), ["family"])
@@ -93,7 +94,8 @@ def _match(references: DataFrame, probes: DataFrame, min_words: int, shard_words
     limit = broadcast_limit(references.sparkSession)
     is_sent = F.col("shard").isin([row.shard for row, total in zip(busiest, totals) if total <= limit])
 
-    copies = loads.where(~is_sent).select("shard", F.ceil(F.col("load") / (PROBES_PER_COPY * shard_words)).alias("copies"))
+    needed = F.ceil(F.col("load") / (PROBES_PER_COPY * shard_words))
+    copies = loads.where(~is_sent).select("shard", needed.alias("copies"))
     by_broadcast = _match_by_broadcast(references.where(is_sent), probes.where(is_sent), min_words)
     return by_broadcast.union(_match_by_shuffle(references, probes, Lookup(copies, ["shard"]), min_words))
 
@@ -103,7 +105,7 @@ def _match_by_broadcast(references: DataFrame, probes: DataFrame, min_words: int
         return pa.table({"shard": [key[0]], "arrays": [cloudpickle.dumps(tuple(SuffixAutomaton.of(passages)))]})
 
     built = references.groupBy("shard").applyInArrow(build, "shard bigint, arrays binary").collect()
-    automata = references.sparkSession.sparkContext.broadcast({row.shard: cloudpickle.loads(row.arrays) for row in built})
+    automata = probes.sparkSession.sparkContext.broadcast({row.shard: cloudpickle.loads(row.arrays) for row in built})
 
     def stream(batches: Batches) -> Batches:
         for batch in batches:

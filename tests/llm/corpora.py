@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 from collections.abc import Callable, Iterable, Sequence
 from itertools import combinations
 
@@ -37,7 +38,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 def prose(seed: object, words: int) -> str:
     """Random words, so that two texts of different seeds share next to nothing."""
     chance = random.Random(str(seed))
-    return " ".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyzé", k=chance.randint(2, 8))) for _ in range(words))
+    letters = string.ascii_lowercase + "é"
+    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(words))
 
 
 def edited(text: str, place: int, word: str) -> str:

@@ -26,7 +26,8 @@ def jaccard(a: set, b: set) -> float:
 
 
 def brute_force(rows: list[tuple[int, str]]) -> list[tuple]:
-    lines = [(doc_id, n, line) for doc_id, text in sorted(rows) for n, line in enumerate(text.split("\n")) if words_of(line)]
+    numbered = ((doc_id, n, line) for doc_id, text in sorted(rows) for n, line in enumerate(text.split("\n")))
+    lines = [(doc_id, n, line) for doc_id, n, line in numbered if words_of(line)]
     labels = brute_force_components([shingles(line) for _, _, line in lines], lambda a, b: jaccard(a, b) >= 0.8)
     gone = {lines[n][:2] for n, label in enumerate(labels) if label != n}
     return in_order(

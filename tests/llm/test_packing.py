@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartflow.llm.corpus import tokenizer_file
@@ -86,6 +87,12 @@ def test_sequences_hold_exactly_the_tokenizers_ids(spark, name, either_plan):
     assert sequences_used([(p.sequence_id, p.offset, p.length) for p in pieces], 64) == len(sequences)
 
 
+def test_equal_pieces_each_get_a_place_and_keep_their_columns(spark):
+    pieces = documents(spark, [(None, None)] * 5).withColumns({"length": F.lit(30), "offset": F.lit("stale")})
+    placed = pack_pieces(pieces, capacity=64).where("id = 'extra' AND rank = 'extra' AND row = 'extra'")
+    assert sequences_used(values(placed, "sequence_id", "offset", "length"), 64) == 3
+
+
 def test_no_documents(spark):
     assert pack_pieces(cut_pieces(documents(spark, []), tokenizer_file(PACKING_TOKENIZER), 0)).collect() == []
 

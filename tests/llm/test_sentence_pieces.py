@@ -20,8 +20,9 @@ LIBRARY = SentencePieceProcessor(model_file=str(MODEL))
 @pytest.mark.parametrize("block_bytes", [20_000, 10**9])
 def test_ids_and_decoded_texts_are_the_librarys(spark, block_bytes):
     chance = random.Random(1)
-    bits = [" ", " ", "  ", " " * 17, "▁", "\n", "\t", "the", "a", "12", ".", "<s>", "<unk>", "漢", "😀", "\x00", "ﬁ", "�"]
-    rows = [(n, "".join(chance.choices(bits, k=n % 25))) for n in range(1500)] + [(-1, prose("long", 30_000))] + ODD_ROWS
+    bits = [" ", " ", "  ", " " * 17, "▁", "\n", "\t", "the", "a", "12", ".", "<s>", "<unk>", *"漢😀\x00ﬁ\ufffd"]
+    rows = [(n, "".join(chance.choices(bits, k=n % 25))) for n in range(1500)]
+    rows += [(-1, prose("long", 30_000)), *ODD_ROWS]
     encoded = encode_documents(documents(spark, rows), MODEL, block_bytes)
     expected = [(doc_id, ids := LIBRARY.encode(text or ""), LIBRARY.decode(ids)) for doc_id, text in rows]
     assert in_order(encoded.withColumn("text", decoded("token_ids", MODEL)).collect()) == in_order(expected)

@@ -49,7 +49,8 @@ def test_the_largest_shard_is_as_small_as_possible(spark, monkeypatch, sizes, sh
     counts = Counter(row[0] for row in result)
     assert sorted(counts) == list(range(min(shards, sum(map(bool, sizes)))))
     assert [row[:2] for row in result] == [(shard, slot) for shard in sorted(counts) for slot in range(counts[shard])]
-    assert max(sum(row[3] for row in result if row[0] == shard) for shard in counts) == least_largest_shard(sizes, shards)
+    largest = max(sum(row[3] for row in result if row[0] == shard) for shard in counts)
+    assert largest == least_largest_shard(sizes, shards)
 
 
 def test_null_groups_and_sizes_are_placed_and_written(spark, tmp_path):

@@ -19,7 +19,7 @@ from tests.llm.corpora import (
     smallest_ids,
     words_of,
 )
-from tests.support import frame, values, write_table
+from tests.support import frame, write_table
 
 ORIGINAL = prose("original", 300)
 ROWS = [(n, edited(ORIGINAL, 3 * n, "edit")) for n in range(60)] + [(n, prose(n, n - 59)) for n in range(60, 90)]

@@ -51,7 +51,8 @@ def test_matching_statistics_are_the_longest_earlier_stretches(passages, text, d
     codes = [vocabulary.index(word) if word in vocabulary else -2 for word in words]
     assert list(automaton.matching_statistics(codes, doc_id)) == longest
     size = automaton.vocabulary.nbytes + sum(len(part) * part.itemsize for part in automaton[1:])
-    assert size <= SuffixAutomaton.most_bytes(sum(len(p.split()) for _, p in passages), sum(len(p) for _, p in passages))
+    texts = [passage for _, passage in passages]
+    assert size <= SuffixAutomaton.most_bytes(len(" ".join(texts).split()), sum(map(len, texts)))
 
 
 def test_fifty_words_go_and_forty_nine_stay(spark):
@@ -84,7 +85,8 @@ def test_crowded_families_and_many_shards_lose_nothing(spark, either_plan):
     texts += [" ".join(chance.choices("ab", k=60)) for _ in range(30)]
     chance.shuffle(texts)
     rows = [(n // 2 * 2, text) for n, text in enumerate(texts)]
-    assert outcome(remove_repeated_spans(documents(spark, rows), min_words=12, shard_words=150)) == brute_force(rows, 12)
+    result = remove_repeated_spans(documents(spark, rows), min_words=12, shard_words=150)
+    assert outcome(result) == brute_force(rows, 12)
 
 
 def test_no_documents(spark):
