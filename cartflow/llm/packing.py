@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.llm.arrays import Batches, in_slices
-from cartflow.llm.corpus import document_id, releasing_shuffles, row_with, whole_text
+from cartflow.llm.corpus import document_id, limit_arrow_batches, releasing_shuffles, row_with, whole_text
 from cartflow.llm.numbering import with_row_numbers
 from cartflow.llm.packing_plan import GROUPS, Placement, plan_packing
 from cartflow.llm.text_encoder import ID_TYPE, TextEncoder, broadcast_tokenizer
@@ -33,6 +33,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: Path | str, end_id: int, capacit
     numbers). A null or empty text is the end id alone. Every row gives its own pieces, whatever its
     id, and other columns are ignored.
     """
+    limit_arrow_batches(docs.sparkSession)
     tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Batches) -> Batches:

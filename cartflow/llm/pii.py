@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.llm import pii_parsers as parsers
-from cartflow.llm.corpus import row_with
+from cartflow.llm.corpus import limit_arrow_batches, row_with
 
 # Each kind of personal data, with its parser and its anchors in lower case. Spans that start
 # together are listed in this order.
@@ -105,6 +105,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
         return pa.array(findings, pa.struct({"spans": pa.list_(span), "masked": pa.string()}))
 
+    limit_arrow_batches(docs.sparkSession)
     scanned = docs.select(F.struct("*").alias("row"), scan("text").alias("found"))
     changed = row_with(text=F.coalesce("found.masked", "row.text"), pii_spans=F.col("found.spans"))
     return scanned.select(changed).select("row.*")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.llm.arrays import Batches, Words, in_slices, sliding, split_words
-from cartflow.llm.corpus import KEY_TYPE, document_key, releasing_shuffles, whole_text
+from cartflow.llm.corpus import KEY_TYPE, document_key, limit_arrow_batches, releasing_shuffles, whole_text
 from cartflow.llm.robust_covariance import chi_square_quantile, robust_models, with_robust_distance
 from cartflow.operators.lookup import Lookup
 from cartflow.session import checkpoint
@@ -79,6 +79,7 @@ def _populations(rules: QualityRules) -> Column:
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(document_key(), _populations(rules).alias("populations"), whole_text())
     schema = ", ".join([f"key {KEY_TYPE}", "populations array<string>", *(f"{name} bigint" for name in STATISTICS)])
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cartflow.llm.arrays import SLICE_BYTES, Batches, in_slices, offsets_of, weighed_slices
-from cartflow.llm.corpus import document_id, whole_text
+from cartflow.llm.corpus import document_id, limit_arrow_batches, whole_text
 
 MARKER = "▁"
 BLOCK_BYTES = 16 * 1024 * 1024
@@ -50,6 +50,7 @@ def encode_documents(
     """
     model = Path(model_path).read_bytes()
     separator = _checked_model(model).get_piece_size()
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(document_id(), whole_text())
     (corpus_bytes,) = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()
     blocks = (corpus_bytes or 0) // block_bytes + 1

@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.llm.arrays import Batches, Forest, in_slices
-from cartflow.llm.corpus import KEY_TYPE, document_key, keyed_rows, releasing_shuffles, seniority, whole_text
+from cartflow.llm.corpus import (
+    KEY_TYPE,
+    document_key,
+    keyed_rows,
+    limit_arrow_batches,
+    releasing_shuffles,
+    seniority,
+    whole_text,
+)
 from cartflow.llm.numbering import long_array
 from cartflow.llm.union_find import UnionFind
 from cartflow.operators.aggregate import summarize
@@ -82,6 +90,7 @@ def _classes(docs: DataFrame, shingle_words: int, radius: int, tile_rows: int) -
             prints = pa.array([_fingerprint(text, shingle_words) for text in texts], pa.int64())
             yield pa.record_batch({"key": batch["key"], "fingerprint": prints})
 
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(document_key(), whole_text())
     printed = checkpoint(texts.mapInArrow(add_fingerprints, f"key {KEY_TYPE}, fingerprint bigint"))
     links = close_fingerprints(printed.select("fingerprint"), radius, tile_rows)

@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cartflow.llm.arrays import Batches, in_slices, merged_intervals, run_starts
-from cartflow.llm.corpus import KEY_TYPE, document_key, keyed_rows, releasing_shuffles, row_with, whole_text
+from cartflow.llm.corpus import (
+    KEY_TYPE,
+    document_key,
+    keyed_rows,
+    limit_arrow_batches,
+    releasing_shuffles,
+    row_with,
+    whole_text,
+)
 from cartflow.llm.passages import PLACE, shared_passages
 from cartflow.llm.suffix_automaton import SuffixAutomaton
 from cartflow.operators.aggregate import summarize
@@ -53,6 +61,7 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, shard_wor
     null id is neither smaller nor larger than any. Other columns pass through, except for earlier
     ones of the two names above.
     """
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(document_key(), whole_text()).selectExpr("key.*", "0L AS start", "text")
     passages = _in_small_families(texts.where("doc_id IS NOT NULL"), min_words, shard_words)
     references = checkpoint(_references(passages))
