@@ -4,6 +4,7 @@ Spark interprets a lambda anew for every shingle, which costs several times the
 deduplication. Here the shingles of thousands of lines are hashed and sorted at once.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.llm.arrays import Batches, in_slices, mixed, offsets_of, run_starts, sliding
-from cartflow.llm.line_similarity import SPARSE_COPIES, SPARSE_RING, LineSimilarity
+from cartflow.llm.line_similarity import BITMAP_WORDS, SPARSE_COPIES, SPARSE_RING, LineSimilarity
 
 # The arrays for this much text stay in a processor's cache.
 CACHED_BYTES = 64 * 1024
@@ -31,22 +32,34 @@ class VectorizedLineSimilarity(LineSimilarity):
 
         return lines.mapInArrow(sign, f"{lines.drop('text').schema.toDDL()}, buckets array<bigint>")
 
-    def jaccard(self, left: str, right: str) -> Column:
-        def each_line(texts: pa.Array):
-            for part in in_slices([pa.record_batch({"text": texts})], CACHED_BYTES):
-                hashes, counts = self._hashes(part["text"])
-                yield from (hashes[first:end] for first, end in pairwise(offsets_of(counts).tolist()))
+    def bitmaps(self, lines: DataFrame) -> DataFrame:
+        def flip(batches: Batches) -> Batches:
+            for batch in filter(len, batches):
+                sizes, bits = [], []
+                for hashes in map(np.sort, self._each_line(batch["text"])):
+                    places = hashes[run_starts(hashes)].view(np.int64) % (64 * BITMAP_WORDS)
+                    sizes.append(len(places))
+                    bits.append(np.packbits(np.bincount(places, minlength=64 * BITMAP_WORDS) & 1).view(np.int64))
+                yield pa.record_batch({"line": batch["line"], "size": sizes, "bits": bits})
+
+        return lines.mapInArrow(flip, "line bigint, size bigint, bits array<bigint>")
 
+    def jaccard(self, left: str, right: str) -> Column:
         def of_pair(own: np.ndarray, other: np.ndarray) -> float:
             union = _distinct_count(np.concatenate([own, other]))
             return (_distinct_count(own) + _distinct_count(other) - union) / union
 
         @F.arrow_udf("double")
         def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-            return pa.array(list(map(of_pair, each_line(lefts), each_line(rights))), pa.float64())
+            return pa.array(list(map(of_pair, self._each_line(lefts), self._each_line(rights))), pa.float64())
 
         return compare(left, right)
 
+    def _each_line(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        for part in in_slices([pa.record_batch({"text": texts})], CACHED_BYTES):
+            hashes, counts = self._hashes(part["text"])
+            yield from (hashes[first:end] for first, end in pairwise(offsets_of(counts).tolist()))
+
     def _hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all shingles, and how many each line has. Line feeds fill up a line that is too short."""
         lines = [line.ljust(self.shingle_chars, "\n") for line in texts.to_numpy(zero_copy_only=False)]
@@ -69,7 +82,8 @@ class VectorizedLineSimilarity(LineSimilarity):
         buckets = np.zeros((*kinds.shape, self.bands), np.uint64)
         for kind, rings in enumerate([points, np.sort(few >> HALF << HALF | copies >> HALF, axis=None)]):
             buckets[kinds[:, kind], kind] = self._bands(rings, bases[kinds[:, kind], None])
-        return pa.ListArray.from_arrays(offsets_of(kinds.sum(axis=1)) * self.bands, buckets[kinds].ravel().view(np.int64))
+        offsets = offsets_of(kinds.sum(axis=1)) * self.bands
+        return pa.ListArray.from_arrays(offsets, buckets[kinds].ravel().view(np.int64))
 
     def _bands(self, rings: np.ndarray, bases: np.ndarray) -> np.ndarray:
         """For each line's ring, a hash of the points that follow each band's starting point."""

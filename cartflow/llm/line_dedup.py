@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.llm.corpus import document_key, keyed_rows, releasing_shuffles, row_with, seniority
-from cartflow.llm.line_similarity import LineSimilarity, once
+from cartflow.llm.line_similarity import BITMAP_WORDS, LineSimilarity, once
 from cartflow.llm.union_find import UnionFind
 from cartflow.operators.aggregate import summarize
 from cartflow.operators.lookup import Lookup
@@ -23,7 +23,6 @@ from cartflow.session import checkpoint
 HAS_A_WORD = r"[^\x20\x09-\x0D]"
 # The most lines of one bucket that a line is paired with in one task.
 TILE_LINES = 256
-BITMAP_WORDS = 16
 # Keeps a pair that is exactly at the threshold from being ruled out by floating-point error.
 ROUNDING = 1e-6
 
@@ -93,7 +92,8 @@ def _pairs_across_components(members: DataFrame, texts: DataFrame, similarity: L
     mixed = summarize(shares, "bucket", largest=largest, tiles=tiles, kinds=F.count("*")).where("kinds > 1")
     members = Lookup(mixed.drop("kinds"), ["bucket"]).join(members, "inner")
     lines = Lookup(summarize(members, "line", buckets=F.collect_set("bucket")), ["line"])
-    members = checkpoint(members.join(lines.join(_bitmaps(lines.join(texts, "left_semi"), similarity)), "line"))
+    bitmaps = similarity.bitmaps(lines.join(texts, "left_semi"))
+    members = checkpoint(members.join(lines.table, "line").join(bitmaps, "line"))
 
     other = F.struct("line", "component", "size", "bits", "buckets").alias("other")
     tiled = members.select("bucket", F.pmod(F.xxhash64("line"), "tiles").alias("tile"), other)
@@ -110,16 +110,6 @@ def _pairs_across_components(members: DataFrame, texts: DataFrame, similarity: L
     return checkpoint(ends.distinct())
 
 
-def _bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each shingle flips one bit, so two lines differ in at least as many shingles as their bitmaps do in bits."""
-    shingles = texts.select("line", F.explode(similarity.shingle_set("text")).alias("shingle"))
-    flips = (
-        f"bit_xor(if(pmod(shiftright(shingle, 6), {BITMAP_WORDS}) = {word}, shiftleft(1L, int(shingle & 63)), 0L))"
-        for word in range(BITMAP_WORDS)
-    )
-    return summarize(shingles, "line", size=F.count("*"), bits=F.array(*map(F.expr, flips)))
-
-
 def _removals(components: UnionFind, lines: DataFrame, occurrences: DataFrame) -> Lookup:
     """For each document, the numbers of its lines that are not the first of their component."""
     linked = components.members(lines.select("digest", "line"), "line", "component")

@@ -12,11 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartflow.operators.aggregate import summarize
+
 # UTF-32 gives every character this many bytes, so a shingle is found without scanning its line.
 CHARACTER_BYTES = 4
 # On a ring with fewer shingles the bands would overlap too much, so each shingle is put on it several times.
 SPARSE_RING = 40
 SPARSE_COPIES = 4
+BITMAP_WORDS = 16
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -61,18 +64,29 @@ class LineSimilarity:
             )
         return signed.select(*lines.drop("text").columns, F.concat(*rings).alias("buckets"))
 
-    def shingle_set(self, text: str) -> Column:
-        """A line's distinct shingles, told apart by 64-bit hashes."""
-        return F.array_distinct(self._shingles(text, F.xxhash64))
+    def bitmaps(self, lines: DataFrame) -> DataFrame:
+        """For each (line, text), its ``size`` in distinct shingles, and ``bits`` of which each of these flips one.
+
+        Two lines differ in at least as many shingles as their bitmaps do in bits.
+        """
+        shingles = lines.select("line", F.explode(self._shingle_set("text")).alias("shingle"))
+        flips = (
+            f"bit_xor(if(pmod(shingle >> 6, {BITMAP_WORDS}) = {word}, 1L << int(shingle & 63), 0L))"
+            for word in range(BITMAP_WORDS)
+        )
+        return summarize(shingles, "line", size=F.count("*"), bits=F.array(*map(F.expr, flips)))
 
     def jaccard(self, left: str, right: str) -> Column:
-        """The share of two lines' shingles that both have."""
+        """The share of two lines' shingles that both have. They are told apart by 64-bit hashes."""
 
         def of_sets(sets: Column) -> Column:
             sizes = F.size(sets[0]) + F.size(sets[1])
             return once(F.size(F.array_union(sets[0], sets[1])), lambda union: (sizes - union) / union)
 
-        return once(F.array(self.shingle_set(left), self.shingle_set(right)), of_sets)
+        return once(F.array(self._shingle_set(left), self._shingle_set(right)), of_sets)
+
+    def _shingle_set(self, text: str) -> Column:
+        return F.array_distinct(self._shingles(text, F.xxhash64))
 
     def _shingles(self, text: str, hash_of: Callable[[Column], Column]) -> Column:
         width = self.shingle_chars * CHARACTER_BYTES
