@@ -52,8 +52,10 @@ def sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.nd
 
 def mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """A hash of each pair of unsigned 64-bit numbers."""
-    product = (left * MIXER + right) * MIXER
-    return product ^ (product >> np.uint64(29))
+    product = left * MIXER + right
+    product *= MIXER
+    product ^= product >> np.uint64(29)
+    return product
 
 
 class Words(NamedTuple):

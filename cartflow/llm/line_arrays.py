@@ -67,7 +67,7 @@ class VectorizedLineSimilarity(LineSimilarity):
         characters = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype(np.uint64)
         across_lines = np.cumsum(lengths)[:-1, None] - np.arange(1, self.shingle_chars)
         hashes = np.delete(sliding(characters, self.shingle_chars, mixed), across_lines.ravel())
-        return mixed(hashes, 0), lengths - self.shingle_chars + 1
+        return hashes, lengths - self.shingle_chars + 1
 
     def _buckets(self, texts: pa.Array) -> pa.ListArray:
         hashes, counts = self._hashes(texts)

@@ -20,7 +20,7 @@ from cartflow.operators.aggregate import summarize
 from cartflow.operators.lookup import Lookup
 from cartflow.session import checkpoint
 
-HAS_A_WORD = r"[^\x20\x09-\x0D]"
+SPACING = " \t\v\f\r"
 # The most lines of one bucket that a line is paired with in one task.
 TILE_LINES = 256
 # Keeps a pair that is exactly at the threshold from being ruled out by floating-point error.
@@ -39,15 +39,16 @@ def remove_similar_lines(docs: DataFrame, similarity: LineSimilarity = LineSimil
     """
     keyed = docs.select(document_key(), "text")
     split = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    digested = split.where(F.col("text").rlike(HAS_A_WORD)).withColumn("digest", F.unhex(F.md5("text")))
+    digest = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    digested = split.where(F.btrim("text", F.lit(SPACING)) != "").withColumn("digest", digest)
     occurrences = checkpoint(similarity.with_buckets(digested).withColumn("line", F.monotonically_increasing_id()))
     lines = checkpoint(summarize(occurrences, "digest", "buckets", line=F.min("line"), copies=F.count("*")))
 
     stars, members = _candidates(lines)
-    texts = _texts_of(Lookup.of_keys(stars.selectExpr("stack(2, low, high) AS line"), "line"), occurrences, keyed)
+    texts = _texts_of(_ends_of(stars), occurrences, keyed)
     components = UnionFind(_verified(stars, texts, similarity))
     unsettled = _pairs_across_components(components.find(members, "line", "component"), texts, similarity)
-    components.unite(_verified(unsettled, texts, similarity))
+    components.unite(_verified(unsettled, _ends_of(unsettled).narrow(texts), similarity))
 
     rows = _removals(components, lines, occurrences).join(keyed_rows(docs))
     text = F.when(F.isnull("removed"), F.col("row.text")).otherwise(_without_lines(F.col("row.text"), F.col("removed")))
@@ -66,6 +67,10 @@ def _candidates(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return stars, members.drop("low")
 
 
+def _ends_of(pairs: DataFrame) -> Lookup:
+    return Lookup.of_keys(pairs.selectExpr("stack(2, low, high) AS line"), "line")
+
+
 def _texts_of(wanted: Lookup, occurrences: DataFrame, docs: DataFrame) -> DataFrame:
     """Fetch the lines that have a candidate from their documents, so that all the others are never stored."""
     places = summarize(wanted.join(occurrences, "left_semi"), "key", places=F.collect_list(F.array("line", "line_no")))
@@ -112,9 +117,8 @@ def _pairs_across_components(members: DataFrame, texts: DataFrame, similarity: L
 
 def _removals(components: UnionFind, lines: DataFrame, occurrences: DataFrame) -> Lookup:
     """For each document, the numbers of its lines that are not the first of their component."""
-    linked = components.members(lines.select("digest", "line"), "line", "component")
-    repeated = components.find(lines.where("copies > 1").select("digest", "line"), "line", "component")
-    contested = Lookup(linked.union(repeated).drop("line").distinct(), ["digest"])
+    labelled = components.find_linked(lines.drop("buckets"), "line", "root").where("root IS NOT NULL OR copies > 1")
+    contested = Lookup(labelled.selectExpr("digest", "coalesce(root, line) AS component"), ["digest"])
     rivals = checkpoint(contested.join(occurrences, "inner").select("component", seniority("line_no").alias("place")))
     keepers = summarize(rivals, "component", place=F.min("place"))
     losers = rivals.join(keepers.select("place").hint("merge"), "place", "left_anti").select("place.*")

@@ -35,10 +35,10 @@ class UnionFind:
         """Add the set of each row's ``node``. A node without links is a set of its own."""
         return _replaced(rows.withColumn(output, F.col(node)), output, self._roots)
 
-    def members(self, rows: DataFrame, node: str, output: str) -> DataFrame:
-        """Like ``find``, but only for the rows whose nodes have a link."""
+    def find_linked(self, rows: DataFrame, node: str, output: str) -> DataFrame:
+        """Like ``find``, but null for the nodes without a link."""
         both = self._roots.table.selectExpr(f"stack(2, node, root, root, root) AS (`{node}`, `{output}`)")
-        return Lookup(both.distinct(), [node]).join(rows, "inner").select(*rows.columns, output)
+        return Lookup(both.distinct(), [node]).join(rows)
 
     def _between_roots(self, links: DataFrame) -> DataFrame:
         ends = links.toDF("a", "b")
