@@ -12,8 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.operators.aggregate import summarize
-
 # UTF-32 gives every character this many bytes, so a shingle is found without scanning its line.
 CHARACTER_BYTES = 4
 # On a ring with fewer shingles the bands would overlap too much, so each shingle is put on it several times.
@@ -74,7 +72,7 @@ class LineSimilarity:
             f"bit_xor(if(pmod(shingle >> 6, {BITMAP_WORDS}) = {word}, 1L << int(shingle & 63), 0L))"
             for word in range(BITMAP_WORDS)
         )
-        return summarize(shingles, "line", size=F.count("*"), bits=F.array(*map(F.expr, flips)))
+        return shingles.groupBy("line").agg(F.count("*").alias("size"), F.array(*map(F.expr, flips)).alias("bits"))
 
     def jaccard(self, left: str, right: str) -> Column:
         """The share of two lines' shingles that both have. They are told apart by 64-bit hashes."""

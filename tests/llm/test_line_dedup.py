@@ -1,8 +1,11 @@
 """Fuzzy line removal against all pairs of lines."""
 
 import random
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from cartflow.llm import line_dedup
 from cartflow.llm.line_arrays import VectorizedLineSimilarity
@@ -81,3 +84,8 @@ def test_odd_rows_blank_lines_and_repeats_within_a_text(spark, similarity):
 
 def test_no_documents(spark, similarity):
     assert remove_similar_lines(documents(spark, []), similarity()).collect() == []
+
+
+def test_the_array_kernels_unpack_on_an_executor_without_this_package():
+    script = "import pickle, sys; sys.modules['cartflow'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(VectorizedLineSimilarity()), check=True)
