@@ -43,20 +43,25 @@ def trace_records(tx: Transaction, landing: str, modified_before: datetime | Non
 
 
 def _fates_of_keyed(snapshot: Snapshot, staged: DataFrame) -> DataFrame:
-    """Copies of a record collapse first, so each state of a cart meets its stored row once."""
+    """Copies of a record collapse first, so each state of a cart meets its stored row once.
+
+    Spark guesses the size of the records from the one folder name that their listing starts with.
+    Left to choose a join, it would gather them all in one process to broadcast them.
+    """
     record, arrival = F.struct(*RECORD).alias("record"), F.struct("modified_at", *PLACE)
     carts = Lookup.of_keys(staged, "cart_id")
     states = summarize(staged, record, first_arrival=F.min(arrival))
-    merged = states.join(carts.narrow(snapshot.read(MAIN)).select(record), "record", "left_semi")
+    merged = states.join(carts.narrow(snapshot.read(MAIN)).select(record).hint("merge"), "record", "left_semi")
     cleaned = carts.narrow(snapshot.read(CLEANED)).select("cart_id", "has_valid_data", "transaction_date")
-    winners = merged.selectExpr("record.cart_id", "record AS merged", "first_arrival").join(cleaned, "cart_id")
+    winners = merged.selectExpr("record.cart_id", "record AS merged", "first_arrival")
+    outcomes = Lookup(winners.join(cleaned.hint("merge"), "cart_id"), ["cart_id"], may_broadcast=False)
 
     dropped_out = [
         (~record.eqNullSafe(F.col("merged")), "superseded"),
         (arrival != F.col("first_arrival"), "duplicate"),
         (~F.col("has_valid_data"), "invalid"),
     ]
-    traced = Lookup(winners, ["cart_id"]).join(staged).withColumn("fate", first_match(dropped_out, "reported"))
+    traced = outcomes.join(staged).withColumn("fate", first_match(dropped_out, "reported"))
     summary_date = F.when(F.col("fate") == "reported", F.col("transaction_date"))
     return traced.select(*PLACE, "cart_id", "fate", summary_date.alias("summary_date"))
 

@@ -10,12 +10,13 @@ from cartflow.jobs.compaction import LOAD_HISTORY, compact_files, data_files
 from cartflow.jobs.hourly import hourly_load
 from cartflow.jobs.reconcile import RECORD_TRACE, trace_records
 from cartflow.jobs.repair import repair_guest_carts
+from cartflow.operators import lookup
 from cartflow.operators.assertions import DataError
 from cartflow.plans.audits import restated_days
 from cartflow.plans.reports import DASHBOARD_REPORTS
 from cartflow.schemas import CLEANED, DAILY_SUMMARY, MAIN, MERGED, REFRESHED, RUN_LOG, USER_FEED
 from cartflow.sources.warehouse import Warehouse
-from tests.support import at, cart, frame, land, staged, store_carts, values
+from tests.support import at, cart, frame, land, plan_of, staged, store_carts, values
 
 NOW, LATER = at("2025-07-01 00:00"), at("2025-07-01 01:00")
 
@@ -126,3 +127,19 @@ def test_compaction_gives_the_fewest_files_and_commits_only_verified_ones(spark,
     files = values(data_files(warehouse.snapshot(), LOAD_HISTORY), "period", "rows")
     assert [rows for _, rows in files] == [4, 4, 4, 1, 4]
     assert values(warehouse.read(LOAD_HISTORY)) == values(before.read(LOAD_HISTORY))
+
+
+def test_tracing_broadcasts_no_records(warehouse, tmp_path, monkeypatch):
+    landing, plans = tmp_path / "landing", []
+    land(landing, "enriched_carts_a.json", [record(1), record(2)])
+    hourly_load(warehouse, str(landing), NOW)
+
+    def explained(rows):
+        plans.append(plan_of(rows))
+        return rows.checkpoint()
+
+    monkeypatch.setattr(lookup, "checkpoint", explained)
+    with warehouse.transaction() as tx:
+        assert values(trace_records(tx, str(landing)), "fate") == ["reported"] * 2
+    broadcasts = [step for plan in plans for step in plan.split("\n\n") if ") BroadcastExchange" in step]
+    assert broadcasts and all("Input [1]: [cart_id#" in step or "Input [1]: [file_path#" in step for step in broadcasts)
