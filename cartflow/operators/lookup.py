@@ -1,6 +1,7 @@
 """Looking up rows, or the elements of an array, in a table with one row per key."""
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ from cartflow.session import checkpoint
 BROADCAST_SETTING = "spark.cartflow.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# The Bloom filter of a large table has one row per 64-bit word, and a key sets a few bits of one word.
+FILTER_ROW_BYTES = 16
+FILTER_KEYS_PER_WORD = 4
+FILTER_BITS_PER_KEY = 4
+
 type KeysOf = Callable[[Column], Sequence[Column]]
 
 
@@ -35,7 +41,9 @@ class Lookup:
         self.values = [name for name in table.columns if name not in keys]
         measure = "sum(octet_length(to_json(struct(*))))" if may_broadcast else "0"
         self.size, bytes_as_json = self.table.selectExpr("count(*)", measure).first()
-        self.is_small = may_broadcast and (bytes_as_json or 0) <= broadcast_limit(table.sparkSession)
+        limit = broadcast_limit(table.sparkSession) if may_broadcast else 0
+        self.is_small = may_broadcast and (bytes_as_json or 0) <= limit
+        self._filter_words = min(self.size // FILTER_KEYS_PER_WORD + 1, limit // FILTER_ROW_BYTES)
 
     @classmethod
     def of_keys(cls, rows: DataFrame, *keys: str) -> "Lookup":
@@ -57,9 +65,26 @@ class Lookup:
         hot = rows.where(is_hot).join(F.broadcast(self.table.where(is_hot)), self.keys, how)
         return rows.where(~is_hot).join(shuffled, self.keys, how).unionByName(hot)
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """Exactly the matching ``rows``, where most do not match and should stay out of any shuffle."""
+        narrowed = self.narrow(rows)
+        return narrowed if self.is_small else self.join(narrowed, "left_semi")
+
     def narrow(self, rows: DataFrame) -> DataFrame:
-        """At least the matching ``rows``, without a shuffle: just those for a small table, and all for a large one."""
-        return self.join(rows, "left_semi") if self.is_small else rows
+        """At least the matching ``rows``, without a shuffle: just those for a small table.
+
+        A large table sends a Bloom filter of its keys instead. That stays within the broadcast
+        limit, and lets the more other rows pass the less room it has.
+        """
+        if self.is_small:
+            return self.join(rows, "left_semi")
+        return self._join_filter(rows, "left_semi") if self._filter_words > 0 else rows
+
+    def ruled_out(self, rows: DataFrame) -> DataFrame:
+        """Exactly the ``rows`` that ``narrow`` leaves out, also without a shuffle. None of them matches."""
+        if self.is_small:
+            return self.join(rows, "left_anti")
+        return self._join_filter(rows, "left_anti") if self._filter_words > 0 else rows.limit(0)
 
     def match_elements(
         self, rows: DataFrame, array: str, keys_of: KeysOf, output: str, in_place: bool = True
@@ -77,6 +102,24 @@ class Lookup:
         """Key values in the table's own types, since equal numbers of different types hash differently."""
         return [part.try_cast(self.table.schema[name].dataType) for part, name in zip(parts, self.keys, strict=True)]
 
+    def _filter_place(self) -> tuple[Column, Column]:
+        """The number of the filter's word for a row's key, and the key's bits in it."""
+        fingerprint = F.xxhash64(*self._typed(map(F.col, self.keys)))
+        places = (F.shiftright(fingerprint, 58 - 6 * n).bitwiseAND(63).cast("int") for n in range(FILTER_BITS_PER_KEY))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        return F.pmod(fingerprint, F.lit(self._filter_words)), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+
+    @cached_property
+    def _filter(self) -> DataFrame:
+        word, bits = self._filter_place()
+        places = self.table.select(word.alias("_word"), bits.alias("_bits"))
+        return checkpoint(summarize(places, "_word", _bits=F.bit_or("_bits")))
+
+    def _join_filter(self, rows: DataFrame, how: str) -> DataFrame:
+        word, bits = self._filter_place()
+        passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+        return rows.join(F.broadcast(self._filter), passes, how)
+
     def _match_in_place(self, rows: DataFrame, array: str, keys_of: KeysOf, output: str) -> DataFrame:
         """Hand the table to each task as one value, so that no row is taken apart and regrouped.
 

@@ -188,3 +188,15 @@ def test_rows_must_agree_in_number_and_type(spark):
         require_same_rows(rows, frame(spark, {"id": "int"}, zip([1, None, None])))
     with pytest.raises(DataError, match="Expected the columns"):
         require_same_rows(rows, frame(spark, {"id": "bigint"}, zip([1, 1, None])))
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "most_passing"), [(16, 20_001), (8_000, 1_400)])
+def test_keys_too_many_to_broadcast_still_rule_out_most_rows(spark, configure, broadcast_bytes, most_passing):
+    configure(BROADCAST_SETTING, broadcast_bytes)
+    keys = Lookup(spark.range(-10_000, 10_000, 20).selectExpr("int(id) AS id"), ["id"])
+    rows = spark.range(-10_000, 10_001).selectExpr("nullif(id, 10000) AS id")
+    passing, others = values(keys.narrow(rows), "id"), values(keys.ruled_out(rows), "id")
+    assert not keys.is_small and len(passing) <= most_passing
+    assert Counter(passing + others) == Counter(values(rows, "id"))
+    assert values(keys.matching(rows), "id") == list(range(-10_000, 10_000, 20))
+    assert "hashpartitioning" not in plan_of(keys.narrow(rows)) + plan_of(keys.ruled_out(rows))
