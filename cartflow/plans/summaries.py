@@ -12,7 +12,7 @@ from cartflow.functions import measures as m
 from cartflow.functions.numbers import percentage, quotient
 from cartflow.operators.aggregate import named, summarize
 from cartflow.plans.cleaning import valid
-from cartflow.schemas import MEAN, MONEY
+from cartflow.schemas import DAILY_SUMMARY, MEAN, MONEY
 
 # All that the daily summary knows of a cart. A change to anything else cannot affect it.
 DAILY_INPUTS = (
@@ -31,9 +31,14 @@ COUNTED_DEVICES = ("mobile", "desktop", "tablet")
 
 
 def daily_summary(cleaned: DataFrame) -> DataFrame:
-    """Counts, rates, revenue, exact distinct users and averages for each date with valid carts."""
-    return summarize(
-        valid(cleaned).select(*DAILY_INPUTS),
+    """Counts, rates, revenue, exact distinct users and averages for each date with valid carts.
+
+    Users are counted apart. In one aggregate, every other measure would be shuffled once per user and date.
+    """
+    carts = valid(cleaned).select(*DAILY_INPUTS)
+    users = summarize(carts, "transaction_date", total_users=F.count_distinct("user_id"))
+    figures = summarize(
+        carts,
         F.col("transaction_date").alias("summary_date"),
         total_carts=m.rows(),
         total_completed_carts=m.completed_carts(),
@@ -45,12 +50,13 @@ def daily_summary(cleaned: DataFrame) -> DataFrame:
         lost_revenue=m.lost_revenue(MONEY),
         avg_cart_value=m.rounded_mean("cart_value", MONEY),
         avg_completed_cart_value=m.rounded_mean(F.when(~F.col("abandoned"), F.col("cart_value")), MONEY),
-        total_users=F.count_distinct("user_id"),
         registered_user_carts=m.registered_carts(),
         guest_user_carts=m.guest_carts(),
         avg_session_duration=m.rounded_mean("session_duration_minutes", MEAN),
         avg_products_per_cart=m.rounded_mean("total_products", MEAN),
     )
+    days = figures.join(users, F.col("summary_date").eqNullSafe(F.col("transaction_date")))
+    return days.select(*(name for name in DAILY_SUMMARY.columns if name != "load_date"))
 
 
 def cart_tallies(cleaned: DataFrame) -> DataFrame:

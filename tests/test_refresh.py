@@ -13,7 +13,7 @@ from cartflow.plans.estimates import unique_users_by_period
 from cartflow.plans.reports import DASHBOARD_REPORTS
 from cartflow.plans.summaries import daily_summary
 from cartflow.schemas import ANALYTICS_TABLES, CLEANED, DAILY_SUMMARY, MAIN, REFRESHED, RUN_LOG
-from tests.support import at, cart, frame, staged, store_carts, values, write_table
+from tests.support import at, cart, frame, plan_of, staged, store_carts, values, write_table
 
 EARLIER, NOW = at("2025-06-01"), at("2025-07-01")
 STORED = [
@@ -87,3 +87,12 @@ def test_publishing_again_replaces_only_the_named_reports(spark, warehouse):
     assert values(warehouse.read(stored["daily_trend"]), "total_carts") == [1, 1]
     assert values(warehouse.read(stored["executive_summary"]), "total_carts") == [5]
     assert values(spark.sql("SELECT cart_id FROM cleaned_carts"), "cart_id") == [1, 2]
+
+
+def test_the_daily_summary_shuffles_users_without_the_other_measures(warehouse):
+    store_carts(warehouse, *STORED, cart(6, "2025-03-05"), cart(7, "2025-03-07", user_id=None))
+    summary = daily_summary(clean(warehouse.read(MAIN)))
+    (by_user,) = (step for step in plan_of(summary).split("\n\n") if ") Exchange" in step and "user_id" in step)
+    assert "Input [2]" in by_user
+    counts = [row[1:] for row in values(summary, "summary_date", "total_carts", "total_users")]
+    assert counts == [(1, 1), (1, 1), (3, 2), (1, 1), (1, 0)]
