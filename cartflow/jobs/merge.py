@@ -33,7 +33,13 @@ def merge_into_main(tx: Transaction, staged: DataFrame, run_time: datetime, keep
     latest = with_cart_id(reduced)
     merge = newest_wins if keep_newest else partial(staged_wins, run_time=run_time)
     carts = Lookup(latest.select("cart_id"), ["cart_id"])
-    rewritten = tx.update(MAIN, carts, lambda stored: merge(stored, latest))
+    if carts.is_small:
+        rewritten = tx.update(MAIN, carts, lambda stored: merge(stored, latest))
+    else:
+        # The ids alone tell which carts are new. These have no stored record to be joined with.
+        known = Lookup.of_keys(carts.matching(earlier_table.select("cart_id")), "cart_id")
+        new_carts = merge(earlier_table.limit(0), known.ruled_out(latest))
+        rewritten = tx.update(MAIN, known, lambda stored: merge(stored, known.narrow(latest)), added=new_carts)
 
     _, deliveries, sizes = concurrently(
         tx.spark,

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.functions.times import calendar_day
+from cartflow.operators.aggregate import stack
 from cartflow.operators.lookup import Lookup
 from cartflow.schemas import Columns, Table, conform, ddl
 from cartflow.sources.paths import HadoopPath
@@ -25,6 +26,9 @@ from cartflow.sources.paths import HadoopPath
 PERIOD_LENGTHS = {"month": len("yyyy-mm"), "day": len("yyyy-mm-dd")}
 # The period of rows without a time, and the only one of a table that is not split.
 UNDATED = "undated"
+# A period with at least one in this many of the rows being written is worth a file from every task.
+LARGE_PERIOD_ONE_IN = 8
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 type Folders = dict[str, list[str]]
 
@@ -49,6 +53,15 @@ def _rebalanced(table: Table, rows: DataFrame) -> DataFrame:
     return rows.withColumn("_day", _day(table)).hint("rebalance", "_day").drop("_day")
 
 
+def _write_periods_side_by_side(spark: SparkSession) -> None:
+    """Let a task keep a file open for each of a few periods, unless the session has chosen a number.
+
+    By default it sorts all its rows by period first, and spills them if they are many.
+    """
+    if spark.conf.get(OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(OPEN_FILES_SETTING, LARGE_PERIOD_ONE_IN + 1)
+
+
 class Snapshot:
     """All tables as of one commit. It stays readable whatever is committed later."""
 
@@ -158,29 +171,41 @@ class Transaction(Snapshot):
         keys: Lookup,
         change: Callable[[DataFrame], DataFrame],
         within: Collection[str] | None = None,
+        added: DataFrame | None = None,
     ) -> DataFrame:
         """Put the stored rows that match ``keys`` through ``change``, and return all that was rewritten.
 
         They are looked for in the key columns of the periods ``within``, or of all, and only the
-        periods that hold one are read in full. With few keys, the other rows of these periods go
-        from scan to write without a shuffle. With many, ``change`` gets them too and must keep them.
+        periods that hold one are read in full. The other rows of these periods go from scan to write
+        without a shuffle. With many keys, ``change`` gets some of them too and must keep them.
+        ``added`` are new rows to write along with these; they are read several times.
         """
         is_split = self.is_as_declared(table)
         periods = list(self.folders(table))
         if periods and is_split:
-            periods = self.periods_of(table, keys.join(self.read(table, within), "left_semi"))
+            periods = self.periods_of(table, keys.matching(self.read(table, within)))
         stored = self.read(table, periods)
-        changed = conform(change(keys.narrow(stored)), table.columns)
-        rows = _rebalanced(table, changed) if is_split else changed
-        if keys.is_small:
-            rows = keys.join(stored, "left_anti").unionByName(rows)
-        return self.replace(table, rows, periods, rebalance=not is_split)
+        kept, changed = keys.ruled_out(stored), conform(change(keys.narrow(stored)), table.columns)
+        parts = [kept if is_split else self._small_periods_gathered(table, kept), _rebalanced(table, changed)]
+        if added is not None:
+            parts.append(self._small_periods_gathered(table, conform(added, table.columns)))
+        return self.replace(table, stack(parts), periods, rebalance=False)
 
     def replace_keys(self, table: Table, keys: Lookup, rows: DataFrame, within: Collection[str] | None = None) -> None:
         """Put ``rows`` in place of the stored rows that match ``keys``."""
         new_rows = conform(rows, table.columns)
         self.update(table, keys, lambda stored: keys.join(stored, "left_anti").unionByName(new_rows), within)
 
+    def _small_periods_gathered(self, table: Table, rows: DataFrame) -> DataFrame:
+        """``rows`` arranged for writing, where those of the few large periods stay in their tasks."""
+        period = self.period(table)
+        sizes = dict(rows.groupBy(period).count().collect())
+        least = sum(sizes.values()) / LARGE_PERIOD_ONE_IN
+        large = [name for name, size in sizes.items() if size >= least]
+        if len(large) == len(sizes):
+            return rows
+        return rows.where(period.isin(large)).unionByName(_rebalanced(table, rows.where(~period.isin(large))))
+
     def _record(self, table: Table, folders: Folders) -> None:
         self._tables[table.name] = {"columns": table.columns, "time": table.time, "folders": folders}
 
@@ -190,6 +215,7 @@ class Transaction(Snapshot):
         if table.time is None:
             rows.write.parquet(path)
             return {UNDATED: [folder]}
+        _write_periods_side_by_side(rows.sparkSession)
         arranged = _rebalanced(table, rows) if rebalance else rows
         arranged.withColumn("period", self.period(table)).write.partitionBy("period").parquet(path)
         names = HadoopPath(self.spark, path).names("period=*")

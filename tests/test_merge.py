@@ -4,12 +4,15 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartflow.jobs.merge import merge_into_main
 from cartflow.jobs.tables import import_table
 from cartflow.operators.assertions import DataError
 from cartflow.operators.lookup import BROADCAST_SETTING
+from cartflow.plans.merging import latest_records, newest_wins
 from cartflow.schemas import MAIN, MERGED, RUN_LOG
+from cartflow.sources import warehouse as storage
 from cartflow.sources.warehouse import Warehouse
 from tests.support import at, cart, staged, store_carts, values, write_table
 
@@ -104,3 +107,27 @@ def test_the_first_merge_splits_an_adopted_table_and_leaves_its_files_alone(spar
     assert list(warehouse.snapshot().folders(MAIN)) == ["2025-01", "2025-02", "2025-03"]
     assert values(warehouse.read(MAIN), "cart_id") == [1, 2, 3]
     assert Path(source).read_bytes() == original
+
+
+@pytest.mark.parametrize("table", [MAIN, MAIN.unsplit()], ids=["split", "unsplit"])
+def test_a_large_batch_moves_neither_untouched_nor_new_carts(spark, warehouse, configure, monkeypatch, table):
+    configure(BROADCAST_SETTING, 8_000)
+
+    def carts(first: int, end: int, time: str):
+        return spark.range(first, end).crossJoin(staged(spark, cart(0, time))).withColumn("cart_id", F.col("id"))
+
+    loaded = dict.fromkeys(["first_loaded_at", "last_updated_at"], F.col("event_timestamp"))
+    with warehouse.transaction() as tx:
+        stored = tx.replace(table, carts(0, 5000, "2025-03-03").withColumns(loaded))
+    batch = carts(4500, 7000, "2025-04-01").union(carts(7000, 7010, "2025-01-01"))
+    moved, rebalanced = [], storage._rebalanced
+
+    def counted(target, rows):
+        moved.append(rows.count())
+        return rebalanced(target, rows)
+
+    monkeypatch.setattr(storage, "_rebalanced", counted)
+    with warehouse.transaction() as tx:
+        assert not merge_into_main(tx, batch, NOW, keep_newest=True).is_small
+    assert values(warehouse.read(MAIN)) == values(newest_wins(stored, latest_records(batch)))
+    assert 510 <= sum(moved) <= 700
