@@ -19,6 +19,7 @@ from cartflow.functions.times import wall_clock
 from cartflow.operators.aggregate import named, stack, summarize
 from cartflow.operators.lookup import Lookup
 from cartflow.operators.running import sum_before, with_running
+from cartflow.operators.skew import in_bounded_tasks
 from cartflow.session import checkpoint
 from cartflow.sources.paths import HadoopPath
 
@@ -52,8 +53,10 @@ def recommend_products(
     is_known = F.min("batch_time") < wall_clock(as_of)
     pairs = checkpoint(summarize(listed, "user_id", "product_id", "category", is_known=is_known))
     known = pairs.where("is_known")
+    known_pairs = known.count()
 
-    ranked = checkpoint(_best_unknown(_candidates(known, catalog.table, count), known, count))
+    candidates = _candidates(known, known_pairs, catalog.table, count)
+    ranked = checkpoint(_best_unknown(candidates, known, known_pairs, count))
     figures = _evaluate(pairs, ranked, count)
     evaluation = json.dumps(dict(zip(Recommendations._fields[1:], figures)))
     if not HadoopPath(raw_carts.sparkSession, evaluation_path).publish_text(evaluation):
@@ -78,21 +81,23 @@ def _rankings(known: DataFrame, products: DataFrame) -> Lookup:
     return Lookup(places, ["ranking", "place"])
 
 
-def _candidates(known: DataFrame, products: DataFrame, count: int) -> DataFrame:
+def _candidates(known: DataFrame, known_pairs: int, products: DataFrame, count: int) -> DataFrame:
     """The head of each ranking that a shopper knows, long enough to hold ``count`` products beside their own."""
     tastes = summarize(_in_rankings(known), "user_id", "ranking", owned=m.rows())
     heads = tastes.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("owned") + count - 1)))
-    everyones_taste = F.col("ranking_popularity") / known.count()
+    everyones_taste = F.col("ranking_popularity") / known_pairs
     lift = F.when(F.col("ranking") == OVERALL, 0).otherwise(F.col("owned") / (PRIOR_PRODUCTS * everyones_taste))
     score = F.col("popularity") * (1 + lift)
     return _rankings(known, products).join(heads, "inner").withColumn("score", score)
 
 
-def _best_unknown(candidates: DataFrame, known: DataFrame, count: int) -> DataFrame:
+def _best_unknown(candidates: DataFrame, known: DataFrame, known_pairs: int, count: int) -> DataFrame:
     """The products that the model or the baseline suggests. A shopper has one row per product at most."""
     both = stack([candidates, known]).select("user_id", "product_id", "score", "popularity", "is_known")
+    # A known pair is a row itself, and adds at most count + 1 places to the head of each of its two rankings.
+    most_rows = known_pairs * (1 + 2 * (count + 1))
     distinct = summarize(
-        both.repartition("user_id"),
+        in_bounded_tasks(both, "user_id", most_rows),
         "user_id",
         "product_id",
         **{name: F.max(name) for name in ("score", "popularity", "is_known")},

@@ -1,5 +1,6 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Keeping tasks small: how many a step needs, and which keys hold too many rows for one."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 HOT_KEY_SETTING = "spark.cartflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
+TASK_ROWS_SETTING = "spark.cartflow.taskRows"
+DEFAULT_TASK_ROWS = 1_000_000
+
 # A hot key would fill at least one in this many rows of an average shuffle partition.
 HOT_ONE_IN = 4
 # How many rows the estimate sees of a key that is just large enough to be hot.
@@ -19,6 +23,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_bounded_tasks(rows: DataFrame, key: str, held_rows: int) -> DataFrame:
+    """``rows`` partitioned by ``key``, for a step that holds up to ``held_rows`` in the memory of all its tasks.
+
+    There is a task for every ``spark.cartflow.taskRows`` of these, and one per core at least. Adaptive
+    execution goes by compressed bytes instead, which says little about narrow rows or rows yet to be expanded.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(held_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), key)
+
+
 def hot_key_condition(rows: DataFrame, keys: Sequence[Column | str]) -> Column | None:
     """A never-null condition that holds for the rows of hot keys, or None if no key is hot.
 

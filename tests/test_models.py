@@ -9,7 +9,7 @@ from itertools import zip_longest
 import numpy as np
 import pytest
 
-from cartflow.models import risk
+from cartflow.models import recommendations, risk
 from cartflow.models.recommendations import recommend_products
 from cartflow.models.segments import shopper_segments
 from cartflow.models.themes import NO_THEME, NO_WORDS, other_reason_themes
@@ -222,3 +222,19 @@ def test_all_heavy_users_are_found_and_no_light_ones(spark, data_dir):
     assert {user for user, count in counts.items() if count >= 0.005 * total} <= {row[0] for row in found}
     for user, estimate, total_rows in found:
         assert counts[user] >= 0.004 * total and abs(estimate - counts[user]) <= 0.001 * total and total_rows == total
+
+
+def test_no_task_ranks_more_than_its_share_of_suggestions(spark, tmp_path, configure, monkeypatch):
+    catalog = current_catalog(frame(spark, PRODUCT_FEED, [(n, n, 1, 0, "ab"[n % 2]) for n in range(12)]))
+    carts, sizes = frame(spark, RAW_CART, [raw_cart(n, (n % 12, 1), user_id=n) for n in range(400)]), []
+
+    def measured(rows):
+        stored = rows.checkpoint()
+        if "suggestion_rank" in stored.columns:
+            sizes.extend(Counter(values(stored.selectExpr("spark_partition_id() AS task"), "task")).values())
+        return stored
+
+    configure("spark.cartflow.taskRows", 200)
+    monkeypatch.setattr(recommendations, "checkpoint", measured)
+    result = recommend_products(carts, catalog, at("2025-06-28"), str(tmp_path / "figures"))
+    assert result.suggestions.count() == 2000 and max(sizes) <= 200
