@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.llm.arrays import Batches, in_slices
-from cartflow.llm.corpus import document_id, limit_arrow_batches, releasing_shuffles, row_with, whole_text
+from cartflow.llm.corpus import document_id, releasing_shuffles, row_with, whole_text
 from cartflow.llm.numbering import with_row_numbers
 from cartflow.llm.packing_plan import GROUPS, Placement, plan_packing
 from cartflow.llm.text_encoder import ID_TYPE, TextEncoder, broadcast_tokenizer
 from cartflow.operators.aggregate import summarize
-from cartflow.session import checkpoint
+from cartflow.session import checkpoint, limit_arrow_batches
 
 CAPACITY = 2048
 

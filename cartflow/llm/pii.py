@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.llm import pii_parsers as parsers
-from cartflow.llm.corpus import limit_arrow_batches, row_with
+from cartflow.llm.corpus import row_with
+from cartflow.session import limit_arrow_batches
 
 # Each kind of personal data, with its parser and its anchors in lower case. Spans that start
 # together are listed in this order.

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.llm.arrays import Batches, Words, in_slices, sliding, split_words
-from cartflow.llm.corpus import KEY_TYPE, document_key, limit_arrow_batches, releasing_shuffles, whole_text
+from cartflow.llm.corpus import KEY_TYPE, document_key, releasing_shuffles, whole_text
 from cartflow.llm.robust_covariance import chi_square_quantile, robust_models, with_robust_distance
 from cartflow.operators.lookup import Lookup
-from cartflow.session import checkpoint
+from cartflow.session import checkpoint, limit_arrow_batches
 
 REPEAT_WORDS = 5
 # The characters that are counted within words.

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cartflow.llm.arrays import SLICE_BYTES, Batches, in_slices, offsets_of, weighed_slices
-from cartflow.llm.corpus import document_id, limit_arrow_batches, whole_text
+from cartflow.llm.corpus import document_id, whole_text
+from cartflow.session import limit_arrow_batches
 
 MARKER = "▁"
 BLOCK_BYTES = 16 * 1024 * 1024

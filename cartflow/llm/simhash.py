@@ -17,21 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.llm.arrays import Batches, Forest, in_slices
-from cartflow.llm.corpus import (
-    KEY_TYPE,
-    document_key,
-    keyed_rows,
-    limit_arrow_batches,
-    releasing_shuffles,
-    seniority,
-    whole_text,
-)
+from cartflow.llm.corpus import KEY_TYPE, document_key, keyed_rows, releasing_shuffles, seniority, whole_text
 from cartflow.llm.numbering import long_array
 from cartflow.llm.union_find import UnionFind
 from cartflow.operators.aggregate import summarize
 from cartflow.operators.lookup import Lookup
 from cartflow.operators.skew import shuffle_partitions
-from cartflow.session import checkpoint
+from cartflow.session import checkpoint, limit_arrow_batches
 
 BITS = 64
 SEED = 42

@@ -19,21 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cartflow.llm.arrays import Batches, in_slices, merged_intervals, run_starts
-from cartflow.llm.corpus import (
-    KEY_TYPE,
-    document_key,
-    keyed_rows,
-    limit_arrow_batches,
-    releasing_shuffles,
-    row_with,
-    whole_text,
-)
+from cartflow.llm.corpus import KEY_TYPE, document_key, keyed_rows, releasing_shuffles, row_with, whole_text
 from cartflow.llm.passages import PLACE, shared_passages
 from cartflow.llm.suffix_automaton import SuffixAutomaton
 from cartflow.operators.aggregate import summarize
 from cartflow.operators.lookup import Lookup, broadcast_limit
 from cartflow.operators.skew import shuffle_partitions
-from cartflow.session import checkpoint
+from cartflow.session import checkpoint, limit_arrow_batches
 
 MIN_WORDS = 50
 SHARD_WORDS = 100_000

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.operators.skew import shuffle_partitions
+from cartflow.session import ARROW_BATCH_BYTES, limit_arrow_batches
 from cartflow.sources.paths import HadoopPath
 
 # Sending this code along with the tasks spares installing the package on the executors.
@@ -30,7 +31,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LISTING = "file_path string, size bigint, modified_at timestamp_ntz"
 LISTING_BATCH_ROWS = 10_000
-READING_BATCH_BYTES = 16 * 1024 * 1024
 EPOCH = datetime(1970, 1, 1)
 
 Batches = Iterable[pa.RecordBatch]
@@ -100,7 +100,7 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
             for done, sources in enumerate(batch["sources"].to_pylist(), 1):
                 bodies.append(read(sources))
                 held += len(bodies[-1])
-                if held >= READING_BATCH_BYTES or done == len(batch):
+                if held >= ARROW_BATCH_BYTES or done == len(batch):
                     rows = batch.drop_columns("sources").slice(done - len(bodies), len(bodies))
                     yield rows.append_column("body", pa.array(bodies, pa.binary()))
                     bodies, held = [], 0
@@ -121,16 +121,19 @@ def write_files(files: DataFrame, root: str, keep_times: bool = False) -> None:
     if keep_times and not isinstance(folder.system, LocalFileSystem):
         raise ValueError(f"Files in {root} cannot be given a modification time.")
 
-    def write(file_path: str, body: str, modified_at: datetime | None = None) -> None:
+    def write(file_path: str, body: bytes, modified_at: datetime | None = None) -> None:
         draft = posixpath.join(folder.make_parent(file_path), f".{uuid.uuid4().hex}.tmp")
         with folder.system.open_output_stream(draft, compression=None) as stream:
-            stream.write(body.encode())
+            stream.write(body)
         if modified_at:
             nanoseconds = (modified_at - EPOCH) // timedelta(microseconds=1) * 1000
             os.utime(draft, ns=(nanoseconds, nanoseconds))
         folder.system.move(draft, folder.base + file_path)
 
-    _for_each_row(files.select("file_path", "body", *(["modified_at"] if keep_times else [])), write)
+    limit_arrow_batches(files.sparkSession)
+    # As a Python text, a body with a single emoji would take four bytes for every character.
+    encoded = F.col("body").cast("binary").alias("body")
+    _for_each_row(files.select("file_path", encoded, *(["modified_at"] if keep_times else [])), write)
 
 
 def move_files(files: DataFrame, source_root: str, target_root: str) -> None:

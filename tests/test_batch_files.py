@@ -184,3 +184,22 @@ def test_moving_can_be_repeated_and_overwrites_nothing(spark, tmp_path):
         move_files(frame(spark, {"file_path": "string"}, [("a/f.json",)]), str(source), str(target))
     assert values(list_files(spark, str(target)), "file_path", "size") == [("a/f.json", 5), ("a/f.json.1", 6)]
     assert list_files(spark, str(source)).isEmpty()
+
+
+def test_bodies_reach_the_writer_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    files = spark.newSession().range(24, numPartitions=1)
+    files = files.selectExpr("string(id) AS file_path", "repeat('x', 1000000) || id || '😀' AS body")
+    oversized, map_in_arrow = spark.sparkContext.accumulator(0), type(files).mapInArrow
+
+    def measured(arriving):
+        for batch in arriving:
+            oversized.add(int(batch.nbytes > 8_000_000))
+            yield batch
+
+    def map_measured(rows, function, schema):
+        return map_in_arrow(rows, lambda arriving: function(measured(arriving)), schema)
+
+    monkeypatch.setattr(type(files), "mapInArrow", map_measured)
+    write_files(files, str(tmp_path))
+    assert oversized.value == 0
+    assert all((tmp_path / str(n)).read_text(encoding="utf-8") == f"{'x' * 1000000}{n}😀" for n in range(24))
