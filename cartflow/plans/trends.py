@@ -12,6 +12,7 @@ from cartflow.functions import times
 from cartflow.functions.numbers import percentage, ratio
 from cartflow.operators.aggregate import named, stack, summarize
 from cartflow.operators.calendar import pad_calendar, repeat_until_next
+from cartflow.operators.skew import in_bounded_tasks
 from cartflow.plans.cleaning import valid
 
 GAP_WINDOW_DAYS = 7
@@ -70,10 +71,12 @@ def _cube_users(carts: DataFrame) -> DataFrame:
     """The exact distinct users of each cell and subtotal.
 
     A plain cube would shuffle sixteen rows per user and cell. Here each user's cells meet in one
-    partition first, and are expanded and deduplicated there.
+    partition first, and are expanded and deduplicated there. The partitions are sized for the expanded rows.
     """
-    user_cells = carts.dropna(subset="user_id").select("user_id", *CUBE_DIMENSIONS).distinct().repartition("user_id")
-    subsets = user_cells.withColumn("subset", F.explode(F.lit(list(range(2 ** len(CUBE_DIMENSIONS))))))
+    subset_count = 2 ** len(CUBE_DIMENSIONS)
+    user_carts = carts.dropna(subset="user_id").select("user_id", *CUBE_DIMENSIONS)
+    user_cells = in_bounded_tasks(user_carts.distinct(), "user_id", subset_count * user_carts.count())
+    subsets = user_cells.withColumn("subset", F.explode(F.lit(list(range(subset_count)))))
     dimensions = (
         F.when(F.getbit("subset", F.lit(bit)) == 1, F.col(name)).alias(name) for bit, name in enumerate(CUBE_DIMENSIONS)
     )

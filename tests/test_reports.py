@@ -1,14 +1,15 @@
 """Cleaning and the reports on hand-made carts: boundaries, rules that differ on purpose, and display order."""
 
+import re
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from cartflow.plans import reports, shoppers, summaries
+from cartflow.plans import reports, shoppers, summaries, trends
 from cartflow.plans.cleaning import clean, shopper_carts
 from cartflow.schemas import MAIN
-from tests.support import cart, frame, values
+from tests.support import cart, frame, plan_of, values
 
 
 @pytest.fixture
@@ -78,3 +79,12 @@ def test_a_purchase_recovers_a_cart_only_afterwards_and_within_a_week(stored):
     bought = [{"user_id": user, "time": time} for user, time in enumerate(purchases)]
     linked = shoppers.abandoned_cart_recovery(shopper_carts(stored(*left, *bought)))
     assert values(linked, "cart_id", "recovery_cart_id") == [(0, None), (1, 4), (2, None)]
+
+
+def test_the_cube_counts_more_users_in_more_tasks(spark, configure):
+    configure("spark.cartflow.taskRows", 32)
+    for tasks in (spark.sparkContext.defaultParallelism * times for times in (1, 3)):
+        carts = frame(spark, MAIN.columns, [cart(n, user_id=n) for n in range(2 * tasks)])
+        cube = trends.dashboard_cube(clean(carts))
+        assert re.search(rf"hashpartitioning\(user_id#\w+, {tasks}\), REPARTITION_BY_NUM", plan_of(cube))
+        assert values(cube, "unique_users") == [2 * tasks] * 16
