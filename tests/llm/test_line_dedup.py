@@ -11,8 +11,9 @@ from cartflow.llm import line_dedup
 from cartflow.llm.line_arrays import VectorizedLineSimilarity
 from cartflow.llm.line_dedup import remove_similar_lines
 from cartflow.llm.line_similarity import LineSimilarity
+from cartflow.llm.queries import similar_line_removal
 from tests.llm.corpora import ODD_ROWS, brute_force_components, documents, edited, in_order, prose, words_of
-from tests.support import values
+from tests.support import plan_of, values, write_table
 
 
 @pytest.fixture(params=[LineSimilarity, VectorizedLineSimilarity])
@@ -89,3 +90,20 @@ def test_no_documents(spark, similarity):
 def test_the_array_kernels_unpack_on_an_executor_without_this_package():
     script = "import pickle, sys; sys.modules['cartflow'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(VectorizedLineSimilarity()), check=True)
+
+
+def test_the_query_runs_no_python_on_the_executors(spark, tmp_path, monkeypatch):
+    line = prose("shared", 60)
+    rows = [(1, line), (2, f"{edited(line, 7, 'changed')}\nits own line")]
+    write_table(spark, tmp_path, "documents", {"doc_id": "bigint", "text": "string"}, rows)
+    frame_type = type(spark.range(0))
+    plans, checkpoint = [], frame_type.checkpoint
+
+    def explained(step):
+        plans.append(plan_of(step, "simple"))
+        return checkpoint(step)
+
+    monkeypatch.setattr(frame_type, "checkpoint", explained)
+    result = similar_line_removal(spark, str(tmp_path)).checkpoint()
+    assert values(result, "doc_id", "text", "n_removed") == [(1, line, 0), (2, "its own line", 1)]
+    assert not [plan for plan in plans if "InArrow" in plan or "Python" in plan]
