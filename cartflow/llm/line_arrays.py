@@ -9,7 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.llm.arrays import Batches, in_slices, mixed, offsets_of, run_starts, sliding
@@ -44,7 +44,7 @@ class VectorizedLineSimilarity(LineSimilarity):
 
         return lines.mapInArrow(flip, "line bigint, size bigint, bits array<bigint>")
 
-    def jaccard(self, left: str, right: str) -> Column:
+    def with_jaccard(self, pairs: DataFrame, left: str, right: str) -> DataFrame:
         def of_pair(own: np.ndarray, other: np.ndarray) -> float:
             union = _distinct_count(np.concatenate([own, other]))
             return (_distinct_count(own) + _distinct_count(other) - union) / union
@@ -53,7 +53,7 @@ class VectorizedLineSimilarity(LineSimilarity):
         def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
             return pa.array(list(map(of_pair, self._each_line(lefts), self._each_line(rights))), pa.float64())
 
-        return compare(left, right)
+        return pairs.withColumn("jaccard", compare(left, right))
 
     def _each_line(self, texts: pa.Array) -> Iterator[np.ndarray]:
         for part in in_slices([pa.record_batch({"text": texts})], CACHED_BYTES):

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.llm.corpus import document_key, keyed_rows, releasing_shuffles, row_with, seniority
-from cartflow.llm.line_similarity import BITMAP_WORDS, LineSimilarity, once
+from cartflow.llm.line_similarity import BITMAP_WORDS, LineSimilarity, once, with_computed
 from cartflow.llm.union_find import UnionFind
 from cartflow.operators.aggregate import summarize
 from cartflow.operators.lookup import Lookup
@@ -37,7 +37,7 @@ def remove_similar_lines(docs: DataFrame, similarity: LineSimilarity = LineSimil
     lines becomes empty. Rows of equal id and text are one document and get the same result. Other
     columns pass through, except for an earlier ``removed_lines``.
     """
-    keyed = docs.select(document_key(), "text")
+    keyed = with_computed(docs.select("doc_id", "text"), "key", document_key()).drop("doc_id")
     split = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     digest = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
     digested = split.where(F.btrim("text", F.lit(SPACING)) != "").withColumn("digest", digest)
@@ -86,7 +86,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) ->
     """The pairs that really reach the threshold. Adaptive execution splits the join of a line with many partners."""
     for end in ("low", "high"):
         pairs = pairs.join(texts.toDF(end, f"{end}_text").hint("merge"), end)
-    return pairs.where(similarity.jaccard("low_text", "high_text") >= similarity.threshold).select("low", "high")
+    compared = similarity.with_jaccard(pairs, "low_text", "high_text")
+    return compared.where(F.col("jaccard") >= similarity.threshold).select("low", "high")
 
 
 def _pairs_across_components(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:

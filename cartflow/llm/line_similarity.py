@@ -3,6 +3,8 @@
 Signatures use one permutation. A line's shingle hashes lie on a ring, and each band holds the
 smallest few of them as counted from a starting point of its own. Two lines agree in a band about
 as often as with independent permutations, but each shingle is hashed once and not a hundred times.
+
+Spark interprets all that stands in a lambda, so sorting and set operations are kept outside of them.
 """
 
 import math
@@ -22,7 +24,12 @@ BITMAP_WORDS = 16
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Bind a value, which a lambda would otherwise compute or copy again for every element."""
-    return F.transform(F.array(value), use)[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, use)
+
+
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, and not again in each later filter or for each exploded element."""
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 @dataclass(frozen=True)
@@ -67,24 +74,23 @@ class LineSimilarity:
 
         Two lines differ in at least as many shingles as their bitmaps do in bits.
         """
-        shingles = lines.select("line", F.explode(self._shingle_set("text")).alias("shingle"))
+        hashed = lines.withColumn("hashes", self._shingles("text", F.xxhash64))
+        shingles = hashed.select("line", F.explode(F.array_distinct("hashes")).alias("shingle"))
         flips = (
             f"bit_xor(if(pmod(shingle >> 6, {BITMAP_WORDS}) = {word}, 1L << int(shingle & 63), 0L))"
             for word in range(BITMAP_WORDS)
         )
         return shingles.groupBy("line").agg(F.count("*").alias("size"), F.array(*map(F.expr, flips)).alias("bits"))
 
-    def jaccard(self, left: str, right: str) -> Column:
-        """The share of two lines' shingles that both have. They are told apart by 64-bit hashes."""
-
-        def of_sets(sets: Column) -> Column:
-            sizes = F.size(sets[0]) + F.size(sets[1])
-            return once(F.size(F.array_union(sets[0], sets[1])), lambda union: (sizes - union) / union)
-
-        return once(F.array(self._shingle_set(left), self._shingle_set(right)), of_sets)
-
-    def _shingle_set(self, text: str) -> Column:
-        return F.array_distinct(self._shingles(text, F.xxhash64))
+    def with_jaccard(self, pairs: DataFrame, left: str, right: str) -> DataFrame:
+        """Add ``jaccard``, the share of two lines' shingles that both have. They are told apart by 64-bit hashes."""
+        own, other = self._shingles(left, F.xxhash64), self._shingles(right, F.xxhash64)
+        hashed = with_computed(with_computed(pairs, "own", own), "other", other)
+        # A union keeps its order, so a mark behind the left line's hashes also tells how many of these are distinct.
+        united = with_computed(hashed, "united", F.expr("array_union(array_append(own, 0L), other)"))
+        sizes = F.expr("array_position(united, 0L) - 1 + size(array_distinct(other))")
+        union = F.size("united") - 1
+        return united.select(*pairs.columns, ((sizes - union) / union).alias("jaccard"))
 
     def _shingles(self, text: str, hash_of: Callable[[Column], Column]) -> Column:
         width = self.shingle_chars * CHARACTER_BYTES

@@ -1,6 +1,7 @@
 """Fuzzy line removal against all pairs of lines."""
 
 import random
+import re
 import subprocess
 import sys
 
@@ -107,3 +108,21 @@ def test_the_query_runs_no_python_on_the_executors(spark, tmp_path, monkeypatch)
     result = similar_line_removal(spark, str(tmp_path)).checkpoint()
     assert values(result, "doc_id", "text", "n_removed") == [(1, line, 0), (2, "its own line", 1)]
     assert not [plan for plan in plans if "InArrow" in plan or "Python" in plan]
+
+
+def test_shingle_sets_are_built_in_compiled_code(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    texts = spark.createDataFrame([(1, prose(1, 20)), (2, prose(2, 20))], "line bigint, text string")
+    pairs = spark.createDataFrame([(1, 2)], "low bigint, high bigint")
+    for result in (line_dedup._verified(pairs, texts, LineSimilarity()), LineSimilarity().bitmaps(texts)):
+        steps = [step for step in plan_of(result, "simple").splitlines() if re.search("array_(distinct|union)", step)]
+        assert steps
+        assert all(step.lstrip(" :+-").startswith("*(") for step in steps)
+
+
+def test_repeated_shingles_count_once_in_the_similarity(spark, similarity):
+    line = prose("pair", 40)
+    lines = ["ab", "aaaaaaaa", "😀" * 6 + line, line, f"{line} {line}", edited(line, 7, "changed")]
+    pairs = spark.createDataFrame([(a, b) for a in lines for b in lines], "a string, b string")
+    found = similarity().with_jaccard(pairs, "a", "b").collect()
+    assert sorted(found) == sorted((a, b, jaccard(shingles(a), shingles(b))) for a in lines for b in lines)
