@@ -1,4 +1,7 @@
-"""The aggregate measures that summaries and reports are assembled from."""
+"""The aggregate measures that summaries and reports are assembled from.
+
+Where carts were added up beforehand, a ``weight`` says how many of them each row stands for.
+"""
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
@@ -12,39 +15,39 @@ def rows() -> Column:
     return F.expr("count(*)")
 
 
-def rows_where(condition: Column) -> Column:
+def rows_where(condition: Column, weight: Column | None = None) -> Column:
     """The number of rows that meet the condition; null only if there are no rows at all."""
-    return F.sum(F.when(condition, 1).otherwise(0))
+    return F.sum(F.when(condition, 1 if weight is None else weight).otherwise(0))
 
 
-def abandoned_carts() -> Column:
+def abandoned_carts(weight: Column | None = None) -> Column:
     """The number of abandoned carts."""
-    return rows_where(F.col("abandoned"))
+    return rows_where(F.col("abandoned"), weight)
 
 
-def completed_carts() -> Column:
+def completed_carts(weight: Column | None = None) -> Column:
     """The number of bought carts."""
-    return rows_where(~F.col("abandoned"))
+    return rows_where(~F.col("abandoned"), weight)
 
 
-def registered_carts() -> Column:
+def registered_carts(weight: Column | None = None) -> Column:
     """The number of carts of registered shoppers."""
-    return rows_where(F.col("is_registered_user"))
+    return rows_where(F.col("is_registered_user"), weight)
 
 
-def guest_carts() -> Column:
+def guest_carts(weight: Column | None = None) -> Column:
     """The number of carts of guests."""
-    return rows_where(~F.col("is_registered_user"))
+    return rows_where(~F.col("is_registered_user"), weight)
 
 
-def abandonment_rate() -> Column:
+def abandonment_rate(weight: Column | None = None) -> Column:
     """Abandoned carts as a percentage of all carts."""
-    return percentage(abandoned_carts(), rows())
+    return percentage(abandoned_carts(weight), rows() if weight is None else F.sum(weight))
 
 
-def conversion_rate() -> Column:
+def conversion_rate(weight: Column | None = None) -> Column:
     """Bought carts as a percentage of all carts."""
-    return percentage(completed_carts(), rows())
+    return percentage(completed_carts(weight), rows() if weight is None else F.sum(weight))
 
 
 def share_of_all_groups(measure: Column) -> Column:
@@ -67,11 +70,11 @@ def lost_revenue(data_type: str = MONEY_TOTAL) -> Column:
     return total(F.when(F.col("abandoned"), F.col("potential_revenue")), data_type)
 
 
-def mean(value: Column | str) -> Column:
+def mean(value: Column | str, weight: Column | None = None) -> Column:
     """The unrounded mean. It divides an exact sum, so it does not depend on the order of the rows."""
-    return ratio(F.sum(value), F.count(value))
+    return ratio(F.sum(value), F.count(value) if weight is None else F.sum(weight))
 
 
-def rounded_mean(value: Column | str, data_type: str) -> Column:
+def rounded_mean(value: Column | str, data_type: str, weight: Column | None = None) -> Column:
     """The exact mean, rounded once to the given decimal type."""
-    return quotient(F.sum(value), F.count(value), data_type)
+    return quotient(F.sum(value), F.count(value) if weight is None else F.sum(weight), data_type)

@@ -48,6 +48,11 @@ def _catch_up(tx: Transaction, reader: str) -> list[str] | None:
     return [period for period in seen | current if seen.get(period) != current.get(period)]
 
 
+def _tally_table(tx: Transaction) -> Table:
+    columns = summaries.daily_tallies(read_parquet(tx.spark, [], CLEANED.columns)).dtypes
+    return Table("daily_tallies", dict(columns), time="transaction_date")
+
+
 def refresh_analytics(tx: Transaction, run_time: datetime, only_changes: bool = False) -> None:
     """Rebuild the cleaned table and the three summaries from the main table, and log their sizes.
 
@@ -55,24 +60,27 @@ def refresh_analytics(tx: Transaction, run_time: datetime, only_changes: bool =
     nor written. The result is the same, except that their rows keep their ``load_date``.
     """
     changed = _catch_up(tx, "analytics_source")
-    periods = changed if only_changes else None
+    tally_table = _tally_table(tx)
+    # Tallies that were stored with other columns cannot be continued.
+    periods = changed if only_changes and tx.is_as_declared(tally_table) else None
     carts = with_load_date(clean(tx.read(MAIN, periods)), run_time)
     # The cleaned table is laid out as the main table is, so cleaning never shuffles.
     cleaned = tx.replace(CLEANED if tx.is_as_declared(MAIN) else CLEANED.unsplit(), carts, periods, rebalance=False)
+    new_tallies = tx.replace(tally_table, summaries.daily_tallies(cleaned), periods)
+    tallies = tx.read(tally_table)
 
     def by_day() -> None:
-        tx.replace(DAILY_SUMMARY, with_load_date(summaries.daily_summary(cleaned), run_time), periods)
+        tx.replace(DAILY_SUMMARY, with_load_date(summaries.daily_summary(cleaned, new_tallies), run_time), periods)
 
     def over_all_days() -> None:
-        new_tallies = summaries.daily_tallies(cleaned)
-        tally_table = Table("daily_tallies", dict(new_tallies.dtypes), time="transaction_date")
-        tx.replace(tally_table, new_tallies, periods)
-        tallies = tx.read(tally_table)
         tx.replace(CATEGORY_PERFORMANCE, with_load_date(summaries.category_performance(tallies), run_time))
         tx.replace(ABANDONMENT_ANALYSIS, with_load_date(summaries.abandonment_analysis(tallies), run_time))
 
     concurrently(tx.spark, by_day, over_all_days)
-    sizes = row_counts(**{name: tx.read(table) for name, table in LOGGED_SIZES.items()}).first()
+    summary_sizes = row_counts(**{name: tx.read(table) for name, table in LOGGED_SIZES.items() if table != CLEANED})
+    # Every cleaned cart is in exactly one tally.
+    cleaned_size = summarize(tallies, cleaned_rows=F.zeroifnull(F.sum("carts")))
+    sizes = summarize(stack([summary_sizes, cleaned_size]), **{name: F.max(name) for name in LOGGED_SIZES}).first()
     scope = "all periods" if periods is None else f"{len(periods)} changed periods"
     log_step(tx, run_time, REFRESHED, f"Refreshed {scope}.", **sizes.asDict())
 

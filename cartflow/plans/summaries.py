@@ -1,8 +1,8 @@
 """The three summary tables of the dashboard: by day, by product category and by abandonment reason.
 
-The last two span all history. They are built from tallies, rows whose figures simply add up. A
-single cart is a tally, and so is the sum of a day's carts, which lets the refresh job keep daily
-tallies and rebuild both tables without reading the carts of unchanged periods again.
+They are built from tallies, rows whose figures simply add up. A single cart is a tally, and so is
+the sum of a day's carts. That lets the refresh job add the carts up once for all three tables, and
+rebuild the last two, which span all history, without reading the carts of unchanged periods again.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,44 +26,49 @@ DAILY_INPUTS = (
     "total_products",
     "session_duration_minutes",
 )
-TALLY_KEYS = ("transaction_date", "category_group", "primary_category", "abandoned", "abandonment_category")
+BREAKDOWN_KEYS = ("category_group", "primary_category", "abandoned", "abandonment_category")
+TALLY_KEYS = ("transaction_date", "has_valid_data", *BREAKDOWN_KEYS)
 COUNTED_DEVICES = ("mobile", "desktop", "tablet")
 
 
-def daily_summary(cleaned: DataFrame) -> DataFrame:
+def daily_summary(cleaned: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
     """Counts, rates, revenue, exact distinct users and averages for each date with valid carts.
 
+    Given the ``tallies`` of the same carts, it reads the carts only for their users, who do not add up.
     Users are counted apart. In one aggregate, every other measure would be shuffled once per user and date.
     """
-    carts = valid(cleaned).select(*DAILY_INPUTS)
-    users = summarize(carts, "transaction_date", total_users=F.count_distinct("user_id"))
+    users = summarize(valid(cleaned), "transaction_date", total_users=F.count_distinct("user_id"))
+    carts, bought = F.col("carts"), ~F.col("abandoned")
     figures = summarize(
-        carts,
+        valid(cart_tallies(cleaned) if tallies is None else tallies),
         F.col("transaction_date").alias("summary_date"),
-        total_carts=m.rows(),
-        total_completed_carts=m.completed_carts(),
-        total_abandoned_carts=m.abandoned_carts(),
-        abandonment_rate=m.abandonment_rate(),
-        completion_rate=m.conversion_rate(),
+        total_carts=m.rows() if tallies is None else F.sum(carts),
+        total_completed_carts=m.completed_carts(carts),
+        total_abandoned_carts=m.abandoned_carts(carts),
+        abandonment_rate=m.abandonment_rate(carts),
+        completion_rate=m.conversion_rate(carts),
         total_revenue=m.total("revenue", MONEY),
         total_potential_revenue=(F.sum("revenue") + F.sum("potential_revenue")).cast(MONEY),
         lost_revenue=m.lost_revenue(MONEY),
-        avg_cart_value=m.rounded_mean("cart_value", MONEY),
-        avg_completed_cart_value=m.rounded_mean(F.when(~F.col("abandoned"), F.col("cart_value")), MONEY),
-        registered_user_carts=m.registered_carts(),
-        guest_user_carts=m.guest_carts(),
-        avg_session_duration=m.rounded_mean("session_duration_minutes", MEAN),
-        avg_products_per_cart=m.rounded_mean("total_products", MEAN),
+        # A valid cart always has a value and lines, but not always a session length.
+        avg_cart_value=m.rounded_mean("cart_value", MONEY, carts),
+        avg_completed_cart_value=m.rounded_mean(F.when(bought, F.col("cart_value")), MONEY, F.when(bought, carts)),
+        registered_user_carts=m.registered_carts() if tallies is None else F.sum("registered_carts"),
+        guest_user_carts=m.guest_carts() if tallies is None else F.sum("guest_carts"),
+        avg_session_duration=m.rounded_mean("session_minutes", MEAN, F.col("timed_sessions")),
+        avg_products_per_cart=m.rounded_mean("lines", MEAN, carts),
     )
     days = figures.join(users, F.col("summary_date").eqNullSafe(F.col("transaction_date")))
     return days.select(*(name for name in DAILY_SUMMARY.columns if name != "load_date"))
 
 
 def cart_tallies(cleaned: DataFrame) -> DataFrame:
-    """Each valid cart as a tally."""
+    """Each cart as a tally."""
     device = F.lower("device_type")
-    return valid(cleaned).select(
+    return cleaned.select(
         *TALLY_KEYS,
+        "is_registered_user",
+        "cart_value",
         "revenue",
         "potential_revenue",
         *named(
@@ -80,10 +85,12 @@ def cart_tallies(cleaned: DataFrame) -> DataFrame:
 
 
 def daily_tallies(cleaned: DataFrame) -> DataFrame:
-    """The valid carts added up per date, product category and abandonment category."""
+    """The valid carts added up per date, product category and abandonment category, and the others per date."""
     tallies = cart_tallies(cleaned)
-    sums = {name: F.sum(name) for name in tallies.columns if name not in TALLY_KEYS}
-    return summarize(tallies, *TALLY_KEYS, **sums)
+    breakdown = (F.when(F.col("has_valid_data"), F.col(name)).alias(name) for name in BREAKDOWN_KEYS)
+    sums = {name: F.sum(name) for name in tallies.columns if name not in (*TALLY_KEYS, "is_registered_user")}
+    counts = {"carts": m.rows(), "registered_carts": m.registered_carts(), "guest_carts": m.guest_carts()}
+    return summarize(tallies, "transaction_date", "has_valid_data", *breakdown, **sums | counts)
 
 
 def _per(amount: str, count: str, data_type: str) -> Column:
@@ -95,7 +102,7 @@ def category_performance(tallies: DataFrame) -> DataFrame:
     carts = F.sum("carts")
     abandoned = F.sum(F.when(F.col("abandoned"), F.col("carts")).otherwise(0))
     return summarize(
-        tallies,
+        valid(tallies),
         "category_group",
         "primary_category",
         total_carts=carts,
@@ -116,7 +123,7 @@ def abandonment_analysis(tallies: DataFrame) -> DataFrame:
     """Abandoned carts per reason category, with their share, lost revenue, devices and guests."""
     carts = F.sum("carts")
     return summarize(
-        tallies.where("abandoned"),
+        valid(tallies).where("abandoned"),
         "abandonment_category",
         total_abandoned_carts=carts,
         percentage_of_abandonments=m.share_of_all_groups(carts),

@@ -1,8 +1,9 @@
 """Building small inputs and comparing results. All carts, shoppers and files here are made up."""
 
 import json
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+import re
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from io import StringIO
@@ -110,6 +111,25 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def scanned_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """The name of a warehouse table for each scan in the plans that a ``with`` block runs."""
+    tables, frames = [], type(spark.range(0))
+
+    def noting(action: Callable) -> Callable:
+        def run(rows: DataFrame):
+            tables.extend(re.findall(r"Location: .*?/(\w+)/v\d{8}-", plan_of(rows)))
+            return action(rows)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "collect", noting(frames.collect))
+        patch.setattr(frames, "checkpoint", noting(frames.checkpoint))
+        patch.setattr(frames, "write", property(noting(frames.write.fget)))
+        yield tables
+
+
 def _order(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 

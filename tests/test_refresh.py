@@ -12,8 +12,8 @@ from cartflow.plans.cleaning import clean, with_load_date
 from cartflow.plans.estimates import unique_users_by_period
 from cartflow.plans.reports import DASHBOARD_REPORTS
 from cartflow.plans.summaries import daily_summary
-from cartflow.schemas import ANALYTICS_TABLES, CLEANED, DAILY_SUMMARY, MAIN, REFRESHED, RUN_LOG
-from tests.support import at, cart, frame, plan_of, staged, store_carts, values, write_table
+from cartflow.schemas import ANALYTICS_TABLES, CLEANED, DAILY_SUMMARY, MAIN, REFRESHED, RUN_LOG, Table
+from tests.support import at, cart, frame, plan_of, scanned_tables, staged, store_carts, values, write_table
 
 EARLIER, NOW = at("2025-06-01"), at("2025-07-01")
 STORED = [
@@ -96,3 +96,36 @@ def test_the_daily_summary_shuffles_users_without_the_other_measures(warehouse):
     assert "Input [2]" in by_user
     counts = [row[1:] for row in values(summary, "summary_date", "total_carts", "total_users")]
     assert counts == [(1, 1), (1, 1), (3, 2), (1, 1), (1, 0)]
+
+
+def test_a_refresh_reads_the_carts_only_to_clean_them_tally_them_and_count_users(spark, warehouse):
+    store_carts(warehouse, *STORED)
+    with warehouse.transaction() as tx, scanned_tables(spark) as scans:
+        refresh.refresh_analytics(tx, NOW)
+    assert (scans.count(MAIN.name), scans.count(CLEANED.name)) == (1, 2)
+
+
+def test_odd_carts_are_all_logged_and_only_valid_ones_summarized(warehouse):
+    undated = cart(None, None, first_loaded_at=None, user_id=None, user_name=None, session_duration_minutes=None)
+    unknowns = cart(2, cart_value=5, abandoned=None, primary_category=None, session_duration_minutes=None)
+    store_carts(warehouse, cart(1), cart(1), undated, unknowns, cart(3, cart_value=-7), {}, cart(4, abandoned=True))
+    with warehouse.transaction() as tx:
+        refresh.refresh_analytics(tx, NOW)
+    figures = ("total_carts", "total_users", "guest_user_carts", "avg_cart_value", "avg_session_duration")
+    assert values(tx.read(DAILY_SUMMARY), "summary_date", *figures) == [
+        (None, 1, 0, 1, 10, None),
+        (date(2025, 3, 3), 4, 1, 0, 8.75, 10),
+    ]
+    assert values(tx.read(DAILY_SUMMARY).drop("load_date")) == values(daily_summary(tx.read(CLEANED)))
+    assert values(tx.read(RUN_LOG), *refresh.LOGGED_SIZES) == [(7, 2, 2, 1)]
+
+
+def test_tallies_stored_with_other_columns_are_rebuilt(warehouse):
+    store_carts(warehouse, *STORED)
+    with warehouse.transaction() as tx:
+        refresh.refresh_analytics(tx, EARLIER)
+        expected, table = analytics(tx), tx.tables()["daily_tallies"]
+        narrower = tx.read(table).drop("has_valid_data", "cart_value", "guest_carts")
+        tx.replace(Table(table.name, dict(narrower.dtypes), table.time), narrower)
+        refresh.refresh_analytics(tx, NOW, only_changes=True)
+        assert analytics(tx) == expected
