@@ -14,7 +14,7 @@ from cartflow.plans.audits import row_counts
 from cartflow.plans.merging import latest_records, newest_wins, staged_wins, with_cart_id
 from cartflow.schemas import MAIN, MERGED
 from cartflow.session import checkpoint, concurrently
-from cartflow.sources.warehouse import Transaction
+from cartflow.sources.warehouse import Transaction, read_parquet
 
 
 def merge_into_main(tx: Transaction, staged: DataFrame, run_time: datetime, keep_newest: bool = False) -> Lookup:
@@ -33,20 +33,35 @@ def merge_into_main(tx: Transaction, staged: DataFrame, run_time: datetime, keep
     latest = with_cart_id(reduced)
     merge = newest_wins if keep_newest else partial(staged_wins, run_time=run_time)
     carts = Lookup(latest.select("cart_id"), ["cart_id"])
+    earlier_paths = set(tx.paths(MAIN))
+    # A table that is not split yet has to be counted by period to be arranged. The log uses the same count.
+    sizes = {} if tx.is_as_declared(MAIN) else tx.period_sizes(MAIN, earlier_table)
+    update = partial(tx.update, MAIN, sizes=sizes)
     if carts.is_small:
-        rewritten = tx.update(MAIN, carts, lambda stored: merge(stored, latest))
+        rewritten = update(carts, lambda stored: merge(stored, latest))
     else:
         # The ids alone tell which carts are new. These have no stored record to be joined with.
         known = Lookup.of_keys(carts.matching(earlier_table.select("cart_id")), "cart_id")
         new_carts = merge(earlier_table.limit(0), known.ruled_out(latest))
-        rewritten = tx.update(MAIN, known, lambda stored: merge(stored, known.narrow(latest)), added=new_carts)
+        rewritten = update(known, lambda stored: merge(stored, known.narrow(latest)), added=new_carts)
 
-    _, deliveries, sizes = concurrently(
+    # Each row is counted once: a written one by the key check, and an earlier one here unless it is in the sizes.
+    read, paths = partial(read_parquet, tx.spark, columns=MAIN.columns), set(tx.paths(MAIN))
+    untouched, replaced = sorted(earlier_paths & paths), sorted(earlier_paths - paths)
+    written_rows, deliveries, earlier_rows = concurrently(
         tx.spark,
         partial(require_key, rewritten, "cart_id"),
         summarize(reduced, staging_rows=F.zeroifnull(F.sum("deliveries"))).first,
-        row_counts(main_rows_before=earlier_table, main_rows_after=tx.read(MAIN)).first,
+        row_counts(untouched=read(untouched), replaced=read([] if sizes else replaced)).first,
+    )
+    log_step(
+        tx,
+        run_time,
+        MERGED,
+        f"Merged staging; of two records, the {'newer' if keep_newest else 'staged'} one won.",
+        staging_rows=deliveries.staging_rows,
+        main_rows_before=earlier_rows.untouched + earlier_rows.replaced + sum(sizes.values()),
+        main_rows_after=earlier_rows.untouched + written_rows,
+        inserted_or_updated_rows=carts.size,
     )
-    message = f"Merged staging; of two records, the {'newer' if keep_newest else 'staged'} one won."
-    log_step(tx, run_time, MERGED, message, inserted_or_updated_rows=carts.size, **deliveries.asDict() | sizes.asDict())
     return carts

@@ -11,16 +11,26 @@ class DataError(ValueError):
     """The data breaks a rule that the job depends on."""
 
 
-def key_violations(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that are null or repeated, each with its number of rows."""
-    return summarize(rows, key, row_count=m.rows()).where(F.col(key).isNull() | (F.col("row_count") > 1))
+def key_violations(rows: DataFrame, key: str, keep_all: bool = False) -> DataFrame:
+    """The values of ``key`` that are null or repeated, each with its number of rows.
 
-
-def require_key(rows: DataFrame, key: str) -> None:
-    """Fail unless ``key`` is unique and never null. Parquet cannot enforce this by itself."""
-    example = key_violations(rows, key).first()
+    With ``keep_all`` the other values stay too, and ``is_violation`` tells the two apart.
+    """
+    counts = summarize(rows, key, row_count=m.rows())
+    is_violation = F.col(key).isNull() | (F.col("row_count") > 1)
+    return counts.withColumn("is_violation", is_violation) if keep_all else counts.where(is_violation)
+
+
+def require_key(rows: DataFrame, key: str) -> int:
+    """Fail unless ``key`` is unique and never null, which Parquet cannot enforce, and return the number of rows."""
+    total, example = summarize(
+        key_violations(rows, key, keep_all=True),
+        total=F.zeroifnull(F.sum("row_count")),
+        example=F.min(F.when(F.col("is_violation"), F.struct(key, "row_count"))),
+    ).first()
     if example:
         raise DataError(f"{key} must be unique and never null, but {example.row_count} rows have {example[key]}.")
+    return total
 
 
 def require_same_rows(expected: DataFrame, actual: DataFrame) -> None:

@@ -108,6 +108,10 @@ class Snapshot:
         """The periods of a table that ``rows`` belong to."""
         return [period for (period,) in rows.select(self.period(table)).distinct().collect()]
 
+    def period_sizes(self, table: Table, rows: DataFrame) -> dict[str, int]:
+        """How many of ``rows`` belong to each period of a table."""
+        return dict(rows.groupBy(self.period(table)).count().collect())
+
     def periods_spanned(self, table: Table, spans: DataFrame) -> list[str]:
         """A table's periods that overlap any of the ``spans``, whose two columns are a first and a last time."""
         days = (F.least(F.col(name).cast("date"), calendar_day(date.max)) for name in ("first", "last"))
@@ -172,6 +176,7 @@ class Transaction(Snapshot):
         change: Callable[[DataFrame], DataFrame],
         within: Collection[str] | None = None,
         added: DataFrame | None = None,
+        sizes: dict[str, int] | None = None,
     ) -> DataFrame:
         """Put the stored rows that match ``keys`` through ``change``, and return all that was rewritten.
 
@@ -179,6 +184,7 @@ class Transaction(Snapshot):
         periods that hold one are read in full. The other rows of these periods go from scan to write
         without a shuffle. With many keys, ``change`` gets some of them too and must keep them.
         ``added`` are new rows to write along with these; they are read several times.
+        A table that is not split yet is counted by period first, unless these ``sizes`` are given.
         """
         is_split = self.is_as_declared(table)
         periods = list(self.folders(table))
@@ -186,7 +192,7 @@ class Transaction(Snapshot):
             periods = self.periods_of(table, keys.matching(self.read(table, within)))
         stored = self.read(table, periods)
         kept, changed = keys.ruled_out(stored), conform(change(keys.narrow(stored)), table.columns)
-        parts = [kept if is_split else self._small_periods_gathered(table, kept), _rebalanced(table, changed)]
+        parts = [kept if is_split else self._small_periods_gathered(table, kept, sizes), _rebalanced(table, changed)]
         if added is not None:
             parts.append(self._small_periods_gathered(table, conform(added, table.columns)))
         return self.replace(table, stack(parts), periods, rebalance=False)
@@ -196,10 +202,10 @@ class Transaction(Snapshot):
         new_rows = conform(rows, table.columns)
         self.update(table, keys, lambda stored: keys.join(stored, "left_anti").unionByName(new_rows), within)
 
-    def _small_periods_gathered(self, table: Table, rows: DataFrame) -> DataFrame:
+    def _small_periods_gathered(self, table: Table, rows: DataFrame, sizes: dict[str, int] | None = None) -> DataFrame:
         """``rows`` arranged for writing, where those of the few large periods stay in their tasks."""
         period = self.period(table)
-        sizes = dict(rows.groupBy(period).count().collect())
+        sizes = self.period_sizes(table, rows) if sizes is None else sizes
         least = sum(sizes.values()) / LARGE_PERIOD_ONE_IN
         large = [name for name, size in sizes.items() if size >= least]
         if len(large) == len(sizes):

@@ -8,6 +8,7 @@ from datetime import datetime
 from decimal import Decimal
 from io import StringIO
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -114,11 +115,13 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
 @contextmanager
 def scanned_tables(spark: SparkSession) -> Iterator[list[str]]:
     """The name of a warehouse table for each scan in the plans that a ``with`` block runs."""
-    tables, frames = [], type(spark.range(0))
+    tables, frames, printing = [], type(spark.range(0)), Lock()
 
     def noting(action: Callable) -> Callable:
         def run(rows: DataFrame):
-            tables.extend(re.findall(r"Location: .*?/(\w+)/v\d{8}-", plan_of(rows)))
+            # Jobs run actions in several threads, which share the standard output.
+            with printing:
+                tables.extend(re.findall(r"Location: .*?/(\w+)/v\d{8}-", plan_of(rows)))
             return action(rows)
 
         return run

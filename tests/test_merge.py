@@ -14,7 +14,7 @@ from cartflow.plans.merging import latest_records, newest_wins
 from cartflow.schemas import MAIN, MERGED, RUN_LOG
 from cartflow.sources import warehouse as storage
 from cartflow.sources.warehouse import Warehouse
-from tests.support import at, cart, staged, store_carts, values, write_table
+from tests.support import at, cart, frame, scanned_tables, staged, store_carts, values, write_table
 
 STORED_AT, STAGED_AT, NOW = at("2025-03-04"), at("2025-06-01"), at("2025-07-01")
 
@@ -131,3 +131,22 @@ def test_a_large_batch_moves_neither_untouched_nor_new_carts(spark, warehouse, c
         assert not merge_into_main(tx, batch, NOW, keep_newest=True).is_small
     assert values(warehouse.read(MAIN)) == values(newest_wins(stored, latest_records(batch)))
     assert 510 <= sum(moved) <= 700
+
+
+@pytest.mark.parametrize(("table", "passes"), [(MAIN, 6), (MAIN.unsplit(), 4)], ids=["split", "unsplit"])
+def test_a_merge_logs_odd_rows_without_counting_any_twice(spark, warehouse, table, passes):
+    stored = [cart(1, "2025-01-05"), cart(2), cart(3), cart(4, None, first_loaded_at=None)]
+    with warehouse.transaction() as tx:
+        tx.replace(table, frame(spark, MAIN.columns, stored))
+    with scanned_tables(spark) as scans:
+        merge(warehouse, cart(2, "2025-01-06"), cart(5), cart(5), cart(None))
+    merge(warehouse)
+    counts = ("staging_rows", "main_rows_before", "main_rows_after", "inserted_or_updated_rows")
+    assert values(warehouse.read(RUN_LOG), "run_id", *counts) == [(1, 4, 4, 5, 2), (2, 0, 5, 5, 0)]
+    assert scans.count(MAIN.name) == passes
+
+
+def test_a_stored_cart_without_an_id_stops_the_merge_that_rewrites_it(warehouse):
+    store_carts(warehouse, cart(None), cart(2))
+    with pytest.raises(DataError, match="1 rows have None"):
+        merge(warehouse, cart(2))
