dashboard_follows_load: tally the carts once for all ten reports

Symptom: Publishing scanned the carts once per report, and the executive summary shuffled all its measures once per user.
Evidence: With 15,000 files and 0.9 million stored carts, dashboard_follows_load scanned the carts 29 times for reports and read 36,796,399 rows; the executive summary shuffled 114 of 238 MB.
Fix: One pass adds the carts up by time, shopper and session, and the reports sum these tallies. A second pass counts distinct users. Custom reports still get the carts themselves.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1482 -> 1102 s, shuffle 1.94 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 2.83 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 5966 -> 3852 s, shuffle 11.87 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 27.80 -> 16.58 GB, longest task 35 -> 30 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 1886 -> 1126 s, shuffle 1.84 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 2.80 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 218 -> 144 MB.

@@ -9,19 +9,25 @@ from pyspark.sql import functions as F
 
 from cartflow.functions import measures as m
 from cartflow.operators.aggregate import stack, summarize
-from cartflow.plans.reports import DASHBOARD_REPORTS
+from cartflow.plans.reports import BREAKDOWNS, DASHBOARD_REPORTS, report_tallies
 from cartflow.schemas import CLEANED, Table
-from cartflow.session import concurrently
+from cartflow.session import checkpoint, concurrently
 from cartflow.sources.warehouse import Snapshot, Transaction
 
 type Reports = Mapping[str, Callable[[DataFrame], DataFrame]]
 
 
 def store_reports(tx: Transaction, cleaned: DataFrame, reports: Reports = DASHBOARD_REPORTS) -> dict[str, DataFrame]:
-    """Store each report as a table of its name. They show one state of the carts and are committed together."""
+    """Store each report as a table of its name. They show one state of the carts and are committed together.
+
+    The dashboard's own reports share one pass over the carts. Any other report gets the carts themselves.
+    """
+    sharing = {name for name, report in reports.items() if report in DASHBOARD_REPORTS.values()}
+    # Tallying groups each cart once per breakdown, which pays only for more reports than that.
+    tallies = checkpoint(report_tallies(cleaned)) if len(sharing) > len(BREAKDOWNS) else None
 
     def store(name: str) -> DataFrame:
-        report = reports[name](cleaned)
+        report = reports[name](cleaned, tallies) if name in sharing else reports[name](cleaned)
         return tx.replace(Table(name, dict(report.dtypes)), report)
 
     return dict(zip(reports, concurrently(tx.spark, *(partial(store, name) for name in reports))))

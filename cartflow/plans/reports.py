@@ -1,11 +1,15 @@
 """The business reports. Each is one aggregation of the cleaned carts, in its display order.
 
+Given the ``report_tallies`` of the same carts, a dashboard report adds up those instead. The carts
+are then read only for the distinct users of the executive summary.
+
 Only the executive summary splits revenue by outcome. The others sum ``revenue`` and
 ``potential_revenue`` over all their carts, which differs where a record has both amounts set.
 """
 
 from collections.abc import Callable
 from decimal import Decimal
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +17,7 @@ from pyspark.sql import functions as F
 from cartflow.functions import measures as m
 from cartflow.functions import rules
 from cartflow.functions.numbers import percentage, quotient, ratio
-from cartflow.operators.aggregate import summarize
+from cartflow.operators.aggregate import named, summarize
 from cartflow.plans.cleaning import valid
 from cartflow.schemas import MONEY, MONEY_TOTAL
 
@@ -23,172 +27,233 @@ POINTS_PER_REVENUE = Decimal("0.0005")
 POINTS_PER_MEAN = Decimal("0.002")
 ASSUMED_RECOVERY_SHARE = Decimal("0.25")
 
+# Every dashboard report groups by part of one of these. All keys together would leave a row for nearly every cart.
+BREAKDOWNS = {
+    "time": ("transaction_date", "transaction_hour"),
+    "shopper": ("age_group", "user_gender", "is_registered_user", "category_group", "primary_category"),
+    "session": ("session_duration_range", "device_type", "cart_size_category", "abandonment_category"),
+}
+AVERAGED = ("cart_value", "potential_revenue", "avg_product_price", "total_products", "session_duration_minutes")
+
+
+def _with_report_columns(cleaned: DataFrame) -> DataFrame:
+    age = F.col("user_age")
+    return cleaned.withColumns(
+        {
+            "age_group": F.when(age.isNull(), rules.UNKNOWN).otherwise(rules.band(age, rules.AGE_GROUPS)),
+            "session_duration_range": rules.band(F.col("session_duration_minutes"), rules.SESSION_RANGES),
+            "lowest_value": F.col("cart_value"),
+            "highest_value": F.col("cart_value"),
+        }
+    )
+
+
+def report_tallies(cleaned: DataFrame) -> DataFrame:
+    """The carts added up by validity, outcome and each of the ``BREAKDOWNS``, in one pass."""
+    shared = ("has_valid_data", "abandoned")
+    groupings = [[*shared, *keys] for keys in BREAKDOWNS.values()]
+    figures = named(
+        breakdown=rules.first_match((F.grouping(keys[0]) == 0, name) for name, keys in BREAKDOWNS.items()),
+        carts=m.rows(),
+        lowest_value=F.min("lowest_value"),
+        highest_value=F.max("highest_value"),
+        **{name: F.sum(name) for name in ("revenue", *AVERAGED)},
+        **{f"{name}_count": F.count(name) for name in AVERAGED},
+    )
+    return _with_report_columns(cleaned).groupingSets(groupings, *shared, *chain(*BREAKDOWNS.values())).agg(*figures)
+
 
-def _cart_counts() -> dict[str, Column]:
-    return {"total_carts": m.rows(), "completed_carts": m.completed_carts()}
+def _source(cleaned: DataFrame, tallies: DataFrame | None, breakdown: str) -> tuple[DataFrame, Column | None]:
+    """The rows that a report adds up, and their weight in carts if they are tallies."""
+    if tallies is None:
+        return _with_report_columns(cleaned), None
+    return tallies.where(F.col("breakdown") == breakdown), F.col("carts")
 
 
-def _funnel() -> dict[str, Column]:
-    return _cart_counts() | {"abandoned_carts": m.abandoned_carts(), "abandonment_rate": m.abandonment_rate()}
+def _carts(weight: Column | None) -> Column:
+    return m.rows() if weight is None else F.zeroifnull(F.sum(weight))
 
 
-def _money() -> dict[str, Column]:
+def _mean(name: str, weight: Column | None, among: Column | None = None) -> Column:
+    value, count = F.col(name), F.col(f"{name}_count")
+    if among is not None:
+        value, count = F.when(among, value), F.when(among, count)
+    return m.mean(value, None if weight is None else count)
+
+
+def _cart_counts(weight: Column | None) -> dict[str, Column]:
+    return {"total_carts": _carts(weight), "completed_carts": m.completed_carts(weight)}
+
+
+def _funnel(weight: Column | None = None) -> dict[str, Column]:
+    abandoned = {"abandoned_carts": m.abandoned_carts(weight), "abandonment_rate": m.abandonment_rate(weight)}
+    return _cart_counts(weight) | abandoned
+
+
+def _money(weight: Column | None = None) -> dict[str, Column]:
     return {
         "total_revenue": m.total("revenue"),
         "lost_revenue": m.total("potential_revenue"),
-        "avg_cart_value": m.mean("cart_value"),
+        "avg_cart_value": _mean("cart_value", weight),
     }
 
 
-def executive_summary(cleaned: DataFrame) -> DataFrame:
+def executive_summary(cleaned: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
     """One row of headline figures over all valid carts."""
-    abandoned, value = F.col("abandoned"), F.col("cart_value")
+    rows, weight = _source(cleaned, tallies, "shopper")
+    abandoned, users = F.col("abandoned"), F.count_distinct("user_id")
     won = F.sum(F.when(abandoned, 0).otherwise(F.col("revenue")))
     lost = F.sum(F.when(abandoned, F.col("potential_revenue")).otherwise(0))
     possible = F.sum("revenue") + F.sum("potential_revenue")
     return summarize(
-        valid(cleaned),
-        **_cart_counts(),
-        abandoned_carts=m.abandoned_carts(),
-        conversion_rate=m.conversion_rate(),
-        abandonment_rate=m.abandonment_rate(),
+        valid(rows),
+        **_cart_counts(weight),
+        abandoned_carts=m.abandoned_carts(weight),
+        conversion_rate=m.conversion_rate(weight),
+        abandonment_rate=m.abandonment_rate(weight),
         total_revenue=won.cast(MONEY_TOTAL),
         lost_revenue=lost.cast(MONEY_TOTAL),
         total_potential_revenue=possible.cast(MONEY_TOTAL),
         revenue_loss_percentage=percentage(lost, possible),
-        avg_cart_value=m.mean(value),
-        avg_completed_cart_value=m.mean(F.when(~abandoned, value)),
-        avg_abandoned_cart_value=m.mean(F.when(abandoned, value)),
-        total_unique_users=F.count_distinct("user_id"),
-        registered_user_carts=m.registered_carts(),
-        guest_user_carts=m.guest_carts(),
+        avg_cart_value=_mean("cart_value", weight),
+        avg_completed_cart_value=_mean("cart_value", weight, among=~abandoned),
+        avg_abandoned_cart_value=_mean("cart_value", weight, among=abandoned),
+        total_unique_users=users if tallies is None else valid(cleaned).agg(users).scalar(),
+        registered_user_carts=m.registered_carts(weight),
+        guest_user_carts=m.guest_carts(weight),
     )
 
 
-def daily_trend(cleaned: DataFrame) -> DataFrame:
+def daily_trend(cleaned: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
     """Carts, abandonment and revenue day by day."""
+    rows, weight = _source(cleaned, tallies, "time")
     return summarize(
-        valid(cleaned),
+        valid(rows),
         "transaction_date",
-        **_funnel(),
+        **_funnel(weight),
         daily_revenue=m.total("revenue"),
         daily_lost_revenue=m.total("potential_revenue"),
-        avg_cart_value=m.mean("cart_value"),
-        avg_session_duration=m.mean("session_duration_minutes"),
+        avg_cart_value=_mean("cart_value", weight),
+        avg_session_duration=_mean("session_duration_minutes", weight),
     ).orderBy("transaction_date")
 
 
-def abandonment_reason_breakdown(cleaned: DataFrame) -> DataFrame:
+def abandonment_reason_breakdown(cleaned: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
     """Lost revenue per known reason category. Invalid carts count; 'Other' is outside the shares."""
-    explained = cleaned.where(F.col("abandoned") & (F.col("abandonment_category") != rules.OTHER))
+    rows, weight = _source(cleaned, tallies, "session")
+    explained = rows.where(F.col("abandoned") & (F.col("abandonment_category") != rules.OTHER))
     return summarize(
         explained,
         "abandonment_category",
-        abandoned_carts=m.rows(),
-        percentage=m.share_of_all_groups(m.rows()),
+        abandoned_carts=_carts(weight),
+        percentage=m.share_of_all_groups(_carts(weight)),
         lost_revenue=m.total("potential_revenue"),
-        avg_lost_value=m.mean("potential_revenue"),
-        avg_session_duration=m.mean("session_duration_minutes"),
-        avg_products=m.mean("total_products"),
+        avg_lost_value=_mean("potential_revenue", weight),
+        avg_session_duration=_mean("session_duration_minutes", weight),
+        avg_products=_mean("total_products", weight),
     ).orderBy(F.desc("lost_revenue"), "abandonment_category")
 
 
-def device_performance(cleaned: DataFrame) -> DataFrame:
+def device_performance(cleaned: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
     """Conversion and revenue per device type, highest revenue first."""
+    rows, weight = _source(cleaned, tallies, "session")
     return summarize(
-        valid(cleaned),
+        valid(rows),
         "device_type",
-        **_funnel(),
-        conversion_rate=m.conversion_rate(),
-        **_money(),
-        avg_session_duration=m.mean("session_duration_minutes"),
+        **_funnel(weight),
+        conversion_rate=m.conversion_rate(weight),
+        **_money(weight),
+        avg_session_duration=_mean("session_duration_minutes", weight),
     ).orderBy(F.desc("total_revenue"), "device_type")
 
 
-def category_report(cleaned: DataFrame) -> DataFrame:
+def category_report(cleaned: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
     """Conversion and revenue per product category, without those in no reporting group."""
+    rows, weight = _source(cleaned, tallies, "shopper")
     return summarize(
-        valid(cleaned).where(F.col("category_group") != rules.OTHER),
+        valid(rows).where(F.col("category_group") != rules.OTHER),
         "category_group",
         "primary_category",
-        **_cart_counts(),
-        abandonment_rate=m.abandonment_rate(),
-        **_money(),
-        avg_product_price=m.mean("avg_product_price"),
-        revenue_per_completed_cart=ratio(F.sum("revenue"), m.completed_carts()),
+        **_cart_counts(weight),
+        abandonment_rate=m.abandonment_rate(weight),
+        **_money(weight),
+        avg_product_price=_mean("avg_product_price", weight),
+        revenue_per_completed_cart=ratio(F.sum("revenue"), m.completed_carts(weight)),
     ).orderBy(F.desc("total_revenue"), "primary_category")
 
 
-def hourly_performance(cleaned: DataFrame) -> DataFrame:
+def hourly_performance(cleaned: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
     """Carts, abandonment and revenue by hour of the day."""
+    rows, weight = _source(cleaned, tallies, "time")
     return summarize(
-        valid(cleaned),
+        valid(rows),
         "transaction_hour",
-        **_funnel(),
+        **_funnel(weight),
         revenue=m.total("revenue"),
-        avg_session_duration=m.mean("session_duration_minutes"),
+        avg_session_duration=_mean("session_duration_minutes", weight),
     ).orderBy("transaction_hour")
 
 
-def demographics_performance(cleaned: DataFrame) -> DataFrame:
+def demographics_performance(cleaned: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
     """Abandonment and revenue by age band and gender."""
-    age = F.col("user_age")
-    age_group = F.when(age.isNull(), rules.UNKNOWN).otherwise(rules.band(age, rules.AGE_GROUPS))
+    rows, weight = _source(cleaned, tallies, "shopper")
     return summarize(
-        valid(cleaned),
-        age_group.alias("age_group"),
+        valid(rows),
+        "age_group",
         "user_gender",
-        **_cart_counts(),
-        abandonment_rate=m.abandonment_rate(),
+        **_cart_counts(weight),
+        abandonment_rate=m.abandonment_rate(weight),
         total_revenue=m.total("revenue"),
-        avg_cart_value=m.mean("cart_value"),
+        avg_cart_value=_mean("cart_value", weight),
     ).orderBy("age_group", "user_gender")
 
 
-def cart_size_analysis(cleaned: DataFrame) -> DataFrame:
+def cart_size_analysis(cleaned: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
     """Abandonment, revenue and the range of values per stored size band, unknown bands first."""
+    rows, weight = _source(cleaned, tallies, "session")
     size = F.col("cart_size_category")
     return summarize(
-        valid(cleaned),
+        valid(rows),
         size,
-        **_funnel(),
-        **_money(),
-        min_cart_value=F.min("cart_value"),
-        max_cart_value=F.max("cart_value"),
+        **_funnel(weight),
+        **_money(weight),
+        min_cart_value=F.min("lowest_value"),
+        max_cart_value=F.max("highest_value"),
     ).orderBy(rules.band_rank(size, rules.CART_SIZES), size)
 
 
-def revenue_recovery_opportunities(cleaned: DataFrame) -> DataFrame:
+def revenue_recovery_opportunities(cleaned: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
     """Segments of abandoned carts by falling priority, each with its recommended action."""
+    rows, weight = _source(cleaned, tallies, "session")
     segment = ("abandonment_category", "device_type", "cart_size_category")
-    carts, recoverable = m.rows(), F.sum("potential_revenue")
+    carts, recoverable = _carts(weight), F.sum("potential_revenue")
     # The mean has no finite decimal form, so all three terms are put over its divisor.
     points_times_carts = (
         carts * POINTS_PER_CART + recoverable * POINTS_PER_REVENUE
     ) * carts + recoverable * POINTS_PER_MEAN
     return summarize(
-        valid(cleaned).where("abandoned"),
+        valid(rows).where("abandoned"),
         *segment,
         abandoned_carts=carts,
         total_recoverable_revenue=m.total("potential_revenue"),
-        avg_cart_value=m.mean("potential_revenue"),
+        avg_cart_value=_mean("potential_revenue", weight),
         priority_score=quotient(points_times_carts, carts, MONEY),
         estimated_25pct_recovery=(recoverable * ASSUMED_RECOVERY_SHARE).cast("decimal(38,4)"),
         recommended_action=rules.follow_up(F.col("abandonment_category")),
     ).orderBy(F.desc("priority_score"), *segment)
 
 
-def session_duration_impact(cleaned: DataFrame) -> DataFrame:
+def session_duration_impact(cleaned: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
     """Conversion and cart value by session length. Sessions of unknown length count as the longest."""
-    session_range = rules.band(F.col("session_duration_minutes"), rules.SESSION_RANGES)
+    rows, weight = _source(cleaned, tallies, "session")
     return summarize(
-        valid(cleaned),
-        session_range.alias("session_duration_range"),
-        **_cart_counts(),
-        conversion_rate=m.conversion_rate(),
-        avg_cart_value=m.mean("cart_value"),
+        valid(rows),
+        "session_duration_range",
+        **_cart_counts(weight),
+        conversion_rate=m.conversion_rate(weight),
+        avg_cart_value=_mean("cart_value", weight),
         total_revenue=m.total("revenue"),
-        avg_products=m.mean("total_products"),
+        avg_products=_mean("total_products", weight),
     ).orderBy(rules.band_rank(F.col("session_duration_range"), rules.SESSION_RANGES))
 
 

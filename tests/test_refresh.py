@@ -6,7 +6,7 @@ import pytest
 
 from cartflow.jobs import refresh
 from cartflow.jobs.merge import merge_into_main
-from cartflow.jobs.publish import publish_reports
+from cartflow.jobs.publish import publish_reports, store_reports
 from cartflow.jobs.tables import import_table
 from cartflow.plans.cleaning import clean, with_load_date
 from cartflow.plans.estimates import unique_users_by_period
@@ -129,3 +129,28 @@ def test_tallies_stored_with_other_columns_are_rebuilt(warehouse):
         tx.replace(Table(table.name, dict(narrower.dtypes), table.time), narrower)
         refresh.refresh_analytics(tx, NOW, only_changes=True)
         assert analytics(tx) == expected
+
+
+# Made-up carts: one twice, one without any field, invalid ones, and valid ones that lack something.
+ODD_CARTS = [
+    *STORED,
+    STORED[0],
+    {},
+    cart(6, abandoned=True, abandonment_reason="price", cart_value=None, total_products=None),
+    cart(7, abandoned=True, abandonment_reason="browsing", cart_value="0.07", revenue=3),
+    cart(8, cart_value="33.33", avg_product_price=None, session_duration_minutes=None),
+    cart(9, cart_value=99, session_duration_minutes=45),
+    cart(None, None, first_loaded_at=None, user_id=None, user_name=None, user_age=None, device_type=None),
+]
+
+
+@pytest.mark.parametrize("carts", [ODD_CARTS, []], ids=["odd", "empty"])
+def test_reports_stored_together_read_the_carts_twice_and_equal_the_single_ones(spark, warehouse, carts):
+    with warehouse.transaction() as tx:
+        cleaned = tx.replace(CLEANED.unsplit(), with_load_date(clean(frame(spark, MAIN.columns, carts)), NOW))
+        with scanned_tables(spark) as scans:
+            stored = store_reports(tx, cleaned)
+    assert scans.count(CLEANED.name) == 2
+    for name, report in DASHBOARD_REPORTS.items():
+        single = report(cleaned)
+        assert (stored[name].dtypes, stored[name].collect()) == (single.dtypes, single.collect())
